@@ -1,0 +1,53 @@
+"""Reusable descriptions of CSV files."""
+
+from dataclasses import dataclass
+
+from pyspark.sql.types import StructType
+
+from spokehouse.schemas import CONTACTS, TEXT, TRIPS, columns
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """The columns and dialect of a kind of CSV file, with one record per line.
+
+    Fields may be enclosed in ``quote``, which is doubled inside them; a backslash is an ordinary
+    character. Blank lines are ignored, short records are padded with nulls, and long ones are
+    cut. Without a ``line_end``, lines may end in LF, CRLF or CR.
+    """
+
+    schema: StructType
+    delimiter: str = ","
+    quote: str = '"'
+    null_marker: str = ""
+    header_lines: int = 0
+    line_end: str | None = None
+
+    def __post_init__(self):
+        if self.header_lines not in (0, 1):
+            raise ValueError("A CSV file can have 0 or 1 header lines")
+
+    @property
+    def text_schema(self) -> StructType:
+        """The columns as text. Reading text first tells a ragged record from a bad value."""
+        return columns(**dict.fromkeys(self.schema.names, TEXT))
+
+    @property
+    def field_options(self) -> dict[str, str]:
+        """Spark's options for splitting one line into fields."""
+        return {
+            "sep": self.delimiter,
+            "quote": self.quote,
+            "escape": self.quote,
+            "nullValue": self.null_marker,
+            "mode": "PERMISSIVE",
+        }
+
+    @property
+    def file_options(self) -> dict[str, str]:
+        """Spark's options for reading whole files, apart from the header."""
+        return self.field_options | ({"lineSep": self.line_end} if self.line_end else {})
+
+
+TRIP_CSV = CsvFormat(TRIPS)
+CONTACT_CSV = CsvFormat(CONTACTS, header_lines=1)

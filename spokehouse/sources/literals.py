@@ -1,0 +1,14 @@
+"""Tiny DataFrames from values that a job already has in hand."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as part of the plan. Unlike ``createDataFrame``, it starts no Python workers."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(ArrayType(row_type))
+    return spark.sql("SELECT 1").select(F.inline(values)).limit(len(rows))

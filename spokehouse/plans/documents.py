@@ -112,7 +112,7 @@ DOCUMENTS_ROUND_TRIP_SQL = f"SELECT {_FLAT_TRIP} FROM trips"
 def station_documents_store_flatten(
     spark: SparkSession,
     data_dir: str,
-    station: int | str = 448,
+    station: str = "448",
     first_day: Moment = "2020-10-16",
     last_day: Moment = "2020-10-18",
 ) -> DataFrame:

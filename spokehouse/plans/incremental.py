@@ -199,7 +199,7 @@ def stream_station_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = _loads(spark, data_dir)
     job = LiveStationDocuments(loads.table.stream(), new_folder(spark, "station-documents"))
     loads.feed(job)
-    return job.documents.read()
+    return job.read()
 
 
 STREAM_STATION_DOCUMENTS_SQL = f"""

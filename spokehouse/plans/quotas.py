@@ -52,7 +52,7 @@ def stream_usage_alerts(
     replay = LoadReplay.in_halves(read_table(spark, data_dir, "credit_usage"), by=F.col("used_at"))
     alerts = UsageAlerts(replay.table.stream(), new_folder(spark, "usage-alerts"), quota)
     replay.feed(alerts)
-    return alerts.standings.read()
+    return alerts.read()
 
 
 STREAM_USAGE_ALERTS_SQL = f"""

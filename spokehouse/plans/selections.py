@@ -13,7 +13,7 @@ from spokehouse.sources.datasets import read_table
 def station_trips(
     spark: SparkSession,
     data_dir: str,
-    station: int | str = 448,
+    station: str = "448",
     first_day: Moment = "2020-10-16",
     last_day: Moment = "2020-10-18",
 ) -> DataFrame:
@@ -25,7 +25,7 @@ def station_trips(
 STATION_TRIPS_SQL = f"SELECT * FROM trips WHERE {IN_STATION_DAYS} AND {IS_STATION_448}"
 
 
-def trips_from_station(spark: SparkSession, data_dir: str, station: int | str = 448) -> DataFrame:
+def trips_from_station(spark: SparkSession, data_dir: str, station: str = "448") -> DataFrame:
     """Select all trips whose start station, which is text, spells a number."""
     return read_table(spark, data_dir, "trips").where(reads_as_number("start_station_id", station))
 

@@ -5,17 +5,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# On one machine, small jobs spend most of their time on fixed costs, which these settings cut.
+_LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Without Hadoop's native library, every checksum file and every rename starts a process.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    # Listing a local folder is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Let a restarted stream reuse the code that was compiled for its last run.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Do not record a Python stack trace for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with as many shuffle partitions as cores."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-    }
+    chosen = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("spokehouse")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map=chosen).getOrCreate()
 
 
 @contextmanager

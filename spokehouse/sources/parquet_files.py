@@ -9,7 +9,8 @@ from spokehouse.sources.catalog import insert_into
 from spokehouse.sources.literals import literal_rows
 
 # Files may hold fields that differ only in case, which Spark otherwise takes for one.
-_CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
+_CASE_SETTING = "spark.sql.caseSensitive"
+_CASE_SENSITIVE = {_CASE_SETTING: "true"}
 
 
 def unload(rows: DataFrame, path: str) -> int:
@@ -26,8 +27,8 @@ def load_into(spark: SparkSession, table: str, path: str) -> None:
     or null if there is none. Other fields are not read.
     """
     names = spark.table(table).columns
-    entry = spark.catalog.getTable(table)
-    stored_name = ".".join([*entry.namespace, entry.name])
+    # A session that ignores case has stored the table's name in lower case.
+    stored_name = table if spark.conf.get(_CASE_SETTING).lower() == "true" else table.lower()
     with overridden(spark, _CASE_SENSITIVE):
         delivery = _read_all_layouts(spark, path)
         fields = (

@@ -43,6 +43,10 @@ class UpsertTable:
         """
         return self._snapshots.write(rows, _SEED_BATCH)
 
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch has been upserted."""
+        return self._upserts.has(batch_id)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store rows with distinct keys and return them as stored.
 

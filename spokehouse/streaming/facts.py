@@ -92,15 +92,12 @@ class FactLoad(BatchwiseJob):
     def __init__(
         self, trips: TrackedTable, folder: str, logged: bool = True, clock: Column | None = None
     ):
-        super().__init__(trips.stream(), folder)
+        needed = {"loaded_at", "starttime", "duration"}.intersection(trips.schema.names)
+        super().__init__(trips.stream().select("load_no", *sorted(needed)), folder)
         self.tables = FactTables(self.spark, folder, clock)
         self._trips = trips
         self._logged = logged
 
-    def query(self) -> DataFrame:
-        needed = ("load_no", "loaded_at", "starttime", "duration")
-        return self.source.select(*(name for name in needed if name in self.source.columns))
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return

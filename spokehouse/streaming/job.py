@@ -60,19 +60,33 @@ class BatchwiseJob(StreamJob):
     only writes to tables that take a batch id once.
     """
 
-    def query(self) -> DataFrame:
-        """The stream to process. If it aggregates, each batch holds the groups that changed."""
-        return self.source
-
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch."""
 
     def writer(self) -> DataStreamWriter:
-        return self.query().writeStream.outputMode("update").foreachBatch(self.process)
+        return self.source.writeStream.foreachBatch(self.process)
+
 
+class AggregatingJob(BatchwiseJob):
+    """A job whose source is a streaming aggregation. Each batch holds the groups that changed."""
 
-class LiveAggregate(BatchwiseJob):
+    @abstractmethod
+    def is_published(self, batch_id: int) -> bool:
+        """Whether an earlier attempt has already written the batch's result."""
+
+    def writer(self) -> DataStreamWriter:
+        return self.source.writeStream.outputMode("update").foreachBatch(self._handle)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        if self.is_published(batch_id):
+            # Spark only commits the state of a batch that was read to its end.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.process(batch, batch_id)
+
+
+class LiveAggregate(AggregatingJob):
     """Keeps the result of a streaming aggregation in a table with one row per group.
 
     The running values are the stream's state, and a batch rewrites only the groups it touches.
@@ -82,6 +96,9 @@ class LiveAggregate(BatchwiseJob):
         super().__init__(aggregation, folder)
         self._table = UpsertTable(self.spark, f"{folder}/groups", aggregation.schema, keys)
 
+    def is_published(self, batch_id: int) -> bool:
+        return self._table.has(batch_id)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(batch, batch_id)
 

@@ -26,10 +26,10 @@ class LiveStationDocuments(BatchwiseJob):
     def __init__(self, trips: DataFrame, folder: str, shape: Shape = TRIP_IN_BRIEF):
         super().__init__(trip_elements(trips, shape, "load_no"), folder)
         schema = self._nest(self.source).schema
-        self.documents = UpsertTable(self.spark, f"{folder}/documents", schema, STATION_DAY)
+        self._documents = UpsertTable(self.spark, f"{folder}/documents", schema, STATION_DAY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.documents.accumulate(
+        self._documents.accumulate(
             self._nest(batch),
             batch_id,
             F.sum("trip_count").alias("trip_count"),
@@ -37,6 +37,10 @@ class LiveStationDocuments(BatchwiseJob):
             F.sort_array(F.flatten(F.collect_list("trips"))).alias("trips"),
         )
 
+    def read(self) -> DataFrame:
+        """The documents after the last batch."""
+        return self._documents.read()
+
     @staticmethod
     def _nest(elements: DataFrame) -> DataFrame:
         trip_count, trips = collected_trips()

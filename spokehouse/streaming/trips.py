@@ -12,7 +12,7 @@ from spokehouse.operators.merging import ChangeFeedTarget
 from spokehouse.operators.months import Months
 from spokehouse.schemas import NUMBER, TIME, TRIP_COLUMNS, TRIPS, columns, combined
 from spokehouse.sources.batch_table import BatchTable
-from spokehouse.streaming.job import BatchwiseJob
+from spokehouse.streaming.job import AggregatingJob, BatchwiseJob
 from spokehouse.streaming.novelty import is_new_group, with_batch_time
 from spokehouse.workspace import cached
 
@@ -23,7 +23,7 @@ _DISTINCT_TRIPS = combined(TRIPS, columns(first_load_no=NUMBER, month_key=Intege
 _BEFORE_ANY_BATCH = -1
 
 
-class LiveMonthlySummary(BatchwiseJob):
+class LiveMonthlySummary(AggregatingJob):
     """Publishes the monthly summary, with exact distinct riders, after each batch of trips.
 
     The stream's state holds each month's totals, and each of its riders as an entry of their own,
@@ -31,18 +31,19 @@ class LiveMonthlySummary(BatchwiseJob):
     """
 
     def __init__(self, trips: DataFrame, folder: str):
-        super().__init__(trips, folder)
-        self._published = BatchTable(self.spark, f"{folder}/summary", _SUMMARY)
-
-    def query(self) -> DataFrame:
         month, rider = ["ride_month"], ["ride_month", "user_name"]
-        trips = with_batch_time(self.source).withColumn("ride_month", month_start("starttime"))
+        dated = with_batch_time(trips).withColumn("ride_month", month_start("starttime"))
         is_total = F.grouping("user_name") == 1
-        return trips.groupingSets([month, rider], *rider).agg(
+        totals_and_riders = dated.groupingSets([month, rider], *rider).agg(
             F.when(is_total, F.sum("duration")).alias("total_duration"),
             F.when(is_total, F.count("*")).alias("number_of_trips"),
             is_new_group().alias("is_new"),
         )
+        super().__init__(totals_and_riders, folder)
+        self._published = BatchTable(self.spark, f"{folder}/summary", _SUMMARY)
+
+    def is_published(self, batch_id: int) -> bool:
+        return self._published.has(batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new_rider = (F.col("is_new") & F.isnotnull("user_name")).cast(NUMBER)
@@ -95,15 +96,12 @@ class FactUnderChanges(BatchwiseJob):
     """
 
     def __init__(self, changes: DataFrame, folder: str, trips: DataFrame):
-        super().__init__(changes, folder)
         contributions = trips.select("trip_id", "starttime", "duration")
+        super().__init__(changes.select("change_id", "op", *contributions.columns), folder)
         self._trips = ChangeFeedTarget(contributions, f"{folder}/trips", "trip_id")
         self._totals = BatchTable(self.spark, f"{folder}/fact", TOTALS)
         self._totals.write(monthly_totals(self._trips.table.read(before=0)), _BEFORE_ANY_BATCH)
 
-    def query(self) -> DataFrame:
-        return self.source.select("change_id", "op", "trip_id", "starttime", "duration")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         incoming = self._trips.merge(batch, batch_id)
         with cached(self._trips.table.read(before=batch_id, only=incoming)) as known:

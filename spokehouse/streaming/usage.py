@@ -7,7 +7,7 @@ from spokehouse.functions.times import month_start
 from spokehouse.operators.usage import CONSUMER_QUOTA, CREDITS, Quota, summed_credits
 from spokehouse.schemas import NUMBER, TEXT, TIME, columns
 from spokehouse.sources.upsert_table import UpsertTable
-from spokehouse.streaming.job import BatchwiseJob
+from spokehouse.streaming.job import AggregatingJob
 from spokehouse.streaming.novelty import first_sightings
 
 _KEYS = ("consumer_id", "month")
@@ -16,20 +16,20 @@ _STANDINGS = columns(
 )
 
 
-class UsageAlerts(BatchwiseJob):
+class UsageAlerts(AggregatingJob):
     """Publishes each consumer's monthly use, and the action that its quota calls for.
 
     A reading counts once, however late it or its repeat comes. A refund can lower the action.
     """
 
     def __init__(self, usage: DataFrame, folder: str, quota: Quota = CONSUMER_QUOTA):
-        super().__init__(usage, folder)
-        self.standings = UpsertTable(self.spark, f"{folder}/standings", _STANDINGS, _KEYS)
+        readings = usage.select("usage_id", "consumer_id", "used_at", "credits")
+        super().__init__(first_sightings(readings.where(F.isnotnull("consumer_id"))), folder)
+        self._standings = UpsertTable(self.spark, f"{folder}/standings", _STANDINGS, _KEYS)
         self._quota = quota
 
-    def query(self) -> DataFrame:
-        readings = self.source.where(F.isnotnull("consumer_id"))
-        return first_sightings(readings.select("usage_id", "consumer_id", "used_at", "credits"))
+    def is_published(self, batch_id: int) -> bool:
+        return self._standings.has(batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         credits_used = summed_credits("credits_used")
@@ -41,4 +41,8 @@ class UsageAlerts(BatchwiseJob):
         readings = batch.withColumn("month", month_start("used_at")).withColumnsRenamed(
             {"credits": "credits_used", "used_at": "last_used_at"}
         )
-        self.standings.accumulate(readings.groupBy(*_KEYS).agg(*standing), batch_id, *standing)
+        self._standings.accumulate(readings.groupBy(*_KEYS).agg(*standing), batch_id, *standing)
+
+    def read(self) -> DataFrame:
+        """The standings after the last batch."""
+        return self._standings.read()

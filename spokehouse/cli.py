@@ -1,14 +1,17 @@
-"""The command line: list the jobs, run one, or load a stage of trip files into the reports."""
+"""The command line: list the jobs, run one, or check or load a stage of trip files."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.operators.validation import bad_lines
 from spokehouse.plans.directory import Job, all_jobs
 from spokehouse.session import local_session
+from spokehouse.sources.csv_format import TRIP_CSV
+from spokehouse.sources.stage import Stage
 from spokehouse.streaming.reports import load_and_report
 
 
@@ -43,6 +46,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.set_defaults(command=_run)
 
+    check = commands.add_parser(
+        "check", parents=[on_spark], help="find bad lines in trip CSV files, without loading them"
+    )
+    check.add_argument("--stage", required=True, help="the folder in which the files arrive")
+    check.add_argument("--output", help="a new folder for the result; by default it is shown")
+    check.set_defaults(command=_check)
+
     load = commands.add_parser(
         "load", parents=[on_spark], help="load new trip CSV files and update the reports"
     )
@@ -64,11 +74,12 @@ def _run(arguments: argparse.Namespace) -> None:
     if job is None:
         raise argparse.ArgumentTypeError(f"there is no job named {arguments.job}; see 'list'")
     parameters = dict(_parameter(job, assignment) for assignment in arguments.set)
-    result = job(_session(arguments), arguments.data, **parameters)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=60)
+    _deliver(job(_session(arguments), arguments.data, **parameters), arguments.output)
+
+
+def _check(arguments: argparse.Namespace) -> None:
+    lines = Stage(_session(arguments), arguments.stage, TRIP_CSV).lines()
+    _deliver(bad_lines(lines, TRIP_CSV, "file").orderBy("file", "line_no"), arguments.output)
 
 
 def _load(arguments: argparse.Namespace) -> None:
@@ -77,6 +88,13 @@ def _load(arguments: argparse.Namespace) -> None:
     load_and_report(spark, arguments.stage, arguments.output, arguments.database).show(n=1000)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=100)
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     if arguments.local:
         return local_session(arguments.local)

@@ -15,7 +15,17 @@ def as_column(column: ColumnOrName) -> Column:
 
 def exactly(name: str) -> Column:
     """The column with this very name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A string literal as SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.keyed import join_on, latest_per_key
-from spokehouse.operators.sequences import scan_in_order
+from spokehouse.operators.sequences import OrderedScan
 
 FEED_COLUMNS = ("change_id", "changed_at", "op")
 
@@ -53,13 +53,13 @@ def net_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 def row_versions(changes: DataFrame, key: str) -> DataFrame:
     """Every version that a row had, valid from its change until the key's next change."""
-    followed = scan_in_order(
-        changes.distinct(),
+    history = OrderedScan(
         [key],
         ["change_id"],
         running_sums={"version_no": (~is_delete()).cast("int")},
         next_values={"valid_to": F.col("changed_at"), "next_change_id": F.col("change_id")},
     )
+    followed = history.over(changes, merge_ties=lambda rows: rows.distinct())
     return followed.where(~is_delete()).select(
         "change_id",
         "version_no",

@@ -19,7 +19,7 @@ def parse_bodies(documents: DataFrame) -> DataFrame:
 
 
 def with_elements(documents: DataFrame, path: str) -> DataFrame:
-    """Pair each row with the ``position`` and ``value`` of each element of an array in its ``json``.
+    """Pair each row with the ``position`` and ``value`` of each element of an array in ``json``.
 
     A document without an array at the path gives no rows.
     """

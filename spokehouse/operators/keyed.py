@@ -1,10 +1,14 @@
 """Joins and per-key choices that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.workspace import materialize
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,6 +25,30 @@ def join_on(
     return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys that have more than ``limit`` rows, found by a pass over the key columns alone.
+
+    They are stored, so Spark sees whether there are few enough to join without a shuffle.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return materialize(sizes.where(F.col("_rows") > limit).drop("_rows"), "large-groups")
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, small: Transform, large: Transform
+) -> DataFrame:
+    """Apply ``small`` to the groups of at most ``limit`` rows, and ``large`` to all others.
+
+    That lets ``small`` gather a group in one task, and only oversized groups pay for being split.
+    """
+    oversized = large_groups(rows, keys, limit)
+    if oversized.isEmpty():
+        return small(rows)
+    return small(join_on(rows, oversized, keys, "left_anti")).unionByName(
+        large(join_on(rows, oversized, keys, "left_semi"))
+    )
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row with the greatest ``order`` columns; null is the least value.
 

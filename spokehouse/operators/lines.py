@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.keyed import join_on
-from spokehouse.operators.sequences import scan_in_order
+from spokehouse.operators.sequences import OrderedScan
 from spokehouse.sources.csv_format import CsvFormat
 from spokehouse.workspace import materialize
 
 # Orders all lines of all files, from the first to arrive to the last.
 ARRIVAL_ORDER = ("arrived_at", "file_id", "line_no")
 
+# A digest is summed in lanes of hexadecimal digits, each narrow enough for an exact decimal sum.
 _DIGEST_LANES = 4
-_HEX_DIGITS_PER_LANE = 15
+_LANE_DIGITS = 15
 
 
 def is_record() -> Column:
@@ -30,7 +31,7 @@ def split_by_arrival(lines: DataFrame, moment: Column | None = None) -> list[Dat
 
     By default, the files are split at their median arrival.
     """
-    arrivals = file_arrivals(lines)
+    arrivals = materialize(file_arrivals(lines), "arrivals")
     if moment is None:
         moment = arrivals.agg(F.percentile_approx("arrival", 0.5)).scalar()
     early = F.col("arrival") < moment
@@ -64,12 +65,13 @@ def duplicate_files(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     the sums of those hashes are the file's fingerprint.
     """
     file = [*scope, "file_id"]
-    hashed = lines.select(*file, "line_no", "arrived_at", F.unhex(F.sha2("line", 256)).alias("hash"))
-    placed = scan_in_order(hashed, file, ["line_no"], running_sums={"place": F.lit(1)})
+    line_hash = F.unhex(F.sha2("line", 256)).alias("hash")
+    hashed = lines.select(*file, "line_no", "arrived_at", line_hash)
+    placed = OrderedScan(file, ["line_no"], running_sums={"place": F.lit(1)}).over(hashed)
     digest = F.sha2(F.concat("hash", F.col("place").cast("string").cast("binary")), 256)
     lane_sums = (
-        F.sum(F.conv(F.substring("digest", start, _HEX_DIGITS_PER_LANE), 16, 10).cast("decimal(28)"))
-        for start in range(1, _DIGEST_LANES * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE)
+        F.sum(F.conv(F.substring("digest", start, _LANE_DIGITS), 16, 10).cast("decimal(28)"))
+        for start in range(1, _DIGEST_LANES * _LANE_DIGITS, _LANE_DIGITS)
     )
     files = materialize(
         placed.withColumn("digest", digest)

@@ -6,11 +6,12 @@ transformation, not access control: whoever can read the files can read the valu
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from spokehouse.functions.columns import exactly
+from spokehouse.functions.columns import exactly, quoted, sql_string
+from spokehouse.sources.catalog import create_view
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class TableMasks:
             self.set_tag(column, tag)
 
     def policies_on(self, column: str) -> list[MaskingPolicy]:
-        """The policies in force on a column. A role sees its values only if all of them allow it."""
+        """The policies in force on a column. A role sees its values only if they all allow it."""
         name = column.lower()
         if name in self._column_policies:
             return [self._column_policies[name]]
@@ -102,6 +103,18 @@ class TableMasks:
         """The table's rows, or a stream of them, as the role sees them under the present rules."""
         return rows.select(*(self._seen(name, role).alias(name) for name in rows.columns))
 
+    def publish_view(self, spark: SparkSession, table: str, role: str, view: str) -> DataFrame:
+        """Create or replace a view of the table as the role sees it, for readers who use SQL.
+
+        The view lists its columns, so one that the table gains later stays out of it. Publish it
+        again when the rules change.
+        """
+        selected = []
+        for name in spark.table(table).columns:
+            masks = [policy.mask for policy in self.policies_on(name) if not policy.allows(role)]
+            selected.append(f"{sql_string(masks[-1])} AS {quoted(name)}" if masks else quoted(name))
+        return create_view(spark, view, f"SELECT {', '.join(selected)} FROM {table}")
+
     def _seen(self, column: str, role: str) -> Column:
         value = exactly(column)
         for policy in self.policies_on(column):

@@ -17,7 +17,7 @@ from spokehouse.sources.upsert_table import UpsertTable
 
 
 class ChangeFeedTarget:
-    """Follows a feed of inserts, updates and deletes. The ``starting_rows`` are stored on first use.
+    """Follows a feed of inserts, updates and deletes. ``starting_rows`` are stored on first use.
 
     Each changed key keeps its ``change_id``, even when deleted, so that an older change that
     arrives late cannot bring back an earlier state.
@@ -42,7 +42,7 @@ class ChangeFeedTarget:
 
 
 class StagedFileTarget:
-    """Takes re-sent and corrected rows from CSV files. The ``starting_rows`` are stored on first use.
+    """Takes re-sent and corrected rows from CSV files. ``starting_rows`` are stored on first use.
 
     Of all records with one key, the one that arrived last wins.
     """

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.objects import Shape, build_object, json_text
 from spokehouse.functions.times import day_start
-from spokehouse.operators.keyed import join_on
-from spokehouse.operators.sequences import scan_in_order
-from spokehouse.workspace import materialize
+from spokehouse.operators.keyed import by_group_size, join_on
+from spokehouse.operators.sequences import OrderedScan
 
 STATION_DAY = ("start_station_id", "day")
 
@@ -26,6 +25,7 @@ TRIP_WITHOUT_NAME: Shape = {
     "membershipType": "membership_type",
     "verificationMethod": "verification_method",
 }
+TRIP_WITH_ORIGIN: Shape = {"startStation": "start_station_id", **TRIP_WITHOUT_NAME}
 TRIP_IN_BRIEF: Shape = {
     "duration": "duration",
     "endStation": "end_station_id",
@@ -61,25 +61,24 @@ def nest_in_pages(trips: DataFrame, shape: Shape, page_size: int = TRIPS_PER_PAG
     ``page`` counts a station-day's rows from 0, and their arrays in that order make up the whole
     sorted array. No task ever holds more than a page of one group.
     """
-    elements = trip_elements(trips, shape)
-    sizes = elements.groupBy(*STATION_DAY).count()
-    crowded = materialize(sizes.where(F.col("count") > page_size), "crowded-days")
 
-    def collect(paged: DataFrame) -> DataFrame:
-        return paged.groupBy(*STATION_DAY, "page").agg(*collected_trips())
+    def on_one_page(elements: DataFrame) -> DataFrame:
+        first_page = F.lit(0).cast("bigint").alias("page")
+        return elements.groupBy(*STATION_DAY).agg(first_page, *collected_trips())
 
-    on_first_page = elements.withColumn("page", F.lit(0).cast("bigint"))
-    if crowded.isEmpty():
-        return collect(on_first_page)
-    ordinary = join_on(on_first_page, crowded, STATION_DAY, "left_anti")
-    long = _paginate(join_on(elements, crowded, STATION_DAY, "left_semi"), page_size)
-    return collect(ordinary).unionByName(long)
+    return by_group_size(
+        trip_elements(trips, shape),
+        STATION_DAY,
+        page_size,
+        small=on_one_page,
+        large=lambda elements: _paginate(elements, page_size),
+    )
 
 
 def _paginate(elements: DataFrame, page_size: int) -> DataFrame:
     # Equal trips travel as one run with a count, and a run may span several pages.
     runs = elements.groupBy(*STATION_DAY, "trip").count()
-    placed = scan_in_order(runs, STATION_DAY, ["trip"], running_sums={"end": F.col("count")})
+    placed = OrderedScan(STATION_DAY, ["trip"], running_sums={"end": F.col("count")}).over(runs)
     start, end, page = F.col("end") - F.col("count"), F.col("end"), F.col("page")
     pages = F.sequence(F.floor(start / page_size), F.floor((end - 1) / page_size))
     copies = F.least(end, (page + 1) * page_size) - F.greatest(start, page * page_size)

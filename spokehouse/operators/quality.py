@@ -1,31 +1,43 @@
 """Profiles, duplicates and integrity rules for tables that have no constraints of their own."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import exactly, names_where
 from spokehouse.functions.objects import build_object
 from spokehouse.functions.times import seconds_between
-from spokehouse.operators.keyed import join_on
-from spokehouse.schemas import TEXT
+from spokehouse.operators.keyed import by_group_size, join_on, large_groups
+from spokehouse.schemas import NUMBER, TEXT
+from spokehouse.sources.literals import literal_rows
+from spokehouse.workspace import materialize
 
 DURATION_TOLERANCE_SECONDS = 1
 
 
 def deduplicate(rows: DataFrame, id_column: str) -> DataFrame:
-    """The distinct rows, with their ``copies`` and whether their id has other rows too."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return with_shared_id(distinct, id_column, "id_conflict")
+    """The distinct rows, with their ``copies`` and whether their id has other rows too.
+
+    A row whose id occurs once is distinct already, so only the others are compared in full.
+    """
+
+    def with_own_id(single: DataFrame) -> DataFrame:
+        return single.withColumns({"copies": F.lit(1).cast(NUMBER), "id_conflict": F.lit(False)})
+
+    def with_repeated_id(repeated: DataFrame) -> DataFrame:
+        distinct = repeated.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return with_shared_id(materialize(distinct, "repeats"), id_column, "id_conflict")
+
+    return by_group_size(rows, [id_column], 1, small=with_own_id, large=with_repeated_id)
 
 
 def with_shared_id(rows: DataFrame, id_column: str, flag: str) -> DataFrame:
     """Add a ``flag`` column that is true where a non-null id occurs in more than one row."""
-    shared = (
-        rows.groupBy(id_column)
-        .agg((F.count(id_column) > 1).alias(flag))
-        .where(flag)
-    )
-    return join_on(rows, shared, [id_column], "left").fillna({flag: False})
+    shared = large_groups(rows.where(F.isnotnull(id_column)), [id_column], 1)
+    flagged = join_on(rows, shared.withColumn(flag, F.lit(True)), [id_column], "left")
+    return flagged.fillna({flag: False})
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -33,29 +45,36 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     The table is scanned once, and only each task's distinct values are shuffled.
     """
+    # Each cell becomes a row, with its value in the one slot of its own type.
+    slots = {f.dataType: f"value_{n}" for n, f in enumerate(rows.schema)} | {TEXT: "text"}
     cells = (
-        build_object({"place": F.lit(place), "value": exactly(name).cast(TEXT)})
-        for place, name in enumerate(rows.columns)
+        build_object(
+            {"place": F.lit(place)}
+            | {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
+            | {slots[field.dataType]: exactly(field.name)}
+        )
+        for place, field in enumerate(rows.schema)
     )
-    values = rows.select(F.inline(F.array(*cells))).groupBy("place", "value").count()
-    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(None).cast(TEXT), F.lit(0)
+    values = rows.select(F.inline(F.array(*cells))).groupBy("place", *slots.values()).count()
+    every_column = literal_rows(
+        rows.sparkSession, [(n, 0) for n in range(len(rows.columns))], "place int, count bigint"
     )
     is_text = F.lit([field.dataType == TEXT for field in rows.schema])[F.col("place")]
+    has_value = reduce(or_, map(F.isnotnull, slots.values()))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        values.union(every_column)
+        values.unionByName(every_column, allowMissingColumns=True)
         .groupBy("place")
         .agg(
             F.lit(rows.columns)[F.col("place")].alias("column_name"),
             F.sum("count").alias("row_count"),
-            rows_where(F.isnull("value")).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.when(is_text, rows_where(F.col("value") == "")).alias("empty_count"),
-            F.when(is_text, F.max(F.length("value"))).alias("max_length"),
+            rows_where(~has_value).alias("null_count"),
+            F.count_if(has_value).alias("distinct_count"),
+            F.when(is_text, rows_where(F.col("text") == "")).alias("empty_count"),
+            F.max(F.length("text")).alias("max_length"),
         )
         .drop("place")
     )
@@ -86,7 +105,7 @@ def _trip_rules() -> dict[str, Column]:
 def failing_trips(trips: DataFrame) -> DataFrame:
     """The trips that break an integrity rule, each with the names of its ``failed_rules``."""
     flagged = with_shared_id(trips, "trip_id", "_id_repeats")
-    breaks_any = F.greatest(*_trip_rules().values())
+    breaks_any = reduce(or_, _trip_rules().values())
     return flagged.where(breaks_any).select(
         *trips.columns, names_where(_trip_rules()).alias("failed_rules")
     )

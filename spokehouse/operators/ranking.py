@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from spokehouse.operators.keyed import join_on
 from spokehouse.workspace import Iteration, materialize
 
-_STEPS_PER_PASS = 10
+# A station's visits are kept for the last few steps, oldest first; a move is the change in a step.
+_STEPS = 10
+_HISTORY = [f"visits_{n}" for n in range(_STEPS + 1)]
+_MOVES = [f"({after} - {before})" for before, after in zip(_HISTORY, _HISTORY[1:])]
+_LAST_STEP_ALONE = np.eye(_STEPS)[-1]
 
 
 def station_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -18,70 +22,84 @@ def station_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     which stations without departures need no special care.
 
     Loosely connected districts make plain iteration slow. So each pass takes several steps and
-    then extrapolates from them, unless the last step alone is closer (reduced rank extrapolation;
-    Sidi, "Vector extrapolation methods with applications to solution of large systems of equations
-    and to PageRank computations", 2008).
+    then extrapolates from them (reduced rank extrapolation; Sidi, "Vector extrapolation methods
+    with applications to solution of large systems of equations and to PageRank computations").
     """
+    if not 0 <= damping < 1 or tolerance < 1e-12:
+        raise ValueError("The damping must lie in [0, 1), and the tolerance be at least 1e-12")
     routes = materialize(_weighted_routes(trips), "routes")
+    visits = routes.where("is_anchor").select("station_id", F.lit(1.0).alias("score"))
+    if visits.isEmpty():
+        return visits
     state = Iteration(trips.sparkSession, "station-rank")
-    visits = routes.where("is_anchor").select("station_id", F.lit(1.0).alias("v0"))
-    steps = range(1, _STEPS_PER_PASS + 1)
-    values = [f"v{n}" for n in steps]
-    moves = [f"(v{n} - v{n - 1})" for n in steps]
-    products = F.expr("array(" + ", ".join(f"sum({a} * {b})" for a in moves for b in moves) + ")")
     while True:
-        for n in steps:
-            visits = _pass_on(routes, visits, n, damping)
-        visits, seen = state.step(visits, stations=F.count("*"))
-        if not seen["stations"]:
-            return visits.select("station_id", F.col("v0").alias("score"))
-        blends = [_least_moving_blend(visits.agg(products).first()[0]), np.eye(len(steps))[-1]]
-        measures = (
-            F.struct(F.sum(F.abs(_blend(moves, blend))), F.sum(_blend(values, blend)), F.lit(n))
-            for n, blend in enumerate(blends)
-        )
-        movement, total, best = min(visits.agg(*measures).first())
-        visits = visits.select("station_id", _blend(values, blends[best]).alias("v0"))
+        history, _ = state.step(_take_steps(routes, visits, damping))
+        movement, total, blend = _best_blend(history)
+        visits = history.select("station_id", _blended(_HISTORY[1:], blend).alias("score"))
+        # All steps to come move the visits by a geometric series; scaling them can double that.
         if 2 * movement * damping / (1 - damping) <= tolerance * total:
-            return visits.select("station_id", (F.col("v0") / total).alias("score"))
+            return visits.withColumn("score", F.col("score") / total)
 
 
 def _weighted_routes(trips: DataFrame) -> DataFrame:
     """Each route's ``share`` of its station's departures, and a weightless anchor per station.
 
     The anchor leads from a station to itself. It keeps a station without arrivals in the result
-    of a step, and carries its earlier values along.
+    of a step, and carries its history along.
     """
     ends = trips.select("start_station_id", "end_station_id").dropna().toDF("station_id", "target")
-    counts = ends.groupBy("station_id", "target").count()
+    counts = materialize(ends.groupBy("station_id", "target").count(), "route-counts")
     departures = counts.groupBy("station_id").agg(F.sum("count").alias("departures"))
     shares = join_on(counts, departures, ["station_id"]).select(
         "station_id", "target", (F.col("count") / F.col("departures")).alias("share")
     )
-    stations = shares.select(F.explode(F.array("station_id", "target")).alias("station_id"))
-    anchors = stations.distinct().select("station_id", F.col("station_id"), F.lit(0.0))
+    stations = counts.select(F.explode(F.array("station_id", "target")).alias("station_id"))
+    anchors = stations.distinct().select("station_id", "station_id", F.lit(0.0))
     return shares.union(anchors).withColumn("is_anchor", F.col("share") == 0)
 
 
-def _pass_on(routes: DataFrame, visits: DataFrame, step: int, damping: float) -> DataFrame:
-    earlier = (F.expr(f"max(if(is_anchor, v{n}, NULL)) AS v{n}") for n in range(step))
-    received = F.sum(F.col("share") * F.col(f"v{step - 1}"))
-    return (
-        routes.join(visits, "station_id")
-        .groupBy(F.col("target").alias("station_id"))
-        .agg(*earlier, (1 - damping + damping * received).alias(f"v{step}"))
-    )
+def _take_steps(routes: DataFrame, visits: DataFrame, damping: float) -> DataFrame:
+    aged = [
+        F.expr(f"max(if(is_anchor, {newer}, NULL)) AS {older}")
+        for older, newer in zip(_HISTORY, _HISTORY[1:])
+    ]
+    received = F.sum(F.col("share") * F.col(_HISTORY[-1]))
+    newest = (1 - damping + damping * received).alias(_HISTORY[-1])
+    target = F.col("target").alias("station_id")
+    history = visits.selectExpr("station_id", *(f"score AS {name}" for name in _HISTORY))
+    for _ in range(_STEPS):
+        history = routes.join(history, "station_id").groupBy(target).agg(*aged, newest)
+    return history
+
 
+def _best_blend(history: DataFrame) -> tuple[float, float, np.ndarray]:
+    """The weights of the steps that leave the least movement, with it and the total visits.
 
-def _least_moving_blend(products: list[float]) -> np.ndarray:
-    """Weights that add up to 1 and make the steps' moves cancel as far as possible."""
-    gram = np.reshape(products, (_STEPS_PER_PASS, _STEPS_PER_PASS))
-    lengths = np.sqrt(np.diag(gram))
+    The last step alone is a candidate too, so a pass never does worse than plain iteration.
+    """
+    candidates = [_LAST_STEP_ALONE, _cancelling_blend(history)]
+    measures = (
+        F.struct(F.sum(F.abs(_blended(_MOVES, blend))), F.sum(_blended(_HISTORY[1:], blend)))
+        for blend in candidates
+    )
+    outcomes = history.agg(*measures).first()
+    movement, total = min(outcomes)
+    return movement, total, candidates[outcomes.index((movement, total))]
+
+
+def _cancelling_blend(history: DataFrame) -> np.ndarray:
+    """The weights that add up to 1 and give the blended moves the least sum of squares."""
+    rows, columns = np.triu_indices(_STEPS)
+    products = (f"sum({_MOVES[row]} * {_MOVES[column]})" for row, column in zip(rows, columns))
+    gram = np.empty((_STEPS, _STEPS))
+    gram[rows, columns] = gram[columns, rows] = history.selectExpr(*products).first()
+    lengths = np.sqrt(gram.diagonal())
     if not lengths.all():
-        return np.eye(_STEPS_PER_PASS)[-1]
-    weights = np.linalg.solve(gram / np.outer(lengths, lengths) + 1e-14 * np.eye(len(gram)), 1 / lengths)
-    return weights / lengths / (weights / lengths).sum()
+        return _LAST_STEP_ALONE
+    scaled = gram / np.outer(lengths, lengths) + 1e-14 * np.eye(_STEPS)
+    weights = np.linalg.solve(scaled, 1 / lengths) / lengths
+    return weights / weights.sum()
 
 
-def _blend(terms: list[str], weights: np.ndarray) -> Column:
+def _blended(terms: list[str], weights: np.ndarray) -> Column:
     return F.expr(" + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, terms)))

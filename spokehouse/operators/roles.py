@@ -37,6 +37,16 @@ def role_closure(grants: DataFrame) -> DataFrame:
     return pairs
 
 
+def circular_grants(grants: DataFrame) -> DataFrame:
+    """The grants whose role holds its own grantee, with the length of the shortest such circle."""
+    grant = ["account_id", "role_name", "grantee_role"]
+    ways_back = role_closure(grants).toDF(*grant, "distance")
+    back = F.when(F.col("role_name") == F.col("grantee_role"), 0).otherwise(F.col("distance"))
+    between_roles = grants.select(*grant).dropna().distinct()
+    lengths = between_roles.join(ways_back, grant, "left").withColumn("circle_length", back + 1)
+    return lengths.select(*grant, "circle_length").dropna()
+
+
 def distance_to_roles(grants: DataFrame, targets: Sequence[str]) -> DataFrame:
     """For each other role that holds one of ``targets``, the fewest grants to the nearest one.
 

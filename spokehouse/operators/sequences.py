@@ -1,73 +1,97 @@
 """Ordered windows over groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokehouse.operators.keyed import join_on
+from spokehouse.operators.keyed import Transform, by_group_size, join_on
 from spokehouse.workspace import materialize
 
+# The session setting for the most rows of one key that a window may send to one task.
+WINDOW_ROWS_SETTING = "spark.spokehouse.maxWindowRows"
+_DEFAULT_WINDOW_ROWS = "50000"
+
 _SLICE = "_slice"
 
 
-def scan_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    running_sums: Mapping[str, Column] | None = None,
-    next_values: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add running sums and values of the next row, within each key's rows in ascending order.
+@dataclass(frozen=True)
+class OrderedScan:
+    """Running sums, and values of the next row, within each key's rows in ascending order.
 
     The result is that of ``sum`` and ``lead`` over a window on ``keys``, with nulls last. The
-    ``order`` columns must tell a key's rows apart, and the summed values must not be null.
+    summed values must not be null.
 
-    A window would send all rows of a key to one task. Here the sorted rows are cut into slices of
-    about equal size, wherever the keys begin and end, and the window runs within each slice. A key
-    that crosses a cut then gets its earlier sums and its next row from a small table of seams.
+    A window sends all rows of a key to one task, so it only serves for keys with few rows. The
+    rows of larger keys are sorted and cut into slices of about equal size, and the window runs
+    within each slice. A small table of seams then carries sums and next values across the cuts.
     """
-    running_sums, next_values = running_sums or {}, next_values or {}
-    ascending = [F.col(name).asc_nulls_last() for name in order]
-    # The cuts come from a sample. Storing the slices makes every later step, and any retry of
-    # one, see the same cuts.
-    cut = rows.repartitionByRange(*keys, *ascending).withColumn(_SLICE, F.spark_partition_id())
-    sliced = materialize(cut, "slices").withColumn(
-        "_values", F.struct(F.lit(True), *(v.alias(name) for name, v in next_values.items()))
-    )
-
-    seams = _seams(sliced, keys, order, running_sums, carry_next=bool(next_values))
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*ascending)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = {
-        name: F.sum(value).over(so_far) + F.coalesce(f"_earlier_{name}", F.lit(0))
-        for name, value in running_sums.items()
-    }
-    next_row = F.coalesce(F.lead("_values").over(in_slice), "_values_after_cut")
-    added |= {name: next_row[name] for name in next_values}
-    # There are at most two seams per slice, whatever the size of the data.
-    joined = join_on(sliced, F.broadcast(seams), [_SLICE, *keys], "left")
-    return joined.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
-
-
-def _seams(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, Column],
-    carry_next: bool,
-) -> DataFrame:
-    """For each part of a key that may cross a cut: its sums before the part, and the row after."""
-    # A key that crosses a cut is the first key of the slice after it: one key per slice.
-    openers = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
-    measures = [F.sum(value).alias(f"_sum_{name}") for name, value in sums.items()]
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.sum(f"_sum_{name}").over(earlier).alias(f"_earlier_{name}") for name in sums]
-    if carry_next:
-        nulls_last = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
-        measures.append(F.min_by("_values", nulls_last).alias("_first"))
-        carried.append(F.lead("_first").over(across).alias("_values_after_cut"))
-    parts = join_on(sliced, F.broadcast(openers), keys, "left_semi").groupBy(_SLICE, *keys)
-    return parts.agg(*measures).select(_SLICE, *keys, *carried)
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    running_sums: Mapping[str, Column] = field(default_factory=dict)
+    next_values: Mapping[str, Column] = field(default_factory=dict)
+
+    def over(self, rows: DataFrame, merge_ties: Transform = lambda rows: rows) -> DataFrame:
+        """Add the scan's columns to the rows.
+
+        If the ``order`` columns do not tell a key's rows apart, ``merge_ties`` must make them do
+        so, as ``distinct`` or an aggregation can. It shares the window's shuffle.
+        """
+        limit = int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, _DEFAULT_WINDOW_ROWS))
+        return by_group_size(
+            rows,
+            self.keys,
+            limit,
+            small=lambda part: self._whole(merge_ties(part.repartition(*self.keys))),
+            large=lambda part: self._in_slices(merge_ties(part)),
+        )
+
+    def _whole(self, rows: DataFrame) -> DataFrame:
+        window = self._window()
+        sums = {name: F.sum(value).over(window) for name, value in self.running_sums.items()}
+        nexts = {name: F.lead(value).over(window) for name, value in self.next_values.items()}
+        return rows.withColumns(sums | nexts)
+
+    def _in_slices(self, rows: DataFrame) -> DataFrame:
+        cut = rows.repartitionByRange(*self.keys, *map(F.asc_nulls_last, self.order))
+        # The cuts come from a sample. Storing the slices makes every later step, and any retry of
+        # one, see the same cuts.
+        sliced = materialize(cut.withColumn(_SLICE, F.spark_partition_id()), "slices")
+        window = self._window(_SLICE)
+        sums = {
+            name: F.sum(value).over(window) + F.zeroifnull(f"_before_{name}")
+            for name, value in self.running_sums.items()
+        }
+        ends_slice = F.lead(F.lit(True)).over(window).isNull()
+        nexts = {
+            name: F.when(ends_slice, F.col(f"_after_{name}")).otherwise(F.lead(value).over(window))
+            for name, value in self.next_values.items()
+        }
+        # There are at most two seams per slice, whatever the size of the data.
+        seams = F.broadcast(self._seams(sliced))
+        joined = join_on(sliced, seams, [_SLICE, *self.keys], "left")
+        return joined.withColumns(sums | nexts).select(*rows.columns, *sums, *nexts)
+
+    def _seams(self, sliced: DataFrame) -> DataFrame:
+        """For each part of a key that may cross a cut: the sums before it and the values after."""
+        # A key that crosses a cut is the first key of the slice after it: one key per slice.
+        openers = sliced.groupBy(_SLICE).agg(F.min(F.struct(*self.keys)).alias("key"))
+        crossing = join_on(sliced, F.broadcast(openers.select("key.*")), self.keys, "left_semi")
+
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        place = F.struct(*(part for name in self.order for part in (F.isnull(name), F.col(name))))
+        before = (
+            F.sum(F.sum(value)).over(earlier).alias(f"_before_{name}")
+            for name, value in self.running_sums.items()
+        )
+        after = (
+            F.lead(F.min_by(value, place)).over(across).alias(f"_after_{name}")
+            for name, value in self.next_values.items()
+        )
+        return crossing.groupBy(_SLICE, *self.keys).agg(*before, *after)
+
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*within, *self.keys).orderBy(*map(F.asc_nulls_last, self.order))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.objects import build_object
 from spokehouse.functions.times import day_start, month_start
-from spokehouse.operators.sequences import scan_in_order
+from spokehouse.operators.sequences import OrderedScan
 
 
 def station_directory(trips: DataFrame) -> DataFrame:
@@ -26,7 +26,9 @@ def hours_in_their_day(trips: DataFrame) -> DataFrame:
     hours = (
         trips.where(F.isnotnull("starttime"))
         .groupBy(
-            "start_station_id", day_start("starttime").alias("day"), F.hour("starttime").alias("hour")
+            "start_station_id",
+            day_start("starttime").alias("day"),
+            F.hour("starttime").alias("hour"),
         )
         .agg(F.count("*").alias("departures"))
     )
@@ -63,7 +65,7 @@ def _trip_end(station: str, time: str, arrives: bool) -> Column:
 
 
 def top_routes(trips: DataFrame, count: int = 10) -> DataFrame:
-    """Each month's busiest routes. Every task keeps only its own leaders before the last shuffle."""
+    """Each month's busiest routes. Each task keeps only its own leaders before the last shuffle."""
     route = ["start_station_id", "end_station_id"]
     routes = (
         trips.dropna(subset=["starttime", *route])
@@ -81,12 +83,12 @@ def top_routes(trips: DataFrame, count: int = 10) -> DataFrame:
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """Per pair of stations, how often a bike arrived at one and next left from the other."""
     order = ["starttime", "trip_id", "start_station_id", "end_station_id"]
-    rides = trips.dropna(subset=["bike_id", "starttime"]).select("bike_id", *order).distinct()
-    followed = scan_in_order(
-        rides, ["bike_id"], order, next_values={"to_station": F.col("start_station_id")}
-    )
+    rides = trips.dropna(subset=["bike_id", "starttime"]).select("bike_id", *order)
+    next_start = {"to_station": F.col("start_station_id")}
+    next_ride = OrderedScan(["bike_id"], order, next_values=next_start)
     return (
-        followed.where(F.col("end_station_id") != F.col("to_station"))
+        next_ride.over(rides, merge_ties=lambda rows: rows.distinct())
+        .where(F.col("end_station_id") != F.col("to_station"))
         .groupBy(F.col("end_station_id").alias("from_station"), "to_station")
         .agg(F.count("*").alias("relocations"), F.count_distinct("bike_id").alias("bike_count"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from spokehouse.functions.times import month_start
-from spokehouse.operators.sequences import scan_in_order
+from spokehouse.operators.sequences import OrderedScan
 
 CREDITS = DecimalType(38, 3)
 NO_ACTION = "NONE"
@@ -49,15 +49,16 @@ def quota_crossings(usage: DataFrame, key: str, quota: Quota) -> DataFrame:
     A reading that was sent twice counts once, and readings of one instant count together. A
     refund lowers the total but does not undo a crossing. Readings without a key are left out.
     """
-    readings = usage.where(F.isnotnull(key)).select("usage_id", key, "used_at", "credits")
-    instants = (
-        readings.distinct()
-        .groupBy(key, month_start("used_at").alias("month"), "used_at")
-        .agg(summed_credits().alias("credits"))
-    )
-    running = scan_in_order(
-        instants, [key, "month"], ["used_at"], running_sums={"so_far": F.col("credits")}
+    readings = usage.where(F.isnotnull(key)).select(
+        "usage_id", key, month_start("used_at").alias("month"), "used_at", "credits"
     )
+
+    def per_instant(rows: DataFrame) -> DataFrame:
+        instants = rows.distinct().groupBy(key, "month", "used_at")
+        return instants.agg(summed_credits().alias("credits"))
+
+    totals = OrderedScan([key, "month"], ["used_at"], running_sums={"so_far": F.col("credits")})
+    running = totals.over(readings, merge_ties=per_instant)
     crossings = (
         F.min(F.when(F.col("so_far") >= limit, F.col("used_at"))).alias(f"{action.lower()}_at")
         for action, limit in quota.limits().items()

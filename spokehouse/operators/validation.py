@@ -76,12 +76,13 @@ def without_bad_files(checked: DataFrame) -> DataFrame:
     return join_on(checked, bad_files, ["file_id"], "left_anti").drop("error_column")
 
 
-def separate_bad_lines(lines: DataFrame, csv_format: CsvFormat) -> tuple[DataFrame, DataFrame]:
-    """The good lines as typed rows, and the bad ones as they came, with the failing column."""
-    checked = check_lines(lines, csv_format)
-    is_good = F.isnull("error_column")
-    good = checked.where(is_good).select("file_id", "line_no", *csv_format.schema.names)
-    bad = checked.where(~is_good).select(
-        "file_id", "line_no", "error_column", F.col("line").alias("raw_line")
-    )
-    return good, bad
+def good_lines(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """The lines without an error as typed rows, whatever else their files hold."""
+    good = check_lines(lines, csv_format).where(F.isnull("error_column"))
+    return good.select("file_id", "line_no", *csv_format.schema.names)
+
+
+def bad_lines(lines: DataFrame, csv_format: CsvFormat, file: str = "file_id") -> DataFrame:
+    """The lines with an error as they came, each with its place and its first failing column."""
+    bad = check_lines(lines, csv_format).where(F.isnotnull("error_column"))
+    return bad.select(file, "line_no", "error_column", F.col("line").alias("raw_line"))

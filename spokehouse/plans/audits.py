@@ -53,7 +53,8 @@ _RULES = {
     "missing_station": "nullif(start_station_id, '') || nullif(end_station_id, '') IS NULL",
     "stop_before_start": "stoptime < starttime",
     "duration_mismatch": """
-        abs(CAST(duration AS HUGEINT) * 1000000 - epoch_us(stoptime) + epoch_us(starttime)) > 1000000""",
+        abs(CAST(duration AS HUGEINT) * 1000000 - (epoch_us(stoptime) - epoch_us(starttime)))
+            > 1000000""",
 }
 TRIPS_QUALITY_CHECKS_SQL = " UNION ALL ".join(
     f"""SELECT '{rule}' AS rule, count(*) FILTER ({broken}) AS failed_rows, count(*) AS checked_rows

@@ -15,7 +15,8 @@ from spokehouse.workspace import new_database, new_folder
 
 _NEW_ROWS = f"""
     SELECT {TRIP_LIST} FROM trip_changes
-    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY change_id DESC) = 1 AND op <> 'DELETE'"""
+    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY change_id DESC) = 1
+        AND op <> 'DELETE'"""
 
 
 def stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

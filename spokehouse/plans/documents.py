@@ -22,6 +22,9 @@ _FLAT_TRIP = f"""
 _TRIP_WITHOUT_NAME = """{
     'duration': duration, 'endStation': end_station_id, 'userbirthYear': user_birth_date,
     'membershipType': membership_type, 'verificationMethod': verification_method}"""
+_TRIP_ORDER = """
+    ORDER BY duration NULLS FIRST, end_station_id NULLS FIRST, user_birth_date NULLS FIRST,
+             membership_type NULLS FIRST, verification_method NULLS FIRST"""
 _PARSED = "(SELECT doc_id, TRY_CAST(body AS JSON) AS doc FROM station_docs)"
 _DOCUMENT_DAY = r"""
     CASE WHEN regexp_full_match(doc ->> '$.day', '\d{4}-\d\d-\d\d([ T][\d:.]+)?')
@@ -67,7 +70,8 @@ def trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TRIP_DOCUMENT = """{
     'StartStationId': start_station_id, 'day': strftime(day, '%Y-%m-%d %H:%M:%S.%f'),
-    'rideType': ride_types, 'tripDetails': {'endStationId': end_station_id, 'duration': duration}}"""
+    'rideType': ride_types,
+    'tripDetails': {'endStationId': end_station_id, 'duration': duration}}"""
 TRIP_DOCUMENTS_SQL = f"""
     SELECT *, {_without_nulls(_TRIP_DOCUMENT)} AS json
     FROM (SELECT trip_id, start_station_id, {DAY} AS day,
@@ -77,7 +81,7 @@ TRIP_DOCUMENTS_SQL = f"""
 
 
 def nest_documents(spark: SparkSession, data_dir: str, station_key: str = "stationId") -> DataFrame:
-    """Publish one JSON document per station and day with all its trips, and show the nested rows."""
+    """Publish one JSON document per station and day with all its trips; show the nested rows."""
     trips = read_table(spark, data_dir, "trips")
     nested = nesting.nest_by_station_day(trips, nesting.TRIP_WITHOUT_NAME)
     folder = new_folder(spark, "documents")
@@ -87,13 +91,26 @@ def nest_documents(spark: SparkSession, data_dir: str, station_key: str = "stati
 
 NEST_DOCUMENTS_SQL = f"""
     SELECT start_station_id, {DAY} AS day, count(*) AS trip_count,
-           list({_TRIP_WITHOUT_NAME}
-                ORDER BY duration NULLS FIRST, end_station_id NULLS FIRST,
-                         user_birth_date NULLS FIRST, membership_type NULLS FIRST,
-                         verification_method NULLS FIRST) AS trips
+           list({_TRIP_WITHOUT_NAME} {_TRIP_ORDER}) AS trips
     FROM trips GROUP BY ALL"""
 
 
+def paged_documents(spark: SparkSession, data_dir: str, page_size: int = 25) -> DataFrame:
+    """Nest trips per station and day in pages of bounded size, for readers with a size limit."""
+    trips = read_table(spark, data_dir, "trips")
+    return nesting.nest_in_pages(trips, nesting.TRIP_WITH_ORIGIN, page_size)
+
+
+PAGED_DOCUMENTS_SQL = f"""
+    SELECT start_station_id, day, (place - 1) // 25 AS page, count(*) AS trip_count,
+           list(struct_concat({{'startStation': start_station_id}}, {_TRIP_WITHOUT_NAME})
+                ORDER BY place) AS trips
+    FROM (SELECT *, {DAY} AS day,
+                 row_number() OVER (PARTITION BY start_station_id, {DAY} {_TRIP_ORDER}) AS place
+          FROM trips)
+    GROUP BY ALL"""
+
+
 def documents_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all trips as JSON documents per station and day, then read and flatten the files.
 
@@ -116,7 +133,7 @@ def station_documents_store_flatten(
     first_day: Moment = "2020-10-16",
     last_day: Moment = "2020-10-18",
 ) -> DataFrame:
-    """Store, for each of a station's trips, a document of its whole day; flatten the stored table."""
+    """Store a document of the whole day for each of a station's trips, and flatten that table."""
     trips = selections.station_trips(spark, data_dir, station, first_day, last_day)
     stored = catalog.create_table_as(
         f"{new_database(spark, 'documents')}.json_trips_per_station",
@@ -137,12 +154,16 @@ def document_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     named = parsed.withColumn("station_name", text_at("json", "$.stationName"))
     elements = documents.with_elements(named, "$.trips")
     return elements.select(
-        "doc_id", "station_name", "position", text_at("value", "$.startStation").alias("start_station")
+        "doc_id",
+        "station_name",
+        "position",
+        text_at("value", "$.startStation").alias("start_station"),
     )
 
 
 DOCUMENT_ELEMENTS_SQL = f"""
-    SELECT doc_id, start_station AS station_name, position, trip ->> '$.startStation' AS start_station
+    SELECT doc_id, start_station AS station_name, position,
+           trip ->> '$.startStation' AS start_station
     FROM {_ELEMENTS}"""
 
 

@@ -28,7 +28,7 @@ PARQUET_UNLOAD_SQL = f"SELECT {', '.join(f'{n} AS {n.upper()}' for n in TRIP_COL
 def trips_parquet_round_trip(
     spark: SparkSession, data_dir: str, start: Moment = "2024-02-01", end: Moment = "2024-02-04"
 ) -> DataFrame:
-    """Export a time range of trips, load the files into a copy of the table, and check the count."""
+    """Export a time range of trips, load the files into a copy of the table, and compare counts."""
     trips = read_table(spark, data_dir, "trips")
     folder = new_folder(spark, "export")
     exported = parquet_files.unload(trips.where(in_time_range("starttime", start, end)), folder)

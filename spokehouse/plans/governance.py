@@ -10,10 +10,10 @@ from spokehouse.operators.document_masking import mask_member
 from spokehouse.operators.masking import PERSONAL_DATA, TableMasks, personal_data_masks
 from spokehouse.plans.sql_parts import MONTH, PRIVILEGED_ROLES
 from spokehouse.schemas import CONTACT_COLUMNS, CONTACTS, TABLES, TEXT, TRIPS
-from spokehouse.sources.datasets import read_table
+from spokehouse.sources.datasets import attach_table, read_table
 from spokehouse.streaming.job import AppendToFolder
 from spokehouse.streaming.replay import LoadReplay
-from spokehouse.workspace import new_folder
+from spokehouse.workspace import new_database, new_folder
 
 PERSONAL_TRIP_COLUMNS = ("user_birth_date", "gender")
 
@@ -25,7 +25,8 @@ _ROLE_CHAINS = """
         FROM role_grants WHERE grantee_role <> role_name
         UNION ALL
         SELECT DISTINCT c.account_id, c.holder_role, g.role_name, c.distance + 1
-        FROM chains c JOIN role_grants g ON g.account_id = c.account_id AND g.grantee_role = c.held_role
+        FROM chains c
+        JOIN role_grants g ON g.account_id = c.account_id AND g.grantee_role = c.held_role
         ANTI JOIN recurring.chains known
             ON known.account_id = c.account_id AND known.holder_role = c.holder_role
                AND known.held_role = g.role_name
@@ -80,6 +81,17 @@ def mask_by_tag(spark: SparkSession, data_dir: str, role: str = "DEVELOPER") ->
 MASK_BY_TAG_SQL = _masked_by_tag("trips")
 
 
+def masked_contacts_view(spark: SparkSession, data_dir: str, role: str = "DEVELOPER") -> DataFrame:
+    """Publish a role's own view of the sign-ups, with tagged columns masked, and read it."""
+    database = new_database(spark, "masked")
+    table = attach_table(spark, data_dir, "contacts", database)
+    masks = personal_data_masks(CONTACTS, read_table(spark, data_dir, "column_tags"), "contacts")
+    return masks.publish_view(spark, table, role, f"{database}.masked_contacts")
+
+
+MASKED_CONTACTS_VIEW_SQL = _masked_by_tag("contacts")
+
+
 def masked_rider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one report under two roles, masking before grouping so that totals reveal nothing."""
     trips, masks = read_table(spark, data_dir, "trips"), _trip_masks()
@@ -155,6 +167,19 @@ def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLE_CLOSURE_SQL = f"{_ROLE_CHAINS} SELECT * FROM chains"
 
 
+def circular_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the grants that close a circle of roles, so that stale ones can be revoked."""
+    return roles.circular_grants(read_table(spark, data_dir, "role_grants"))
+
+
+CIRCULAR_GRANTS_SQL = f"""{_ROLE_CHAINS}
+    SELECT DISTINCT g.account_id, role_name, grantee_role,
+           coalesce(distance, 0) + 1 AS circle_length
+    FROM role_grants g LEFT JOIN chains c
+        ON c.account_id = g.account_id AND holder_role = role_name AND held_role = grantee_role
+    WHERE distance IS NOT NULL OR role_name = grantee_role"""
+
+
 def unmasked_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the users who could switch to a role that sees personal data, by any chain of grants."""
     users = read_table(spark, data_dir, "account_users")
@@ -167,7 +192,8 @@ UNMASKED_ACCESS_AUDIT_SQL = f"""{_ROLE_CHAINS},
         SELECT account_id, grantee_user_id AS user_id, role_name, 1 AS distance FROM role_grants
         UNION ALL
         SELECT g.account_id, g.grantee_user_id, c.held_role, c.distance + 1
-        FROM role_grants g JOIN chains c ON c.account_id = g.account_id AND c.holder_role = g.role_name)
+        FROM role_grants g
+        JOIN chains c ON c.account_id = g.account_id AND c.holder_role = g.role_name)
     SELECT user_id, account_id, has_mfa, min(distance) IS NOT NULL AS can_unmask,
            min(distance) AS grant_distance
     FROM account_users

@@ -57,7 +57,7 @@ MONTHLY_FACT_TASKS_SQL = f"""
 
 
 def changes_pending(spark: SparkSession, data_dir: str, month: Moment = "2024-01-01") -> DataFrame:
-    """Ask whether a tracked table has unconsumed rows after tracking, appending, peeking, consuming."""
+    """Tell whether a tracked table has unconsumed rows, as rows are appended, read and consumed."""
     trips = read_table(spark, data_dir, "trips")
     tracked, load = _tracked_trips(spark)
     steps = {
@@ -70,7 +70,8 @@ def changes_pending(spark: SparkSession, data_dir: str, month: Moment = "2024-01
     for step_no, (step, action) in enumerate(steps.items(), 1):
         action()
         report.append((step_no, step, load.has_pending(), load.pending().count()))
-    return literal_rows(spark, report, "step_no int, step string, has_data boolean, pending_rows long")
+    schema = "step_no int, step string, has_data boolean, pending_rows bigint"
+    return literal_rows(spark, report, schema)
 
 
 CHANGES_PENDING_SQL = f"""

@@ -88,6 +88,20 @@ def staged_signups(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGED_SIGNUPS_SQL = f"SELECT file_id, {CONTACT_LIST} FROM {CONTACT_RECORDS}"
 
 
+def staged_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point to each bad line in the staged trip files, by its line number in the file itself."""
+    stage = FileReplay(read_table(spark, data_dir, "trip_lines"), TRIP_CSV).deliver_all()
+    return validation.bad_lines(stage.lines(), TRIP_CSV)
+
+
+STAGED_BAD_LINES_SQL = f"""
+    SELECT file_id, place AS line_no, error_column, line AS raw_line
+    FROM {CHECKED_TRIP_RECORDS}
+    JOIN (SELECT file_id, line_no, rank() OVER (PARTITION BY file_id ORDER BY line_no) AS place
+          FROM trip_lines) USING (file_id, line_no)
+    WHERE error_column IS NOT NULL"""
+
+
 def trips_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trip files into a typed table, skipping bad files; a second run adds nothing."""
     load = _trip_load(spark, data_dir)
@@ -130,7 +144,7 @@ def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every good trip line, also from damaged files, and quarantine the bad lines."""
     database = new_database(spark, "quarantine")
     uploaded = read_table(spark, data_dir, "trip_lines")
-    good, bad = validation.separate_bad_lines(uploaded, TRIP_CSV)
+    good, bad = validation.good_lines(uploaded, TRIP_CSV), validation.bad_lines(uploaded, TRIP_CSV)
     trips, quarantine = f"{database}.trips", f"{database}.quarantine"
     for table, rows in ((trips, good), (quarantine, bad)):
         catalog.create_table_like(table, rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.times import Moment, wall_clock
 from spokehouse.models import anomalies, clusters, demand, duration, membership
+from spokehouse.operators import facts
 from spokehouse.sources.datasets import read_table
 from spokehouse.streaming.job import AppendToFolder
 from spokehouse.streaming.replay import LoadReplay
@@ -68,6 +69,15 @@ def trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def screened_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the new loads' monthly fact into normal and flagged trips, to show the distortion."""
+    path = new_folder(spark, "anomaly-model")
+    anomalies.learn_normal_trips(read_table(spark, data_dir, "trips"), path)
+    flagged = anomalies.flag_anomalies(read_table(spark, data_dir, "trip_loads"), path)
+    totals = flagged.groupBy(facts.ride_month(), "is_anomaly").agg(*facts.ride_totals())
+    return facts.as_fact(totals, "is_anomaly")
+
+
 def _split_at(trips: DataFrame, cutoff: Moment) -> tuple[DataFrame, DataFrame]:
     is_earlier = F.col("starttime") < wall_clock(cutoff)
     return trips.where(is_earlier), trips.where(~is_earlier)

@@ -109,7 +109,8 @@ def rider_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count riders by how many trips they have made."""
     query = """
         WITH riders AS (
-            SELECT count(*) AS trips_made FROM {trips} WHERE user_name IS NOT NULL GROUP BY user_name
+            SELECT count(*) AS trips_made FROM {trips}
+            WHERE user_name IS NOT NULL GROUP BY user_name
         )
         SELECT trips_made, count(*) AS riders FROM riders GROUP BY trips_made"""
     return spark.sql(query, trips=read_table(spark, data_dir, "trips"))
@@ -129,7 +130,8 @@ def rider_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RIDER_COHORTS_SQL = f"""
     WITH rides AS (
-        SELECT user_name, {MONTH} AS month, min({MONTH}) OVER (PARTITION BY user_name) AS cohort_month
+        SELECT user_name, {MONTH} AS month,
+               min({MONTH}) OVER (PARTITION BY user_name) AS cohort_month
         FROM trips WHERE user_name IS NOT NULL AND starttime IS NOT NULL),
     sizes AS (SELECT cohort_month, count(DISTINCT user_name) AS cohort_size FROM rides GROUP BY ALL)
     SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,

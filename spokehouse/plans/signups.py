@@ -44,7 +44,8 @@ def email_domain_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EMAIL_DOMAIN_STRICT_SQL = f"""
-    SELECT email, {_DOMAIN} AS domain, domain IS NULL AS failed FROM contacts WHERE email IS NOT NULL"""
+    SELECT email, {_DOMAIN} AS domain, domain IS NULL AS failed
+    FROM contacts WHERE email IS NOT NULL"""
 
 
 def email_domain_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ CONTACTS_STREAM_INGEST_SQL = f"SELECT {CONTACT_LIST} FROM {CONTACT_RECORDS}"
 
 
 def ingest_backlog(spark: SparkSession, data_dir: str, stop: Moment = "2024-04-01") -> DataFrame:
-    """Show the files and bytes that were ingested before a stop, and those that have waited since."""
+    """Show the files and bytes that were ingested before a stop, and those waiting since."""
     uploaded = read_table(spark, data_dir, "contact_lines")
     stage = FileReplay(uploaded, CONTACT_CSV).stage
     ledger = IngestLedger(stage, _landing_ingest(stage))
@@ -126,7 +127,8 @@ def ingest_backlog(spark: SparkSession, data_dir: str, stop: Moment = "2024-04-0
 
 
 INGEST_BACKLOG_SQL = """
-    SELECT status, count(file_id) AS file_count, CAST(coalesce(sum(size), 0) AS BIGINT) AS size_bytes,
+    SELECT status, count(file_id) AS file_count,
+           CAST(coalesce(sum(size), 0) AS BIGINT) AS size_bytes,
            min(arrival) AS oldest_arrival
     FROM (VALUES ('loaded'), ('pending')) states (status)
     LEFT JOIN (SELECT file_id, sum(strlen(line) + 1) AS size, max(arrived_at) AS arrival,
@@ -159,7 +161,8 @@ def stream_contacts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CONTACTS_UPSERT_SQL = f"""
     SELECT {CONTACT_LIST}, arrived_at AS updated_at FROM {CONTACT_RECORDS} WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, file_id DESC, line_no DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY arrived_at DESC, file_id DESC, line_no DESC) = 1"""
 
 
 def _domains(contacts: DataFrame, accepted: Column) -> DataFrame:

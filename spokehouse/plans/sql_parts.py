@@ -14,7 +14,8 @@ PRIVILEGED_ROLES = "('ANALYST', 'SYSADMIN', 'SECURITYADMIN', 'ACCOUNTADMIN')"
 
 # The mean duration by whole-number arithmetic, rounded half away from zero.
 _HUNDREDTHS = "((200 * abs(sum(duration)) + count(duration)) // nullif(2 * count(duration), 0))"
-MEAN_DURATION = f"CAST(CAST(sign(sum(duration)) * {_HUNDREDTHS} AS BIGINT) * 0.01 AS DECIMAL(38, 2))"
+MEAN_DURATION = f"""
+    CAST(CAST(sign(sum(duration)) * {_HUNDREDTHS} AS BIGINT) * 0.01 AS DECIMAL(38, 2))"""
 WHOLE_MEAN_DURATION = f"CAST(sign(sum(duration)) * (({_HUNDREDTHS} + 50) // 100) AS BIGINT)"
 MONTH_TOTALS = f"{MONTH} AS month, count(*) AS number_of_rides, {TOTAL_DURATION}"
 
@@ -33,7 +34,7 @@ def _csv_records(table: str, names: tuple[str, ...], header_lines: int) -> str:
         FROM (SELECT *, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS f
               FROM {table}
               WHERE regexp_matches(line, '[^\x00-\x20]')
-              QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) > {header_lines}))"""
+              QUALIFY rank() OVER (PARTITION BY file_id ORDER BY line_no) > {header_lines}))"""
 
 
 def whole_number(text: str) -> str:
@@ -44,7 +45,7 @@ def whole_number(text: str) -> str:
 
 def _time(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS TIMESTAMP), NULL)"
 
 
 CONTACT_RECORDS = _csv_records("contact_lines", CONTACT_COLUMNS, header_lines=1)

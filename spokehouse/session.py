@@ -5,18 +5,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# On one machine, small jobs spend most of their time on fixed costs, which these settings cut.
-_LOCAL_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    # Without Hadoop's native library, every checksum file and every rename starts a process.
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+# For files on a local disk. Without Hadoop's native library, Spark's usual way of renaming a
+# checkpoint file starts several processes. Listing a folder is quicker than starting a job for it.
+LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
-    # Listing a local folder is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
+# On one machine, small jobs spend most of their time on fixed costs, which these settings cut.
+_LOCAL_SETTINGS = {
+    **LOCAL_DISK_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Write no checksum file beside each file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Let a restarted stream reuse the code that was compiled for its last run.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

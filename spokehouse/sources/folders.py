@@ -5,39 +5,33 @@ from pyspark.sql import SparkSession
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def create(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     system.mkdirs(located)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that must not exist yet."""
-    system, located = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    system, located = locate(spark, source)
+    _, destination = locate(spark, target)
     if system.exists(destination) or not system.rename(located, destination):
         raise OSError(f"Cannot move {source} to {target}")
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder. This is only for scratch folders that the caller made in the same run."""
-    system, located = _locate(spark, path)
-    system.delete(located, True)
-
-
 def numbered(spark: SparkSession, path: str, column: str) -> list[int]:
     """The numbers of the partition folders ``column=N`` in a folder, ascending."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     if not system.exists(located):
         return []
     names = (status.getPath().getName() for status in system.listStatus(located))
@@ -45,6 +39,7 @@ def numbered(spark: SparkSession, path: str, column: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in Hadoop's form."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

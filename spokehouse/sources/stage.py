@@ -11,16 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.lines import with_first_record_line
+from spokehouse.operators.sequences import OrderedScan
+from spokehouse.schemas import TIME
 from spokehouse.sources import folders
 from spokehouse.sources.csv_format import CsvFormat
 
-LINES_PER_PIECE = 500_000
+LINES_PER_PIECE = 100_000
 
 # By default a stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-_PIECE = r"/piece=\d+/[^/]+\z"
-_LATER_PIECE = r"/piece=[1-9]\d*/[^/]+\z"
+_PIECE = "/piece="
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -36,28 +37,32 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def uploaded_file_id(file: str = "file") -> Column:
     """The ``file_id`` under which ``Stage.upload`` wrote a file; null for any other file."""
-    return F.regexp_extract(file, r"/file_id=(-?\d+)\z", 1).try_cast("bigint")
+    return F.substring_index(file, "/file_id=", -1).try_cast("bigint")
 
 
 class Stage:
     """A folder of CSV files in one format."""
 
     def __init__(self, spark: SparkSession, path: str, csv_format: CsvFormat):
+        if _PIECE in path:
+            raise ValueError(f"A stage cannot lie inside a piece of a file: {path}")
         self.spark = spark
         self.path = path
         self.format = csv_format
         folders.create(spark, path)
 
     def upload(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> None:
-        """Write a table of lines as files, one per ``file_id``, with a line feed after each line."""
+        """Write a table of lines as files, one per ``file_id``, ending each line in a line feed."""
         first_line = F.lit(1)
         if self.format.header_lines:
             lines = with_first_record_line(lines)
             first_line = F.coalesce("first_record_line", first_line)
         piece = F.greatest(F.floor((F.col("line_no") - first_line) / lines_per_piece), F.lit(0))
+        # Creating files is the slow part even when they are small, so tasks must not be merged.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
             lines.withColumn("piece", piece)
-            .repartition("file_id", "piece")
+            .repartition(tasks, "file_id", "piece")
             .sortWithinPartitions("file_id", "piece", "line_no")
             .select("file_id", "piece", "line")
             .write.mode("append")
@@ -69,6 +74,32 @@ class Stage:
         """The files that the stage holds at the moment of the call; see ``list_files``."""
         return list_files(self.spark, self.path)
 
+    def lines(self) -> DataFrame:
+        """The reverse of ``upload``: every line with its ``file``, for checks that name lines.
+
+        A file that ``upload`` did not write gets a hash of its path as its ``file_id``.
+        ``arrived_at`` is when the file was last modified, in the session's time zone.
+        """
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        text = reader.text(self.path, lineSep=self.format.line_end)
+        path = F.col("_metadata.file_path")
+        # Many tasks may read one file, but each reads its own block of it in order.
+        place = {
+            "piece": _piece_number(path),
+            "block": F.col("_metadata.file_block_start"),
+            "row": F.monotonically_increasing_id(),
+        }
+        arrived_at = F.col("_metadata.file_modification_time").cast(TIME)
+        placed = text.withColumns({"file": _whole_file(path), "arrived_at": arrived_at, **place})
+        numbering = OrderedScan(["file"], list(place), running_sums={"line_no": F.lit(1)})
+        return numbering.over(placed).select(
+            F.coalesce(uploaded_file_id(), F.xxhash64("file")).alias("file_id"),
+            "line_no",
+            "arrived_at",
+            F.col("value").alias("line"),
+            "file",
+        )
+
     def read(self) -> DataFrame:
         """Every record: the ``file`` it came from, then its fields as text."""
         return self._records(lambda: self.spark.read)
@@ -88,9 +119,14 @@ class Stage:
 
         if not self.format.header_lines:
             return scan(False, F.lit(True))
-        continues_a_file = path.rlike(_LATER_PIECE)
+        continues_a_file = path.rlike(f"{_PIECE}[1-9]")
         return scan(True, ~continues_a_file).union(scan(False, continues_a_file))
 
 
 def _whole_file(path: Column) -> Column:
-    return F.regexp_replace(path, _PIECE, "")
+    return F.substring_index(path, _PIECE, 1)
+
+
+def _piece_number(path: Column) -> Column:
+    """Null for a plain file."""
+    return F.substring_index(F.substring_index(path, _PIECE, -1), "/", 1).try_cast("bigint")

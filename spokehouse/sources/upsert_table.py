@@ -87,6 +87,17 @@ class UpsertTable:
         if upsert_ids:
             self._snapshots.write(self.read(), upsert_ids[-1])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that a retention job may delete.
+
+        One older snapshot is spared, with the upserts after it, for a batch that is repeated.
+        """
+        snapshot_ids = self._snapshots.batches()
+        if len(snapshot_ids) < 2:
+            return []
+        folded = self._upserts.batches(before=snapshot_ids[-2] + 1)
+        return [*map(self._snapshots.folder, snapshot_ids[:-2]), *map(self._upserts.folder, folded)]
+
     def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
         snapshot_ids = self._snapshots.batches(before)[-1:]
         folded = max(snapshot_ids, default=_SEED_BATCH)

@@ -15,7 +15,7 @@ _LATEST_CONTACTS = combined(CONTACTS, columns(arrived_at=TIME, file_id=NUMBER, l
 
 
 class DomainCounts(LiveAggregate):
-    """Keeps the number of sign-ups per email domain. Text without an at sign has the null domain."""
+    """Keeps the sign-ups per email domain. Text without an at sign has the null domain."""
 
     def __init__(self, contacts: DataFrame, folder: str):
         domains = contacts.groupBy(domain_or_label("email").alias("domain"))

@@ -84,7 +84,7 @@ class FactTables:
 
 
 class FactLoad(BatchwiseJob):
-    """Consumes a tracked table of trips: aggregates the new loads into a fact table, then logs them.
+    """Consumes a tracked table of trips: aggregates new loads into a fact table, then logs them.
 
     With ``logged`` off, there is no log step.
     """

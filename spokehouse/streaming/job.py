@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spokehouse.session import overridden
+from spokehouse.session import LOCAL_DISK_SETTINGS, overridden
 from spokehouse.sources import folders
 from spokehouse.sources.upsert_table import UpsertTable
 
@@ -35,7 +35,7 @@ class StreamJob(ABC):
         """The job's query and sink."""
 
     def run(self) -> None:
-        """Process all that has arrived since the last run, then stop. An idle run writes nothing."""
+        """Process what has arrived since the last run, then stop. An idle run writes nothing."""
         self._start(availableNow=True).awaitTermination()
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
@@ -44,14 +44,19 @@ class StreamJob(ABC):
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A query keeps its first number of state partitions for life, and Spark's fallback of 200
-        # has nothing to do with the cluster. What the session sets itself is left alone.
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        defaults = _STATE_DEFAULTS | cores
-        unset = {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
-        with overridden(self.spark, unset):
+        with overridden(self.spark, self._missing_settings()):
             return writer.trigger(**trigger).start()
 
+    def _missing_settings(self) -> dict[str, str]:
+        """Defaults for the query. Whatever the session sets itself is left alone."""
+        # A query keeps its first number of state partitions for life, and Spark's fallback of 200
+        # has nothing to do with the cluster.
+        cores = self.spark.sparkContext.defaultParallelism
+        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+        if folders.qualified(self.spark, self.folder).startswith("file:"):
+            defaults |= LOCAL_DISK_SETTINGS
+        return {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
+
 
 class BatchwiseJob(StreamJob):
     """A job that hands each micro-batch to ``process``.

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import BinaryType, IntegerType
 
+from spokehouse.functions.objects import json_text
 from spokehouse.functions.times import month_key, month_start
 from spokehouse.operators.changes import is_delete
 from spokehouse.operators.facts import TOTALS, as_fact, as_totals, monthly_totals, summed_totals
@@ -19,7 +20,9 @@ from spokehouse.workspace import cached
 _SUMMARY = columns(
     ride_month=TIME, total_duration=NUMBER, number_of_trips=NUMBER, unique_user_cnt=NUMBER
 )
-_DISTINCT_TRIPS = combined(TRIPS, columns(first_load_no=NUMBER, month_key=IntegerType()))
+_DISTINCT_TRIPS = combined(
+    TRIPS, columns(first_load_no=NUMBER, fingerprint=BinaryType(), month_key=IntegerType())
+)
 _BEFORE_ANY_BATCH = -1
 
 
@@ -68,8 +71,9 @@ class LiveMonthlySummary(AggregatingJob):
 class DistinctTrips(BatchwiseJob):
     """Appends each distinct trip row once, with the ``first_load_no`` that held it.
 
-    The table is its own memory, since state that never expires would be a second copy of it. It
-    is partitioned by month, and a batch is only compared with the months that it has trips in.
+    The table is its own memory, since state that never expires would be a second copy of it. Each
+    row is stored with its SHA-256 fingerprint, and a batch only reads that column, of the months
+    that it has trips in.
     """
 
     def __init__(self, trips: DataFrame, folder: str):
@@ -79,13 +83,18 @@ class DistinctTrips(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         months = Months.of(batch, "starttime")
         seen = self._stored.read(before=batch_id).where(months.contain_key(F.col("month_key")))
-        distinct = batch.groupBy(*TRIP_COLUMNS).agg(F.min("load_no").alias("first_load_no"))
-        unseen = join_on(distinct, seen, TRIP_COLUMNS, "left_anti")
-        self._stored.write(unseen.withColumn("month_key", month_key("starttime")), batch_id)
+        fingerprint = F.unhex(F.sha2(json_text(F.struct(*TRIP_COLUMNS)), 256))
+        unseen = (
+            batch.groupBy(*TRIP_COLUMNS)
+            .agg(F.min("load_no").alias("first_load_no"))
+            .withColumns({"fingerprint": fingerprint, "month_key": month_key("starttime")})
+            .join(seen, "fingerprint", "left_anti")
+        )
+        self._stored.write(unseen, batch_id)
 
     def read(self) -> DataFrame:
         """The distinct trips so far."""
-        return self._stored.read().drop("month_key")
+        return self._stored.read().drop("fingerprint", "month_key")
 
 
 class FactUnderChanges(BatchwiseJob):

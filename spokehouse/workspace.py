@@ -68,12 +68,17 @@ class Iteration:
     def step(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Store the next state, and take aggregate ``measures`` of it in the same pass."""
         observation = Observation()
-        observed = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
-        stored = _store(observed, f"{self._folder}/{self._steps}")
+        if measures:
+            rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
+        stored = _store(rows, f"{self._folder}/{self._steps}")
         if self._steps:
-            folders.remove(self._spark, f"{self._folder}/{self._steps - 1}")
+            self._discard_previous_step()
         self._steps += 1
-        return stored, observation.get
+        return stored, observation.get if measures else {}
+
+    def _discard_previous_step(self) -> None:
+        system, own_step = folders.locate(self._spark, f"{self._folder}/{self._steps - 1}")
+        system.delete(own_step, True)
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small tables full of nulls, repeats, ties and edge values. All content is made up for the tests."""
+"""Small tables full of nulls, repeats, ties and edge values. All of it is made up for the tests."""
 
 import csv
 import io
@@ -170,13 +170,17 @@ def _trip_changes(chance, trips):
         op = chance.choice(["INSERT", "UPDATE", "UPDATE", "DELETE", "delete"])
         trip = chance.choice([_trip(chance), chance.choice(trips)])
         change = {"change_id": change_id, "changed_at": chance.choice(_TIMES[1:]), "op": op}
-        rows.append(({} if op == "DELETE" else trip) | change | {"trip_id": trip.get("trip_id") or 0})
+        change["trip_id"] = trip.get("trip_id") or 0
+        rows.append(change if op == "DELETE" else trip | change)
     return _with_repeats(chance, rows)
 
 
 def _station_docs(chance):
     def element():
-        rider = {"userName": chance.choice(_NAMES), "userbirthYear": chance.choice([None, "1990", 5])}
+        rider = {
+            "userName": chance.choice(_NAMES),
+            "userbirthYear": chance.choice([None, "1990", 5]),
+        }
         trip = {
             "startStation": "448",
             chance.choice(["duration", "duration", "Duration"]): chance.choice(
@@ -197,7 +201,8 @@ def _station_docs(chance):
         return json.dumps(document, indent=chance.choice([None, 2]))
 
     whole = [body() for _ in range(40)]
-    broken = [None, "", "null", "7", '"text"', f"[{whole[0]}]", whole[1][:-1], whole[2] + " x", "{}{}"]
+    broken = [None, "", "null", "7", '"text"', f"[{whole[0]}]"]
+    broken += [whole[1][:-1], whole[2] + " x", "{}{}"]
     return list(enumerate(_with_repeats(chance, whole + broken + [" {} "])))
 
 
@@ -214,7 +219,7 @@ def _credit_usage(chance):
 def _account_users(chance):
     flags = [None, True, False]
     return [
-        (n, chance.choice([1, 2, 3]), "login", _TIMES[1], chance.choice(flags), chance.choice(flags))
+        (n, chance.choice([1, 2, 3]), "login", _TIMES[1], *chance.choices(flags, k=2))
         for n in range(30)
     ]
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from spokehouse.operators.sequences import WINDOW_ROWS_SETTING
 from spokehouse.schemas import TABLES
 from spokehouse.session import local_session, overridden
 from tests import awkward_tables
@@ -27,11 +28,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_tasks(spark):
-    """Keep even tiny shuffles spread over many tasks, as large ones are."""
+    """Treat tiny data as if it were large: spread it over many tasks and split its larger keys."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "12",
+        WINDOW_ROWS_SETTING: "8",
     }
     with overridden(spark, settings):
         yield

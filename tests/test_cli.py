@@ -14,7 +14,8 @@ def test_list_shows_jobs_with_their_parameters(capsys):
 
 def test_run_takes_parameters_and_writes_the_result(spark, awkward_data, tmp_path):
     output = str(tmp_path / "result")
-    main(["run", "trips_from_station", "--data", awkward_data, "--set=station=7", "--output", output])
+    options = ["--data", awkward_data, "--set", "station=7", "--output", output]
+    main(["run", "trips_from_station", *options])
     assert set(column(spark.read.parquet(output), "start_station_id")) == {"7"}
 
 
@@ -32,6 +33,12 @@ def test_run_explains_a_mistake(capsys, awkward_data, arguments, message):
     assert message in capsys.readouterr().err
 
 
+def test_check_points_to_the_bad_line(spark, capsys, tmp_path):
+    (tmp_path / "trips.csv").write_text("1\n\n2,yesterday\n")
+    main(["check", f"--stage={tmp_path}"])
+    assert "trips.csv|      3|   starttime|2,yesterday|" in capsys.readouterr().out
+
+
 def test_load_shows_the_summary(spark, capsys, tmp_path):
     stage, database = tmp_path / "stage", new_database(spark, "test")
     stage.mkdir()

@@ -19,8 +19,10 @@ INVALID = object()
 TRICKY_BODIES = [
     r'{"userbirthYear" : "1990", "userbirthyear": "kept"}',
     r'{"note": "\"userbirthYear\": 1", "a\"userbirthYear": 2, "b\\": {"userbirthYear": "x\"y\\"}}',
-    '[{"userbirthYear": null}, [{"userbirthYear": -1.5e+3}], "userbirthYear", {"userbirthYear": true}]',
-    '{"userbirthYear": {"userbirthYear": ["}", 1]}, "next": {"userbirthYear": []}, "userbirthYears": 1}',
+    '[{"userbirthYear": null}, [{"userbirthYear": -1.5e+3}], "userbirthYear"]',
+    '{"userbirthYear": true}',
+    '{"userbirthYear": {"userbirthYear": ["}", 1]}, '
+    '"next": {"userbirthYear": []}, "userbirthYears": 1}',
     '{"exact": 0.12345678901234567890123456789012345678901234567890, "": {"a.b": [[], [null]]}}',
     '{"a":' * 200 + '{"userbirthYear": "deep"}' + "}" * 200,
     '{"userbirthYear": "' + r"long \" text " * 50_000 + '"}',
@@ -64,7 +66,7 @@ def data_dir(tmp_path_factory, bodies):
 
 
 def test_schema_counts_every_path_and_type(spark, data_dir, bodies):
-    kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    kinds = dict(zip('{["tfn', ["object", "array", "string", "boolean", "boolean", "null"]))
     values, documents = Counter(), Counter()
     for document in map(parsed, bodies):
         if document is not INVALID:
@@ -109,7 +111,8 @@ def test_mask_text_may_hold_any_character(spark):
 def test_published_document_has_the_chosen_keys_and_no_nulls(spark, tmp_path):
     day = {"starttime": at("2024-03-10 02:30:00"), "start_station_id": "448"}
     trips = frame(spark, "trips", [day | {"duration": 9, "user_name": "Ann"}, day])
-    nested = nesting.nest_by_station_day(trips, {"seconds": "duration", "by": {"name": "user_name"}})
+    shape = {"seconds": "duration", "by": {"name": "user_name"}}
+    nested = nesting.nest_by_station_day(trips, shape)
     write_documents(nesting.as_documents(nested, "dock"), str(tmp_path / "out"))
     (line,) = "".join(path.read_text() for path in tmp_path.glob("out/*.json")).splitlines()
     assert json.loads(line) == {

@@ -91,7 +91,8 @@ def test_only_exactly_one_json_value_parses(spark):
 
 
 @pytest.mark.parametrize(
-    ("lenient", "email"), [(False, None), (False, ""), (False, "no-at"), (True, "no-at"), (True, " ")]
+    ("lenient", "email"),
+    [(False, None), (False, ""), (False, "no-at"), (True, "no-at"), (True, " ")],
 )
 def test_domain_function_raises_without_an_at_sign(spark, lenient, email):
     emails.define_domain_function(spark, lenient=lenient)
@@ -102,7 +103,8 @@ def test_domain_function_raises_without_an_at_sign(spark, lenient, email):
 def test_lenient_domain_function_replaces_the_strict_one(spark):
     emails.define_domain_function(spark, lenient=False)
     emails.define_domain_function(spark, lenient=True)
-    expected = {"a@b@c": "b@c", "a@": "", "@ X ": " X ", "": emails.NOT_VALID, None: emails.NOT_VALID}
+    expected = {"a@b@c": "b@c", "a@": "", "@ X ": " X "}
+    expected |= dict.fromkeys(["", None], "not valid email")
     assert results(spark, lambda _: F.expr("get_email_domain(value)"), expected) == expected
     assert results(spark, emails.domain_or_label, expected) == expected
 

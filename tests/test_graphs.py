@@ -75,7 +75,8 @@ def test_identity_groups_follow_long_chains_and_a_shared_placeholder(spark):
     pairs = [*pairwise(ids[:200]), *pairwise(sorted(ids[200:400]))]
     contacts = [{"id": one, "email": f"{n}@x"} for n, pair in enumerate(pairs) for one in pair]
     contacts += [{"id": one, "email": "nobody@x"} for one in ids[400:800]]
-    contacts += [{"id": one, "email": email} for one, email in zip(ids[800:], ["É@x", "é@x", "@x"] * 2)]
+    alike = ["É@x", "é@x", "@x"] * 2
+    contacts += [{"id": one, "email": email} for one, email in zip(ids[800:], alike)]
     grouped = identities.identity_groups(frame(spark, "contacts", contacts))
     assert bag(grouped) == plain_identity_groups(contacts)
 
@@ -103,7 +104,8 @@ def test_station_rank_reaches_the_limit(spark, request, tables):
 
 
 @pytest.mark.parametrize(
-    "routes", [["aa"], ["ab"], ["ab", "ba", "ca", "dd", "ed", "ef"], list(pairwise("abcdefghijklmnoc"))]
+    "routes",
+    [["aa"], ["ab"], ["ab", "ba", "ca", "dd", "ed", "ef"], list(pairwise("abcdefghijklmnoc"))],
 )
 def test_station_rank_handles_dead_ends_and_circles(spark, routes):
     trips = [{"start_station_id": start, "end_station_id": end} for start, end in routes]

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators import nesting, quality
-from spokehouse.operators.sequences import scan_in_order
+from spokehouse.operators.sequences import OrderedScan
 from spokehouse.plans.directory import all_jobs, sql_of
 from spokehouse.session import overridden
 from spokehouse.sources.datasets import read_table
@@ -22,7 +22,7 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_scan_in_order_equals_a_plain_window(spark, many_tasks, seed):
+def test_ordered_scan_equals_a_plain_window(spark, many_tasks, seed):
     chance = random.Random(seed)
     keys = [None] * 10 + ["hot"] * 20 + list("abcdefghijklmnopqrst")
     rows = frame(
@@ -34,21 +34,20 @@ def test_scan_in_order_equals_a_plain_window(spark, many_tasks, seed):
             for n in range(400)
         ],
     )
-    scanned = scan_in_order(
-        rows,
+    scanned = OrderedScan(
         ["key"],
         ["coarse", "fine"],
         running_sums={"total": F.col("amount")},
         next_values={"next_note": F.col("note")},
-    )
+    ).over(rows)
     window = Window.partitionBy("key").orderBy(F.asc_nulls_last("coarse"), "fine")
     plain = rows.select("*", F.sum("amount").over(window), F.lead("note").over(window))
     assert bag(scanned) == bag(plain)
 
 
-def test_scan_in_order_spreads_a_single_key(spark, many_tasks):
+def test_ordered_scan_spreads_a_single_key(spark, many_tasks):
     rows = spark.range(6000).withColumn("key", F.lit("hot"))
-    numbered = scan_in_order(rows, ["key"], ["id"], running_sums={"place": F.lit(1)})
+    numbered = OrderedScan(["key"], ["id"], running_sums={"place": F.lit(1)}).over(rows)
     assert set(column(numbered, F.col("place") - F.col("id"))) == {1}
     assert largest_task_share(numbered) < 0.4
 

@@ -1,5 +1,7 @@
 """Every job against its SQL statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spokehouse.plans.directory import all_jobs, sql_of
@@ -9,16 +11,35 @@ JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if sql_of(job)]
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
+def compare_with_sql(spark, name, data_dir):
+    result = JOBS[name](spark.newSession(), data_dir)
     assert_matches_sql(result, sql_of(JOBS[name]), data_dir)
     assert "CartesianProduct" not in plan_of(result)
     assert "NestedLoopJoin" not in plan_of(result)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side, since one small job leaves most cores idle."""
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (tables, name): pool.submit(compare_with_sql, spark, name, request.getfixturevalue(tables))
+        for tables, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
+def test_job_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
 def test_job_without_sql_returns_nothing_for_empty_tables(spark, empty_data, name):
     assert JOBS[name](spark, empty_data).collect() == []

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.operators.lines import duplicate_files, split_fields
+from spokehouse.session import overridden
 from spokehouse.sources.csv_format import CONTACT_CSV, TRIP_CSV
 from spokehouse.sources.stage import Stage, uploaded_file_id
 from spokehouse.streaming.ingest import BulkLoad, IngestLedger, LandingIngest, backlog
@@ -36,13 +37,14 @@ def stage_folder(tmp_path):
 
 def bulk_load(spark, stage_folder):
     stage = Stage(spark, str(stage_folder), TRIP_CSV)
-    return BulkLoad(stage, str(stage_folder.parent / "load"), f"{new_database(spark, 'test')}.trips")
+    table = f"{new_database(spark, 'test')}.trips"
+    return BulkLoad(stage, str(stage_folder.parent / "load"), table)
 
 
 def test_any_text_survives_both_csv_parsers(spark, stage_folder):
-    chance = random.Random(1)
+    chance, letters = random.Random(1), "a,\"\\ \t#'é😀"
     records = [
-        [str(n), *("".join(chance.choices('a,"\\ \t#\'é😀', k=chance.randrange(5))) for _ in range(5))]
+        [str(n), *("".join(chance.choices(letters, k=chance.randrange(5))) for _ in range(5))]
         for n in range(3000)
     ]
     lines = lines_of(spark, {1: ["header", *(csv_line(r, chance.randrange(2)) for r in records)]})
@@ -72,6 +74,18 @@ def test_file_in_pieces_has_one_header_and_one_size(spark, stage_folder):
     assert stage.files().select(uploaded_file_id(), "size_bytes").collect() == [(-5, size)]
 
 
+def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, many_tasks, stage_folder):
+    lines = [f"line {n}" if n % 9 else "" for n in range(1, 601)]
+    (stage_folder / "plain.csv").write_text("\n".join(lines))
+    stage = Stage(spark, str(stage_folder), TRIP_CSV)
+    stage.upload(lines_of(spark, {1: lines}), lines_per_piece=50)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        found = stage.lines().select(F.col("file_id") == 1, "line_no", "line")
+        assert bag(found) == bag(
+            (uploaded, *numbered) for uploaded in (False, True) for numbered in enumerate(lines, 1)
+        )
+
+
 def test_bad_line_in_one_piece_skips_all_pieces(spark, stage_folder):
     files = {1: ["1", "2", "3", "4", "bad"], 2: ["5", "6", "7"]}
     Stage(spark, str(stage_folder), TRIP_CSV).upload(lines_of(spark, files), lines_per_piece=2)
@@ -94,7 +108,8 @@ def test_plain_files_load_once_wherever_and_however_old_they_are(spark, stage_fo
     load.run()
     load.run()
     assert sorted(column(spark.table(load.table_name), "trip_id")) == [1, 2, 3, 4]
-    outcomes = load.outcomes.read().select(F.substring_index("file", "/", -1), "status", "bad_lines")
+    name = F.substring_index("file", "/", -1)
+    outcomes = load.outcomes.read().select(name, "status", "bad_lines")
     assert bag(outcomes) == bag(
         [("good.csv", "LOADED", 0), ("bad.csv", "SKIPPED", 1), ("corrected.csv.gz", "LOADED", 0)]
     )

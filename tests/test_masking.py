@@ -4,8 +4,10 @@ import pytest
 
 from spokehouse.operators.masking import PERSONAL_DATA, MaskingPolicy, TableMasks
 from spokehouse.schemas import CONTACTS, TRIPS
+from spokehouse.sources import catalog
 from spokehouse.sources.tracked_table import TrackedTable
 from spokehouse.streaming.job import AppendToFolder
+from spokehouse.workspace import new_database
 from tests.support import column, frame
 
 VALUES = ["F", "", None]
@@ -60,6 +62,17 @@ def test_policy_needs_a_text_column(masks, name):
         masks.set_policy(name, PERSONAL_DATA)
 
 
+def test_view_shows_what_the_role_sees_and_follows_its_table(spark, masks):
+    database = new_database(spark, "test")
+    catalog.create_table(spark, f"{database}.trips", TRIPS)
+    masks.set_policy("gender", MaskingPolicy(("ANALYST",), mask="it's \\ {hidden}"))
+    for role in ("ANALYST", "DEVELOPER"):
+        masks.publish_view(spark, f"{database}.trips", role, f"{database}.{role}")
+    catalog.insert_into(f"{database}.trips", frame(spark, "trips", [{"gender": "F"}]))
+    assert column(spark.table(f"{database}.analyst"), "gender") == ["F"]
+    assert column(spark.table(f"{database}.developer"), "gender") == ["it's \\ {hidden}"]
+
+
 def test_exported_files_hold_no_protected_value(spark, tmp_path):
     masks = TableMasks(CONTACTS)
     masks.set_policy("email", PERSONAL_DATA)

@@ -7,7 +7,9 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from spokehouse.functions.times import month_start
 from spokehouse.plans import predictions
 from tests.support import at, bag, column, read_rows, write_tables
 
@@ -81,7 +83,9 @@ def test_clusters_explain_about_half_of_the_variation(spark, medium_data, trips)
             hours[trip["start_station_id"]][trip["starttime"].hour] += 1
     rows = predictions.station_clusters(spark, medium_data).collect()
     assert bag(row[:3] for row in rows) == bag(
-        (name, counts.sum(), counts.argmax()) for name, counts in hours.items() if counts.sum() >= 20
+        (name, counts.sum(), counts.argmax())
+        for name, counts in hours.items()
+        if counts.sum() >= 20
     )
     profiles = np.array([hours[row.station_id] / row.departures for row in rows])
     labels = np.array([row.cluster for row in rows])
@@ -95,7 +99,8 @@ def test_clusters_explain_about_half_of_the_variation(spark, medium_data, trips)
 
 def test_equal_profiles_share_a_cluster_even_if_there_are_too_few(spark, tmp_path):
     sizes = {"a": 20, "b": 40, "too small": 19}
-    trips = [{"start_station_id": name, "starttime": NEW_YEAR} for name in Counter(sizes).elements()]
+    names = Counter(sizes).elements()
+    trips = [{"start_station_id": name, "starttime": NEW_YEAR} for name in names]
     clustered = predictions.station_clusters(spark, write_tables(tmp_path, {"trips": trips}))
     assert bag(clustered) == bag([("a", 20, 0, 0), ("b", 40, 0, 0)])
 
@@ -141,3 +146,21 @@ def test_planted_anomalies_are_flagged_and_few_others(spark, trips, tmp_path):
     assert reasons[1, "too_slow"] >= 0.97 * len(held_out)
     assert reasons[2, "too_fast"] >= 0.97 * len(held_out)
     assert reasons[3, "impossible_duration"] == len(held_out)
+
+
+def test_screened_fact_adds_up_the_flags_of_the_stream(spark, awkward_data):
+    flagged = predictions.trip_anomalies(spark, awkward_data)
+    expected = flagged.groupBy(month_start("starttime"), "is_anomaly").agg(
+        F.count("*"), F.sum("duration")
+    )
+    fact = predictions.screened_fact(spark, awkward_data)
+    measures = ("number_of_rides", "total_duration")
+    assert bag(fact.select("month", "is_anomaly", *measures)) == bag(expected)
+    assert flagged.count() == len(read_rows(awkward_data, "trip_loads"))
+
+
+def test_rules_still_flag_trips_when_there_is_no_history(spark, tmp_path):
+    loads = [{"load_no": 1, "loaded_at": APRIL, "duration": seconds} for seconds in (0, 60, None)]
+    data_dir = write_tables(tmp_path, {"trips": [], "trip_loads": loads})
+    flagged = predictions.trip_anomalies(spark, data_dir).select("duration", "is_anomaly")
+    assert bag(flagged) == bag([(0, True), (60, False), (None, False)])

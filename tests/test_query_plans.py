@@ -1,4 +1,4 @@
-"""Filters and column lists reach the scan, costly work is done once, and sorted results are sorted."""
+"""Filters and column lists reach the scan, costly work is done once, and sorts take effect."""
 
 import pytest
 
@@ -53,7 +53,8 @@ def test_top_routes_are_cut_before_the_shuffle(plan):
 
 
 def test_null_month_sorts_highest(spark, awkward_data):
-    *months, last = [row.ride_month for row in reports.monthly_summary(spark, awkward_data).collect()]
+    summary = reports.monthly_summary(spark, awkward_data).collect()
+    *months, last = [row.ride_month for row in summary]
     assert (months, last) == (sorted(months), None)
     counts = reports.monthly_counts(spark, awkward_data).collect()
     assert [row.month for row in counts] == [None, *reversed(months)]

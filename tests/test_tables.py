@@ -1,6 +1,7 @@
 """Catalog tables, Parquet exchange, and the tables that restartable jobs write."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -87,7 +88,8 @@ def test_refresh_leaves_the_files_of_other_months_alone(spark, tmp_path):
     for _ in range(2):
         refresh_export(old.union(new), new, str(tmp_path))
         assert bag(spark.read.parquet(str(tmp_path)).drop("month_key")) == bag(old.union(new))
-    assert [month for month, path in files().items() if before[month] == path] == ["month_key=202312"]
+    untouched = [month for month, path in files().items() if before[month] == path]
+    assert untouched == ["month_key=202312"]
 
 
 def test_batch_counts_once_and_only_when_complete(spark, tmp_path):
@@ -111,6 +113,14 @@ def test_upserts_respect_versions_across_compactions(spark, tmp_path):
     notes.upsert(pairs(spark, (1, "v4"), (None, "v2")))
     assert bag(notes.read()) == bag([(1, "v5"), (2, None), (2, None), (3, "v1"), (None, "v2")])
     assert notes.read(before=1, only=pairs(spark, (None, ""), (3, ""))).collect() == [(None, "v1")]
+    assert notes.superseded_folders() == []
+    notes.compact()
+    superseded = [Path(folder).relative_to(tmp_path) for folder in notes.superseded_folders()]
+    assert list(map(str, superseded)) == [
+        "snapshots/batch_id=-1",
+        "upserts/batch_id=0",
+        "upserts/batch_id=1",
+    ]
 
 
 def test_tracked_table_takes_each_load_number_once_and_in_order(spark, tmp_path):
@@ -125,9 +135,10 @@ def test_tracked_table_takes_each_load_number_once_and_in_order(spark, tmp_path)
 
 
 def test_changes_may_be_merged_newest_first_and_twice(spark, awkward_data, tmp_path):
+    trips = read_table(spark, awkward_data, "trips")
     feed = read_table(spark, awkward_data, "trip_changes")
     for part in ("change_id >= 5e11", "change_id < 5e11", "change_id < 7e11"):
-        target = ChangeFeedTarget(read_table(spark, awkward_data, "trips"), str(tmp_path), "trip_id")
+        target = ChangeFeedTarget(trips, str(tmp_path), "trip_id")
         target.table.compact()
         target.merge(feed.where(part))
     assert_matches_sql(target.read(), TRIPS_MERGE_CHANGES_SQL, awkward_data)

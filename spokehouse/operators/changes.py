@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.keyed import join_on, latest_per_key
 from spokehouse.operators.sequences import OrderedScan
+from spokehouse.workspace import materialize
 
 FEED_COLUMNS = ("change_id", "changed_at", "op")
 
@@ -30,10 +31,10 @@ def net_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     its update changes nothing or it came and went, does not show.
     """
     row = F.struct(*table.columns)
-    stored = (
-        join_on(table, changes.select(key).distinct(), [key], "left_semi")
-        .groupBy(key)
-        .agg(F.count("*").alias("rows_before"), F.first(row).alias("row_before"))
+    changed_keys = changes.select(key).distinct()
+    touched = materialize(join_on(table, changed_keys, [key], "left_semi"), "touched-rows")
+    stored = touched.groupBy(key).agg(
+        F.count("*").alias("rows_before"), F.first(row).alias("row_before")
     )
     existed, exists = F.isnotnull("rows_before"), ~is_delete()
     unchanged = (F.col("rows_before") == 1) & (F.col("row_before") == row)
@@ -47,7 +48,7 @@ def net_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     def labelled(rows: DataFrame, action: str) -> DataFrame:
         return rows.select(*table.columns, F.lit(action).alias("change_action"), "change_is_update")
 
-    removed = join_on(table, outcomes.select(key, "change_is_update"), [key])
+    removed = join_on(touched, outcomes.select(key, "change_is_update"), [key])
     return labelled(removed, "DELETE").union(labelled(outcomes.where(exists), "INSERT"))
 
 

@@ -25,6 +25,14 @@ def join_on(
     return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def broadcast_if_few(rows: DataFrame, limit: int = 100_000) -> DataFrame:
+    """Count narrow, stored rows, and mark them for broadcast if there are at most ``limit``.
+
+    Spark cannot tell how few rows a filter leaves. Beyond the limit, a join shuffles as usual.
+    """
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys that have more than ``limit`` rows, found by a pass over the key columns alone.
 

@@ -31,13 +31,13 @@ def split_by_arrival(lines: DataFrame, moment: Column | None = None) -> list[Dat
 
     By default, the files are split at their median arrival.
     """
-    arrivals = materialize(file_arrivals(lines), "arrivals")
+    arrivals = file_arrivals(lines)
     if moment is None:
         moment = arrivals.agg(F.percentile_approx("arrival", 0.5)).scalar()
-    early = F.col("arrival") < moment
-    return [
-        join_on(lines, arrivals.where(side), ["file_id"], "left_semi") for side in (early, ~early)
-    ]
+    # The median is an estimate. Storing each file's side makes both halves agree on it.
+    sides = materialize(arrivals.withColumn("early", F.col("arrival") < moment), "arrivals")
+    early = F.col("early")
+    return [join_on(lines, sides.where(side), ["file_id"], "left_semi") for side in (early, ~early)]
 
 
 def with_first_record_line(lines: DataFrame) -> DataFrame:
@@ -48,6 +48,8 @@ def with_first_record_line(lines: DataFrame) -> DataFrame:
 
 def split_fields(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Drop blank lines and headers, and add each remaining line's fields as text columns."""
+    if csv_format.multi_line:
+        raise ValueError("Records that span lines cannot be checked line by line")
     records = lines.where(is_record())
     if csv_format.header_lines:
         below_header = F.col("line_no") > F.col("first_record_line")

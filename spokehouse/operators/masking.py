@@ -4,14 +4,17 @@ Masks are applied to a DataFrame as it is read and never change stored values. T
 transformation, not access control: whoever can read the files can read the values.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from spokehouse.functions.columns import exactly, quoted, sql_string
-from spokehouse.sources.catalog import create_view
+from spokehouse.sources import catalog
+
+_PROPERTY = "spokehouse.masks"
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,28 @@ class TableMasks:
         self._tag_policies: dict[str, MaskingPolicy] = {}
         self._tags: set[tuple[str, str]] = set()
 
+    @classmethod
+    def of(cls, spark: SparkSession, table: str) -> "TableMasks":
+        """The rules that were last saved with a table in the catalog; at first there are none."""
+        masks = cls(spark.table(table).schema)
+        saved = json.loads(catalog.get_property(spark, table, _PROPERTY) or "{}")
+        for column, (roles, mask) in saved.get("column_policies", {}).items():
+            masks.set_policy(column, MaskingPolicy(tuple(roles), mask))
+        for tag, (roles, mask) in saved.get("tag_policies", {}).items():
+            masks.set_tag_policy(tag, MaskingPolicy(tuple(roles), mask))
+        for column, tag in saved.get("tags", []):
+            masks.set_tag(column, tag)
+        return masks
+
+    def save(self, spark: SparkSession, table: str) -> None:
+        """Keep the rules with the table's catalog entry, for every later ``read_as``."""
+        rules = {
+            "column_policies": self._column_policies,
+            "tag_policies": self._tag_policies,
+            "tags": sorted(self._tags),
+        }
+        catalog.set_property(spark, table, _PROPERTY, json.dumps(rules, default=astuple))
+
     def set_policy(self, column: str, policy: MaskingPolicy) -> None:
         """Protect a text column."""
         if column.lower() not in self._text_columns:
@@ -113,7 +138,7 @@ class TableMasks:
         for name in spark.table(table).columns:
             masks = [policy.mask for policy in self.policies_on(name) if not policy.allows(role)]
             selected.append(f"{sql_string(masks[-1])} AS {quoted(name)}" if masks else quoted(name))
-        return create_view(spark, view, f"SELECT {', '.join(selected)} FROM {table}")
+        return catalog.create_view(spark, view, f"SELECT {', '.join(selected)} FROM {table}")
 
     def _seen(self, column: str, role: str) -> Column:
         value = exactly(column)
@@ -122,6 +147,11 @@ class TableMasks:
         return value
 
 
+def read_as(spark: SparkSession, table: str, role: str) -> DataFrame:
+    """A table in the catalog as the role sees it, under the rules saved with the table."""
+    return TableMasks.of(spark, table).seen_by(role, spark.table(table))
+
+
 def personal_data_masks(schema: StructType, column_tags: DataFrame, table_name: str) -> TableMasks:
     """The masks of a table whose personal columns are marked in a table of tags."""
     masks = TableMasks(schema)

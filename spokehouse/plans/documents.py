@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.functions.objects import build_object, json_text, text_at
+from spokehouse.functions.objects import Shape, build_object, json_text, text_at
 from spokehouse.functions.times import Moment
 from spokehouse.operators import documents, nesting
 from spokehouse.operators.document_paths import document_paths
@@ -80,10 +80,14 @@ TRIP_DOCUMENTS_SQL = f"""
           FROM trips WINDOW same_day AS (PARTITION BY start_station_id, {DAY}))"""
 
 
-def nest_documents(spark: SparkSession, data_dir: str, station_key: str = "stationId") -> DataFrame:
+def nest_documents(
+    spark: SparkSession,
+    data_dir: str,
+    station_key: str = "stationId",
+    shape: Shape = nesting.TRIP_WITHOUT_NAME,
+) -> DataFrame:
     """Publish one JSON document per station and day with all its trips; show the nested rows."""
-    trips = read_table(spark, data_dir, "trips")
-    nested = nesting.nest_by_station_day(trips, nesting.TRIP_WITHOUT_NAME)
+    nested = nesting.nest_by_station_day(read_table(spark, data_dir, "trips"), shape)
     folder = new_folder(spark, "documents")
     json_files.write_documents(nesting.as_documents(nested, station_key), folder)
     return nested

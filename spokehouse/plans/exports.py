@@ -1,5 +1,7 @@
 """Jobs that export trips to Parquet."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from spokehouse.sources.monthly_export import export_by_month, refresh_export
 from spokehouse.sources.stage import list_files
 from spokehouse.workspace import new_database, new_folder
 
+_log = logging.getLogger(__name__)
+
 
 def parquet_unload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all trips with upper-case column names, and show what the files hold."""
@@ -32,14 +36,14 @@ def trips_parquet_round_trip(
     trips = read_table(spark, data_dir, "trips")
     folder = new_folder(spark, "export")
     exported = parquet_files.unload(trips.where(in_time_range("starttime", start, end)), folder)
-    files = list_files(spark, folder).count()
+    _log.info("Exported %d rows in %d files", exported, list_files(spark, folder).count())
 
     copy = f"{new_database(spark, 'export')}.trips_parquet"
     catalog.create_table_like(copy, trips)
     parquet_files.load_into(spark, copy, folder)
     loaded = spark.table(copy).count()
     if loaded != exported:
-        raise RuntimeError(f"Exported {exported} rows to {files} files, but loaded {loaded}")
+        raise RuntimeError(f"Exported {exported} rows, but loaded {loaded}")
     return spark.table(copy)
 
 

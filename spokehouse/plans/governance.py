@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators import riders, roles
 from spokehouse.operators.document_masking import mask_member
-from spokehouse.operators.masking import PERSONAL_DATA, TableMasks, personal_data_masks
+from spokehouse.operators.masking import PERSONAL_DATA, TableMasks, personal_data_masks, read_as
 from spokehouse.plans.sql_parts import MONTH, PRIVILEGED_ROLES
 from spokehouse.schemas import CONTACT_COLUMNS, CONTACTS, TABLES, TEXT, TRIPS
 from spokehouse.sources.datasets import attach_table, read_table
@@ -54,15 +54,18 @@ def _trip_masks() -> TableMasks:
 
 def mask_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read trips under two roles with a policy on the personal columns, then with it removed."""
-    trips, masks = read_table(spark, data_dir, "trips"), _trip_masks()
+    table = attach_table(spark, data_dir, "trips", new_database(spark, "masked"))
 
     def reading(role: str, policy_set: bool) -> DataFrame:
         labels = F.lit(role).alias("reader_role"), F.lit(policy_set).alias("policy_set")
-        return masks.seen_by(role, trips).select(*labels, "*")
+        return read_as(spark, table, role).select(*labels, "*")
 
+    masks = _trip_masks()
+    masks.save(spark, table)
     protected = reading("SYSADMIN", True).union(reading("DEVELOPER", True))
     for column in PERSONAL_TRIP_COLUMNS:
         masks.unset_policy(column)
+    masks.save(spark, table)
     return protected.union(reading("DEVELOPER", False))
 
 

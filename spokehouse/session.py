@@ -37,6 +37,16 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return builder.config(map=chosen).getOrCreate()
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where Spark cannot adapt their number to the data.
+
+    That is the session's own number of shuffle partitions if it sets one, and else the number of
+    cores, since Spark's fallback of 200 has nothing to do with the cluster.
+    """
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

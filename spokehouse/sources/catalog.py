@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.functions.columns import exactly
+from spokehouse.functions.columns import exactly, sql_string
 from spokehouse.functions.conversions import store_as
 
 
@@ -62,6 +62,21 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    """Keep a piece of text with a table's catalog entry.
+
+    It is stored in hexadecimal, because Spark withholds a property that holds a word like 'secret'.
+    """
+    stored = value.encode().hex()
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({sql_string(key)} = '{stored}')")
+
+
+def get_property(spark: SparkSession, name: str, key: str) -> str:
+    """What ``set_property`` stored, or the empty string."""
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    return bytes.fromhex(properties.get(key, "")).decode()
+
+
 def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Name a query, replacing any view of that name. The query runs anew for every read."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

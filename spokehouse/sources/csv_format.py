@@ -9,11 +9,12 @@ from spokehouse.schemas import CONTACTS, TEXT, TRIPS, columns
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """The columns and dialect of a kind of CSV file, with one record per line.
+    """The columns and dialect of a kind of CSV file.
 
     Fields may be enclosed in ``quote``, which is doubled inside them; a backslash is an ordinary
     character. Blank lines are ignored, short records are padded with nulls, and long ones are
-    cut. Without a ``line_end``, lines may end in LF, CRLF or CR.
+    cut. Without a ``line_end``, lines may end in LF, CRLF or CR. With ``multi_line``, a quoted
+    field may hold line breaks, at the price that only one task can read each file.
     """
 
     schema: StructType
@@ -22,6 +23,7 @@ class CsvFormat:
     null_marker: str = ""
     header_lines: int = 0
     line_end: str | None = None
+    multi_line: bool = False
 
     def __post_init__(self):
         if self.header_lines not in (0, 1):
@@ -46,7 +48,8 @@ class CsvFormat:
     @property
     def file_options(self) -> dict[str, str]:
         """Spark's options for reading whole files, apart from the header."""
-        return self.field_options | ({"lineSep": self.line_end} if self.line_end else {})
+        line_end = {"lineSep": self.line_end} if self.line_end else {}
+        return self.field_options | line_end | {"multiLine": str(self.multi_line).lower()}
 
 
 TRIP_CSV = CsvFormat(TRIPS)

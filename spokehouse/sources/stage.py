@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spokehouse.operators.lines import with_first_record_line
 from spokehouse.operators.sequences import OrderedScan
 from spokehouse.schemas import TIME
+from spokehouse.session import fixed_partitions
 from spokehouse.sources import folders
 from spokehouse.sources.csv_format import CsvFormat
 
@@ -59,7 +60,7 @@ class Stage:
             first_line = F.coalesce("first_record_line", first_line)
         piece = F.greatest(F.floor((F.col("line_no") - first_line) / lines_per_piece), F.lit(0))
         # Creating files is the slow part even when they are small, so tasks must not be merged.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = fixed_partitions(self.spark)
         (
             lines.withColumn("piece", piece)
             .repartition(tasks, "file_id", "piece")

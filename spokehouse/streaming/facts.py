@@ -107,7 +107,8 @@ class FactLoad(BatchwiseJob):
 
     def pending(self) -> DataFrame:
         """The changes that the next run would consume. Looking at them consumes nothing."""
-        (consumed_through,) = self.tables.fact.latest().agg(F.max("load_no")).first()
+        last_written = self.tables.log if self._logged else self.tables.fact
+        (consumed_through,) = last_written.latest().agg(F.max("load_no")).first()
         return self._trips.changes_after(consumed_through)
 
     def has_pending(self) -> bool:

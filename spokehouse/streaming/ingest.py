@@ -1,8 +1,9 @@
 """Load the CSV files of a stage into tables, each file exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.keyed import broadcast_if_few
 from spokehouse.operators.validation import SKIPPED, convert_fields, file_outcome
 from spokehouse.schemas import NUMBER, TEXT, columns
 from spokehouse.sources import folders
@@ -35,12 +36,12 @@ class BulkLoad(BatchwiseJob):
     def load(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Judge a batch's files in one pass and load the good ones in a second; return their rows.
 
-        With the verdicts stored first, Spark knows how few bad files there are, and the rows get
-        from the files to the table without a shuffle.
+        As long as the bad files are few, the rows get to the table without a shuffle.
         """
         verdicts = records.groupBy("file").agg(*file_outcome(F.count("*"), F.count("error_column")))
         skipped = self.outcomes.write(verdicts, batch_id).where(F.col("status") == SKIPPED)
-        loaded = self.rows.write(records.join(skipped, "file", "left_anti"), batch_id)
+        good = records.join(broadcast_if_few(skipped.select("file")), "file", "left_anti")
+        loaded = self.rows.write(good, batch_id)
         self.rows.publish(self.table_name)
         return loaded
 
@@ -89,7 +90,7 @@ class IngestLedger:
 def backlog(files: DataFrame, arrival: str = "modified_at") -> DataFrame:
     """Two rows, 'loaded' and 'pending', that sum up ``IngestLedger.files``."""
 
-    def summary(status: str):
+    def summary(status: str) -> Column:
         chosen = F.col("status") == status
         return F.struct(
             F.lit(status).alias("status"),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spokehouse.session import LOCAL_DISK_SETTINGS, overridden
+from spokehouse.session import LOCAL_DISK_SETTINGS, fixed_partitions, overridden
 from spokehouse.sources import folders
 from spokehouse.sources.upsert_table import UpsertTable
 
@@ -49,10 +49,9 @@ class StreamJob(ABC):
 
     def _missing_settings(self) -> dict[str, str]:
         """Defaults for the query. Whatever the session sets itself is left alone."""
-        # A query keeps its first number of state partitions for life, and Spark's fallback of 200
-        # has nothing to do with the cluster.
-        cores = self.spark.sparkContext.defaultParallelism
-        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+        # A query keeps its first number of state partitions for life.
+        partitions = {"spark.sql.shuffle.partitions": str(fixed_partitions(self.spark))}
+        defaults = _STATE_DEFAULTS | partitions
         if folders.qualified(self.spark, self.folder).startswith("file:"):
             defaults |= LOCAL_DISK_SETTINGS
         return {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}

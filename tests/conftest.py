@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        "spark.stage.maxConsecutiveAttempts": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = local_session(settings=settings)

@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -64,6 +65,12 @@ def test_dialect_options_apply(spark, stage_folder):
     )
 
 
+def test_quoted_line_breaks_can_be_allowed(spark, stage_folder):
+    (stage_folder / "a.csv").write_text('id,first_name\n1,"two\nlines"\n')
+    stage = Stage(spark, str(stage_folder), replace(CONTACT_CSV, multi_line=True))
+    assert column(stage.read(), "first_name") == ["two\nlines"]
+
+
 def test_file_in_pieces_has_one_header_and_one_size(spark, stage_folder):
     lines = ["", "", "", " ", "header", *map(str, range(10))]
     stage = Stage(spark, str(stage_folder), CONTACT_CSV)
@@ -133,6 +140,17 @@ def test_backlog_shrinks_as_files_are_ingested(spark, stage_folder, tmp_path):
     assert column(spark.table(table), "id") == ["007"]
 
 
+def test_landing_table_ignores_the_files_of_a_failed_attempt(spark, stage_folder, tmp_path):
+    (stage_folder / "one.csv").write_text("id\n1\n")
+    stage, table = Stage(spark, str(stage_folder), CONTACT_CSV), f"{new_database(spark, 'test')}.t"
+    LandingIngest(stage, str(tmp_path / "landing"), table).run()
+    written = next(tmp_path.glob("landing/rows/*.parquet"))
+    shutil.copy(written, written.with_name("part-of-a-lost-task.parquet"))
+    (tmp_path / "landing" / "checkpoint" / "commits" / "0").unlink()
+    LandingIngest(stage, str(tmp_path / "landing"), table).run()
+    assert column(spark.table(table), "id") == ["1"]
+
+
 def test_reports_follow_the_stage_and_ignore_runs_without_good_rows(spark, stage_folder, tmp_path):
     database = new_database(spark, "test")
     deliveries = {

@@ -2,7 +2,7 @@
 
 import pytest
 
-from spokehouse.operators.masking import PERSONAL_DATA, MaskingPolicy, TableMasks
+from spokehouse.operators.masking import PERSONAL_DATA, MaskingPolicy, TableMasks, read_as
 from spokehouse.schemas import CONTACTS, TRIPS
 from spokehouse.sources import catalog
 from spokehouse.sources.tracked_table import TrackedTable
@@ -73,6 +73,25 @@ def test_view_shows_what_the_role_sees_and_follows_its_table(spark, masks):
     assert column(spark.table(f"{database}.developer"), "gender") == ["it's \\ {hidden}"]
 
 
+def test_rules_saved_with_a_table_apply_to_later_readers(spark, masks):
+    table = f"{new_database(spark, 'test')}.trips"
+    catalog.create_table_as(table, frame(spark, "trips", [{"gender": "F", "user_name": "Ann"}]))
+
+    def seen():
+        return read_as(spark.newSession(), table, "DEVELOPER").select("gender", "user_name").first()
+
+    assert seen() == ("F", "Ann")
+    masks.set_policy("gender", MaskingPolicy((), mask="it's \\ é"))
+    masks.set_tag_policy("secret", PERSONAL_DATA)
+    masks.save(spark, table)
+    assert seen() == ("it's \\ é", "Ann")
+    reloaded = TableMasks.of(spark, table)
+    reloaded.unset_policy("gender")
+    reloaded.set_tag("user_name", "secret")
+    reloaded.save(spark, table)
+    assert seen() == ("F", "****")
+
+
 def test_exported_files_hold_no_protected_value(spark, tmp_path):
     masks = TableMasks(CONTACTS)
     masks.set_policy("email", PERSONAL_DATA)

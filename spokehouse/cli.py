@@ -5,9 +5,10 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.operators.validation import bad_lines
+from spokehouse.operators.validation import LOADED, SKIPPED, bad_lines
 from spokehouse.plans.directory import Job, all_jobs
 from spokehouse.session import local_session
 from spokehouse.sources.csv_format import TRIP_CSV
@@ -23,8 +24,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("spokehouse").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except argparse.ArgumentTypeError as problem:
+    except (argparse.ArgumentTypeError, FileNotFoundError) as problem:
         parser.error(str(problem))
+    except AnalysisException as problem:
+        if problem.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.error(problem.getMessage())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -86,6 +91,9 @@ def _load(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": arguments.database})
     load_and_report(spark, arguments.stage, arguments.output, arguments.database).show(n=1000)
+    outcomes = spark.table(f"{arguments.database}.trip_files")
+    files = dict(outcomes.groupBy("status").count().collect())
+    print(f"Files so far: {files.get(LOADED, 0)} loaded, {files.get(SKIPPED, 0)} skipped")
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

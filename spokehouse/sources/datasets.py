@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def attach_table(spark: SparkSession, data_dir: str, name: str, database: str) -> str:
     """Enter a table in the catalog without copying it; return its qualified name."""
     table = f"{database}.{name}"
-    location = folders.qualified(spark, _path(data_dir, name))
+    location = folders.require(spark, _path(data_dir, name))
     spark.catalog.createTable(table, path=location, source="parquet", schema=TABLES[name])
     return table
 

@@ -15,6 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def require(spark: SparkSession, path: str) -> str:
+    """The qualified path, which must exist: a mistyped one should not pass for an empty one."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return qualified(spark, path)
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, located = locate(spark, path)

@@ -42,15 +42,20 @@ def uploaded_file_id(file: str = "file") -> Column:
 
 
 class Stage:
-    """A folder of CSV files in one format."""
+    """An existing folder of CSV files in one format."""
 
     def __init__(self, spark: SparkSession, path: str, csv_format: CsvFormat):
         if _PIECE in path:
             raise ValueError(f"A stage cannot lie inside a piece of a file: {path}")
         self.spark = spark
-        self.path = path
+        self.path = folders.require(spark, path)
         self.format = csv_format
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, csv_format: CsvFormat) -> "Stage":
+        """A stage whose folder is created if it is missing."""
         folders.create(spark, path)
+        return cls(spark, path, csv_format)
 
     def upload(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> None:
         """Write a table of lines as files, one per ``file_id``, ending each line in a line feed."""

@@ -43,9 +43,15 @@ class StreamJob(ABC):
         return self._start(processingTime=every)
 
     def _start(self, **trigger) -> StreamingQuery:
-        writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
+        checkpoint, marker = f"{self.folder}/checkpoint", f"{self.folder}/_started"
+        if folders.exists(self.spark, marker) and not folders.exists(self.spark, checkpoint):
+            # Batch ids would start again, and the tables would take new batches for repeats.
+            raise FileNotFoundError(f"{checkpoint} is gone; restore it or start in a new folder")
+        writer = self.writer().option("checkpointLocation", checkpoint).trigger(**trigger)
         with overridden(self.spark, self._missing_settings()):
-            return writer.trigger(**trigger).start()
+            query = writer.start()
+        folders.create(self.spark, marker)
+        return query
 
     def _missing_settings(self) -> dict[str, str]:
         """Defaults for the query. Whatever the session sets itself is left alone."""

@@ -44,7 +44,8 @@ class FileReplay:
     def __init__(self, lines: DataFrame, csv_format: CsvFormat):
         spark = lines.sparkSession
         # Uploaded lines end in a line feed, so a carriage return within one is just a character.
-        self.stage = Stage(spark, new_folder(spark, "stage"), replace(csv_format, line_end="\n"))
+        csv_format = replace(csv_format, line_end="\n")
+        self.stage = Stage.create(spark, new_folder(spark, "stage"), csv_format)
         self._lines = lines
 
     def deliver_all(self) -> Stage:

@@ -44,4 +44,17 @@ def test_load_shows_the_summary(spark, capsys, tmp_path):
     stage.mkdir()
     (stage / "trips.csv").write_text("1,2024-02-09 08:00:00,,4321\n")
     main(["load", f"--stage={stage}", f"--output={tmp_path / 'out'}", f"--database={database}"])
-    assert "|2024-02-01 00:00:00|          4321|" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "|2024-02-01 00:00:00|          4321|" in shown
+    assert "1 loaded, 0 skipped" in shown
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [["check", "--stage"], ["run", "monthly_summary", "--data"], ["run", "trip_count", "--data"]],
+)
+def test_missing_folder_is_an_error_and_not_an_empty_result(spark, capsys, tmp_path, arguments):
+    with pytest.raises(SystemExit):
+        main([*arguments, str(tmp_path / "typo")])
+    assert "does not exist" in capsys.readouterr().err
+    assert not (tmp_path / "typo").exists()

@@ -151,6 +151,14 @@ def test_reports_survive_a_crash_at_every_step(spark, awkward_data, tmp_path, de
     assert bag(logged) == bag(fact.select("load_no").distinct())
 
 
+def test_job_refuses_to_go_on_without_its_checkpoint(spark, tmp_path):
+    job = FactLoad(TrackedTable(spark, str(tmp_path / "in"), TRIPS), str(tmp_path / "job"))
+    job.run()
+    (tmp_path / "job" / "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(FileNotFoundError, match="restore it"):
+        job.run()
+
+
 def test_hour_closes_exactly_seven_days_after_its_end(spark, tmp_path):
     source = TrackedTable(spark, str(tmp_path / "in"), TRIPS)
     job = StationHours(source.stream(), str(tmp_path / "job"))

@@ -39,8 +39,9 @@ def cluster_stations(profiles: DataFrame, kinds: int = 4, attempts: int = 3) ->
     K-means can settle in a poor grouping, so the tightest of several seeded attempts is kept.
     """
     points = materialize(profiles, "profiles").withColumn("profile", array_to_vector("profile"))
-    if points.select("profile").distinct().limit(2).count() < 2:
+    if points.isEmpty():
         return points.withColumn("cluster", F.lit(0)).drop("profile")
-    k_means = KMeans(k=kinds, featuresCol="profile", predictionCol="cluster")
+    # Spark's other solver fails if there are fewer distinct profiles than kinds.
+    k_means = KMeans(k=kinds, featuresCol="profile", predictionCol="cluster", solver="row")
     fits = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("profile")

@@ -28,16 +28,13 @@ def join_on(
 def broadcast_if_few(rows: DataFrame, limit: int = 100_000) -> DataFrame:
     """Count narrow, stored rows, and mark them for broadcast if there are at most ``limit``.
 
-    Spark cannot tell how few rows a filter leaves. Beyond the limit, a join shuffles as usual.
+    Beyond the limit, a join with them shuffles as usual.
     """
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys that have more than ``limit`` rows, found by a pass over the key columns alone.
-
-    They are stored, so Spark sees whether there are few enough to join without a shuffle.
-    """
+    """The keys that have more than ``limit`` rows, stored after a pass over the keys alone."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     return materialize(sizes.where(F.col("_rows") > limit).drop("_rows"), "large-groups")
 
@@ -52,6 +49,7 @@ def by_group_size(
     oversized = large_groups(rows, keys, limit)
     if oversized.isEmpty():
         return small(rows)
+    oversized = broadcast_if_few(oversized)
     return small(join_on(rows, oversized, keys, "left_anti")).unionByName(
         large(join_on(rows, oversized, keys, "left_semi"))
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.times import month_key
 from spokehouse.schemas import TIME
 
+MONTH_KEY = "month_key"
+
 
 @dataclass(frozen=True)
 class Months:
@@ -22,14 +24,13 @@ class Months:
         found = {key for (key,) in rows.select(month_key(time)).distinct().collect()}
         return cls(tuple(sorted(found - {None})), None in found)
 
-    def contain_key(self, key: Column) -> Column:
-        """True where a month key is in the set. On a partition column, this prunes folders."""
-        listed = key.isNotNull() & key.isin(*self.keys)
-        return listed | key.isNull() if self.with_null else listed
+    def partitions(self) -> Column:
+        """True in the set's folders of a table that is partitioned by ``MONTH_KEY``."""
+        return self._contain_key(F.col(MONTH_KEY))
 
     def contain(self, time: str) -> Column:
         """True where a time is in the set. Parquet skips row groups outside the set's span."""
-        exact = self.contain_key(month_key(time))
+        exact = self._contain_key(month_key(time))
         if not self.keys:
             return exact
         start = _first_midnight(self.keys[0])
@@ -37,6 +38,10 @@ class Months:
         in_span = (F.col(time) >= start) & (F.col(time) < end)
         return exact & (in_span | F.isnull(time) if self.with_null else in_span)
 
+    def _contain_key(self, key: Column) -> Column:
+        listed = key.isNotNull() & key.isin(*self.keys)
+        return listed | key.isNull() if self.with_null else listed
+
 
 def _first_midnight(key: int) -> Column:
     year, month = divmod(key, 100)

@@ -7,6 +7,7 @@ from spokehouse.functions.objects import Shape, build_object, json_text
 from spokehouse.functions.times import day_start
 from spokehouse.operators.keyed import by_group_size, join_on
 from spokehouse.operators.sequences import OrderedScan
+from spokehouse.session import fixed_partitions
 
 STATION_DAY = ("start_station_id", "day")
 
@@ -50,7 +51,8 @@ def collected_trips() -> list[Column]:
 def nest_by_station_day(trips: DataFrame, shape: Shape) -> DataFrame:
     """One row per station and day, with all its trips in one sorted array.
 
-    A station's day must therefore fit in one row. Where that is not certain, use ``nest_in_pages``.
+    A busy station spreads over its days, but a single day must fit in one row. Where that is not
+    certain, use ``nest_in_pages``.
     """
     return trip_elements(trips, shape).groupBy(*STATION_DAY).agg(*collected_trips())
 
@@ -59,8 +61,10 @@ def nest_in_pages(trips: DataFrame, shape: Shape, page_size: int = TRIPS_PER_PAG
     """Like ``nest_by_station_day``, but an array longer than ``page_size`` goes on in further rows.
 
     ``page`` counts a station-day's rows from 0, and their arrays in that order make up the whole
-    sorted array. No task ever holds more than a page of one group.
+    sorted array. No more than a page is ever collected.
     """
+    if page_size < 1:
+        raise ValueError("A page must hold at least one trip")
 
     def on_one_page(elements: DataFrame) -> DataFrame:
         first_page = F.lit(0).cast("bigint").alias("page")
@@ -71,11 +75,11 @@ def nest_in_pages(trips: DataFrame, shape: Shape, page_size: int = TRIPS_PER_PAG
         STATION_DAY,
         page_size,
         small=on_one_page,
-        large=lambda elements: _paginate(elements, page_size),
+        large=lambda elements: _on_many_pages(elements, page_size),
     )
 
 
-def _paginate(elements: DataFrame, page_size: int) -> DataFrame:
+def _on_many_pages(elements: DataFrame, page_size: int) -> DataFrame:
     # Equal trips travel as one run with a count, and a run may span several pages.
     runs = elements.groupBy(*STATION_DAY, "trip").count()
     placed = OrderedScan(STATION_DAY, ["trip"], running_sums={"end": F.col("count")}).over(runs)
@@ -87,6 +91,8 @@ def _paginate(elements: DataFrame, page_size: int) -> DataFrame:
     return (
         placed.withColumn("page", F.explode(pages))
         .withColumn("copies", copies.cast("int"))
+        # A few runs can stand for very many trips, so their pages must not be merged into one task.
+        .repartition(fixed_partitions(elements.sparkSession), *STATION_DAY, "page")
         .groupBy(*STATION_DAY, "page")
         .agg(F.sum("copies").alias("trip_count"), F.flatten(repeated).alias("trips"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.columns import exactly, names_where
 from spokehouse.functions.objects import build_object
 from spokehouse.functions.times import seconds_between
-from spokehouse.operators.keyed import by_group_size, join_on, large_groups
+from spokehouse.operators.keyed import broadcast_if_few, by_group_size, join_on, large_groups
 from spokehouse.schemas import NUMBER, TEXT
 from spokehouse.sources.literals import literal_rows
 from spokehouse.workspace import materialize
@@ -36,8 +36,8 @@ def deduplicate(rows: DataFrame, id_column: str) -> DataFrame:
 def with_shared_id(rows: DataFrame, id_column: str, flag: str) -> DataFrame:
     """Add a ``flag`` column that is true where a non-null id occurs in more than one row."""
     shared = large_groups(rows.where(F.isnotnull(id_column)), [id_column], 1)
-    flagged = join_on(rows, shared.withColumn(flag, F.lit(True)), [id_column], "left")
-    return flagged.fillna({flag: False})
+    flags = broadcast_if_few(shared.withColumn(flag, F.lit(True)))
+    return join_on(rows, flags, [id_column], "left").fillna({flag: False})
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

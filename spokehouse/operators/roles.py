@@ -40,10 +40,15 @@ def role_closure(grants: DataFrame) -> DataFrame:
 def circular_grants(grants: DataFrame) -> DataFrame:
     """The grants whose role holds its own grantee, with the length of the shortest such circle."""
     grant = ["account_id", "role_name", "grantee_role"]
-    ways_back = role_closure(grants).toDF(*grant, "distance")
+    links = grants.select(*grant).dropna().distinct()
+    # A role on a circle is both held and a holder. That rules out most grants before the closure.
+    turned = links.toDF("account_id", "grantee_role", "role_name")
+    for end in ("role_name", "grantee_role"):
+        role = ["account_id", end]
+        links = join_on(links, turned.select(*role).distinct(), role, "left_semi")
+    ways_back = role_closure(links).toDF(*grant, "distance")
     back = F.when(F.col("role_name") == F.col("grantee_role"), 0).otherwise(F.col("distance"))
-    between_roles = grants.select(*grant).dropna().distinct()
-    lengths = between_roles.join(ways_back, grant, "left").withColumn("circle_length", back + 1)
+    lengths = links.join(ways_back, grant, "left").withColumn("circle_length", back + 1)
     return lengths.select(*grant, "circle_length").dropna()
 
 

@@ -6,26 +6,26 @@ from pyspark.sql import functions as F
 from spokehouse.functions.times import month_start, year_start
 from spokehouse.sources.catalog import create_view
 
-# The summary is SQL text because a view in the catalog has to be.
-_MONTHLY_SUMMARY = """
-    SELECT CAST(trunc(CAST(starttime AS DATE), 'month') AS TIMESTAMP_NTZ) AS ride_month,
-           sum(duration) AS total_duration,
-           count(*) AS number_of_trips,
-           count(DISTINCT user_name) AS unique_user_cnt
-    FROM {trips}
-    GROUP BY ALL
-    ORDER BY ride_month NULLS LAST
-"""
+# The summary's expressions are SQL text, because a view in the catalog is made of them too.
+_RIDE_MONTH = "CAST(trunc(CAST(starttime AS DATE), 'month') AS TIMESTAMP_NTZ) AS ride_month"
+_MEASURES = (
+    "sum(duration) AS total_duration",
+    "count(*) AS number_of_trips",
+    "count(DISTINCT user_name) AS unique_user_cnt",
+)
 
 
 def monthly_summary(trips: DataFrame) -> DataFrame:
-    """Total duration, trips and exact distinct riders per month, oldest first and null last."""
-    return trips.sparkSession.sql(_MONTHLY_SUMMARY, trips=trips)
+    """Total duration, trips and exact distinct riders per month, in no particular order."""
+    return trips.groupBy(F.expr(_RIDE_MONTH)).agg(*map(F.expr, _MEASURES))
 
 
 def publish_monthly_summary(spark: SparkSession, trips_table: str, view: str) -> DataFrame:
-    """Create or replace the monthly summary as a view that follows its table; return the view."""
-    return create_view(spark, view, _MONTHLY_SUMMARY.format(trips=trips_table))
+    """Create or replace the summary as a view, oldest month first and null last; return it."""
+    query = f"""
+        SELECT {_RIDE_MONTH}, {", ".join(_MEASURES)} FROM {trips_table}
+        GROUP BY ALL ORDER BY ride_month NULLS LAST"""
+    return create_view(spark, view, query)
 
 
 def monthly_counts(trips: DataFrame) -> DataFrame:

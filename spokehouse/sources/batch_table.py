@@ -3,14 +3,22 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
+from spokehouse.functions.times import month_key
+from spokehouse.operators.months import MONTH_KEY, Months
 from spokehouse.schemas import NUMBER, columns, combined
 from spokehouse.sources import folders
+from spokehouse.sources.literals import literal_rows
 
 BATCH_ID = "batch_id"
 
+# Whatever the session's defaults, a retry starts from an empty folder and marks its success.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class BatchTable:
     """Parquet files partitioned by ``batch_id``, written by one job in ascending order.
@@ -18,15 +26,18 @@ class BatchTable:
     A batch counts once Spark has put its ``_SUCCESS`` marker in place. Writing it again does
     nothing, and an unfinished batch is invisible until its retry replaces it. A job that writes
     several such tables can therefore stop between any two writes and simply run the batch again.
+
+    With ``by_month_of``, each batch is further partitioned by the month of that time column.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: StructType, by_month_of: str | None = None
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition_by = list(partition_by)
+        self._by_month_of = by_month_of
+        self._name: str | None = None
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch was written completely."""
@@ -46,41 +57,51 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store rows as the given batch unless it is complete; return the batch as stored."""
         if not self.has(batch_id):
-            writer = rows.select(*self.schema.names).write.partitionBy(*self._partition_by)
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer = writer.option("partitionOverwriteMode", "static")
+            partitions = {MONTH_KEY: month_key(self._by_month_of)} if self._by_month_of else {}
+            stored = rows.select(*self.schema.names).withColumns(partitions)
+            writer = stored.write.partitionBy(*partitions).options(**_WRITE_OPTIONS)
             writer.mode("overwrite").parquet(self.folder(batch_id))
+        self._announce([batch_id])
         return self.scan([batch_id]).drop(BATCH_ID)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, months: Months | None = None) -> DataFrame:
         """The rows of all complete batches; with ``before``, only of the earlier ones."""
-        return self.scan(self.batches(before)).drop(BATCH_ID)
+        return self.scan(self.batches(before), months).drop(BATCH_ID)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Only the newest batch, for tables in which each batch replaces the one before."""
         return self.scan(self.batches(before)[-1:]).drop(BATCH_ID)
 
-    def scan(self, batch_ids: Iterable[int]) -> DataFrame:
-        """The rows of the given batches, each with its ``batch_id``."""
+    def scan(self, batch_ids: Iterable[int], months: Months | None = None) -> DataFrame:
+        """The rows of the given batches, each with its ``batch_id``.
+
+        In a table that is partitioned by month, ``months`` says which of them to read.
+        """
         schema = combined(self.schema, columns(**{BATCH_ID: NUMBER}))
         paths = [self.folder(batch_id) for batch_id in batch_ids]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return stored.select(*schema.names)
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(combined(schema, columns(**{MONTH_KEY: IntegerType()})))
+        stored = reader.option("basePath", self.path).parquet(*paths)
+        return (stored.where(months.partitions()) if months else stored).select(*schema.names)
 
     def folder(self, batch_id: int) -> str:
         """Where a batch is kept."""
         return f"{self.path}/{BATCH_ID}={batch_id}"
 
     def publish(self, name: str) -> None:
-        """Enter the table and its complete batches in the catalog, as far as they are missing."""
+        """Enter the table in the catalog, with the batches so far and all that follow."""
+        if self._by_month_of:
+            raise ValueError("A table that is partitioned by month cannot be published")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, {BATCH_ID} BIGINT) "
             f"USING parquet PARTITIONED BY ({BATCH_ID}) LOCATION {{path}}",
             path=folders.qualified(self.spark, self.path),
         )
-        partitions = " ".join(f"PARTITION ({BATCH_ID} = {n})" for n in self.batches())
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        self._name = name
+        self._announce(self.batches())
+
+    def _announce(self, batch_ids: Sequence[int]) -> None:
+        if self._name and batch_ids:
+            partitions = " ".join(f"PARTITION ({BATCH_ID} = {n})" for n in batch_ids)
+            self.spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from spokehouse.functions.times import month_key
-from spokehouse.operators.months import Months
+from spokehouse.operators.months import MONTH_KEY, Months
 
 
 def export_by_month(table: DataFrame, path: str, time: str = "starttime") -> None:
@@ -12,8 +12,8 @@ def export_by_month(table: DataFrame, path: str, time: str = "starttime") -> Non
     Rows without a time share one folder.
     """
     # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
-    by_month = table.withColumn("month_key", month_key(time)).hint("rebalance", "month_key")
-    writer = by_month.write.partitionBy("month_key").option("partitionOverwriteMode", "dynamic")
+    by_month = table.withColumn(MONTH_KEY, month_key(time)).hint("rebalance", MONTH_KEY)
+    writer = by_month.write.partitionBy(MONTH_KEY).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
 
 

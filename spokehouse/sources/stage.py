@@ -125,7 +125,7 @@ class Stage:
 
         if not self.format.header_lines:
             return scan(False, F.lit(True))
-        continues_a_file = path.rlike(f"{_PIECE}[1-9]")
+        continues_a_file = path.contains(_PIECE) & ~path.contains(f"{_PIECE}0/")
         return scan(True, ~continues_a_file).union(scan(False, continues_a_file))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.operators.keyed import join_on, latest_per_key
+from spokehouse.operators.months import Months
 from spokehouse.sources.batch_table import BATCH_ID, BatchTable
 from spokehouse.workspace import cached
 
@@ -19,6 +20,9 @@ class UpsertTable:
     Of the rows with one key, reading picks the one with the greatest ``version`` columns, and
     then the newest batch. An old row that arrives late thus never overrides a newer one. After
     ``compact_after`` batches, the result is stored as the next snapshot.
+
+    If one of the keys is a time, name it in ``by_month_of``. Files are then partitioned by its
+    month, and looking some keys up reads only their months.
     """
 
     def __init__(
@@ -29,12 +33,14 @@ class UpsertTable:
         keys: Sequence[str],
         version: Sequence[str] = (),
         compact_after: int = 16,
+        by_month_of: str | None = None,
     ):
         self.keys = list(keys)
         self._version = list(version)
         self._compact_after = compact_after
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self._upserts = BatchTable(spark, f"{path}/upserts", schema)
+        self._by_month_of = by_month_of
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema, by_month_of)
+        self._upserts = BatchTable(spark, f"{path}/upserts", schema, by_month_of)
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Store the starting rows, once, and return them as stored.
@@ -68,7 +74,10 @@ class UpsertTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a batch; with ``only``, just those rows' keys."""
         snapshot_ids, upsert_ids = self._live_batches(before)
-        snapshot, upserts = self._snapshots.scan(snapshot_ids), self._upserts.scan(upsert_ids)
+        can_prune = only is not None and self._by_month_of in self.keys
+        months = Months.of(only, self._by_month_of) if can_prune else None
+        snapshot = self._snapshots.scan(snapshot_ids, months)
+        upserts = self._upserts.scan(upsert_ids, months)
         if only is not None:
             snapshot = join_on(snapshot, only, self.keys, "left_semi")
             upserts = join_on(upserts, only, self.keys, "left_semi")

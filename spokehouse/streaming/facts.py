@@ -50,7 +50,7 @@ class FactTables:
 
     def append_log(self, batch_id: int) -> None:
         """Log each load of a batch from the stored fact rows, so only once those are written."""
-        # The fact table has one row per load and month, whatever the loads' sizes.
+        # The window sees one row per load and month, whatever the loads' sizes.
         facts = self.fact.scan(self.fact.batches(before=batch_id + 1))
         earlier_loads = Window.orderBy("load_no").rangeBetween(Window.unboundedPreceding, -1)
         is_late = F.col("month") < F.col("reached")

@@ -41,9 +41,7 @@ class BulkLoad(BatchwiseJob):
         verdicts = records.groupBy("file").agg(*file_outcome(F.count("*"), F.count("error_column")))
         skipped = self.outcomes.write(verdicts, batch_id).where(F.col("status") == SKIPPED)
         good = records.join(broadcast_if_few(skipped.select("file")), "file", "left_anti")
-        loaded = self.rows.write(good, batch_id)
-        self.rows.publish(self.table_name)
-        return loaded
+        return self.rows.write(good, batch_id)
 
 
 class LandingIngest(AppendToFolder):

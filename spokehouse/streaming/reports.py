@@ -35,8 +35,9 @@ class TripReports(BulkLoad):
     def __init__(self, stage: Stage, folder: str, database: str):
         super().__init__(stage, folder, f"{database}.trips")
         self.facts = FactTables(self.spark, folder)
-        self._database = database
-        self._publish()
+        self.outcomes.publish(f"{database}.trip_files")
+        self.facts.fact.publish(f"{database}.fact_rides")
+        self.facts.log.publish(f"{database}.log_fact_rides")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         trips = self.load(batch, batch_id)
@@ -44,9 +45,3 @@ class TripReports(BulkLoad):
             load_no = F.lit(batch_id + 1).cast(NUMBER)
             self.facts.append_fact(trips.withColumn("load_no", load_no), batch_id)
             self.facts.append_log(batch_id)
-        self._publish()
-
-    def _publish(self) -> None:
-        self.outcomes.publish(f"{self._database}.trip_files")
-        self.facts.fact.publish(f"{self._database}.fact_rides")
-        self.facts.log.publish(f"{self._database}.log_fact_rides")

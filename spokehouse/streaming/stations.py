@@ -25,8 +25,8 @@ class LiveStationDocuments(BatchwiseJob):
 
     def __init__(self, trips: DataFrame, folder: str, shape: Shape = TRIP_IN_BRIEF):
         super().__init__(trip_elements(trips, shape, "load_no"), folder)
-        schema = self._nest(self.source).schema
-        self._documents = UpsertTable(self.spark, f"{folder}/documents", schema, STATION_DAY)
+        path, schema = f"{folder}/documents", self._nest(self.source).schema
+        self._documents = UpsertTable(self.spark, path, schema, STATION_DAY, by_month_of="day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._documents.accumulate(

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType
+from pyspark.sql.types import BinaryType
 
 from spokehouse.functions.objects import json_text
-from spokehouse.functions.times import month_key, month_start
+from spokehouse.functions.times import month_start
 from spokehouse.operators.changes import is_delete
 from spokehouse.operators.facts import TOTALS, as_fact, as_totals, monthly_totals, summed_totals
 from spokehouse.operators.keyed import join_on
@@ -20,9 +20,7 @@ from spokehouse.workspace import cached
 _SUMMARY = columns(
     ride_month=TIME, total_duration=NUMBER, number_of_trips=NUMBER, unique_user_cnt=NUMBER
 )
-_DISTINCT_TRIPS = combined(
-    TRIPS, columns(first_load_no=NUMBER, fingerprint=BinaryType(), month_key=IntegerType())
-)
+_DISTINCT_TRIPS = combined(TRIPS, columns(first_load_no=NUMBER, fingerprint=BinaryType()))
 _BEFORE_ANY_BATCH = -1
 
 
@@ -78,23 +76,22 @@ class DistinctTrips(BatchwiseJob):
 
     def __init__(self, trips: DataFrame, folder: str):
         super().__init__(trips, folder)
-        self._stored = BatchTable(self.spark, f"{folder}/trips", _DISTINCT_TRIPS, ["month_key"])
+        self._stored = BatchTable(self.spark, f"{folder}/trips", _DISTINCT_TRIPS, "starttime")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        months = Months.of(batch, "starttime")
-        seen = self._stored.read(before=batch_id).where(months.contain_key(F.col("month_key")))
+        seen = self._stored.read(before=batch_id, months=Months.of(batch, "starttime"))
         fingerprint = F.unhex(F.sha2(json_text(F.struct(*TRIP_COLUMNS)), 256))
         unseen = (
             batch.groupBy(*TRIP_COLUMNS)
             .agg(F.min("load_no").alias("first_load_no"))
-            .withColumns({"fingerprint": fingerprint, "month_key": month_key("starttime")})
+            .withColumn("fingerprint", fingerprint)
             .join(seen, "fingerprint", "left_anti")
         )
         self._stored.write(unseen, batch_id)
 
     def read(self) -> DataFrame:
         """The distinct trips so far."""
-        return self._stored.read().drop("fingerprint", "month_key")
+        return self._stored.read().drop("fingerprint")
 
 
 class FactUnderChanges(BatchwiseJob):

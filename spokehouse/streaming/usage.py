@@ -25,7 +25,8 @@ class UsageAlerts(AggregatingJob):
     def __init__(self, usage: DataFrame, folder: str, quota: Quota = CONSUMER_QUOTA):
         readings = usage.select("usage_id", "consumer_id", "used_at", "credits")
         super().__init__(first_sightings(readings.where(F.isnotnull("consumer_id"))), folder)
-        self._standings = UpsertTable(self.spark, f"{folder}/standings", _STANDINGS, _KEYS)
+        path = f"{folder}/standings"
+        self._standings = UpsertTable(self.spark, path, _STANDINGS, _KEYS, by_month_of="month")
         self._quota = quota
 
     def is_published(self, batch_id: int) -> bool:

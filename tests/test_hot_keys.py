@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators import nesting, quality
+from spokehouse.operators.keyed import broadcast_if_few, join_on
 from spokehouse.operators.sequences import OrderedScan
 from spokehouse.plans.directory import all_jobs, sql_of
 from spokehouse.session import overridden
@@ -16,8 +17,7 @@ from tests.support import assert_matches_sql, bag, column, frame, plan_of
 
 
 def largest_task_share(rows):
-    sizes = bag(rows.select(F.spark_partition_id(), "*").collect())
-    by_task = bag(row[:1] for row in sizes.elements())
+    by_task = bag(row[:1] for row in rows.select(F.spark_partition_id(), "*").collect())
     return max(by_task.values()) / by_task.total()
 
 
@@ -52,20 +52,38 @@ def test_ordered_scan_spreads_a_single_key(spark, many_tasks):
     assert largest_task_share(numbered) < 0.4
 
 
-def test_join_to_an_aggregate_splits_a_hot_key(spark, many_tasks):
+@pytest.fixture
+def half_in_one_key(spark):
     hot_or_own = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(0, 40_000, numPartitions=8).withColumn("trip_id", hot_or_own)
+    return spark.range(0, 40_000, numPartitions=8).withColumn("trip_id", hot_or_own)
+
+
+def test_join_to_an_aggregate_splits_a_hot_key(spark, many_tasks, half_in_one_key):
     tiny_sizes = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
     }
     with overridden(spark, tiny_sizes):
-        flagged = quality.with_shared_id(rows, "trip_id", "shared")
+        ids = half_in_one_key.groupBy("trip_id").agg((F.count("*") > 1).alias("shared"))
+        flagged = join_on(half_in_one_key, ids, ["trip_id"])
         assert sum(row.shared for row in flagged.collect()) == 20_000
         assert "skew=true" in plan_of(flagged)
         assert largest_task_share(flagged) < 0.15
 
 
+def test_flagging_a_hot_id_keeps_its_rows_spread(many_tasks, half_in_one_key):
+    flagged = quality.with_shared_id(half_in_one_key, "trip_id", "shared")
+    assert sum(row.shared for row in flagged.collect()) == 20_000
+    assert largest_task_share(flagged) < 0.15
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
+def test_rows_are_broadcast_only_up_to_the_limit(spark, many_tasks, limit, is_broadcast):
+    joined = spark.range(100).join(broadcast_if_few(spark.range(10), limit), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    assert joined.count() == 10
+
+
 @pytest.mark.parametrize("page_size", [1, 4])
 def test_pages_are_bounded_and_add_up_to_the_whole_document(
     spark, many_tasks, awkward_data, page_size

@@ -105,6 +105,16 @@ def test_equal_profiles_share_a_cluster_even_if_there_are_too_few(spark, tmp_pat
     assert bag(clustered) == bag([("a", 20, 0, 0), ("b", 40, 0, 0)])
 
 
+@pytest.mark.parametrize("stations", [2, 3])
+def test_each_of_a_few_different_stations_gets_its_own_cluster(spark, tmp_path, stations):
+    trips = [
+        {"start_station_id": str(n), "starttime": NEW_YEAR + timedelta(hours=n)}
+        for n in range(stations)
+    ]
+    clustered = predictions.station_clusters(spark, write_tables(tmp_path, {"trips": trips * 20}))
+    assert sorted(column(clustered, "cluster")) == list(range(stations))
+
+
 def test_forecast_beats_the_long_run_mean_from_history_alone(spark, medium_data, trips, tmp_path):
     located = [trip for trip in trips if trip["start_station_id"] is not None]
     history = [trip for trip in located if trip["starttime"] < APRIL]

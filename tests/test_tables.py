@@ -123,6 +123,18 @@ def test_upserts_respect_versions_across_compactions(spark, tmp_path):
     ]
 
 
+def test_looking_keys_up_reads_only_their_months(spark, tmp_path):
+    def counts(*rows):
+        return frame(spark, "day timestamp_ntz, trips bigint", rows)
+
+    days = UpsertTable(spark, str(tmp_path), counts().schema, ["day"], by_month_of="day")
+    days.upsert(counts((at("2024-01-05"), 1), (at("2024-02-05"), 2), (None, 3)))
+    # Damaged on purpose for the test, so that reading January would fail.
+    next(tmp_path.glob("upserts/*/month_key=202401/*.parquet")).write_text("not Parquet")
+    wanted = counts((at("2024-02-05"), 0), (None, 0))
+    assert bag(days.read(only=wanted)) == bag([(at("2024-02-05"), 2), (None, 3)])
+
+
 def test_tracked_table_takes_each_load_number_once_and_in_order(spark, tmp_path):
     tracked = TrackedTable(spark, str(tmp_path), PAIR)
     tracked.append(pairs(spark, (1, "a")), load_no=5)

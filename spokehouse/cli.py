@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or check or load a stage of trip files."""
+"""The command line: list and run the named jobs, and check, load or ingest staged files."""
 
 import argparse
 import inspect
@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.csv_format import CONTACT_CSV, TRIP_CSV
 from spokehouse.operators.validation import LOADED, SKIPPED, bad_lines
 from spokehouse.plans.directory import Job, all_jobs
 from spokehouse.session import local_session
-from spokehouse.sources.csv_format import TRIP_CSV
+from spokehouse.sources.catalog import create_database
 from spokehouse.sources.stage import Stage
+from spokehouse.streaming.ingest import IngestLedger, LandingIngest, backlog
 from spokehouse.streaming.reports import load_and_report
 
 
@@ -61,10 +63,18 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser(
         "load", parents=[on_spark], help="load new trip CSV files and update the reports"
     )
-    load.add_argument("--stage", required=True, help="the folder in which the files arrive")
-    load.add_argument("--output", required=True, help="the folder of the tables and checkpoint")
-    load.add_argument("--database", default="default", help="where to name the tables and the view")
     load.set_defaults(command=_load)
+
+    ingest = commands.add_parser(
+        "ingest", parents=[on_spark], help="append new sign-up CSV files to the landing table"
+    )
+    ingest.add_argument("--status", action="store_true", help="only show which files are waiting")
+    ingest.set_defaults(command=_ingest)
+
+    for standing in (load, ingest):
+        standing.add_argument("--stage", required=True, help="the folder in which the files arrive")
+        standing.add_argument("--output", required=True, help="the folder of tables and checkpoint")
+        standing.add_argument("--database", default="default", help="where to name the tables")
     return parser
 
 
@@ -89,13 +99,23 @@ def _check(arguments: argparse.Namespace) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": arguments.database})
+    create_database(spark, arguments.database)
     load_and_report(spark, arguments.stage, arguments.output, arguments.database).show(n=1000)
     outcomes = spark.table(f"{arguments.database}.trip_files")
     files = dict(outcomes.groupBy("status").count().collect())
     print(f"Files so far: {files.get(LOADED, 0)} loaded, {files.get(SKIPPED, 0)} skipped")
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    stage = Stage(_session(arguments), arguments.stage, CONTACT_CSV)
+    create_database(stage.spark, arguments.database)
+    job = LandingIngest(stage, arguments.output, f"{arguments.database}.contacts")
+    ledger = IngestLedger(stage, job)
+    if not arguments.status:
+        ledger.run()
+    backlog(ledger.files()).show()
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

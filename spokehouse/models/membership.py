@@ -7,8 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.literals import literal_rows
 from spokehouse.models.features import category, has_plausible_duration, is_round_trip
-from spokehouse.sources.literals import literal_rows
 from spokehouse.workspace import materialize
 
 _HASHED_FEATURES = 2048

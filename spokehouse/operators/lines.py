@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.csv_format import CsvFormat
 from spokehouse.operators.keyed import join_on
 from spokehouse.operators.sequences import OrderedScan
-from spokehouse.sources.csv_format import CsvFormat
 from spokehouse.workspace import materialize
 
 # Orders all lines of all files, from the first to arrive to the last.

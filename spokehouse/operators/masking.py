@@ -7,14 +7,11 @@ transformation, not access control: whoever can read the files can read the valu
 import json
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from spokehouse.functions.columns import exactly, quoted, sql_string
-from spokehouse.sources import catalog
-
-_PROPERTY = "spokehouse.masks"
+from spokehouse.functions.columns import exactly
 
 
 @dataclass(frozen=True)
@@ -55,26 +52,25 @@ class TableMasks:
         self._tags: set[tuple[str, str]] = set()
 
     @classmethod
-    def of(cls, spark: SparkSession, table: str) -> "TableMasks":
-        """The rules that were last saved with a table in the catalog; at first there are none."""
-        masks = cls(spark.table(table).schema)
-        saved = json.loads(catalog.get_property(spark, table, _PROPERTY) or "{}")
-        for column, (roles, mask) in saved.get("column_policies", {}).items():
+    def from_json(cls, schema: StructType, text: str) -> "TableMasks":
+        """The rules that ``to_json`` wrote."""
+        masks, rules = cls(schema), json.loads(text)
+        for column, (roles, mask) in rules["column_policies"].items():
             masks.set_policy(column, MaskingPolicy(tuple(roles), mask))
-        for tag, (roles, mask) in saved.get("tag_policies", {}).items():
+        for tag, (roles, mask) in rules["tag_policies"].items():
             masks.set_tag_policy(tag, MaskingPolicy(tuple(roles), mask))
-        for column, tag in saved.get("tags", []):
+        for column, tag in rules["tags"]:
             masks.set_tag(column, tag)
         return masks
 
-    def save(self, spark: SparkSession, table: str) -> None:
-        """Keep the rules with the table's catalog entry, for every later ``read_as``."""
+    def to_json(self) -> str:
+        """The rules as text."""
         rules = {
             "column_policies": self._column_policies,
             "tag_policies": self._tag_policies,
             "tags": sorted(self._tags),
         }
-        catalog.set_property(spark, table, _PROPERTY, json.dumps(rules, default=astuple))
+        return json.dumps(rules, default=astuple)
 
     def set_policy(self, column: str, policy: MaskingPolicy) -> None:
         """Protect a text column."""
@@ -128,18 +124,6 @@ class TableMasks:
         """The table's rows, or a stream of them, as the role sees them under the present rules."""
         return rows.select(*(self._seen(name, role).alias(name) for name in rows.columns))
 
-    def publish_view(self, spark: SparkSession, table: str, role: str, view: str) -> DataFrame:
-        """Create or replace a view of the table as the role sees it, for readers who use SQL.
-
-        The view lists its columns, so one that the table gains later stays out of it. Publish it
-        again when the rules change.
-        """
-        selected = []
-        for name in spark.table(table).columns:
-            masks = [policy.mask for policy in self.policies_on(name) if not policy.allows(role)]
-            selected.append(f"{sql_string(masks[-1])} AS {quoted(name)}" if masks else quoted(name))
-        return catalog.create_view(spark, view, f"SELECT {', '.join(selected)} FROM {table}")
-
     def _seen(self, column: str, role: str) -> Column:
         value = exactly(column)
         for policy in self.policies_on(column):
@@ -147,11 +131,6 @@ class TableMasks:
         return value
 
 
-def read_as(spark: SparkSession, table: str, role: str) -> DataFrame:
-    """A table in the catalog as the role sees it, under the rules saved with the table."""
-    return TableMasks.of(spark, table).seen_by(role, spark.table(table))
-
-
 def personal_data_masks(schema: StructType, column_tags: DataFrame, table_name: str) -> TableMasks:
     """The masks of a table whose personal columns are marked in a table of tags."""
     masks = TableMasks(schema)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from spokehouse.functions.columns import exactly, names_where
 from spokehouse.functions.objects import build_object
 from spokehouse.functions.times import seconds_between
+from spokehouse.literals import literal_rows
 from spokehouse.operators.keyed import broadcast_if_few, by_group_size, join_on, large_groups
 from spokehouse.schemas import NUMBER, TEXT
-from spokehouse.sources.literals import literal_rows
 from spokehouse.workspace import materialize
 
 DURATION_TOLERANCE_SECONDS = 1

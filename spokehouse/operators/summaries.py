@@ -1,10 +1,10 @@
 """Summaries of trips by period."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.objects import build_object
 from spokehouse.functions.times import month_start, year_start
-from spokehouse.sources.catalog import create_view
 
 # The summary's expressions are SQL text, because a view in the catalog is made of them too.
 _RIDE_MONTH = "CAST(trunc(CAST(starttime AS DATE), 'month') AS TIMESTAMP_NTZ) AS ride_month"
@@ -20,12 +20,11 @@ def monthly_summary(trips: DataFrame) -> DataFrame:
     return trips.groupBy(F.expr(_RIDE_MONTH)).agg(*map(F.expr, _MEASURES))
 
 
-def publish_monthly_summary(spark: SparkSession, trips_table: str, view: str) -> DataFrame:
-    """Create or replace the summary as a view, oldest month first and null last; return it."""
-    query = f"""
+def monthly_summary_query(trips_table: str) -> str:
+    """The summary of a named table as a SQL query, oldest month first and null last."""
+    return f"""
         SELECT {_RIDE_MONTH}, {", ".join(_MEASURES)} FROM {trips_table}
         GROUP BY ALL ORDER BY ride_month NULLS LAST"""
-    return create_view(spark, view, query)
 
 
 def monthly_counts(trips: DataFrame) -> DataFrame:
@@ -42,36 +41,30 @@ def monthly_counts(trips: DataFrame) -> DataFrame:
 def summary_rollup(trips: DataFrame) -> DataFrame:
     """The summary per month, per year and overall, each by membership type and in total.
 
-    Trips are first reduced to one row per month, membership and rider, so the six groupings
-    multiply those rows rather than the trips.
+    Trips are first reduced to one row per month, membership and rider, and each rider's rows are
+    brought together. The six levels then count their distinct riders without another large shuffle.
     """
     by_rider = trips.groupBy(
         month_start("starttime").alias("month"), "membership_type", "user_name"
     ).agg(F.sum("duration").alias("duration"), F.count("*").alias("trips"))
-    periods, memberships = (["month"], ["year"], []), (["membership_type"], [])
-    groupings = [period + membership for period in periods for membership in memberships]
-    grain = F.when(_grouped_by("month"), "month").when(_grouped_by("year"), "year").otherwise("all")
-    totals = (
-        by_rider.withColumn("year", year_start("month"))
-        .groupingSets(groupings, "month", "year", "membership_type")
+    periods = {"month": F.col("month"), "year": year_start("month"), "all": F.lit(None)}
+    levels = [
+        {
+            "grain": F.lit(grain),
+            "period_start": start,
+            "all_memberships": F.lit(is_total),
+            "membership_type": F.lit(None) if is_total else "membership_type",
+        }
+        for grain, start in periods.items()
+        for is_total in (False, True)
+    ]
+    return (
+        by_rider.repartition("user_name")
+        .select(F.inline(F.array(*map(build_object, levels))), "user_name", "duration", "trips")
+        .groupBy("grain", "period_start", "all_memberships", "membership_type")
         .agg(
-            grain.alias("grain"),
-            (~_grouped_by("membership_type")).alias("all_memberships"),
             F.sum("duration").alias("total_duration"),
             F.sum("trips").alias("number_of_trips"),
             F.count_distinct("user_name").alias("unique_user_cnt"),
         )
     )
-    return totals.select(
-        "grain",
-        F.coalesce("month", "year").alias("period_start"),
-        "all_memberships",
-        "membership_type",
-        "total_duration",
-        "number_of_trips",
-        "unique_user_cnt",
-    )
-
-
-def _grouped_by(name: str) -> Column:
-    return F.grouping(name) == 0

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokehouse.csv_format import CsvFormat
 from spokehouse.functions.conversions import parse_as
 from spokehouse.operators.keyed import join_on
 from spokehouse.operators.lines import split_fields
 from spokehouse.schemas import TEXT
-from spokehouse.sources.csv_format import CsvFormat
 
 LOADED = "LOADED"
 SKIPPED = "SKIPPED"

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.csv_format import TRIP_CSV
 from spokehouse.operators import changes
-from spokehouse.operators.merging import ChangeFeedTarget, StagedFileTarget
 from spokehouse.plans.sql_parts import LOADABLE_TRIP_RECORDS, MEAN_DURATION, MONTH_TOTALS, TRIP_LIST
 from spokehouse.sources import catalog
-from spokehouse.sources.csv_format import TRIP_CSV
 from spokehouse.sources.datasets import read_table
+from spokehouse.sources.merge_targets import ChangeFeedTarget, StagedFileTarget
 from spokehouse.streaming.replay import LoadReplay
 from spokehouse.streaming.trips import FactUnderChanges
 from spokehouse.workspace import new_database, new_folder

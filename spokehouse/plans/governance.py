@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators import riders, roles
 from spokehouse.operators.document_masking import mask_member
-from spokehouse.operators.masking import PERSONAL_DATA, TableMasks, personal_data_masks, read_as
+from spokehouse.operators.masking import PERSONAL_DATA, TableMasks, personal_data_masks
 from spokehouse.plans.sql_parts import MONTH, PRIVILEGED_ROLES
 from spokehouse.schemas import CONTACT_COLUMNS, CONTACTS, TABLES, TEXT, TRIPS
 from spokehouse.sources.datasets import attach_table, read_table
+from spokehouse.sources.masked_tables import publish_masked_view, read_as, save_masks
 from spokehouse.streaming.job import AppendToFolder
 from spokehouse.streaming.replay import LoadReplay
 from spokehouse.workspace import new_database, new_folder
@@ -61,11 +62,11 @@ def mask_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_as(spark, table, role).select(*labels, "*")
 
     masks = _trip_masks()
-    masks.save(spark, table)
+    save_masks(spark, table, masks)
     protected = reading("SYSADMIN", True).union(reading("DEVELOPER", True))
     for column in PERSONAL_TRIP_COLUMNS:
         masks.unset_policy(column)
-    masks.save(spark, table)
+    save_masks(spark, table, masks)
     return protected.union(reading("DEVELOPER", False))
 
 
@@ -89,7 +90,8 @@ def masked_contacts_view(spark: SparkSession, data_dir: str, role: str = "DEVELO
     database = new_database(spark, "masked")
     table = attach_table(spark, data_dir, "contacts", database)
     masks = personal_data_masks(CONTACTS, read_table(spark, data_dir, "column_tags"), "contacts")
-    return masks.publish_view(spark, table, role, f"{database}.masked_contacts")
+    save_masks(spark, table, masks)
+    return publish_masked_view(spark, table, role, f"{database}.masked_contacts")
 
 
 MASKED_CONTACTS_VIEW_SQL = _masked_by_tag("contacts")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.predicates import in_month
 from spokehouse.functions.times import Moment
+from spokehouse.literals import literal_rows
 from spokehouse.plans.sql_parts import (
     DAY,
     MEAN_DURATION,
@@ -18,7 +19,6 @@ from spokehouse.plans.sql_parts import (
 )
 from spokehouse.schemas import TRIP_COLUMNS, TRIPS
 from spokehouse.sources.datasets import read_table
-from spokehouse.sources.literals import literal_rows
 from spokehouse.sources.tracked_table import TrackedTable
 from spokehouse.streaming.facts import FactLoad, FactUpsert
 from spokehouse.streaming.replay import LoadReplay

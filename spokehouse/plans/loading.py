@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.csv_format import CONTACT_CSV, TRIP_CSV, CsvFormat
 from spokehouse.operators import lines, validation
 from spokehouse.plans.sql_parts import (
     CHECKED_TRIP_RECORDS,
@@ -17,7 +18,6 @@ from spokehouse.plans.sql_parts import (
     TRIP_RECORDS,
 )
 from spokehouse.sources import catalog
-from spokehouse.sources.csv_format import CONTACT_CSV, TRIP_CSV, CsvFormat
 from spokehouse.sources.datasets import read_table
 from spokehouse.sources.stage import uploaded_file_id
 from spokehouse.streaming.ingest import BulkLoad, LandingIngest

@@ -16,6 +16,7 @@ from spokehouse.plans.sql_parts import (
 from spokehouse.schemas import TRIP_COLUMNS
 from spokehouse.sources import catalog
 from spokehouse.sources.datasets import attach_table, read_table
+from spokehouse.sources.views import publish_monthly_summary
 from spokehouse.workspace import new_database
 
 
@@ -23,7 +24,7 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each month's duration, trips and exact distinct riders as a view, and read it."""
     database = new_database(spark, "summary")
     trips = attach_table(spark, data_dir, "trips", database)
-    return summaries.publish_monthly_summary(spark, trips, f"{database}.trips_summary")
+    return publish_monthly_summary(spark, trips, f"{database}.trips_summary")
 
 
 MONTHLY_SUMMARY_SQL = f"SELECT {MONTH} AS ride_month, {SUMMARY_MEASURES} FROM trips GROUP BY ALL"
@@ -34,7 +35,7 @@ def summary_after_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     database = new_database(spark, "summary")
     table, view = f"{database}.trips", f"{database}.trips_summary"
     catalog.create_table_as(table, read_table(spark, data_dir, "trips"))
-    summaries.publish_monthly_summary(spark, table, view)
+    publish_monthly_summary(spark, table, view)
     catalog.insert_into(table, read_table(spark, data_dir, "trip_loads").select(*TRIP_COLUMNS))
     return spark.table(view)
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.csv_format import CONTACT_CSV
 from spokehouse.functions import emails
 from spokehouse.functions.times import Moment, wall_clock
 from spokehouse.functions.udfs import define_python_function
 from spokehouse.operators import identities, lines, sketches
 from spokehouse.operators.keyed import join_on
 from spokehouse.plans.sql_parts import CONTACT_LIST, CONTACT_RECORDS
-from spokehouse.sources.csv_format import CONTACT_CSV
 from spokehouse.sources.datasets import read_table
 from spokehouse.sources.stage import Stage, uploaded_file_id
 from spokehouse.streaming.contacts import DomainCounts, LatestContacts

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
+from spokehouse.literals import literal_rows
 from spokehouse.operators import facts, stations
 from spokehouse.plans.sql_parts import MEAN_DURATION, MONTH_TOTALS, TRIP_LIST, WHOLE_MEAN_DURATION
 from spokehouse.schemas import NUMBER, TIME, TRIP_COLUMNS, TRIPS, columns
 from spokehouse.sources import catalog
 from spokehouse.sources.datasets import attach_table, read_table
-from spokehouse.sources.literals import literal_rows
 from spokehouse.workspace import new_database
 
 

@@ -5,11 +5,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
+from spokehouse import folders
 from spokehouse.functions.times import month_key
+from spokehouse.literals import literal_rows
 from spokehouse.operators.months import MONTH_KEY, Months
 from spokehouse.schemas import NUMBER, columns, combined
-from spokehouse.sources import folders
-from spokehouse.sources.literals import literal_rows
+from spokehouse.sources.catalog import name_folder
 
 BATCH_ID = "batch_id"
 
@@ -36,6 +37,7 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._stored_schema = combined(schema, columns(**{BATCH_ID: NUMBER}))
         self._by_month_of = by_month_of
         self._name: str | None = None
 
@@ -77,7 +79,7 @@ class BatchTable:
 
         In a table that is partitioned by month, ``months`` says which of them to read.
         """
-        schema = combined(self.schema, columns(**{BATCH_ID: NUMBER}))
+        schema = self._stored_schema
         paths = [self.folder(batch_id) for batch_id in batch_ids]
         if not paths:
             return literal_rows(self.spark, [], schema)
@@ -93,11 +95,7 @@ class BatchTable:
         """Enter the table in the catalog, with the batches so far and all that follow."""
         if self._by_month_of:
             raise ValueError("A table that is partitioned by month cannot be published")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, {BATCH_ID} BIGINT) "
-            f"USING parquet PARTITIONED BY ({BATCH_ID}) LOCATION {{path}}",
-            path=folders.qualified(self.spark, self.path),
-        )
+        name_folder(self.spark, name, self.path, self._stored_schema, partition_by=BATCH_ID)
         self._name = name
         self._announce(self.batches())
 

@@ -1,15 +1,42 @@
 """Named Parquet tables and views in Spark's catalog. Names may be short or qualified."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.functions.columns import exactly, sql_string
+from spokehouse import folders
+from spokehouse.functions.columns import exactly, quoted, sql_string
 from spokehouse.functions.conversions import store_as
 
 
+def create_database(spark: SparkSession, name: str) -> None:
+    """Create a database unless it exists."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": name})
+
+
+def name_folder(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None = None
+) -> None:
+    """Enter a Parquet folder in the catalog without copying it, unless it is there already.
+
+    A name that belongs to another folder is an error, since readers would get the wrong rows.
+    """
+    location = folders.qualified(spark, path)
+    if not spark.catalog.tableExists(name):
+        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} "
+            f"LOCATION {sql_string(location)}"
+        )
+        return
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
+    if json.loads(description).get("location") != location:
+        raise ValueError(f"{name} exists, but is not stored in {path}")
+
+
 def create_table(spark: SparkSession, name: str, schema: StructType) -> None:
     """Create an empty table, replacing any table of that name."""
     drop_table(spark, name)

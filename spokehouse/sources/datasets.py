@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse import folders
 from spokehouse.schemas import TABLES
-from spokehouse.sources import folders
+from spokehouse.sources.catalog import name_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,8 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def attach_table(spark: SparkSession, data_dir: str, name: str, database: str) -> str:
     """Enter a table in the catalog without copying it; return its qualified name."""
     table = f"{database}.{name}"
-    location = folders.require(spark, _path(data_dir, name))
-    spark.catalog.createTable(table, path=location, source="parquet", schema=TABLES[name])
+    name_folder(spark, table, folders.require(spark, _path(data_dir, name)), TABLES[name])
     return table
 
 

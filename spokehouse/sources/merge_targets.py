@@ -7,12 +7,12 @@ be repeated, whether it was stopped or not, and merges may come in any order.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.csv_format import CsvFormat
 from spokehouse.operators.changes import deciding_changes, is_delete
 from spokehouse.operators.keyed import latest_per_key
 from spokehouse.operators.lines import ARRIVAL_ORDER
 from spokehouse.operators.validation import check_lines, without_bad_files
 from spokehouse.schemas import FILE_LINES, NUMBER, TEXT
-from spokehouse.sources.csv_format import CsvFormat
 from spokehouse.sources.upsert_table import UpsertTable
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import exactly
+from spokehouse.literals import literal_rows
 from spokehouse.session import overridden
 from spokehouse.sources.catalog import insert_into
-from spokehouse.sources.literals import literal_rows
 
 # Files may hold fields that differ only in case, which Spark otherwise takes for one.
 _CASE_SETTING = "spark.sql.caseSensitive"

@@ -10,12 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse import folders
+from spokehouse.csv_format import CsvFormat
 from spokehouse.operators.lines import with_first_record_line
 from spokehouse.operators.sequences import OrderedScan
 from spokehouse.schemas import TIME
 from spokehouse.session import fixed_partitions
-from spokehouse.sources import folders
-from spokehouse.sources.csv_format import CsvFormat
 
 LINES_PER_PIECE = 100_000
 

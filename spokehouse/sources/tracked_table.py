@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokehouse import folders
 from spokehouse.schemas import NUMBER, columns, combined
-from spokehouse.sources import folders
 from spokehouse.sources.catalog import conform
 from spokehouse.sources.stage import ANY_FILE_AGE
 

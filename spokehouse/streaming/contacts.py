@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.csv_format import CONTACT_CSV
 from spokehouse.functions.emails import domain_or_label
 from spokehouse.operators.keyed import latest_per_key
 from spokehouse.operators.lines import ARRIVAL_ORDER, split_fields
 from spokehouse.schemas import CONTACT_COLUMNS, CONTACTS, NUMBER, TIME, columns, combined
-from spokehouse.sources.csv_format import CONTACT_CSV
 from spokehouse.sources.upsert_table import UpsertTable
 from spokehouse.streaming.job import BatchwiseJob, LiveAggregate
 

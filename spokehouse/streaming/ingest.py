@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spokehouse.operators.keyed import broadcast_if_few
 from spokehouse.operators.validation import SKIPPED, convert_fields, file_outcome
 from spokehouse.schemas import NUMBER, TEXT, columns
-from spokehouse.sources import folders
 from spokehouse.sources.batch_table import BatchTable
+from spokehouse.sources.catalog import name_folder
 from spokehouse.sources.stage import Stage
 from spokehouse.streaming.job import AppendToFolder, BatchwiseJob, StreamJob
 
@@ -50,9 +50,7 @@ class LandingIngest(AppendToFolder):
     def __init__(self, stage: Stage, folder: str, table_name: str):
         super().__init__(stage.watch().drop("file"), folder)
         self.table_name = table_name
-        if not self.spark.catalog.tableExists(table_name):
-            location = folders.qualified(self.spark, self.path)
-            self.spark.catalog.createTable(table_name, location, "parquet", self.source.schema)
+        name_folder(self.spark, table_name, self.path, self.source.schema)
 
     def run(self) -> None:
         super().run()

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spokehouse import folders
 from spokehouse.session import LOCAL_DISK_SETTINGS, fixed_partitions, overridden
-from spokehouse.sources import folders
 from spokehouse.sources.upsert_table import UpsertTable
 
 # State that is never expired belongs on disk, not on the executors' heaps.

@@ -9,9 +9,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.csv_format import CsvFormat
 from spokehouse.operators.lines import split_by_arrival
 from spokehouse.schemas import NUMBER
-from spokehouse.sources.csv_format import CsvFormat
 from spokehouse.sources.stage import Stage
 from spokehouse.sources.tracked_table import LOAD_NO, TrackedTable
 from spokehouse.streaming.job import StreamJob

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.summaries import publish_monthly_summary
+from spokehouse.csv_format import TRIP_CSV, CsvFormat
 from spokehouse.schemas import NUMBER
-from spokehouse.sources.csv_format import TRIP_CSV, CsvFormat
 from spokehouse.sources.stage import Stage
+from spokehouse.sources.views import publish_monthly_summary
 from spokehouse.streaming.facts import FactTables
 from spokehouse.streaming.ingest import BulkLoad
 

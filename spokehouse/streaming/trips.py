@@ -9,10 +9,10 @@ from spokehouse.functions.times import month_start
 from spokehouse.operators.changes import is_delete
 from spokehouse.operators.facts import TOTALS, as_fact, as_totals, monthly_totals, summed_totals
 from spokehouse.operators.keyed import join_on
-from spokehouse.operators.merging import ChangeFeedTarget
 from spokehouse.operators.months import Months
 from spokehouse.schemas import NUMBER, TIME, TRIP_COLUMNS, TRIPS, columns, combined
 from spokehouse.sources.batch_table import BatchTable
+from spokehouse.sources.merge_targets import ChangeFeedTarget
 from spokehouse.streaming.job import AggregatingJob, BatchwiseJob
 from spokehouse.streaming.novelty import is_new_group, with_batch_time
 from spokehouse.workspace import cached

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from spokehouse.sources import folders
+from spokehouse import folders
 
 
 def shared_folder(spark: SparkSession) -> str:

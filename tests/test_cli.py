@@ -58,3 +58,15 @@ def test_missing_folder_is_an_error_and_not_an_empty_result(spark, capsys, tmp_p
         main([*arguments, str(tmp_path / "typo")])
     assert "does not exist" in capsys.readouterr().err
     assert not (tmp_path / "typo").exists()
+
+
+def test_ingest_shows_the_backlog_before_and_after(spark, capsys, tmp_path):
+    stage, database = tmp_path / "stage", new_database(spark, "test")
+    stage.mkdir()
+    (stage / "signups.csv").write_text("id\n007\n")
+    command = ["ingest", f"--stage={stage}", f"--output={tmp_path}/out", f"--database={database}"]
+    main([*command, "--status"])
+    assert "|pending|         1|" in capsys.readouterr().out
+    main(command)
+    assert "| loaded|         1|" in capsys.readouterr().out
+    assert column(spark.table(f"{database}.contacts"), "id") == ["007"]

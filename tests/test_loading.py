@@ -9,9 +9,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.csv_format import CONTACT_CSV, TRIP_CSV
 from spokehouse.operators.lines import duplicate_files, split_fields
 from spokehouse.session import overridden
-from spokehouse.sources.csv_format import CONTACT_CSV, TRIP_CSV
 from spokehouse.sources.stage import Stage, uploaded_file_id
 from spokehouse.streaming.ingest import BulkLoad, IngestLedger, LandingIngest, backlog
 from spokehouse.streaming.reports import load_and_report

@@ -2,9 +2,10 @@
 
 import pytest
 
-from spokehouse.operators.masking import PERSONAL_DATA, MaskingPolicy, TableMasks, read_as
+from spokehouse.operators.masking import PERSONAL_DATA, MaskingPolicy, TableMasks
 from spokehouse.schemas import CONTACTS, TRIPS
 from spokehouse.sources import catalog
+from spokehouse.sources.masked_tables import masks_of, publish_masked_view, read_as, save_masks
 from spokehouse.sources.tracked_table import TrackedTable
 from spokehouse.streaming.job import AppendToFolder
 from spokehouse.workspace import new_database
@@ -66,8 +67,9 @@ def test_view_shows_what_the_role_sees_and_follows_its_table(spark, masks):
     database = new_database(spark, "test")
     catalog.create_table(spark, f"{database}.trips", TRIPS)
     masks.set_policy("gender", MaskingPolicy(("ANALYST",), mask="it's \\ {hidden}"))
+    save_masks(spark, f"{database}.trips", masks)
     for role in ("ANALYST", "DEVELOPER"):
-        masks.publish_view(spark, f"{database}.trips", role, f"{database}.{role}")
+        publish_masked_view(spark, f"{database}.trips", role, f"{database}.{role}")
     catalog.insert_into(f"{database}.trips", frame(spark, "trips", [{"gender": "F"}]))
     assert column(spark.table(f"{database}.analyst"), "gender") == ["F"]
     assert column(spark.table(f"{database}.developer"), "gender") == ["it's \\ {hidden}"]
@@ -83,12 +85,12 @@ def test_rules_saved_with_a_table_apply_to_later_readers(spark, masks):
     assert seen() == ("F", "Ann")
     masks.set_policy("gender", MaskingPolicy((), mask="it's \\ é"))
     masks.set_tag_policy("secret", PERSONAL_DATA)
-    masks.save(spark, table)
+    save_masks(spark, table, masks)
     assert seen() == ("it's \\ é", "Ann")
-    reloaded = TableMasks.of(spark, table)
+    reloaded = masks_of(spark, table)
     reloaded.unset_policy("gender")
     reloaded.set_tag("user_name", "secret")
-    reloaded.save(spark, table)
+    save_masks(spark, table, reloaded)
     assert seen() == ("F", "****")
 
 

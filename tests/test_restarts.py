@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from spokehouse.csv_format import CONTACT_CSV, TRIP_CSV
 from spokehouse.plans import corrections, incremental, loading, quotas, signups
 from spokehouse.schemas import TRIPS
 from spokehouse.sources.batch_table import BatchTable
-from spokehouse.sources.csv_format import CONTACT_CSV, TRIP_CSV
 from spokehouse.sources.datasets import read_table
 from spokehouse.sources.tracked_table import TrackedTable
 from spokehouse.streaming.contacts import DomainCounts, LatestContacts

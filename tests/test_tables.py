@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from spokehouse.operators.merging import ChangeFeedTarget, StagedFileTarget
+from spokehouse.csv_format import TRIP_CSV
 from spokehouse.plans.corrections import STAGE_UPSERT_SQL, TRIPS_MERGE_CHANGES_SQL
 from spokehouse.schemas import NUMBER, TEXT, columns
 from spokehouse.session import overridden
 from spokehouse.sources import catalog, parquet_files
 from spokehouse.sources.batch_table import BatchTable
-from spokehouse.sources.csv_format import TRIP_CSV
 from spokehouse.sources.datasets import read_table
+from spokehouse.sources.merge_targets import ChangeFeedTarget, StagedFileTarget
 from spokehouse.sources.monthly_export import export_by_month, refresh_export
 from spokehouse.sources.tracked_table import TrackedTable
 from spokehouse.sources.upsert_table import UpsertTable
@@ -55,6 +55,16 @@ def test_creating_a_table_replaces_it(spark, table):
     assert (spark.table(table).schema, spark.table(table).count()) == (PAIR, 0)
 
 
+def test_name_cannot_be_taken_for_a_second_folder(spark, tmp_path):
+    name, folder = f"{new_database(spark, 'test')}.pairs", str(tmp_path / "it's 100% é")
+    pairs(spark, (1, "a")).write.parquet(folder)
+    for _ in range(2):
+        catalog.name_folder(spark, name, folder, PAIR)
+    with pytest.raises(ValueError, match="is not stored in"):
+        catalog.name_folder(spark, name, str(tmp_path / "other"), PAIR)
+    assert spark.table(name).collect() == [(1, "a")]
+
+
 def test_unload_replaces_the_folder_and_counts(spark, table, tmp_path):
     assert parquet_files.unload(pairs(spark, (1, "old"), (2, "old")), str(tmp_path)) == 2
     assert parquet_files.unload(pairs(spark, (3, "")), str(tmp_path)) == 1

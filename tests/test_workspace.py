@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse import workspace
-from spokehouse.sources import folders
+from spokehouse import folders
 from tests.support import column
 
 

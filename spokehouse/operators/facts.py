@@ -39,14 +39,9 @@ def summed_totals() -> list[Column]:
     ]
 
 
-def as_totals(trips: DataFrame, sign: int = 1) -> DataFrame:
-    """Each trip's own share of the totals; with a ``sign`` of -1, what takes it back."""
-    return trips.select(
-        ride_month(),
-        F.lit(sign).alias("number_of_rides"),
-        (F.col("duration") * sign).alias("total_duration"),
-        F.when(F.isnull("duration"), 0).otherwise(sign).alias("timed_rides"),
-    )
+def taken_back(totals: DataFrame) -> DataFrame:
+    """The totals that cancel these when the two are added up."""
+    return totals.select("month", *((-F.col(name)).alias(name) for name in TOTALS.names[1:]))
 
 
 def mean_duration() -> Column:
@@ -59,9 +54,9 @@ def whole_mean_duration() -> Column:
     return F.round(mean_duration()).cast(NUMBER).alias("avg_duration")
 
 
-def monthly_totals(trips: DataFrame) -> DataFrame:
-    """One row of totals per month."""
-    return trips.groupBy(ride_month()).agg(*ride_totals())
+def monthly_totals(trips: DataFrame, *other_keys: str) -> DataFrame:
+    """One row of totals per month and combination of ``other_keys``."""
+    return trips.groupBy(*other_keys, ride_month()).agg(*ride_totals())
 
 
 def as_fact(totals: DataFrame, *other_columns: str) -> DataFrame:

@@ -10,7 +10,11 @@ from spokehouse.workspace import new_database
 
 
 def trips_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeated trip rows, and flag the trip ids that still have conflicting rows."""
+    """Remove repeated trip rows, and flag the trip ids that still have conflicting rows.
+
+    Exact copies are safe to merge, and ``copies`` says how many there were. Rows that share an id
+    but differ need a person's decision, so all of them stay.
+    """
     return quality.deduplicate(read_table(spark, data_dir, "trips"), "trip_id")
 
 
@@ -20,7 +24,11 @@ TRIPS_DEDUPLICATE_SQL = """
 
 
 def trips_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of trips: nulls, distinct values, empty strings and longest text."""
+    """Profile every column of trips: nulls, distinct values, empty strings and longest text.
+
+    Text is compared exactly, so a column with more distinct values than expected points to stray
+    case or padding.
+    """
     return quality.profile_columns(read_table(spark, data_dir, "trips"))
 
 
@@ -40,7 +48,11 @@ TRIPS_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 
 def trips_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the trips that break an integrity rule, and count the failures per rule."""
+    """Quarantine the trips that break an integrity rule, and count the failures per rule.
+
+    The rules cover missing and repeated ids, missing times and stations, and times that run
+    backward or contradict the duration. Every rule gets a row, and one trip can fail several.
+    """
     trips = read_table(spark, data_dir, "trips")
     table = f"{new_database(spark, 'quality')}.trips_quarantine"
     return quality.rule_report(trips, catalog.create_table_as(table, quality.failing_trips(trips)))

@@ -20,7 +20,11 @@ _NEW_ROWS = f"""
 
 
 def stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge staged files into a stored copy of trips, so that re-sent trips replace their rows."""
+    """Merge staged files into a stored copy of trips, so that re-sent trips replace their rows.
+
+    Files with a bad line are skipped whole. ``origin`` says whether a row was kept, updated or
+    inserted.
+    """
     trips = read_table(spark, data_dir, "trips")
     target = StagedFileTarget(trips, new_folder(spark, "trips"), "trip_id")
     target.merge(read_table(spark, data_dir, "trip_lines"), TRIP_CSV)
@@ -38,7 +42,11 @@ STAGE_UPSERT_SQL = f"""
 
 
 def trips_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed of inserts, updates and deletes into a stored copy of trips."""
+    """Merge the feed of inserts, updates and deletes into a stored copy of trips.
+
+    Only the order of ``change_id`` counts, not the order or the number of times that changes
+    arrive.
+    """
     trips = read_table(spark, data_dir, "trips")
     target = ChangeFeedTarget(trips, new_folder(spark, "trips"), "trip_id")
     target.merge(read_table(spark, data_dir, "trip_changes"))
@@ -50,7 +58,11 @@ TRIPS_MERGE_CHANGES_SQL = f"""
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what the feed really changes in trips, as rows to delete and rows to insert."""
+    """Report what the feed really changes in trips, as rows to delete and rows to insert.
+
+    An update shows as its old and its new row. Changes that cancel out or change nothing do not
+    show, so a downstream copy has the least to do.
+    """
     trips, feed = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trip_changes")
     return changes.net_changes(trips, feed, "trip_id")
 
@@ -66,7 +78,11 @@ NET_CHANGES_SQL = f"""
 
 
 def fact_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the monthly fact right while updates and deletes of its trips stream in."""
+    """Keep the monthly fact right while updates and deletes of its trips stream in.
+
+    A trip that moves to another month corrects both, and a month that loses all its trips
+    disappears.
+    """
     replay = LoadReplay.in_halves(read_table(spark, data_dir, "trip_changes"), F.col("changed_at"))
     trips = read_table(spark, data_dir, "trips")
     job = FactUnderChanges(replay.table.stream(), new_folder(spark, "fact"), trips)
@@ -80,7 +96,11 @@ FACT_APPLY_CHANGES_SQL = f"""
 
 
 def trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the audit history of each changed trip: its versions and when each was valid."""
+    """Store the audit history of each changed trip: its versions and when each was valid.
+
+    Each insert or update starts a version, and the trip's next change ends it. A deleted trip has
+    no current version.
+    """
     history = changes.row_versions(read_table(spark, data_dir, "trip_changes"), "trip_id")
     return catalog.create_table_as(f"{new_database(spark, 'history')}.trip_versions", history)
 

@@ -64,7 +64,10 @@ TRIP_OBJECTS_WITH_RIDER_SQL = f"""
 
 
 def trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a JSON document for each trip that also lists its station's ride types of that day."""
+    """Build a JSON document for each trip that also lists its station's ride types of that day.
+
+    Each row has the document as text in ``json``, beside the values that went into it.
+    """
     return nesting.trip_documents(read_table(spark, data_dir, "trips"))
 
 
@@ -86,7 +89,11 @@ def nest_documents(
     station_key: str = "stationId",
     shape: Shape = nesting.TRIP_WITHOUT_NAME,
 ) -> DataFrame:
-    """Publish one JSON document per station and day with all its trips; show the nested rows."""
+    """Publish one JSON document per station and day with all its trips; show the nested rows.
+
+    Trips are sorted by their fields, so equal data gives equal documents. Trips without a station
+    or day get documents too, so that none is lost.
+    """
     nested = nesting.nest_by_station_day(read_table(spark, data_dir, "trips"), shape)
     folder = new_folder(spark, "documents")
     json_files.write_documents(nesting.as_documents(nested, station_key), folder)
@@ -137,7 +144,10 @@ def station_documents_store_flatten(
     first_day: Moment = "2020-10-16",
     last_day: Moment = "2020-10-18",
 ) -> DataFrame:
-    """Store a document of the whole day for each of a station's trips, and flatten that table."""
+    """Store a document of the whole day for each of a station's trips, and flatten that table.
+
+    Since every document holds the whole day, a day of n trips comes back as n times n rows.
+    """
     trips = selections.station_trips(spark, data_dir, station, first_day, last_day)
     stored = catalog.create_table_as(
         f"{new_database(spark, 'documents')}.json_trips_per_station",
@@ -172,7 +182,11 @@ DOCUMENT_ELEMENTS_SQL = f"""
 
 
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw station documents into one typed row per trip."""
+    """Turn the raw station documents into one typed row per trip.
+
+    ``doc_id`` and ``position`` lead back to the element. A document that is broken or has no array
+    of trips gives no rows, and a value that does not fit its column becomes null.
+    """
     parsed = documents.parse_bodies(read_table(spark, data_dir, "station_docs"))
     return documents.flatten_trips(parsed, "doc_id")
 
@@ -187,7 +201,11 @@ FLATTEN_DOCUMENTS_SQL = f"""
 
 
 def path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each raw document and read top-level and nested values from it by path."""
+    """Check each raw document and read top-level and nested values from it by path.
+
+    Every document gets a row, and ``is_object`` tells broken ones from those that merely lack a
+    key.
+    """
     return documents.describe_documents(read_table(spark, data_dir, "station_docs"))
 
 
@@ -201,12 +219,19 @@ PATH_EXTRACT_SQL = f"""
 
 
 def document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover every path and value type in the raw documents, to show how their shape drifts."""
+    """Discover every path and value type in the raw documents, to show how their shape drifts.
+
+    A path that few documents have, or one with two types, is usually a sender's old or new layout.
+    """
     return document_paths(read_table(spark, data_dir, "station_docs"))
 
 
 def documents_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize trips by month straight from the raw documents, counting a repeated one once."""
+    """Summarize trips by month straight from the raw documents, counting a repeated one once.
+
+    The columns are those of ``monthly_summary``, so other operators can be compared with our own
+    trips.
+    """
     return documents.summarize_documents(read_table(spark, data_dir, "station_docs"))
 
 

@@ -32,7 +32,10 @@ PARQUET_UNLOAD_SQL = f"SELECT {', '.join(f'{n} AS {n.upper()}' for n in TRIP_COL
 def trips_parquet_round_trip(
     spark: SparkSession, data_dir: str, start: Moment = "2024-02-01", end: Moment = "2024-02-04"
 ) -> DataFrame:
-    """Export a time range of trips, load the files into a copy of the table, and compare counts."""
+    """Export a time range of trips, load the files into a copy of the table, and compare counts.
+
+    The result is the reloaded table, which proves that a receiver can restore the rows exactly.
+    """
     trips = read_table(spark, data_dir, "trips")
     folder = new_folder(spark, "export")
     exported = parquet_files.unload(trips.where(in_time_range("starttime", start, end)), folder)
@@ -52,7 +55,10 @@ TRIPS_PARQUET_ROUND_TRIP_SQL = """
 
 
 def monthly_export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a month-by-month export up to date with new loads, rewriting only their months."""
+    """Bring a month-by-month export up to date with new loads, rewriting only their months.
+
+    The result counts each month in the exported files, and says whether its folder was rewritten.
+    """
     trips = read_table(spark, data_dir, "trips")
     new_trips = read_table(spark, data_dir, "trip_loads").select(*TRIP_COLUMNS)
     folder = new_folder(spark, "monthly-export")

@@ -54,7 +54,11 @@ def _trip_masks() -> TableMasks:
 
 
 def mask_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read trips under two roles with a policy on the personal columns, then with it removed."""
+    """Read trips under two roles with a policy on the personal columns, then with it removed.
+
+    The three readings come one after another, each labelled with its role and whether the policy
+    was set. The stored trips never change.
+    """
     table = attach_table(spark, data_dir, "trips", new_database(spark, "masked"))
 
     def reading(role: str, policy_set: bool) -> DataFrame:
@@ -77,7 +81,11 @@ MASK_COLUMNS_SQL = f"""
 
 
 def mask_by_tag(spark: SparkSession, data_dir: str, role: str = "DEVELOPER") -> DataFrame:
-    """Read trips as a role sees them when every column tagged as personal is masked."""
+    """Read trips as a role sees them when every column tagged as personal is masked.
+
+    The tags come from the ``column_tags`` table, so protecting another column takes no change of
+    code.
+    """
     masks = personal_data_masks(TRIPS, read_table(spark, data_dir, "column_tags"), "trips")
     return masks.seen_by(role, read_table(spark, data_dir, "trips"))
 
@@ -98,7 +106,10 @@ MASKED_CONTACTS_VIEW_SQL = _masked_by_tag("contacts")
 
 
 def masked_rider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one report under two roles, masking before grouping so that totals reveal nothing."""
+    """Run one report under two roles, masking before grouping so that totals reveal nothing.
+
+    The analyst sees each month by gender. The developer sees one masked row per month.
+    """
     trips, masks = read_table(spark, data_dir, "trips"), _trip_masks()
 
     def report(role: str) -> DataFrame:
@@ -117,13 +128,21 @@ MASKED_RIDER_SUMMARY_SQL = f"""
 
 
 def mask_documents(spark: SparkSession, data_dir: str, role: str = "DEVELOPER") -> DataFrame:
-    """Mask the birth dates in the raw documents for a role that may not see them."""
+    """Mask the birth dates in the raw documents for a role that may not see them.
+
+    The member is found wherever a sender has put it, and ``masked_values`` counts how often. A
+    document that is not valid JSON is withheld.
+    """
     documents = read_table(spark, data_dir, "station_docs")
     return mask_member(documents, "userbirthYear", PERSONAL_DATA, role)
 
 
 def stream_masked_export(spark: SparkSession, data_dir: str, role: str = "DEVELOPER") -> DataFrame:
-    """Keep publishing a copy of arriving sign-ups, with tagged columns masked before writing."""
+    """Keep publishing a copy of arriving sign-ups, with tagged columns masked before writing.
+
+    Unlike a masked read, the copy's files can be handed to the role, since they never hold the
+    values.
+    """
     masks = personal_data_masks(CONTACTS, read_table(spark, data_dir, "column_tags"), "contacts")
     replay = LoadReplay.in_halves(read_table(spark, data_dir, "contacts"), by=F.hash("id"))
     arriving = replay.table.stream().select(*CONTACT_COLUMNS)
@@ -165,7 +184,11 @@ GRANT_VISIBILITY_SQL = f"""
 
 
 def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand the grants into every role that each role holds, directly or by inheritance."""
+    """Expand the grants into every role that each role holds, directly or by inheritance.
+
+    ``distance`` is the shortest chain of grants. Chains stay within an account, and no role is
+    listed as holding itself.
+    """
     return roles.role_closure(read_table(spark, data_dir, "role_grants"))
 
 
@@ -186,7 +209,11 @@ CIRCULAR_GRANTS_SQL = f"""{_ROLE_CHAINS}
 
 
 def unmasked_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users who could switch to a role that sees personal data, by any chain of grants."""
+    """Find the users who could switch to a role that sees personal data, by any chain of grants.
+
+    Masks only look at the active role, so this shows who is one role change away from the values.
+    Every user gets a row, with whether they use a second factor.
+    """
     users = read_table(spark, data_dir, "account_users")
     grants = read_table(spark, data_dir, "role_grants")
     return roles.access_audit(users, grants, PERSONAL_DATA.allowed_roles)

@@ -37,7 +37,10 @@ def monthly_fact_tasks(
     data_dir: str,
     months: Sequence[Moment] = ("2024-01-01", "2024-02-01", "2024-03-01"),
 ) -> DataFrame:
-    """Append trips month by month, aggregate each append into the fact table, and log it."""
+    """Append trips month by month, aggregate each append into the fact table, and log it.
+
+    The result has each run's fact row, beside the latest month that its log entry names.
+    """
     trips = read_table(spark, data_dir, "trips")
     tracked, load = _tracked_trips(spark, logged=True)
     for month in months:
@@ -57,7 +60,11 @@ MONTHLY_FACT_TASKS_SQL = f"""
 
 
 def changes_pending(spark: SparkSession, data_dir: str, month: Moment = "2024-01-01") -> DataFrame:
-    """Tell whether a tracked table has unconsumed rows, as rows are appended, read and consumed."""
+    """Tell whether a tracked table has unconsumed rows, as rows are appended, read and consumed.
+
+    A scheduler can ask this to skip runs without work. Only consuming makes rows stop being
+    pending.
+    """
     trips = read_table(spark, data_dir, "trips")
     tracked, load = _tracked_trips(spark)
     steps = {
@@ -82,7 +89,11 @@ CHANGES_PENDING_SQL = f"""
 
 
 def changes_peek(spark: SparkSession, data_dir: str, consumed_through: int = 6) -> DataFrame:
-    """Look twice at the rows appended since the last consume; looking does not consume them."""
+    """Look twice at the rows appended since the last consume; looking does not consume them.
+
+    The loads up to ``consumed_through`` are consumed first, so the result is the rows of the later
+    ones.
+    """
     load = _partly_consumed(spark, data_dir, consumed_through)
     _look_at(load.pending())
     return load.pending()
@@ -118,7 +129,11 @@ CATCH_UP_FACT_SQL = f"SELECT {_STORED_FACT} FROM trip_loads GROUP BY ALL"
 
 
 def incremental_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each load's monthly aggregates to the fact table; late trips add further rows."""
+    """Append each load's monthly aggregates to the fact table; late trips add further rows.
+
+    Earlier rows never change, so the table shows what each load contributed. Its mean is stored as
+    a whole number.
+    """
     loads = _loads(spark, data_dir)
     job = FactLoad(loads.table, new_folder(spark, "fact"), logged=False)
     loads.feed(job)
@@ -129,7 +144,11 @@ INCREMENTAL_FACT_SQL = f"SELECT load_no, {_STORED_FACT} FROM trip_loads GROUP BY
 
 
 def chained_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each fact load, log the fact table's latest month, dated with the load's own time."""
+    """After each fact load, log the fact table's latest month, dated with the load's own time.
+
+    The month is the greatest in the whole fact table, so a load of only late trips does not lower
+    it.
+    """
     loads = _loads(spark, data_dir)
     job = FactLoad(loads.table, new_folder(spark, "fact"), clock=F.col("loaded_at"))
     loads.feed(job)
@@ -143,7 +162,10 @@ CHAINED_LOAD_LOG_SQL = f"""
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fact table's loads, newest first, with their size and their late rows."""
+    """List the fact table's loads, newest first, with their size and their late rows.
+
+    A row is late if an earlier load had already reached a later month.
+    """
     loads = _loads(spark, data_dir)
     job = FactLoad(loads.table, new_folder(spark, "fact"))
     loads.feed(job)
@@ -159,7 +181,11 @@ LOAD_HISTORY_SQL = f"""
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each load into a fact table with one row per month, which late trips correct."""
+    """Merge each load into a fact table with one row per month, which late trips correct.
+
+    The table always equals a rebuild from all loads so far, and names the last load to touch each
+    month.
+    """
     loads = _loads(spark, data_dir)
     job = FactUpsert(loads.table.stream(), new_folder(spark, "fact"))
     loads.feed(job)
@@ -172,7 +198,10 @@ FACT_UPSERT_SQL = f"""
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the monthly summary, with exact distinct riders, current as loads arrive."""
+    """Keep the monthly summary, with exact distinct riders, current as loads arrive.
+
+    After each load, the published summary equals ``monthly_summary`` over all loads so far.
+    """
     loads = _loads(spark, data_dir)
     job = LiveMonthlySummary(loads.table.stream(), new_folder(spark, "summary"))
     loads.feed(job)
@@ -184,7 +213,10 @@ STREAM_MONTHLY_SUMMARY_SQL = f"""
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each arriving trip row once, although senders deliver rows again in later loads."""
+    """Append each arriving trip row once, although senders deliver rows again in later loads.
+
+    Only exact repeats are dropped. A corrected trip is a new row, though its id is known.
+    """
     loads = _loads(spark, data_dir)
     job = DistinctTrips(loads.table.stream(), new_folder(spark, "distinct-trips"))
     loads.feed(job)
@@ -196,7 +228,10 @@ STREAM_TRIP_DEDUP_SQL = f"""
 
 
 def stream_station_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one document per station and day current, merging late trips into old documents."""
+    """Keep one document per station and day current, merging late trips into old documents.
+
+    Each document has its trips in sorted order, and names the last load that added to it.
+    """
     loads = _loads(spark, data_dir)
     job = LiveStationDocuments(loads.table.stream(), new_folder(spark, "station-documents"))
     loads.feed(job)
@@ -213,7 +248,11 @@ STREAM_STATION_DOCUMENTS_SQL = f"""
 
 
 def stream_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count hourly departures per station, closing old hours and setting late trips aside."""
+    """Count hourly departures per station, closing old hours and setting late trips aside.
+
+    An hour closes a week after its end, going by the trips seen so far. Its departures are then
+    final, and trips that still come count as ``late_departures``.
+    """
     loads = _loads(spark, data_dir)
     job = StationHours(loads.table.stream(), new_folder(spark, "station-hours"))
     loads.feed(job)

@@ -32,7 +32,11 @@ _ALL_LINES = """(SELECT 'trips' AS stage, * FROM trip_lines
 
 
 def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files of both stages with their size in bytes and their upload time."""
+    """List the files of both stages with their size in bytes and their upload time.
+
+    Sizes come from the folders themselves. Bad, header-only and repeated uploads are listed too,
+    since the point is to see what is waiting before anything is loaded.
+    """
 
     def listing(stage: str, table: str, csv_format: CsvFormat) -> DataFrame:
         uploaded = read_table(spark, data_dir, table)
@@ -54,7 +58,11 @@ LIST_FILES_SQL = f"""
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files that were uploaded again under another id and would load their rows twice."""
+    """Find files that were uploaded again under another id and would load their rows twice.
+
+    Every file gets a row that names the first arrival with exactly its content, which may be
+    itself. Files of different stages are never compared.
+    """
     stages = (
         read_table(spark, data_dir, table).withColumn("stage", F.lit(stage))
         for stage, (table, _) in _STAGES.items()
@@ -73,7 +81,10 @@ DUPLICATE_FILES_SQL = f"""
 
 
 def csv_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the staged trip files as text, padding short records and cutting long ones."""
+    """Read the staged trip files as text, padding short records and cutting long ones.
+
+    Nothing is converted, so this shows what a sender really wrote, stray headers and all.
+    """
     return _staged_records(read_table(spark, data_dir, "trip_lines"), TRIP_CSV)
 
 
@@ -103,7 +114,11 @@ STAGED_BAD_LINES_SQL = f"""
 
 
 def trips_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the trip files into a typed table, skipping bad files; a second run adds nothing."""
+    """Load the trip files into a typed table, skipping bad files; a second run adds nothing.
+
+    A number or time that cannot be read usually means that the sender's export is broken, so none
+    of that file is trusted. Good files load in full, repeats included.
+    """
     load = _trip_load(spark, data_dir)
     load.run()
     load.run()
@@ -128,7 +143,11 @@ BULK_LOAD_OUTCOMES_SQL = f"SELECT {_FILE_OUTCOME} FROM {CHECKED_TRIP_RECORDS} GR
 
 
 def load_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell, without loading, whether each trip file would load, and where its first error is."""
+    """Tell, without loading, whether each trip file would load, and where its first error is.
+
+    Line numbers and column names give the sender something to fix. A file of only blank lines
+    counts as loaded, with no rows.
+    """
     return validation.file_report(read_table(spark, data_dir, "trip_lines"), TRIP_CSV)
 
 
@@ -141,7 +160,11 @@ LOAD_FILE_REPORT_SQL = f"""
 
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every good trip line, also from damaged files, and quarantine the bad lines."""
+    """Load every good trip line, also from damaged files, and quarantine the bad lines.
+
+    This is the lenient alternative to skipping whole files. The result shows both tables together:
+    typed values for a good line, the failing column and raw text for a bad one.
+    """
     database = new_database(spark, "quarantine")
     uploaded = read_table(spark, data_dir, "trip_lines")
     good, bad = validation.good_lines(uploaded, TRIP_CSV), validation.bad_lines(uploaded, TRIP_CSV)
@@ -172,7 +195,11 @@ RAW_TRIPS_INGEST_SQL = f"SELECT {TRIP_LIST} FROM {TRIP_RECORDS}"
 
 
 def stage_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take arriving trip files all the way to the summary view, the fact table and the load log."""
+    """Take arriving trip files all the way to the summary view, the fact table and the load log.
+
+    The files come in two deliveries, and the same entry point that a scheduler would call runs
+    after each. The result is the summary view.
+    """
     files = FileReplay(read_table(spark, data_dir, "trip_lines"), TRIP_CSV)
     output, database = new_folder(spark, "reports"), new_database(spark, "reports")
     for _ in files.deliveries():

@@ -46,7 +46,11 @@ BIKE_CHOICES_SQL = f"""
 
 
 def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count departures and arrivals per station and day, with the running surplus of bikes."""
+    """Count departures and arrivals per station and day, with the running surplus of bikes.
+
+    A surplus that keeps growing or shrinking marks a station that needs rebalancing. Each end of a
+    trip counts on its own day.
+    """
     return stations.daily_flows(read_table(spark, data_dir, "trips"))
 
 
@@ -61,7 +65,10 @@ STATION_DAILY_FLOWS_SQL = f"""
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten busiest station-to-station routes of each month."""
+    """Rank the ten busiest station-to-station routes of each month.
+
+    Direction matters, and ties go by station id so that the ranking is repeatable.
+    """
     return stations.top_routes(read_table(spark, data_dir, "trips"))
 
 
@@ -80,7 +87,10 @@ TOP_ROUTES_SQL = f"""
 
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where bikes were moved between one trip's end and the next trip's start."""
+    """Find where bikes were moved between one trip's end and the next trip's start.
+
+    Each pair of stations comes with how often that happened, and to how many different bikes.
+    """
     return stations.bike_relocations(read_table(spark, data_dir, "trips"))
 
 
@@ -95,5 +105,9 @@ BIKE_RELOCATIONS_SQL = """
 
 
 def station_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank stations by how strongly the flow of trips leads to them."""
+    """Rank stations by how strongly the flow of trips leads to them.
+
+    The score is PageRank with every trip as a link: the share of its time that a wandering bike
+    would spend at the station. Scores add up to 1.
+    """
     return ranking.station_rank(read_table(spark, data_dir, "trips"))

@@ -15,7 +15,11 @@ from spokehouse.workspace import new_folder
 
 
 def duration_model(spark: SparkSession, data_dir: str, cutoff: Moment = "2024-01-01") -> DataFrame:
-    """Train and save a model of trip duration, and score the trips from the cutoff on."""
+    """Train and save a model of trip duration, and score the trips from the cutoff on.
+
+    Only earlier trips are learned from. Later trips get a prediction even if they have no duration,
+    which is how missing ones can be filled in.
+    """
     earlier, later = _split_at(read_table(spark, data_dir, "trips"), cutoff)
     path = new_folder(spark, "duration-model")
     duration.train_duration_model(earlier, path)
@@ -26,7 +30,10 @@ def duration_model(spark: SparkSession, data_dir: str, cutoff: Moment = "2024-01
 def membership_model(
     spark: SparkSession, data_dir: str, cutoff: Moment = "2024-01-01"
 ) -> DataFrame:
-    """Train and save a model of which trips are an annual member's, and score the later trips."""
+    """Train and save a model of which trips are an annual member's, and score the later trips.
+
+    The model never sees a name, birth date or gender, so it can run on masked trips.
+    """
     earlier, later = _split_at(read_table(spark, data_dir, "trips"), cutoff)
     path = new_folder(spark, "membership-model")
     membership.train_membership_model(earlier, path)
@@ -35,20 +42,31 @@ def membership_model(
 
 
 def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group stations into four kinds by the hours at which their trips start."""
+    """Group stations into four kinds by the hours at which their trips start.
+
+    Stations are compared by their shares per hour, not by size. Those with fewer than 20 departures
+    show no pattern and are left out.
+    """
     return clusters.cluster_stations(clusters.hourly_profiles(read_table(spark, data_dir, "trips")))
 
 
 def station_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: str = "2024-04-01"
 ) -> DataFrame:
-    """Forecast each station's departures on each of 30 coming days, beside the actual ones."""
+    """Forecast each station's departures on each of 30 coming days, beside the actual ones.
+
+    Only trips before ``first_day`` are learned from, and every station among them gets all 30 days.
+    """
     trips = read_table(spark, data_dir, "trips")
     return demand.forecast_departures(trips, date.fromisoformat(first_day))
 
 
 def trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what normal trips look like, then score each arriving load and flag its odd trips."""
+    """Learn what normal trips look like, then score each arriving load and flag its odd trips.
+
+    Every arriving trip gets a row. ``reasons`` lists why it is flagged: an impossible duration, one
+    far from what its route takes, or one that its own times contradict.
+    """
     path = new_folder(spark, "anomaly-model")
     anomalies.learn_normal_trips(read_table(spark, data_dir, "trips"), path)
     loads = LoadReplay(read_table(spark, data_dir, "trip_loads"))

@@ -18,7 +18,11 @@ _READINGS = """(
 def usage_thresholds(
     spark: SparkSession, data_dir: str, quota: Quota = CONSUMER_QUOTA
 ) -> DataFrame:
-    """Report when each consumer first reached 75, 98 and 100 percent of its monthly quota."""
+    """Report when each consumer first reached 75, 98 and 100 percent of its monthly quota.
+
+    Each consumer and month has its credits and one time per threshold, null if it was never
+    reached. A later refund does not take a crossing back.
+    """
     return quota_crossings(read_table(spark, data_dir, "credit_usage"), "consumer_id", quota)
 
 
@@ -33,7 +37,10 @@ USAGE_THRESHOLDS_SQL = f"""
 
 
 def account_quota(spark: SparkSession, data_dir: str, quota: Quota = ACCOUNT_QUOTA) -> DataFrame:
-    """Report when each account's total use first reached its monthly quota."""
+    """Report when each account's total use first reached its monthly quota.
+
+    Unlike a consumer's quota, this also counts the services that belong to no consumer.
+    """
     return quota_crossings(read_table(spark, data_dir, "credit_usage"), "account_id", quota)
 
 
@@ -48,7 +55,10 @@ ACCOUNT_QUOTA_SQL = f"""
 def stream_usage_alerts(
     spark: SparkSession, data_dir: str, quota: Quota = CONSUMER_QUOTA
 ) -> DataFrame:
-    """Keep each consumer's standing against its monthly quota current as readings arrive."""
+    """Keep each consumer's standing against its monthly quota current as readings arrive.
+
+    ``action`` is what the month's credits call for now, so a refund can lower it.
+    """
     replay = LoadReplay.in_halves(read_table(spark, data_dir, "credit_usage"), by=F.col("used_at"))
     alerts = UsageAlerts(replay.table.stream(), new_folder(spark, "usage-alerts"), quota)
     replay.feed(alerts)

@@ -21,7 +21,11 @@ from spokehouse.workspace import new_database
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each month's duration, trips and exact distinct riders as a view, and read it."""
+    """Publish each month's duration, trips and exact distinct riders as a view, and read it.
+
+    Trips without a start time form a last row of their own, so the trips add up to the table. A
+    rider is a name exactly as written.
+    """
     database = new_database(spark, "summary")
     trips = attach_table(spark, data_dir, "trips", database)
     return publish_monthly_summary(spark, trips, f"{database}.trips_summary")
@@ -46,7 +50,10 @@ SUMMARY_AFTER_LOADS_SQL = f"""
 
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count trips per month, newest month first."""
+    """Count trips per month, newest month first.
+
+    Trips without a start time come first, where they are hard to overlook.
+    """
     return summaries.monthly_counts(read_table(spark, data_dir, "trips"))
 
 
@@ -56,7 +63,10 @@ MONTHLY_COUNTS_SQL = f"""
 
 
 def monthly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored monthly fact from all trips, with the mean duration to two places."""
+    """Rebuild the stored monthly fact from all trips, with the mean duration to two places.
+
+    Every trip counts as a ride, but only those with a duration count toward the mean.
+    """
     fact = facts.monthly_fact(read_table(spark, data_dir, "trips"))
     return catalog.create_table_as(f"{new_database(spark, 'fact')}.fact_rides", fact)
 
@@ -65,7 +75,11 @@ MONTHLY_FACT_SQL = f"SELECT {MONTH_TOTALS}, {MEAN_DURATION} AS avg_duration FROM
 
 
 def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the monthly summary with yearly and overall totals, split by membership type."""
+    """Extend the monthly summary with yearly and overall totals, split by membership type.
+
+    Riders cannot be added up from months to years, so each level counts its own.
+    ``all_memberships`` tells a period's total from its row for an unknown membership.
+    """
     return summaries.summary_rollup(read_table(spark, data_dir, "trips"))
 
 
@@ -125,7 +139,11 @@ RIDER_FREQUENCY_SQL = """
 
 
 def rider_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each month's riders by the month of their first trip, to show retention."""
+    """Split each month's riders by the month of their first trip, to show retention.
+
+    There is a row for each cohort and each number of months after its first in which any of it
+    rode.
+    """
     return riders.rider_cohorts(read_table(spark, data_dir, "trips"))
 
 
@@ -141,7 +159,10 @@ RIDER_COHORTS_SQL = f"""
 
 
 def rolling_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily, weekly and monthly active riders exactly, for every day."""
+    """Count daily, weekly and monthly active riders exactly, for every day.
+
+    Each day with a trip gets the riders of the 1, 7 and 30 calendar days that it ends.
+    """
     return riders.rolling_riders(read_table(spark, data_dir, "trips"))
 
 
@@ -156,12 +177,19 @@ ROLLING_RIDERS_SQL = f"""
 
 
 def approx_unique_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one small sketch of riders per month, and estimate any period from the sketches."""
+    """Store one small sketch of riders per month, and estimate any period from the sketches.
+
+    Sketches can be combined where exact distinct counts cannot, so years and the overall figure
+    need no second pass over the trips. Trip counts stay exact.
+    """
     monthly = sketches.monthly_rider_sketches(read_table(spark, data_dir, "trips"))
     stored = catalog.create_table_as(f"{new_database(spark, 'sketches')}.rider_sketches", monthly)
     return sketches.estimate_riders(stored)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each month's median and tail durations, where outliers distort the mean."""
+    """Estimate each month's median and tail durations, where outliers distort the mean.
+
+    ``p50``, ``p90`` and ``p99`` are durations of real trips.
+    """
     return sketches.duration_quantiles(read_table(spark, data_dir, "trips"))

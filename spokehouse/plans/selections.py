@@ -17,7 +17,11 @@ def station_trips(
     first_day: Moment = "2020-10-16",
     last_day: Moment = "2020-10-18",
 ) -> DataFrame:
-    """Select one station's trips over a range of whole days, however its number is spelled."""
+    """Select one station's trips over a range of whole days, however its number is spelled.
+
+    Docks report one station as '448', '448.0', '0448' or ' 448', so equal text would miss trips.
+    Ids that are no number never match.
+    """
     trips = trips_in_days(spark, data_dir, first_day, last_day)
     return trips.where(reads_as_number("start_station_id", station))
 

@@ -38,7 +38,11 @@ CONTACTS_WITH_EMAIL_SQL = "SELECT * FROM contacts WHERE email IS NOT NULL"
 
 
 def email_domain_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the domain of every non-null email, marking those that the function rejects."""
+    """Extract the domain of every non-null email, marking those that the function rejects.
+
+    The function raises an error for text without an at sign. The job checks first, so that one bad
+    address does not stop it.
+    """
     emails.define_domain_function(spark, lenient=False)
     return _domains(contacts_with_email(spark, data_dir), accepted=emails.has_domain("email"))
 
@@ -49,7 +53,10 @@ EMAIL_DOMAIN_STRICT_SQL = f"""
 
 
 def email_domain_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the domain of every sign-up, labelling null and empty emails as not valid."""
+    """Extract the domain of every sign-up, labelling null and empty emails as not valid.
+
+    Other text without an at sign is still a mistake, and is marked as failed.
+    """
     emails.define_domain_function(spark, lenient=True)
     accepted = emails.is_missing("email") | emails.has_domain("email")
     return _domains(read_table(spark, data_dir, "contacts"), accepted)
@@ -60,7 +67,10 @@ EMAIL_DOMAIN_LENIENT_SQL = f"""
 
 
 def python_scalar_udf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a Python function over the emails by name, replace it, and run it again."""
+    """Run a Python function over the emails by name, replace it, and run it again.
+
+    The result counts each version's outputs. The second version also accepts missing emails.
+    """
     contacts = read_table(spark, data_dir, "contacts")
 
     def strict(email: str) -> str:
@@ -93,17 +103,28 @@ PYTHON_SCALAR_UDF_SQL = f"""
 
 
 def approx_frequent_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the email domains with at least one percent of the sign-ups, among many rare ones."""
+    """Find the email domains with at least one percent of the sign-ups, among many rare ones.
+
+    Counts are estimates, and a domain a little below one percent may be listed too.
+    """
     return sketches.frequent_domains(read_table(spark, data_dir, "contacts"))
 
 
 def contact_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the sign-up ids that share emails, directly or through other ids."""
+    """Group the sign-up ids that share emails, directly or through other ids.
+
+    Padding and the case of A to Z are ignored, and text that is no address links nobody. A huge
+    ``group_size`` usually means a shared placeholder address.
+    """
     return identities.identity_groups(read_table(spark, data_dir, "contacts"))
 
 
 def contacts_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each arriving sign-up file to the landing table exactly once, across a restart."""
+    """Append each arriving sign-up file to the landing table exactly once, across a restart.
+
+    Each file's first line is its header. All values stay text, so that an id such as '007'
+    survives.
+    """
     files = FileReplay(read_table(spark, data_dir, "contact_lines"), CONTACT_CSV)
     ingest = _landing_ingest(files.stage)
     files.feed(ingest)
@@ -114,7 +135,11 @@ CONTACTS_STREAM_INGEST_SQL = f"SELECT {CONTACT_LIST} FROM {CONTACT_RECORDS}"
 
 
 def ingest_backlog(spark: SparkSession, data_dir: str, stop: Moment = "2024-04-01") -> DataFrame:
-    """Show the files and bytes that were ingested before a stop, and those waiting since."""
+    """Show the files and bytes that were ingested before a stop, and those waiting since.
+
+    There is always one row for each of the two states. The oldest pending arrival says how far
+    behind ingestion is.
+    """
     uploaded = read_table(spark, data_dir, "contact_lines")
     stage = FileReplay(uploaded, CONTACT_CSV).stage
     ledger = IngestLedger(stage, _landing_ingest(stage))
@@ -138,7 +163,10 @@ INGEST_BACKLOG_SQL = """
 
 
 def stream_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the sign-ups per email domain current as files arrive."""
+    """Keep the sign-ups per email domain current as files arrive.
+
+    Missing emails count as 'not valid email', and text without an at sign under the null domain.
+    """
     files = FileReplay(read_table(spark, data_dir, "contact_lines"), CONTACT_CSV)
     counts = DomainCounts(files.stage.watch(), new_folder(spark, "domains"))
     files.feed(counts)
@@ -150,7 +178,11 @@ STREAM_EMAIL_DOMAINS_SQL = f"""
 
 
 def stream_contacts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge arriving sign-up files into a table with the latest record of each contact id."""
+    """Merge arriving sign-up files into a table with the latest record of each contact id.
+
+    A later record replaces the whole earlier one, even with nulls. Records without an id are left
+    out.
+    """
     uploaded = read_table(spark, data_dir, "contact_lines")
     whole_files = join_on(uploaded, lines.file_arrivals(uploaded), ["file_id"])
     replay = LoadReplay.in_halves(whole_files, by=F.col("arrival"))

@@ -94,7 +94,10 @@ REFILLED_FACT_SQL = f"""
 
 
 def truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create, fill, empty, refill and drop a landing table, counting it after each step."""
+    """Create, fill, empty, refill and drop a landing table, counting it after each step.
+
+    The counts come from the stored table, and show that emptying it keeps its columns.
+    """
     contacts = read_table(spark, data_dir, "contacts")
     table = f"{new_database(spark, 'reload')}.landing"
     steps = {

@@ -1,5 +1,7 @@
 """What all streaming jobs have in common."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -10,6 +12,8 @@ from spokehouse import folders
 from spokehouse.session import LOCAL_DISK_SETTINGS, fixed_partitions, overridden
 from spokehouse.sources.upsert_table import UpsertTable
 
+_log = logging.getLogger(__name__)
+
 # State that is never expired belongs on disk, not on the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,7 +40,10 @@ class StreamJob(ABC):
 
     def run(self) -> None:
         """Process what has arrived since the last run, then stop. An idle run writes nothing."""
+        started = time.monotonic()
         self._start(availableNow=True).awaitTermination()
+        seconds = time.monotonic() - started
+        _log.info("%s in %s caught up in %.1f s", type(self).__name__, self.folder, seconds)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running in the background, and look for new input at the given interval."""

@@ -7,8 +7,7 @@ from pyspark.sql.types import BinaryType
 from spokehouse.functions.objects import json_text
 from spokehouse.functions.times import month_start
 from spokehouse.operators.changes import is_delete
-from spokehouse.operators.facts import TOTALS, as_fact, as_totals, monthly_totals, summed_totals
-from spokehouse.operators.keyed import join_on
+from spokehouse.operators.facts import TOTALS, as_fact, monthly_totals, summed_totals, taken_back
 from spokehouse.operators.months import Months
 from spokehouse.schemas import NUMBER, TIME, TRIP_COLUMNS, TRIPS, columns, combined
 from spokehouse.sources.batch_table import BatchTable
@@ -110,16 +109,17 @@ class FactUnderChanges(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         incoming = self._trips.merge(batch, batch_id)
-        with cached(self._trips.table.read(before=batch_id, only=incoming)) as known:
+        earlier_rows = self._trips.table.read(before=batch_id, only=incoming)
+        with cached(monthly_totals(earlier_rows, "trip_id", "change_id", "op")) as known:
             applied = known.select("trip_id", F.col("change_id").alias("applied")).dropna()
             newer = incoming.join(applied, "trip_id", "left").where(
                 F.isnull("applied") | (F.col("change_id") > F.col("applied"))
             )
-            replaced = join_on(known, newer, ["trip_id"], "left_semi")
+            replaced = known.join(newer, "trip_id", "left_semi")
             totals = (
                 self._totals.latest(before=batch_id)
-                .union(as_totals(newer.where(~is_delete())))
-                .union(as_totals(replaced.where(~is_delete()), sign=-1))
+                .union(monthly_totals(newer.where(~is_delete())))
+                .union(taken_back(replaced.where(~is_delete())))
                 .groupBy("month")
                 .agg(*summed_totals())
             )

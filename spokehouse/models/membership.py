@@ -1,4 +1,4 @@
-"""Whether a trip is an annual member's, judged by how it was ridden and never by who rode it."""
+"""Whether a trip is an annual member's, told from how it was ridden and never from who rode it."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression

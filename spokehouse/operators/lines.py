@@ -40,10 +40,19 @@ def split_by_arrival(lines: DataFrame, moment: Column | None = None) -> list[Dat
     return [join_on(lines, sides.where(side), ["file_id"], "left_semi") for side in (early, ~early)]
 
 
+def with_file_value(lines: DataFrame, aggregate: Column) -> DataFrame:
+    """Add an aggregate over each file's lines to those lines.
+
+    The values are stored first, so that the lines need no shuffle unless the files are very many.
+    """
+    per_file = materialize(lines.groupBy("file_id").agg(aggregate), "file-values")
+    return lines.join(per_file, "file_id")
+
+
 def with_first_record_line(lines: DataFrame) -> DataFrame:
     """Add ``first_record_line``, the number of the file's first line that is not blank."""
-    first = F.min(F.when(is_record(), F.col("line_no"))).alias("first_record_line")
-    return join_on(lines, lines.groupBy("file_id").agg(first), ["file_id"])
+    first = F.min(F.when(is_record(), F.col("line_no")))
+    return with_file_value(lines, first.alias("first_record_line"))
 
 
 def split_fields(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:

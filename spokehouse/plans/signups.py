@@ -8,7 +8,6 @@ from spokehouse.functions import emails
 from spokehouse.functions.times import Moment, wall_clock
 from spokehouse.functions.udfs import define_python_function
 from spokehouse.operators import identities, lines, sketches
-from spokehouse.operators.keyed import join_on
 from spokehouse.plans.sql_parts import CONTACT_LIST, CONTACT_RECORDS
 from spokehouse.sources.datasets import read_table
 from spokehouse.sources.stage import Stage, uploaded_file_id
@@ -184,7 +183,7 @@ def stream_contacts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out.
     """
     uploaded = read_table(spark, data_dir, "contact_lines")
-    whole_files = join_on(uploaded, lines.file_arrivals(uploaded), ["file_id"])
+    whole_files = lines.with_file_value(uploaded, F.max("arrived_at").alias("arrival"))
     replay = LoadReplay.in_halves(whole_files, by=F.col("arrival"))
     latest = LatestContacts(replay.table.stream(), new_folder(spark, "latest-contacts"))
     replay.feed(latest)

@@ -34,12 +34,12 @@ class BulkLoad(BatchwiseJob):
         self.load(batch, batch_id)
 
     def load(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Judge a batch's files in one pass and load the good ones in a second; return their rows.
+        """Check a batch's files in one pass and load the good ones in a second; return their rows.
 
         As long as the bad files are few, the rows get to the table without a shuffle.
         """
-        verdicts = records.groupBy("file").agg(*file_outcome(F.count("*"), F.count("error_column")))
-        skipped = self.outcomes.write(verdicts, batch_id).where(F.col("status") == SKIPPED)
+        outcomes = records.groupBy("file").agg(*file_outcome(F.count("*"), F.count("error_column")))
+        skipped = self.outcomes.write(outcomes, batch_id).where(F.col("status") == SKIPPED)
         good = records.join(broadcast_if_few(skipped.select("file")), "file", "left_anti")
         return self.rows.write(good, batch_id)
 

@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -41,9 +43,10 @@ def numbered(spark: SparkSession, path: str, column: str) -> list[int]:
     system, located = locate(spark, path)
     if not system.exists(located):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(located))
-    prefix = f"{column}="
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    # One call fetches all the names; asking the JVM for each in turn is slow in a large folder.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(map(int, re.findall(rf"/{re.escape(column)}=(-?\d+)[,}}]", listing)))
 
 
 def locate(spark: SparkSession, path: str):

@@ -50,8 +50,14 @@ class FactTables:
 
     def append_log(self, batch_id: int) -> None:
         """Log each load of a batch from the stored fact rows, so only once those are written."""
+        # The last log entries stand in for all the fact rows that they cover.
+        logged_through = max(self.log.batches(before=batch_id), default=-1)
+        unlogged = [n for n in self.fact.batches(before=batch_id + 1) if n > logged_through]
+        last_entries = self.log.latest(before=batch_id).select(
+            "load_no", F.col("max_loaded_month").alias("month")
+        )
+        facts = self.fact.scan(unlogged).unionByName(last_entries, allowMissingColumns=True)
         # The window sees one row per load and month, whatever the loads' sizes.
-        facts = self.fact.scan(self.fact.batches(before=batch_id + 1))
         earlier_loads = Window.orderBy("load_no").rangeBetween(Window.unboundedPreceding, -1)
         is_late = F.col("month") < F.col("reached")
         entries = (

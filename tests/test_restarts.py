@@ -2,6 +2,7 @@
 
 import time
 from datetime import datetime, timedelta
+from functools import partialmethod
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -14,6 +15,7 @@ from spokehouse.schemas import TRIPS
 from spokehouse.sources.batch_table import BatchTable
 from spokehouse.sources.datasets import read_table
 from spokehouse.sources.tracked_table import TrackedTable
+from spokehouse.sources.upsert_table import UpsertTable
 from spokehouse.streaming.contacts import DomainCounts, LatestContacts
 from spokehouse.streaming.facts import FactLoad, FactUpsert
 from spokehouse.streaming.replay import FileReplay
@@ -38,7 +40,12 @@ STREAMS = {
 
 @pytest.fixture
 def despite_crashes(monkeypatch):
-    """Repeats an action until it succeeds, failing it right after each new table write."""
+    """Repeats an action until it succeeds, failing it right after each new table write.
+
+    Tables are compacted early, so that some of the crashes fall around a compaction.
+    """
+    compacts_early = partialmethod(UpsertTable.__init__, compact_after=2)
+    monkeypatch.setattr(UpsertTable, "__init__", compacts_early)
     write = BatchTable.write
 
     def write_then_crash(table, rows, batch_id):
@@ -151,6 +158,16 @@ def test_reports_survive_a_crash_at_every_step(spark, awkward_data, tmp_path, de
     assert bag(logged) == bag(fact.select("load_no").distinct())
 
 
+def test_log_that_starts_late_still_knows_the_whole_fact_table(spark, tmp_path):
+    source = TrackedTable(spark, str(tmp_path / "in"), TRIPS)
+    for day, logged in (("2024-03-05", False), ("2024-01-05", True), ("2024-02-05", True)):
+        source.append(frame(spark, "trips", [{"starttime": at(day)}]))
+        job = FactLoad(source, str(tmp_path / "job"), logged)
+        job.run()
+    log = job.tables.log.read().select("load_no", "max_loaded_month", "late_rows")
+    assert bag(log) == bag([(2, at("2024-03-01"), 1), (3, at("2024-03-01"), 1)])
+
+
 def test_job_refuses_to_go_on_without_its_checkpoint(spark, tmp_path):
     job = FactLoad(TrackedTable(spark, str(tmp_path / "in"), TRIPS), str(tmp_path / "job"))
     job.run()

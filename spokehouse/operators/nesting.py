@@ -119,8 +119,7 @@ def day_document_per_trip(trips: DataFrame, shape: Shape, station_key: str) -> D
 def with_values_of_the_day(trips: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``day``, and the sorted distinct values of ``column`` at the trip's station that day."""
     dated = trips.withColumn("day", day_start("starttime"))
-    seen = dated.select(*STATION_DAY, column).distinct()
-    lists = seen.groupBy(*STATION_DAY).agg(F.sort_array(F.collect_list(column)).alias(name))
+    lists = dated.groupBy(*STATION_DAY).agg(F.sort_array(F.collect_set(column)).alias(name))
     return join_on(dated, lists, STATION_DAY)
 
 

@@ -3,11 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from spokehouse import folders
+from spokehouse.session import overridden
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +48,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _store(rows, new_folder(rows.sparkSession, purpose))
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this ``with`` block, Spark frees each action's shuffle files as soon as it ends.
+
+    A job that stores its steps then needs the disk of its largest step, not that of all together.
+    """
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a ``with`` block. What an executor loses is computed again."""

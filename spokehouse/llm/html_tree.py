@@ -1,8 +1,9 @@
 """A forgiving tree of a web page's elements. Nothing here recurses, so any depth can be read."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Groups of element names from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -26,6 +27,20 @@ _IMPLIED_ENDS = {
 }
 _SCOPES = frozenset("ul ol dl menu table select".split())
 
+# A comment, declaration or tag. One that is cut off runs to the end of the page. The standard
+# library's parser is not used, because some of its versions fail or crawl on such broken markup.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"""
+    r"""|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# These elements hold no markup, so only their own end tag ends them.
+_RAW_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea")
+} | {"title": re.compile(r"</title[\s/>]|</head|<body|\Z", re.IGNORECASE)}
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 @dataclass(eq=False, repr=False)
 class Element:
@@ -38,41 +53,52 @@ class Element:
 
 
 def parse(html: str) -> list[Element]:
-    """All elements in page order. The first stands for the whole page."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    """All elements in page order, but for scripts and the like. The first is the whole page."""
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.text(html[position : markup.start()])
+        position = markup.end()
+        closes, tag, attributes = markup[1], (markup[2] or "").lower(), markup[3]
+        if closes:
+            builder.end(tag)
+        elif tag:
+            is_empty = attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+            if tag in _RAW_ENDS:
+                position = position if is_empty else _RAW_ENDS[tag].search(html, position).start()
+            elif tag not in ("html", "head", "body"):
+                builder.start(tag, attributes, is_empty or tag in _VOID)
+    builder.text(html[position:])
     return builder.elements
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self._current = Element("body", {}, None)
         self._open = Counter()
         self.elements = [self._current]
 
-    def handle_starttag(self, tag, attrs):
-        if tag in ("html", "head", "body"):
-            return
+    def start(self, tag: str, attributes: str, is_empty: bool) -> None:
         if tag in BLOCKS:
             self._close("p")
         if tag in HEADINGS and self._current.tag in HEADINGS:
             self._close(self._current.tag)
         if tag in _IMPLIED_ENDS:
             self._close_in_scope(_IMPLIED_ENDS[tag])
-        element = self._add(tag, {name: value or "" for name, value in attrs})
-        if tag not in _VOID:
+        pairs = _ATTRIBUTE.findall(attributes)
+        element = self._add(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
+        if not is_empty:
             self._current = element
             self._open[tag] += 1
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if tag in HEADINGS:
             tag = next((level for level in sorted(HEADINGS) if self._open[level]), tag)
         self._close(tag)
 
-    def handle_data(self, data):
-        self._current.children.append(data)
+    def text(self, text: str) -> None:
+        if text:
+            decoded = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self._current.children.append(decoded)
 
     def _add(self, tag: str, attributes: dict[str, str]) -> Element:
         element = Element(tag, attributes, self._current)

@@ -18,8 +18,8 @@ from spokehouse.llm.rows import text_bytes, text_function
 
 # Tags, ARIA roles and words of class names and ids that mark what is not, or is, the article.
 _UNREAD_TAGS = frozenset(
-    """audio button canvas datalist iframe label noembed noframes noscript object script select
-    style svg template textarea title video""".split()
+    """audio button canvas datalist iframe label noembed noframes noscript object select svg
+    template video""".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(

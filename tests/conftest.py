@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -40,14 +41,45 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture
+def repeated_losses(spark):
+    """Makes Spark forget, again and again, all that the only executor holds.
+
+    The losses grow rarer, so that a job of any length finishes in the end.
+    """
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    done = threading.Event()
+
+    def lose_everything():
+        pause = 0.1
+        while not done.wait(pause):
+            pause *= 1.3
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    thread = threading.Thread(target=lose_everything)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def small_data(data_root):
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def medium_data(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

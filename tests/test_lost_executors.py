@@ -1,7 +1,5 @@
 """Jobs give the same result when an executor takes its shuffle files and cached blocks with it."""
 
-import threading
-
 import pytest
 
 from spokehouse.plans.directory import all_jobs, sql_of
@@ -16,30 +14,6 @@ JOBS = [
 ]
 
 
-@pytest.fixture
-def repeated_losses(spark):
-    """Makes Spark forget, again and again, all that the only executor holds.
-
-    The losses grow rarer, so that a job of any length finishes in the end.
-    """
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    done = threading.Event()
-
-    def lose_everything():
-        pause = 0.1
-        while not done.wait(pause):
-            pause *= 1.3
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in list(spark._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd_id, False)
-
-    thread = threading.Thread(target=lose_everything)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_job_recomputes_what_was_lost(spark, many_tasks, awkward_data, repeated_losses, name):
     job = all_jobs()[name]

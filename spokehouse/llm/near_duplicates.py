@@ -6,15 +6,16 @@ sets of words. A bucket may hold a third of the corpus, so its members are not s
 1. Documents with equal sets become one node before any bucket is formed.
 2. Each member of a bucket is compared with the bucket's *hub*, its most central member. That
    connects a family of near copies with work in proportion to its size.
-3. If a bucket's members still lie in different components, each is asked how many of its shingles
-   occur in any other component. Too few prove that it has no further link. That dismisses texts
-   that merely share a passage, and whole families that resemble each other too little.
-4. Whatever is left is compared across components, in slices. No candidate is ever dropped.
+3. The members of buckets that still span components get an exact prefix filter (Xiao et al.,
+   "Efficient Similarity Joins for Near Duplicate Detection", 2008), across components only. It
+   dismisses texts that merely share a passage, and the near misses around a family, without
+   pairing them. No candidate is dropped unless it is proved to be no link.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,9 +40,6 @@ from spokehouse.operators.identities import connected_components
 from spokehouse.operators.keyed import join_on
 from spokehouse.workspace import materialize, releasing_shuffles
 
-# The last step cuts a bucket into slices of about this many members.
-_SLICE_MEMBERS = 32
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -71,9 +69,9 @@ class Similarity:
         }
 
     def shingles(self, texts: Sequence[bytes]) -> tuple:
-        """One row for each member of each text's set."""
+        """One row for each member of each text's set, with the size of the set."""
         owners, shingles = owners_of(hashed_shingle_sets(texts, self.shingle_words))
-        return owners, {"shingle": shingles.view("int64")}
+        return owners, {"shingle": shingles.view(np.int64), "size": np.bincount(owners)[owners]}
 
     def compare(self, texts: Sequence[bytes], others: Sequence[bytes]) -> dict:
         """Whether each pair of texts is linked, judged on their words."""
@@ -104,7 +102,7 @@ def group_near_duplicates(
     linkable = F.isnotnull("id") & (F.col("size") > 0)
     with releasing_shuffles(docs.sparkSession):
         sketches = materialize(with_fields(texts, sketch("text")).drop("text"), "sketches")
-        nodes = sketches.where(linkable).groupBy("digest", "size")
+        nodes = sketches.where(linkable).groupBy("digest")
         nodes = nodes.agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
         nodes = materialize(nodes, "nodes")
         components = _components(nodes, texts, similarity)
@@ -157,8 +155,8 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     unsettled = materialize(_unsettled(_with_component(spokes, components)), "unsettled")
     if unsettled.isEmpty():
         return components
-    hopeful = materialize(_hopeful(unsettled, texts, similarity), "hopeful")
-    links = materialize(_confirm(_across(hopeful, similarity), texts, similarity), "late-links")
+    prefixes = materialize(_prefixes(texts.join(unsettled, "id"), similarity), "prefixes")
+    links = materialize(_confirm(_across(prefixes, similarity), texts, similarity), "late-links")
     return components if links.isEmpty() else connected_components(components.unionByName(links))
 
 
@@ -168,7 +166,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     The hub is the member whose buckets are fullest in total. Among edited copies that is the
     original, which is close to all of them even if they are far from each other.
     """
-    entries = nodes.select("id", "size", F.explode("buckets").alias("bucket"))
+    entries = nodes.select("id", F.explode("buckets").alias("bucket"))
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     centrality = F.sum(F.col("crowd") - 1).over(Window.partitionBy("id"))
     members = join_on(entries, crowds, ["bucket"]).withColumn("centrality", centrality)
@@ -195,48 +193,48 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that span components, with the least size in their bucket."""
-    buckets = members.groupBy("bucket").agg(
-        (F.min("component") != F.max("component")).alias("spans"), F.min("size").alias("least_size")
-    )
-    return join_on(members.drop("hub"), buckets.where("spans").drop("spans"), ["bucket"])
+    """The ids and components of the members of buckets that span components."""
+    buckets = members.groupBy("bucket").agg(_spans_components()).where("spans")
+    return join_on(members, buckets, ["bucket"], "left_semi").select("id", "component").distinct()
 
 
-def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have enough shingles ``shared`` with other components for one more link."""
-    own = texts.join(members.select("id", "component").distinct(), "id")
-    keys = ["id", "component"]
-    shingles = rows_from_texts(own, keys, ["text"], similarity.shingles, "shingle long")
-    spans = F.min("component") != F.max("component")
-    crossing = shingles.groupBy("shingle").agg(spans.alias("spans")).where("spans")
-    shared = join_on(shingles, crossing, ["shingle"], "left_semi").groupBy("id")
-    shared = shared.agg(F.count("*").alias("shared"))
-    least_partner = F.greatest("least_size", F.col("size") * similarity.min_percent / 100)
-    could_link = similarity.suffices(F.col("shared"), F.col("size") + least_partner)
-    return members.join(shared, "id").where(could_link).drop("least_size")
+def _spans_components() -> Column:
+    return (F.min("component") != F.max("component")).alias("spans")
 
 
-def _across(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a bucket's members that lie in different components and could be linked.
+def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each text that could be the rarest that it shares with a new partner.
 
-    A bucket's largest component is only ever the passive side, so its members never meet.
+    Only shingles that occur in several components count. ``rest`` is the number of those from
+    this one on, in order of frequency: the most that such a partner can have in common.
     """
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("members"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("members", "component")).alias("largest"),
-        F.ceil(F.sum("members") / _SLICE_MEMBERS).alias("slices"),
+    keys, fields = ["id", "component"], "shingle long, size long"
+    shingles = rows_from_texts(texts, keys, ["text"], similarity.shingles, fields)
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("frequency"), _spans_components())
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "shingle")
+    return (
+        join_on(shingles, counts.where("spans"), ["shingle"])
+        .select(*shingles.columns, F.row_number().over(commonest_first).cast("long").alias("rest"))
+        .where(100 * F.col("rest") >= similarity.min_percent * F.col("size"))
     )
-    members = join_on(members, buckets, ["bucket"])
-    hosts = members.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
-    guests = members.where(F.col("component") != F.col("largest")).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        F.struct("id", "size", "shared", "component").alias("guest"),
+
+
+def _across(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs from different components whose prefixes meet early enough for a link.
+
+    The smaller text of a pair needs the longer rest. Such texts are first taken together by size
+    and component, so that the members of a family never meet, nor each of them a near miss.
+    """
+    smaller = prefixes.where(similarity.suffices(F.col("rest"), 2 * F.col("size")))
+    kind = ["shingle", "size", "component"]
+    kinds = smaller.groupBy(*kind).agg(F.max("rest").alias("rest"))
+    larger = prefixes.select("shingle", F.struct("id", "component", "size", "rest").alias("larger"))
+    could_link = similarity.suffices(
+        F.least("rest", "larger.rest"), F.col("size") + F.col("larger.size")
     )
-    is_host = (F.col("component") == F.col("largest")) | (
-        F.col("component") < F.col("guest.component")
+    promising = (
+        larger.join(kinds, "shingle")
+        .where(F.col("component") != F.col("larger.component"))
+        .where((F.col("size") <= F.col("larger.size")) & could_link)
     )
-    most_common = F.least("shared", "guest.shared")
-    could_link = similarity.suffices(most_common, F.col("size") + F.col("guest.size"))
-    pairs = hosts.join(guests, ["bucket", "slice"]).where(is_host & could_link)
-    return pairs.select("id", "guest.id")
+    return promising.drop("rest").join(smaller, kind).where(could_link).select("larger.id", "id")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.emails import comparable_address
+from spokehouse.operators.components import connected_components
 from spokehouse.operators.keyed import join_on
-from spokehouse.workspace import Iteration
 
 
 def identity_groups(contacts: DataFrame) -> DataFrame:
@@ -30,42 +30,3 @@ def identity_groups(contacts: DataFrame) -> DataFrame:
     return join_on(grouped, sizes, ["group_id"], "left").select(
         "id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links ``high >= low``, one link from each node to the least node of its component.
-
-    The least nodes themselves get no row. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never add to the
-    number of links and halve a chain with each pass.
-    """
-    state = Iteration(links.sparkSession, "components")
-    progress = {"moved": F.bool_or("moved")}
-    distinct = links.where(F.col("high") != F.col("low")).distinct()
-    links, seen = state.step(distinct.withColumn("moved", F.lit(True)), **progress)
-    while seen["moved"]:
-        links, seen = state.step(_small_star(_large_star(links)), **progress)
-    return links.select("high", "low")
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours to its least neighbour."""
-    parents = _least_neighbours(links).withColumnRenamed("high", "low")
-    return join_on(links, parents, ["low"], "left").select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hand each node's smaller neighbours to the least of them."""
-    stays = F.col("low") == F.col("least")
-    rewired = join_on(links, _least_neighbours(links), ["high"]).select(
-        F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
-        F.col("least").alias("low"),
-        (F.col("moved") | ~stays).alias("moved"),
-    )
-    return rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

@@ -4,10 +4,10 @@ Sketches and bands put likely partners into common buckets, and every link is co
 sets of words. A bucket may hold a third of the corpus, so its members are not simply paired:
 
 1. Documents with equal sets become one node before any bucket is formed.
-2. Each member of a bucket is compared with the bucket's *hub*, its most central member. That
-   connects a family of near copies with work in proportion to its size.
-3. The members of buckets that still span components get an exact prefix filter (Xiao et al.,
-   "Efficient Similarity Joins for Near Duplicate Detection", 2008), across components only. It
+2. Each member of a bucket is compared with the bucket's *hub*, its most central member. Those
+   linked to one hub are a *family*, which thus takes work in proportion to its size.
+3. The members of buckets that still span families get an exact prefix filter (Xiao et al.,
+   "Efficient Similarity Joins for Near Duplicate Detection", 2008), across families only. It
    dismisses texts that merely share a passage, and the near misses around a family, without
    pairing them. No candidate is dropped unless it is proved to be no link.
 """
@@ -36,7 +36,7 @@ from spokehouse.llm.similarity_sketch import (
     shingle_set,
 )
 from spokehouse.llm.words import owners_of
-from spokehouse.operators.identities import connected_components
+from spokehouse.operators.components import connected_components
 from spokehouse.operators.keyed import join_on
 from spokehouse.workspace import materialize, releasing_shuffles
 
@@ -107,7 +107,7 @@ def group_near_duplicates(
         nodes = materialize(nodes, "nodes")
         components = _components(nodes, texts, similarity)
 
-    roots = _with_component(nodes.select("digest", "id"), components).drop("id")
+    roots = _labelled(nodes.select("digest", "id"), components, "component").drop("id")
     component = F.when(linkable, F.col("component")).otherwise(F.col("id"))
     return join_on(sketches, roots, ["digest"], "left").select(
         F.col("id").alias(id_column),
@@ -146,18 +146,20 @@ def drop_near_duplicates(
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """One link, ``high`` to ``low``, from each linked node to the least node of its component."""
     members = materialize(_bucket_members(nodes), "bucket-members")
-    texts = texts.join(members.select("id").distinct(), "id", "left_semi").distinct()
-    texts = materialize(texts, "candidate-texts")
+    texts = materialize(texts.join(members, "id", "left_semi").distinct(), "candidate-texts")
 
     spokes = members.where(F.col("id") != F.col("hub"))
-    components = connected_components(_confirm(spokes.select("id", "hub"), texts, similarity))
+    to_hubs = spokes.select("id", F.col("hub").alias("other"), "centrality")
+    links = materialize(_confirm(to_hubs, texts, similarity), "hub-links")
 
-    unsettled = materialize(_unsettled(_with_component(spokes, components)), "unsettled")
-    if unsettled.isEmpty():
-        return components
-    prefixes = materialize(_prefixes(texts.join(unsettled, "id"), similarity), "prefixes")
-    links = materialize(_confirm(_across(prefixes, similarity), texts, similarity), "late-links")
-    return components if links.isEmpty() else connected_components(components.unionByName(links))
+    families = materialize(_families(links), "families")
+    unsettled = materialize(_unsettled(_labelled(spokes, families, "family")), "unsettled")
+    if not unsettled.isEmpty():
+        prefixes = materialize(_prefixes(texts.join(unsettled, "id"), similarity), "prefixes")
+        more = _confirm(_across(prefixes, similarity), texts, similarity)
+        links = links.unionByName(more, allowMissingColumns=True)
+    ends = F.greatest("id", "other").alias("high"), F.least("id", "other").alias("low")
+    return connected_components(links.select(*ends))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -171,46 +173,56 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     centrality = F.sum(F.col("crowd") - 1).over(Window.partitionBy("id"))
     members = join_on(entries, crowds, ["bucket"]).withColumn("centrality", centrality)
     members = materialize(members.drop("crowd"), "shared-buckets")
-    hubs = members.groupBy("bucket").agg(F.max_by("id", F.struct("centrality", "id")).alias("hub"))
+    hubs = members.groupBy("bucket").agg(
+        _most_central("id").alias("hub"), F.max("centrality").alias("centrality")
+    )
     return join_on(members.drop("centrality"), hubs, ["bucket"])
 
 
+def _most_central(node: str) -> Column:
+    return F.max_by(node, F.struct("centrality", node))
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ids that are links. The comparisons are spread by the first id of a pair."""
-    pairs = pairs.toDF("id", "other").distinct()
-    with_other = join_on(pairs, texts.toDF("other", "other_text"), ["other"])
+    """The distinct pairs of ``id`` and ``other`` that are links. The work is spread by ``id``."""
+    with_other = join_on(pairs.distinct(), texts.toDF("other", "other_text"), ["other"])
     compare = text_function(similarity.compare, "linked boolean")
-    return (
-        join_on(with_other, texts, ["id"])
-        .where(compare("text", "other_text")["linked"])
-        .select(F.greatest("id", "other").alias("high"), F.least("id", "other").alias("low"))
-    )
+    with_both = join_on(with_other, texts, ["id"])
+    return with_both.where(compare("text", "other_text")["linked"]).select(*pairs.columns)
+
+
+def _families(links: DataFrame) -> DataFrame:
+    """Name each node after its most central linked hub, or after that hub's own if it has one."""
+    hubs = links.groupBy("id").agg(_most_central("other").alias("hub"))
+    above = join_on(hubs, hubs.toDF("hub", "above"), ["hub"], "left")
+    return above.select("id", F.coalesce("above", "hub").alias("family"))
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.toDF("id", "component"), "id", "left")
-    return joined.withColumn("component", F.coalesce("component", "id"))
+def _labelled(rows: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """Add each id's label from a table of the two. An id without one is its own label."""
+    joined = rows.join(labels.toDF("id", name), "id", "left")
+    return joined.withColumn(name, F.coalesce(name, "id"))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The ids and components of the members of buckets that span components."""
-    buckets = members.groupBy("bucket").agg(_spans_components()).where("spans")
-    return join_on(members, buckets, ["bucket"], "left_semi").select("id", "component").distinct()
+    """The ids and families of the members of buckets that span families."""
+    buckets = members.groupBy("bucket").agg(_spans_families()).where("spans")
+    return join_on(members, buckets, ["bucket"], "left_semi").select("id", "family").distinct()
 
 
-def _spans_components() -> Column:
-    return (F.min("component") != F.max("component")).alias("spans")
+def _spans_families() -> Column:
+    return (F.min("family") != F.max("family")).alias("spans")
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each text that could be the rarest that it shares with a new partner.
 
-    Only shingles that occur in several components count. ``rest`` is the number of those from
+    Only shingles that occur in several families count. ``rest`` is the number of those from
     this one on, in order of frequency: the most that such a partner can have in common.
     """
-    keys, fields = ["id", "component"], "shingle long, size long"
+    keys, fields = ["id", "family"], "shingle long, size long"
     shingles = rows_from_texts(texts, keys, ["text"], similarity.shingles, fields)
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("frequency"), _spans_components())
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("frequency"), _spans_families())
     commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "shingle")
     return (
         join_on(shingles, counts.where("spans"), ["shingle"])
@@ -220,21 +232,22 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _across(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different components whose prefixes meet early enough for a link.
+    """The pairs from different families whose prefixes meet early enough for a link.
 
     The smaller text of a pair needs the longer rest. Such texts are first taken together by size
-    and component, so that the members of a family never meet, nor each of them a near miss.
+    and family, so that the members of a family never meet, nor each of them a near miss.
     """
     smaller = prefixes.where(similarity.suffices(F.col("rest"), 2 * F.col("size")))
-    kind = ["shingle", "size", "component"]
+    kind = ["shingle", "size", "family"]
     kinds = smaller.groupBy(*kind).agg(F.max("rest").alias("rest"))
-    larger = prefixes.select("shingle", F.struct("id", "component", "size", "rest").alias("larger"))
+    larger = prefixes.select("shingle", F.struct("id", "family", "size", "rest").alias("larger"))
     could_link = similarity.suffices(
         F.least("rest", "larger.rest"), F.col("size") + F.col("larger.size")
     )
     promising = (
         larger.join(kinds, "shingle")
-        .where(F.col("component") != F.col("larger.component"))
+        .where(F.col("family") != F.col("larger.family"))
         .where((F.col("size") <= F.col("larger.size")) & could_link)
     )
-    return promising.drop("rest").join(smaller, kind).where(could_link).select("larger.id", "id")
+    pairs = promising.drop("rest").join(smaller, kind).where(could_link)
+    return pairs.select("larger.id", F.col("id").alias("other"))

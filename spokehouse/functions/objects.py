@@ -4,7 +4,7 @@ Paths look like ``$.trips[0].userDetails.userName`` and respect case. A missing
 null and a value of the wrong kind all read as null.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +33,10 @@ def json_text(value: ColumnOrName) -> Column:
 
 
 def parse_document(text: ColumnOrName) -> Column:
-    """A variant for text that is exactly one JSON value, else null.
+    """A variant for text that is exactly one JSON value within Spark's limits, else null.
+
+    Spark also refuses valid JSON that repeats a key, or is nested too deeply, or has a very long
+    key, number or string. Callers must give what this refuses a ``second_reading``.
 
     ``try_parse_json`` stops after the first value and accepts whatever follows it. So the text is
     parsed inside an array that ends with the text's own hash: only if the hash turns up as the
@@ -53,6 +56,18 @@ def parse_document(text: ColumnOrName) -> Column:
     )[0]
 
 
+def second_reading(text: ColumnOrName, rewrite: Callable[[str], str]) -> Column:
+    """Rewrite text in Python with a function of ``json_tokens``; null if it is not JSON."""
+
+    def read(body: str | None) -> str | None:
+        try:
+            return rewrite(body or "")
+        except ValueError:
+            return None
+
+    return F.udf(read, "string", useArrow=True)(text)
+
+
 def text_at(document: ColumnOrName, path: str) -> Column:
     """The string at a path, unchanged; any other value as JSON text."""
     return F.try_variant_get(document, path, "string")

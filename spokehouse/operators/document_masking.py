@@ -2,11 +2,13 @@
 
 import json
 import re
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.objects import parse_document
+from spokehouse.functions.json_tokens import replace_member
+from spokehouse.functions.objects import parse_document, second_reading
 from spokehouse.operators.masking import MaskingPolicy
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -25,15 +27,15 @@ def mask_member(documents: DataFrame, member: str, policy: MaskingPolicy, role:
             *others, F.lit(0).alias("masked_values"), F.col("body").alias("masked_body")
         )
     key, mask = _key_pattern(member), json.dumps(policy.mask)
-    valid = documents.withColumn("body", F.when(parse_document("body").isNotNull(), F.col("body")))
-    # A regular expression cannot find the end of an object or array. Only the rare documents in
-    # which the member holds one are sent to Python.
-    holds_container = F.when(F.col("body").rlike(key + r"[\[{]"), F.col("body"))
-    masked = F.coalesce(
-        _mask_any_value(holds_container, key, mask),
-        F.regexp_replace("body", f"({key})(?:{_STRING}|{_NUMBER_OR_WORD})", "$1" + re.escape(mask)),
-    )
-    return valid.select(*others, masked.alias("masked_body")).select(
+    # A regular expression cannot find the end of an object or array. Documents in which the member
+    # holds one, and those that Spark's parser refuses, take a branch of their own through Python.
+    is_ordinary = parse_document("body").isNotNull() & ~F.col("body").rlike(key + r"[\[{]")
+    plain_member = f"({key})(?:{_STRING}|{_NUMBER_OR_WORD})"
+    by_pattern = F.regexp_replace("body", plain_member, "$1" + re.escape(mask))
+    by_tokens = second_reading("body", partial(replace_member, name=member, replacement=mask))
+    ordinary = documents.where(is_ordinary).select(*others, by_pattern.alias("masked_body"))
+    unusual = documents.where(~is_ordinary).select(*others, by_tokens)
+    return ordinary.union(unusual).select(
         *others, F.regexp_count("masked_body", F.lit(key)).alias("masked_values"), "masked_body"
     )
 
@@ -48,18 +50,3 @@ def _key_pattern(member: str) -> str:
         raise ValueError("A member's name must consist of ASCII letters, digits and underscores")
     letters = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in member)
     return rf'"(?<!\\"){letters}"\s*:\s*'
-
-
-def _mask_any_value(text: Column, key: str, mask: str) -> Column:
-    pattern = re.compile(key)
-
-    def splice(body: str | None) -> str | None:
-        if body is None:
-            return None
-        pieces, position = [], 0
-        while found := pattern.search(body, position):
-            pieces += [body[position : found.end()], mask]
-            _, position = json.JSONDecoder().raw_decode(body, found.end())
-        return "".join(pieces) + body[position:]
-
-    return F.udf(splice, "string", useArrow=True)(text)

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.json_tokens import tokens
+
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -16,6 +18,10 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
+_TYPE_BY_FIRST_SIGN = {"{": dict, "[": list, '"': str, "t": bool, "f": bool, "n": type(None)}
+
+# The paths of a document grow with the square of its depth.
+_MAX_PATH_CHARACTERS = 2**28
 
 
 def document_paths(documents: DataFrame, body: str = "body") -> DataFrame:
@@ -23,6 +29,7 @@ def document_paths(documents: DataFrame, body: str = "body") -> DataFrame:
 
     Paths look like ``$.trips[].userDetails.userName``. Spark has no expression that descends to
     any depth, so each task walks its documents in Python, once, and only its counts are shuffled.
+    A document so deep that its paths would not fit in a task's memory fails the job.
     """
     counts = documents.select(body).dropna().mapInArrow(
         _count_paths, "path string, json_type string, value_count bigint, doc_count bigint"
@@ -39,7 +46,9 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(0).to_pylist():
             try:
                 found = _paths_in(decoder.decode(text))
-            except (ValueError, RecursionError):
+            except RecursionError:
+                found = _paths_in_deep(text)
+            except ValueError:
                 continue
             values.update(found)
             documents.update(set(found))
@@ -66,5 +75,22 @@ def _paths_in(document: object) -> list[tuple[str, type]]:
     return found
 
 
+def _paths_in_deep(text: str) -> list[tuple[str, type]]:
+    try:
+        values = [token for token in tokens(text) if not token.closes]
+    except ValueError:
+        return []
+    found, parents, characters = [], [], 0
+    for token in values:
+        step = "[]" if token.key is None else f".{token.key}"
+        path = parents[token.depth - 1] + step if token.depth else "$"
+        parents[token.depth :] = [path]
+        found.append((path, _TYPE_BY_FIRST_SIGN.get(token.text[0], float)))
+        characters += len(path)
+        if characters > _MAX_PATH_CHARACTERS:
+            raise MemoryError(f"A valid JSON document is too deep to list its paths: {text[:200]}")
+    return found
+
+
 def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")

@@ -1,21 +1,52 @@
 """Station documents from other operators: JSON text in ``body``, of a shape that may drift."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.json_tokens import only_members
 from spokehouse.functions.objects import (
     array_at,
     parse_document,
+    second_reading,
     text_at,
     time_at,
     whole_number_at,
 )
 from spokehouse.operators.summaries import monthly_summary
 
+# Every member name that a station document of any known shape is read by.
+KNOWN_MEMBERS = frozenset(
+    """stationName stationId stationStation day trips startStation duration endStation
+    membershipType verificationMethod userDetails userName userbirthYear""".split()
+)
+
+_TOO_LARGE = "A valid JSON document is too large or too deep in the members that are read: "
+
+
+def parse_bodies(documents: DataFrame, members: Collection[str] = KNOWN_MEMBERS) -> DataFrame:
+    """Add the variant ``json``, which is null exactly where ``body`` is not valid JSON.
+
+    Bodies that Spark's parser refuses take a branch of their own, in which Python cuts valid ones
+    down to the ``members`` that will be read. If even those exceed Spark's limits, the job fails
+    rather than lose the document. Of a repeated key, the last value counts.
+    """
+    # Behind a generator the text is parsed once; a filter on a projection would parse it again.
+    parsed = F.explode(F.filter(F.array(parse_document("body")), F.isnotnull))
+    ordinary = documents.withColumn("json", parsed)
+
+    reduced = second_reading("body", partial(only_members, names=members))
+    problem = F.raise_error(F.concat(F.lit(_TOO_LARGE), F.left("body", F.lit(200))))
+    refused = documents.where(parse_document("body").isNull()).withColumn("json", reduced)
+    read_again = F.when(F.isnotnull("json"), F.coalesce(F.try_parse_json("json"), problem))
+    return ordinary.union(refused.withColumn("json", read_again))
+
 
-def parse_bodies(documents: DataFrame) -> DataFrame:
-    """Add the variant ``json``, which is null where ``body`` is not valid JSON."""
-    return documents.withColumn("json", parse_document("body"))
+def is_object() -> Column:
+    """True for a row of ``parse_bodies`` whose body is a valid JSON object."""
+    return F.isnotnull("json") & F.col("body").rlike(r"\A\s*\{")
 
 
 def with_elements(documents: DataFrame, path: str) -> DataFrame:
@@ -49,7 +80,7 @@ def describe_documents(documents: DataFrame) -> DataFrame:
     """Per document: whether it is a JSON object, its station, day, length and first rider."""
     return parse_bodies(documents).select(
         "doc_id",
-        (F.isnotnull("json") & F.col("body").rlike(r"\A\s*\{")).alias("is_object"),
+        is_object().alias("is_object"),
         text_at("json", "$.stationName").alias("station_name"),
         time_at("json", "$.day").alias("day"),
         F.array_size(array_at("json", "$.trips")).alias("trip_count"),

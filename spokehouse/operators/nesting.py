@@ -99,21 +99,31 @@ def _on_many_pages(elements: DataFrame, page_size: int) -> DataFrame:
 
 
 def as_documents(nested: DataFrame, station_key: str) -> DataFrame:
-    """Nested rows in the layout of their documents: ``{<station_key>, day, trips}``."""
-    return nested.select(F.col("start_station_id").alias(station_key), "day", "trips")
+    """Nested rows in the layout of their documents: ``{<station_key>, day, trips}``.
+
+    Pages also keep their ``page``, so that none can be taken for a whole day.
+    """
+    page = ["page"] if "page" in nested.columns else []
+    return nested.select(F.col("start_station_id").alias(station_key), "day", *page, "trips")
 
 
 def day_document_per_trip(trips: DataFrame, shape: Shape, station_key: str) -> DataFrame:
     """For every trip, the variant ``json`` that holds all trips of its station and day.
 
     A day of n trips gives n documents of n trips each, so this is for a chosen station and a few
-    days. ``nest_by_station_day`` holds the same information once.
+    days. ``nest_by_station_day`` holds the same information once. The copies of one document are
+    shared out among the tasks before they are made.
     """
     nested = nest_by_station_day(trips, shape)
     document = build_object({station_key: "start_station_id", "day": "day", "trips": "trips"})
-    documents = nested.select(*STATION_DAY, F.parse_json(json_text(document)).alias("json"))
-    each_trip = trip_elements(trips, shape).select(*STATION_DAY)
-    return join_on(each_trip, documents, STATION_DAY).select("json")
+    tasks, last = fixed_partitions(trips.sparkSession), F.col("trip_count") - 1
+    return (
+        nested.select(*STATION_DAY, "trip_count", F.parse_json(json_text(document)).alias("json"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(tasks - 1)))))
+        .repartition(tasks, *STATION_DAY, "share")
+        .withColumn("copy", F.explode(F.sequence("share", last, F.lit(tasks))))
+        .select("json")
+    )
 
 
 def with_values_of_the_day(trips: DataFrame, column: str, name: str) -> DataFrame:

@@ -3,16 +3,18 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.functions.objects import Shape, build_object, json_text, text_at
 from spokehouse.functions.times import Moment
 from spokehouse.operators import documents, nesting
+from spokehouse.operators.document_migration import CONVERTED_COLUMNS, migrate
 from spokehouse.operators.document_paths import document_paths
 from spokehouse.plans import selections
 from spokehouse.plans.sql_parts import DAY, SUMMARY_MEASURES, whole_number
 from spokehouse.sources import catalog, json_files
 from spokehouse.sources.datasets import read_table
-from spokehouse.workspace import new_database, new_folder
+from spokehouse.workspace import materialize, new_database, new_folder
 
 _log = logging.getLogger(__name__)
 
@@ -95,6 +97,7 @@ def nest_documents(
     or day get documents too, so that none is lost.
     """
     nested = nesting.nest_by_station_day(read_table(spark, data_dir, "trips"), shape)
+    nested = materialize(nested, "nested-trips")
     folder = new_folder(spark, "documents")
     json_files.write_documents(nesting.as_documents(nested, station_key), folder)
     return nested
@@ -123,12 +126,10 @@ PAGED_DOCUMENTS_SQL = f"""
 
 
 def documents_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all trips as JSON documents per station and day, then read and flatten the files.
-
-    A station-day that is too long for one document goes on in further ones.
-    """
-    pages = nesting.nest_in_pages(read_table(spark, data_dir, "trips"), nesting.TRIP_WITH_RIDER)
-    exported = nesting.as_documents(pages, "stationName")
+    """Export one JSON document per station and day, then read and flatten the files."""
+    trips = read_table(spark, data_dir, "trips")
+    nested = nesting.nest_by_station_day(trips, nesting.TRIP_WITH_RIDER)
+    exported = nesting.as_documents(nested, "stationName")
     folder = new_folder(spark, "documents")
     json_files.write_documents(exported, folder)
     return nesting.unnest(json_files.read_documents(spark, folder, exported.schema))
@@ -240,3 +241,45 @@ DOCUMENTS_MONTHLY_SUMMARY_SQL = f"""
     FROM ({FLATTEN_DOCUMENTS_SQL})
     WHERE doc_id IN (SELECT min(doc_id) FROM station_docs GROUP BY body)
     GROUP BY ALL"""
+
+
+def documents_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw documents of all three historical shapes in one nested shape.
+
+    A document that is no object, names no station or has no array of trips goes to a quarantine
+    table instead, with the reason and its unchanged body. The result shows both tables together.
+    """
+    outcomes = materialize(migrate(read_table(spark, data_dir, "station_docs")), "migrated")
+    database = new_database(spark, "migration")
+    converted = outcomes.where(F.isnull("reason")).select("doc_id", *CONVERTED_COLUMNS)
+    refused = outcomes.where(F.isnotnull("reason")).select("doc_id", "reason", "body")
+    stored = catalog.create_table_as(f"{database}.station_documents", converted)
+    quarantine = catalog.create_table_as(f"{database}.quarantine", refused)
+    return quarantine.drop("body").unionByName(stored, allowMissingColumns=True)
+
+
+_MIGRATED_TRIP = f"""{{
+    'startStation': trip ->> '$.startStation', 'duration': {whole_number("trip ->> '$.duration'")},
+    'endStation': trip ->> '$.endStation', 'membershipType': trip ->> '$.membershipType',
+    'verificationMethod': trip ->> '$.verificationMethod',
+    'userDetails': {{
+        'userName': trip ->> '$.userDetails.userName',
+        'userbirthYear':
+            coalesce(trip ->> '$.userDetails.userbirthYear', trip ->> '$.userbirthYear')}}}}"""
+DOCUMENTS_MIGRATE_SQL = f"""
+    WITH judged AS (
+        SELECT *, CASE WHEN (doc ->> '$.stationName') IS NOT NULL THEN 'stationName'
+                       WHEN (doc ->> '$.stationId') IS NOT NULL THEN 'stationId'
+                       WHEN (doc ->> '$.stationStation') IS NOT NULL THEN 'stationStation'
+                  END AS station_key,
+               CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
+                    WHEN station_key IS NULL THEN 'no_station'
+                    WHEN json_type(doc, '$.trips') IS DISTINCT FROM 'ARRAY' THEN 'no_trips'
+               END AS reason
+        FROM {_PARSED})
+    SELECT doc_id, reason, station_key, doc ->> station_key AS station_name, {_DOCUMENT_DAY} AS day,
+           coalesce(trips, []) AS trips
+    FROM judged LEFT JOIN (SELECT doc_id, list({_MIGRATED_TRIP} ORDER BY position) AS trips
+                           FROM {_ELEMENTS} GROUP BY doc_id) USING (doc_id)
+    WHERE reason IS NULL
+    UNION ALL BY NAME SELECT doc_id, reason FROM judged WHERE reason IS NOT NULL"""

@@ -1,14 +1,19 @@
 """Discovering, masking and publishing JSON documents, against Python's own JSON parser."""
 
 import json
+import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
+from spokehouse.functions.json_tokens import only_members
 from spokehouse.operators import nesting
 from spokehouse.operators.document_masking import mask_member
+from spokehouse.operators.document_paths import document_paths
+from spokehouse.operators.documents import describe_documents, flatten_trips, parse_bodies
 from spokehouse.operators.masking import PERSONAL_DATA, MaskingPolicy
-from spokehouse.plans.documents import document_schema
+from spokehouse.plans.documents import document_schema, documents_round_trip
 from spokehouse.plans.governance import mask_documents
 from spokehouse.sources.json_files import write_documents
 from tests.support import at, bag, column, frame, read_rows, write_tables
@@ -28,6 +33,7 @@ TRICKY_BODIES = [
     '{"userbirthYear": "' + r"long \" text " * 50_000 + '"}',
     '{"userbirthYear": "1990"} trailing',
     '{"userbirthYear": NaN}',
+    '{"long": ' + "7" * 1001 + ', "userbirthYear": 1}',
 ]
 
 
@@ -120,3 +126,64 @@ def test_published_document_has_the_chosen_keys_and_no_nulls(spark, tmp_path):
         "day": "2024-03-10 00:00:00.000000",
         "trips": [{"by": {}}, {"seconds": 9, "by": {"name": "Ann"}}],
     }
+
+
+def test_unlimited_reader_accepts_exactly_what_is_json():
+    chance, valid = random.Random(1), 0
+    pieces = [*"{}[],: -01.e", '"a"', '"a":', '{"a":', "[]", "null", '"\\u00e9"', '"\\x"', '"\t"']
+    for _ in range(50_000):
+        text = "".join(chance.choices(pieces, k=chance.randrange(7)))
+        try:
+            read = json.loads(only_members(text, {"a", "é"}))
+            valid += 1
+        except ValueError:
+            read = INVALID
+        assert read == parsed(text)
+    assert valid > 1000
+
+
+def test_members_beyond_sparks_limits_cost_no_document(spark):
+    beyond = [
+        '"deep": ' + "[" * 1001 + "]" * 1001,
+        '"long": ' + "7" * 1001,
+        f'"{"k" * 50_001}": 1',
+        f'"huge": "{"x" * 20_000_001}"',
+        '"stationName": "overridden"',
+    ]
+    good = '"stationName": 448, "trips": [{"duration": 2.5, "userbirthYear": 1}]'
+    texts = [f"{{{member}, {good}}}" for member in beyond]
+    documents = frame(spark, "station_docs", enumerate([*texts, texts[0][:-1], "[" * 100_000]))
+    trips = flatten_trips(parse_bodies(documents), "doc_id")
+    assert bag(trips.select("doc_id", "start_station", "duration")) == bag(
+        (doc_id, "448", 3) for doc_id in range(5)
+    )
+    assert bag(describe_documents(documents).select("is_object")) == {(True,): 5, (False,): 2}
+    seen = mask_member(documents, "userbirthYear", PERSONAL_DATA, "DEVELOPER")
+    assert [row.masked_body for row in sorted(seen.collect())] == [
+        *(text.replace('Year": 1', 'Year": "****"') for text in texts),
+        *(None, None),
+    ]
+
+
+def test_what_is_too_large_to_read_is_an_error(spark):
+    def nested(depth):
+        return frame(spark, "station_docs", [(1, '{"trips": ' + "[" * depth + "]" * depth + "}")])
+
+    with pytest.raises(PySparkException, match="valid JSON document is too large or too deep"):
+        describe_documents(nested(1001)).collect()
+    with pytest.raises(PySparkException, match="valid JSON document is too deep"):
+        document_paths(nested(20_000)).collect()
+    assert document_paths(nested(10_500)).count() == 10_501
+    assert document_paths(frame(spark, "station_docs", [(1, "[" * 100_000)])).isEmpty()
+
+
+def test_day_of_any_length_is_exported_as_one_document(spark, tmp_path):
+    trips = [{"start_station_id": "448", "starttime": at("2024-01-01")}] * 100_001
+    result = documents_round_trip(spark, write_tables(tmp_path, {"trips": trips}))
+    assert result.count() == 100_001
+    assert spark.read.text(result.inputFiles()).count() == 1
+
+
+def test_written_pages_carry_their_number(spark):
+    pages = nesting.nest_in_pages(frame(spark, "trips", [{}] * 3), nesting.TRIP_IN_BRIEF, 2)
+    assert sorted(column(nesting.as_documents(pages, "station"), "page")) == [0, 1]

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.csv_format import CONTACT_CSV, TRIP_CSV
-from spokehouse.operators.validation import LOADED, SKIPPED, bad_lines
+from spokehouse.operators.validation import LOADED, SKIPPED, bad_lines, check_lines
 from spokehouse.plans.directory import Job, all_jobs
 from spokehouse.session import local_session
 from spokehouse.sources.catalog import create_database
@@ -94,7 +94,8 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _check(arguments: argparse.Namespace) -> None:
     lines = Stage(_session(arguments), arguments.stage, TRIP_CSV).lines()
-    _deliver(bad_lines(lines, TRIP_CSV, "file").orderBy("file", "line_no"), arguments.output)
+    checked = check_lines(lines, TRIP_CSV)
+    _deliver(bad_lines(checked, "file").orderBy("file", "line_no"), arguments.output)
 
 
 def _load(arguments: argparse.Namespace) -> None:

@@ -12,9 +12,10 @@ class CsvFormat:
     """The columns and dialect of a kind of CSV file.
 
     Fields may be enclosed in ``quote``, which is doubled inside them; a backslash is an ordinary
-    character. Blank lines are ignored, short records are padded with nulls, and long ones are
-    cut. Without a ``line_end``, lines may end in LF, CRLF or CR. With ``multi_line``, a quoted
-    field may hold line breaks, at the price that only one task can read each file.
+    character. Blank lines are ignored. Short records are padded with nulls and long ones are cut,
+    and with ``strict_columns`` both count as errors. Without a ``line_end``, lines may end in LF,
+    CRLF or CR. With ``multi_line``, a quoted field may hold line breaks, at the price that only one
+    task can read each file, and that a record may have 20,480 fields at most.
     """
 
     schema: StructType
@@ -24,10 +25,13 @@ class CsvFormat:
     header_lines: int = 0
     line_end: str | None = None
     multi_line: bool = False
+    strict_columns: bool = False
 
     def __post_init__(self):
         if self.header_lines not in (0, 1):
             raise ValueError("A CSV file can have 0 or 1 header lines")
+        if self.multi_line and self.strict_columns:
+            raise ValueError("The fields of records that span lines cannot be counted")
 
     @property
     def text_schema(self) -> StructType:
@@ -35,22 +39,18 @@ class CsvFormat:
         return columns(**dict.fromkeys(self.schema.names, TEXT))
 
     @property
-    def field_options(self) -> dict[str, str]:
-        """Spark's options for splitting one line into fields."""
+    def reader_options(self) -> dict[str, str]:
+        """The options of Spark's CSV reader for files of this format."""
         return {
             "sep": self.delimiter,
             "quote": self.quote,
             "escape": self.quote,
             "nullValue": self.null_marker,
-            "mode": "PERMISSIVE",
+            "header": str(bool(self.header_lines)),
+            "multiLine": str(self.multi_line),
+            **({"lineSep": self.line_end} if self.line_end else {}),
         }
 
-    @property
-    def file_options(self) -> dict[str, str]:
-        """Spark's options for reading whole files, apart from the header."""
-        line_end = {"lineSep": self.line_end} if self.line_end else {}
-        return self.field_options | line_end | {"multiLine": str(self.multi_line).lower()}
-
 
 TRIP_CSV = CsvFormat(TRIPS)
 CONTACT_CSV = CsvFormat(CONTACTS, header_lines=1)

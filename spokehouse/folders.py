@@ -1,9 +1,66 @@
 """Folder operations on any file system that Spark can reach."""
 
 import re
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_STATUS = re.compile(
+    r"\{path=(.*?); isDirectory=(?:true|false; length=(\d+);.*?); modification_time=(-?\d+)",
+    re.DOTALL,
+)
+
+
+class File(NamedTuple):
+    """A file's qualified path, its bytes, and its time of modification in epoch milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def without_wildcards(path: str) -> str:
+    """The path for Spark's readers, which would otherwise take some characters for patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def files_below(
+    spark: SparkSession, path: str, skip: Callable[[str], bool] = is_hidden
+) -> list[File]:
+    """All files at or below a path, empty ones too, but for the files and folders to ``skip``.
+
+    The JVM is asked for a whole level of folders at once, and never about a single file.
+    """
+    system, root = locate(spark, path)
+    jvm, found, level = spark._jvm, [], [root]
+    while level:
+        parents = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(level))
+        parents[:] = level
+        statuses, level = system.listStatus(parents), []
+        entries = _STATUS.findall(jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses))
+        if len(entries) != len(statuses):
+            raise OSError(f"Cannot read the listing of {path}")
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        for place, (entry, size, modified) in enumerate(entries):
+            if skip(entry.rpartition("/")[2]):
+                continue
+            if size:
+                found.append(File(entry, int(size), int(modified)))
+            else:
+                level.append(paths[place])
+    return sorted(found)
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
@@ -31,7 +88,7 @@ def create(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that must not exist yet."""
+    """Rename a file or folder to a path that must not exist yet."""
     system, located = locate(spark, source)
     _, destination = locate(spark, target)
     if system.exists(destination) or not system.rename(located, destination):

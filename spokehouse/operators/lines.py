@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.csv_format import CsvFormat
+from spokehouse.functions.columns import ColumnOrName, as_column
+from spokehouse.functions.csv_fields import with_csv_fields
 from spokehouse.operators.keyed import join_on
 from spokehouse.operators.sequences import OrderedScan
 from spokehouse.workspace import materialize
@@ -16,9 +18,9 @@ _DIGEST_LANES = 4
 _LANE_DIGITS = 15
 
 
-def is_record() -> Column:
+def is_record(line: ColumnOrName = "line") -> Column:
     """True for a line that is not blank, by the same rule as Spark's CSV reader."""
-    return F.col("line").rlike(r"[^\x00-\x20]")
+    return as_column(line).rlike(r"[^\x00-\x20]")
 
 
 def file_arrivals(lines: DataFrame) -> DataFrame:
@@ -59,13 +61,14 @@ def split_fields(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Drop blank lines and headers, and add each remaining line's fields as text columns."""
     if csv_format.multi_line:
         raise ValueError("Records that span lines cannot be checked line by line")
-    records = lines.where(is_record())
+    # A byte order mark at the start of a file is not text, just as for Spark's file readers.
+    is_marked = (F.col("line_no") == 1) & F.col("line").startswith("\ufeff")
+    unmarked = F.when(is_marked, F.substr("line", F.lit(2))).otherwise(F.col("line"))
+    records = lines.where(is_record(unmarked))
     if csv_format.header_lines:
         below_header = F.col("line_no") > F.col("first_record_line")
         records = with_first_record_line(records).where(below_header).drop("first_record_line")
-    fields = F.from_csv("line", csv_format.text_schema.toDDL(), csv_format.field_options)
-    # Behind a generator the line is parsed once; filters on a projection would each parse it again.
-    return records.select("*", F.inline(F.array(fields)))
+    return with_csv_fields(records, unmarked, csv_format)
 
 
 def duplicate_files(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql.types import StructType
 
 from spokehouse.csv_format import CsvFormat
 from spokehouse.functions.conversions import parse_as
+from spokehouse.functions.csv_fields import COUNT_ERROR
 from spokehouse.operators.keyed import join_on
 from spokehouse.operators.lines import split_fields
 from spokehouse.schemas import TEXT
+from spokehouse.workspace import materialize
 
 LOADED = "LOADED"
 SKIPPED = "SKIPPED"
@@ -18,16 +20,17 @@ def convert_fields(records: DataFrame, schema: StructType) -> DataFrame:
     """Convert text columns to the types of ``schema``, and add ``error_column``.
 
     That names the first column whose text is not null and does not convert; it is null in a good
-    record. Columns outside the schema pass through.
+    record. A ``COUNT_ERROR`` comes before any such name. Other columns pass through.
     """
     typed = {field.name: field.dataType for field in schema if field.dataType != TEXT}
     parsed = records.withColumns(
         {f"_parsed_{name}": parse_as(F.col(name), kind) for name, kind in typed.items()}
     )
     failures = (F.when(F.isnotnull(name) & F.isnull(f"_parsed_{name}"), name) for name in typed)
+    miscounted = [COUNT_ERROR] if COUNT_ERROR in records.columns else []
     return parsed.select(
         *(F.col(f"_parsed_{n}").alias(n) if n in typed else n for n in records.columns),
-        F.coalesce(*failures, F.lit(None).cast(TEXT)).alias("error_column"),
+        F.coalesce(*miscounted, *failures, F.lit(None).cast(TEXT)).alias("error_column"),
     )
 
 
@@ -76,13 +79,19 @@ def without_bad_files(checked: DataFrame) -> DataFrame:
     return join_on(checked, bad_files, ["file_id"], "left_anti").drop("error_column")
 
 
-def good_lines(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    """The lines without an error as typed rows, whatever else their files hold."""
-    good = check_lines(lines, csv_format).where(F.isnull("error_column"))
+def good_lines(checked: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """The checked lines without an error as typed rows, whatever else their files hold."""
+    good = checked.where(F.isnull("error_column"))
     return good.select("file_id", "line_no", *csv_format.schema.names)
 
 
-def bad_lines(lines: DataFrame, csv_format: CsvFormat, file: str = "file_id") -> DataFrame:
-    """The lines with an error as they came, each with its place and its first failing column."""
-    bad = check_lines(lines, csv_format).where(F.isnotnull("error_column"))
+def bad_lines(checked: DataFrame, file: str = "file_id") -> DataFrame:
+    """The checked lines with an error as they came, each with its place and first failing column."""
+    bad = checked.where(F.isnotnull("error_column"))
     return bad.select(file, "line_no", "error_column", F.col("line").alias("raw_line"))
+
+
+def check_once(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """``check_lines``, stored for jobs that read it twice. Only bad records keep their ``line``."""
+    raw_line = F.when(F.isnotnull("error_column"), F.col("line"))
+    return materialize(check_lines(lines, csv_format).withColumn("line", raw_line), "checked-lines")

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.folders import files_below
 from spokehouse.functions.predicates import in_time_range
 from spokehouse.functions.times import Moment
 from spokehouse.operators.facts import ride_month
@@ -13,7 +14,6 @@ from spokehouse.schemas import TRIP_COLUMNS, TRIPS
 from spokehouse.sources import catalog, parquet_files
 from spokehouse.sources.datasets import read_table
 from spokehouse.sources.monthly_export import export_by_month, refresh_export
-from spokehouse.sources.stage import list_files
 from spokehouse.workspace import new_database, new_folder
 
 _log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def trips_parquet_round_trip(
     trips = read_table(spark, data_dir, "trips")
     folder = new_folder(spark, "export")
     exported = parquet_files.unload(trips.where(in_time_range("starttime", start, end)), folder)
-    _log.info("Exported %d rows in %d files", exported, list_files(spark, folder).count())
+    _log.info("Exported %d rows in %d files", exported, len(files_below(spark, folder)))
 
     copy = f"{new_database(spark, 'export')}.trips_parquet"
     catalog.create_table_like(copy, trips)

@@ -102,7 +102,7 @@ STAGED_SIGNUPS_SQL = f"SELECT file_id, {CONTACT_LIST} FROM {CONTACT_RECORDS}"
 def staged_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point to each bad line in the staged trip files, by its line number in the file itself."""
     stage = FileReplay(read_table(spark, data_dir, "trip_lines"), TRIP_CSV).deliver_all()
-    return validation.bad_lines(stage.lines(), TRIP_CSV)
+    return validation.bad_lines(validation.check_lines(stage.lines(), TRIP_CSV))
 
 
 STAGED_BAD_LINES_SQL = f"""
@@ -132,14 +132,17 @@ def bulk_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trip files, and show the load's own record of which ones it took or skipped."""
     load = _trip_load(spark, data_dir)
     load.run()
-    return load.outcomes.read().select(uploaded_file_id().alias("file_id"), "*").drop("file")
+    file_id = uploaded_file_id().alias("file_id")
+    return load.outcomes.read().select(file_id, "status", "rows_parsed", "rows_loaded", "bad_lines")
 
 
 _FILE_OUTCOME = """
     file_id, if(count(error_column) = 0, 'LOADED', 'SKIPPED') AS status,
     count(line_no) AS rows_parsed, if(count(error_column) = 0, count(line_no), 0) AS rows_loaded,
     count(error_column) AS bad_lines"""
-BULK_LOAD_OUTCOMES_SQL = f"SELECT {_FILE_OUTCOME} FROM {CHECKED_TRIP_RECORDS} GROUP BY file_id"
+_EVERY_FILE = f"""
+    (SELECT DISTINCT file_id FROM trip_lines) LEFT JOIN {CHECKED_TRIP_RECORDS} USING (file_id)"""
+BULK_LOAD_OUTCOMES_SQL = f"SELECT {_FILE_OUTCOME} FROM {_EVERY_FILE} GROUP BY file_id"
 
 
 def load_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +158,7 @@ LOAD_FILE_REPORT_SQL = f"""
     SELECT {_FILE_OUTCOME},
            min(line_no) FILTER (error_column IS NOT NULL) AS first_error_line,
            arg_min(error_column, line_no) FILTER (error_column IS NOT NULL) AS first_error_column
-    FROM (SELECT DISTINCT file_id FROM trip_lines) LEFT JOIN {CHECKED_TRIP_RECORDS} USING (file_id)
-    GROUP BY file_id"""
+    FROM {_EVERY_FILE} GROUP BY file_id"""
 
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +168,8 @@ def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     typed values for a good line, the failing column and raw text for a bad one.
     """
     database = new_database(spark, "quarantine")
-    uploaded = read_table(spark, data_dir, "trip_lines")
-    good, bad = validation.good_lines(uploaded, TRIP_CSV), validation.bad_lines(uploaded, TRIP_CSV)
+    checked = validation.check_once(read_table(spark, data_dir, "trip_lines"), TRIP_CSV)
+    good, bad = validation.good_lines(checked, TRIP_CSV), validation.bad_lines(checked)
     trips, quarantine = f"{database}.trips", f"{database}.quarantine"
     for table, rows in ((trips, good), (quarantine, bad)):
         catalog.create_table_like(table, rows)

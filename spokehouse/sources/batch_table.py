@@ -1,16 +1,15 @@
 """A Parquet table that takes each numbered batch exactly once."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from spokehouse import folders
-from spokehouse.functions.times import month_key
 from spokehouse.literals import literal_rows
-from spokehouse.operators.months import MONTH_KEY, Months
 from spokehouse.schemas import NUMBER, columns, combined
 from spokehouse.sources.catalog import name_folder
+from spokehouse.sources.partitioning import Partitioning
 
 BATCH_ID = "batch_id"
 
@@ -28,17 +27,22 @@ class BatchTable:
     nothing, and an unfinished batch is invisible until its retry replaces it. A job that writes
     several such tables can therefore stop between any two writes and simply run the batch again.
 
-    With ``by_month_of``, each batch is further partitioned by the month of that time column.
+    With a ``partitioning``, each batch is further divided into folders that can be read alone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, by_month_of: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partitioning: Partitioning | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._stored_schema = combined(schema, columns(**{BATCH_ID: NUMBER}))
-        self._by_month_of = by_month_of
+        self._partitioning = partitioning
+        self._partitions: dict[int, list[int]] = {}
         self._name: str | None = None
 
     def has(self, batch_id: int) -> bool:
@@ -59,42 +63,64 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store rows as the given batch unless it is complete; return the batch as stored."""
         if not self.has(batch_id):
-            partitions = {MONTH_KEY: month_key(self._by_month_of)} if self._by_month_of else {}
-            stored = rows.select(*self.schema.names).withColumns(partitions)
-            writer = stored.write.partitionBy(*partitions).options(**_WRITE_OPTIONS)
-            writer.mode("overwrite").parquet(self.folder(batch_id))
+            stored = rows.select(*self.schema.names)
+            writer = stored.write
+            if self._partitioning:
+                name = self._partitioning.name
+                # Without this, every task would write a file to every partition.
+                dealt = stored.withColumn(name, self._partitioning.number()).hint("rebalance", name)
+                writer = dealt.write.partitionBy(name)
+            writer.options(**_WRITE_OPTIONS).mode("overwrite").parquet(self.folder(batch_id))
         self._announce([batch_id])
         return self.scan([batch_id]).drop(BATCH_ID)
 
-    def read(self, before: int | None = None, months: Months | None = None) -> DataFrame:
-        """The rows of all complete batches; with ``before``, only of the earlier ones."""
-        return self.scan(self.batches(before), months).drop(BATCH_ID)
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all complete batches; with ``before``, only of the earlier ones.
+
+        With ``near``, only the partitions that those rows belong to are read.
+        """
+        if near is None:
+            return self.scan(self.batches(before)).drop(BATCH_ID)
+        wanted = self._partitioning.touched_by(near)
+        return self.scan_parts(self.parts(self.batches(before), wanted)).drop(BATCH_ID)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Only the newest batch, for tables in which each batch replaces the one before."""
         return self.scan(self.batches(before)[-1:]).drop(BATCH_ID)
 
-    def scan(self, batch_ids: Iterable[int], months: Months | None = None) -> DataFrame:
-        """The rows of the given batches, each with its ``batch_id``.
-
-        In a table that is partitioned by month, ``months`` says which of them to read.
-        """
-        schema = self._stored_schema
-        paths = [self.folder(batch_id) for batch_id in batch_ids]
+    def parts(
+        self, batch_ids: Iterable[int], partitions: Collection[int] | None = None
+    ) -> list[tuple[int, int]]:
+        """The batch and partition of each folder of complete batches, or of the wanted ones."""
+        found = []
+        for batch_id in batch_ids:
+            if batch_id not in self._partitions:
+                folder, name = self.folder(batch_id), self._partitioning.name
+                self._partitions[batch_id] = folders.numbered(self.spark, folder, name)
+            found += [(batch_id, number) for number in self._partitions[batch_id]]
+        return [part for part in found if partitions is None or part[1] in partitions]
+
+    def scan(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of the given batches, each with its ``batch_id``."""
+        return self.scan_parts((batch_id, None) for batch_id in batch_ids)
+
+    def scan_parts(self, parts: Iterable[tuple[int, int | None]]) -> DataFrame:
+        """Like ``scan``, for some of the ``parts``. No other folder is even listed."""
+        schema, paths = self._stored_schema, [self.folder(*part) for part in parts]
         if not paths:
             return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(combined(schema, columns(**{MONTH_KEY: IntegerType()})))
-        stored = reader.option("basePath", self.path).parquet(*paths)
-        return (stored.where(months.partitions()) if months else stored).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)
 
-    def folder(self, batch_id: int) -> str:
-        """Where a batch is kept."""
-        return f"{self.path}/{BATCH_ID}={batch_id}"
+    def folder(self, batch_id: int, partition: int | None = None) -> str:
+        """Where a batch is kept, or one partition of it."""
+        batch = f"{self.path}/{BATCH_ID}={batch_id}"
+        return batch if partition is None else f"{batch}/{self._partitioning.name}={partition}"
 
     def publish(self, name: str) -> None:
         """Enter the table in the catalog, with the batches so far and all that follow."""
-        if self._by_month_of:
-            raise ValueError("A table that is partitioned by month cannot be published")
+        if self._partitioning:
+            raise ValueError("A table with further partitions cannot be published")
         name_folder(self.spark, name, self.path, self._stored_schema, partition_by=BATCH_ID)
         self._name = name
         self._announce(self.batches())

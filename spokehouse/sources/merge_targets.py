@@ -1,9 +1,12 @@
 """Stored copies of a table that corrections are merged into.
 
 A merge only writes the corrected rows, and they take effect all at once when it succeeds. It can
-be repeated, whether it was stopped or not, and merges may come in any order.
+be repeated, whether it was stopped or not, and merges may come in any order. By default the copy
+is partitioned by ranges of its key, and a merge reads only the ranges that it touches.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +14,11 @@ from spokehouse.csv_format import CsvFormat
 from spokehouse.operators.changes import deciding_changes, is_delete
 from spokehouse.operators.keyed import latest_per_key
 from spokehouse.operators.lines import ARRIVAL_ORDER
-from spokehouse.operators.validation import check_lines, without_bad_files
+from spokehouse.operators.validation import check_once, without_bad_files
 from spokehouse.schemas import FILE_LINES, NUMBER, TEXT
+from spokehouse.sources.partitioning import Partitioning
 from spokehouse.sources.upsert_table import UpsertTable
+from spokehouse.workspace import cached
 
 
 class ChangeFeedTarget:
@@ -23,13 +28,14 @@ class ChangeFeedTarget:
     arrives late cannot bring back an earlier state.
     """
 
-    def __init__(self, starting_rows: DataFrame, path: str, key: str):
+    def __init__(
+        self, starting_rows: DataFrame, path: str, key: str, partitioning: Partitioning | None = None
+    ):
         self._columns = starting_rows.columns
         self._key = key
         unchanged = {"change_id": F.lit(None).cast(NUMBER), "op": F.lit(None).cast(TEXT)}
         seed = starting_rows.withColumns(unchanged)
-        self.table = UpsertTable(seed.sparkSession, path, seed.schema, [key], ["change_id"])
-        self.table.seed(seed)
+        self.table = _seeded_table(seed, path, key, ["change_id"], partitioning)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Merge a batch of the feed; return the change that decides each key within the batch."""
@@ -47,22 +53,33 @@ class StagedFileTarget:
     Of all records with one key, the one that arrived last wins.
     """
 
-    def __init__(self, starting_rows: DataFrame, path: str, key: str):
+    def __init__(
+        self, starting_rows: DataFrame, path: str, key: str, partitioning: Partitioning | None = None
+    ):
         self._columns = starting_rows.columns
         self._key = key
         not_staged = {name: F.lit(None).cast(FILE_LINES[name].dataType) for name in ARRIVAL_ORDER}
         seed = starting_rows.withColumns({**not_staged, "origin": F.lit("kept")})
-        self.table = UpsertTable(seed.sparkSession, path, seed.schema, [key], ARRIVAL_ORDER)
-        self.table.seed(seed)
+        self.table = _seeded_table(seed, path, key, ARRIVAL_ORDER, partitioning)
 
     def merge(self, lines: DataFrame, csv_format: CsvFormat) -> None:
         """Merge files given as lines, skipping files with a bad line and records without a key."""
-        records = without_bad_files(check_lines(lines, csv_format))
+        records = without_bad_files(check_once(lines, csv_format))
         keyed = records.where(F.isnotnull(self._key)).select(*self._columns, *ARRIVAL_ORDER)
-        known = self.table.read().select(self._key, F.lit("updated").alias("origin")).distinct()
-        winners = latest_per_key(keyed, [self._key], ARRIVAL_ORDER)
-        self.table.upsert(winners.join(known, self._key, "left").fillna({"origin": "inserted"}))
+        with cached(latest_per_key(keyed, [self._key], ARRIVAL_ORDER)) as winners:
+            stored = self.table.read(only=winners)
+            known = stored.select(self._key, F.lit("updated").alias("origin")).distinct()
+            self.table.upsert(winners.join(known, self._key, "left").fillna({"origin": "inserted"}))
 
     def read(self) -> DataFrame:
         """The table, with each row's ``origin``: 'kept', 'updated' or 'inserted' by its merge."""
         return self.table.read().select(*self._columns, "origin")
+
+
+def _seeded_table(
+    seed: DataFrame, path: str, key: str, version: Sequence[str], partitioning: Partitioning | None
+) -> UpsertTable:
+    chosen = partitioning or Partitioning.by_id_range(key)
+    table = UpsertTable(seed.sparkSession, path, seed.schema, [key], version, partitioning=chosen)
+    table.seed(seed)
+    return table

@@ -1,21 +1,30 @@
 """Staging folders, where CSV files wait to be loaded.
 
 A staged file is either a plain file, or a folder that holds it in numbered pieces
-(``<file>/piece=N/...``). Pieces let many tasks write one very large file; they are listed, read
-and skipped as that one file, and only piece 0 has the header.
+(``<file>/piece=N/...``). Pieces let many tasks write one very large file; they arrive together, and
+are listed, read and skipped as that one file.
+
+Every file counts, whatever its name or size, but for the markers and working folders of Hadoop's
+writers. A sender should write to ``_incoming`` and rename the file when it is complete.
 """
 
-from collections.abc import Callable
+import re
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spokehouse import folders
 from spokehouse.csv_format import CsvFormat
-from spokehouse.operators.lines import with_first_record_line
+from spokehouse.folders import File
+from spokehouse.functions.csv_fields import with_csv_fields
+from spokehouse.operators.lines import is_record, with_first_record_line
 from spokehouse.operators.sequences import OrderedScan
 from spokehouse.schemas import TIME
 from spokehouse.session import fixed_partitions
+from spokehouse.sources.file_lists import FILE_PATH, files_table, read_files, scanned_path
 
 LINES_PER_PIECE = 100_000
 
@@ -23,17 +32,13 @@ LINES_PER_PIECE = 100_000
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _PIECE = "/piece="
+# Readers treat the first line of a file specially, as a header or for its byte order mark. So each
+# later piece opens with this line, which is not part of the file.
+_CONTINUED = "continued_7f3a9c1e5b2d4068a1f4c7e09d3b6258"
+_NOT_STAGED = re.compile(r"_incoming|_temporary|_SUCCESS|_spark_metadata|\..*\.crc|.*\._COPYING_")
 
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``size_bytes`` and ``modified_at`` of each non-empty file below a path.
-
-    No file is opened.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.groupBy(_whole_file(F.col("path")).alias("file")).agg(
-        F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at")
-    )
+# Spark's CSV reader as a reader of whole lines below a header: no line holds a line feed.
+_WHOLE_LINES = {"sep": f"\n{_CONTINUED}", "quote": "\n", "escape": "\n", "nullValue": ""}
 
 
 def uploaded_file_id(file: str = "file") -> Column:
@@ -41,6 +46,20 @@ def uploaded_file_id(file: str = "file") -> Column:
     return F.substring_index(file, "/file_id=", -1).try_cast("bigint")
 
 
+def staged_file_of(path: str) -> str:
+    """The staged file that a path is, or is a piece of."""
+    return path.partition(_PIECE)[0]
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn a batch of ``Stage.watch_lines`` into the table that ``Stage.lines`` describes."""
+    # Many tasks may read one file, but each reads its own block of it in order.
+    placed = lines.withColumn("row", F.monotonically_increasing_id())
+    numbering = OrderedScan(["file"], ["piece", "block", "row"], running_sums={"line_no": F.lit(1)})
+    file_id = F.coalesce(uploaded_file_id(), F.xxhash64("file")).alias("file_id")
+    return numbering.over(placed).select(file_id, "line_no", "arrived_at", "line", "file")
+
+
 class Stage:
     """An existing folder of CSV files in one format."""
 
@@ -58,27 +77,42 @@ class Stage:
         return cls(spark, path, csv_format)
 
     def upload(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> None:
-        """Write a table of lines as files, one per ``file_id``, ending each line in a line feed."""
+        """Write a table of lines as files, one per ``file_id``, ending each line in a line feed.
+
+        The files are written out of sight and revealed by one rename, so a load sees all or none.
+        """
         first_line = F.lit(1)
         if self.format.header_lines:
             lines = with_first_record_line(lines)
             first_line = F.coalesce("first_record_line", first_line)
         piece = F.greatest(F.floor((F.col("line_no") - first_line) / lines_per_piece), F.lit(0))
+        in_piece = Window.partitionBy("file_id", "piece").orderBy("line_no")
+        opener = F.when((F.col("piece") > 0) & (F.row_number().over(in_piece) == 1), _CONTINUED)
+        delivery = uuid.uuid4().hex
         # Creating files is the slow part even when they are small, so tasks must not be merged.
-        tasks = fixed_partitions(self.spark)
         (
             lines.withColumn("piece", piece)
-            .repartition(tasks, "file_id", "piece")
+            .repartition(fixed_partitions(self.spark), "file_id", "piece")
+            .withColumn("line", F.concat_ws("\n", opener, "line"))
             .sortWithinPartitions("file_id", "piece", "line_no")
             .select("file_id", "piece", "line")
-            .write.mode("append")
-            .partitionBy("file_id", "piece")
-            .text(self.path, compression="none", lineSep="\n")
+            .write.partitionBy("file_id", "piece")
+            .text(f"{self.path}/_incoming/{delivery}", compression="none", lineSep="\n")
+        )
+        folders.move(self.spark, f"{self.path}/_incoming/{delivery}", f"{self.path}/{delivery}")
+
+    def listing(self) -> list[File]:
+        """The plain files and pieces that the stage holds at the moment of the call."""
+        return folders.files_below(self.spark, self.path, skip=_NOT_STAGED.fullmatch)
+
+    def files(self, listing: Sequence[File] | None = None) -> DataFrame:
+        """``file``, ``size_bytes`` and ``modified_at`` of each staged file. None is opened."""
+        parts = files_table(self.spark, self.listing() if listing is None else listing)
+        opener = F.when(_piece_number("path") > 0, len(_CONTINUED) + 1).otherwise(0)
+        return parts.groupBy(_staged_file("path")).agg(
+            F.sum(F.col("size") - opener).alias("size_bytes"),
+            F.timestamp_millis(F.max("modified")).alias("modified_at"),
         )
-
-    def files(self) -> DataFrame:
-        """The files that the stage holds at the moment of the call; see ``list_files``."""
-        return list_files(self.spark, self.path)
 
     def lines(self) -> DataFrame:
         """The reverse of ``upload``: every line with its ``file``, for checks that name lines.
@@ -86,53 +120,72 @@ class Stage:
         A file that ``upload`` did not write gets a hash of its path as its ``file_id``.
         ``arrived_at`` is when the file was last modified, in the session's time zone.
         """
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        text = reader.text(self.path, lineSep=self.format.line_end)
-        path = F.col("_metadata.file_path")
-        # Many tasks may read one file, but each reads its own block of it in order.
-        place = {
-            "piece": _piece_number(path),
-            "block": F.col("_metadata.file_block_start"),
-            "row": F.monotonically_increasing_id(),
-        }
-        arrived_at = F.col("_metadata.file_modification_time").cast(TIME)
-        placed = text.withColumns({"file": _whole_file(path), "arrived_at": arrived_at, **place})
-        numbering = OrderedScan(["file"], list(place), running_sums={"line_no": F.lit(1)})
-        return numbering.over(placed).select(
-            F.coalesce(uploaded_file_id(), F.xxhash64("file")).alias("file_id"),
-            "line_no",
-            "arrived_at",
-            F.col("value").alias("line"),
-            "file",
-        )
+        text = read_files(self.spark, lambda: self._as_text(self.spark.read), self.listing())
+        return number_lines(_placed_lines(text))
 
-    def read(self) -> DataFrame:
-        """Every record: the ``file`` it came from, then its fields as text."""
-        return self._records(lambda: self.spark.read)
+    def read(self, listing: Sequence[File] | None = None) -> DataFrame:
+        """Every record, or those of the listed files: its ``file``, then its fields as text."""
+        files = self.listing() if listing is None else listing
+        return self._records(read_files(self.spark, lambda: self._reader(self.spark.read), files))
 
-    def watch(self) -> DataFrame:
-        """Like ``read``, but as a stream of the files that arrive."""
-        return self._records(lambda: self.spark.readStream.options(**ANY_FILE_AGE))
+    def watch(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """Like ``read``, but as a stream of the files that arrive.
 
-    def _records(self, new_reader: Callable) -> DataFrame:
-        path = F.col("_metadata.file_path")
-
-        def scan(header: bool, chosen: Column) -> DataFrame:
-            reader = new_reader().schema(self.format.text_schema)
-            options = self.format.file_options | {"header": header, "recursiveFileLookup": True}
-            files = reader.options(**options).csv(self.path).where(chosen)
-            return files.select(_whole_file(path).alias("file"), "*")
-
-        if not self.format.header_lines:
-            return scan(False, F.lit(True))
-        continues_a_file = path.contains(_PIECE) & ~path.contains(f"{_PIECE}0/")
-        return scan(True, ~continues_a_file).union(scan(False, continues_a_file))
+        Spark's streams do not see names that start with ``_`` or a dot. ``max_batch_bytes`` spreads
+        a backlog over several batches, which may part the pieces of a file.
+        """
+        limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+        return self._records(self._stream(self._reader(self.spark.readStream).options(**limit)))
+
+    def is_watched(self, file: File) -> bool:
+        """Whether a stream sees this file of the listing."""
+        return not any(map(folders.is_hidden, file.path.removeprefix(self.path).split("/")))
+
+    def watch_lines(self) -> DataFrame:
+        """The lines of arriving files as a stream. ``number_lines`` completes each of its batches."""
+        return _placed_lines(self._stream(self._as_text(self.spark.readStream)))
+
+    def _stream(self, reader: DataStreamReader) -> DataFrame:
+        arriving = reader.options(**ANY_FILE_AGE, recursiveFileLookup=True).load(self.path)
+        return arriving.select("*", "_metadata", scanned_path().alias(FILE_PATH))
+
+    def _as_text(self, reader: DataFrameReader | DataStreamReader):
+        line_end = {"lineSep": self.format.line_end} if self.format.line_end else {}
+        return reader.format("text").schema("line string").options(**line_end)
+
+    def _reader(self, reader: DataFrameReader | DataStreamReader):
+        """A reader of the lines below each header, or of the fields of multi-line records."""
+        if not self.format.header_lines and not self.format.multi_line:
+            return self._as_text(reader)
+        reader = reader.format("csv").options(**self.format.reader_options)
+        if self.format.multi_line:
+            return reader.schema(self.format.text_schema)
+        return reader.schema("line string").options(**_WHOLE_LINES)
+
+    def _records(self, scanned: DataFrame) -> DataFrame:
+        values = scanned.drop("_metadata", FILE_PATH).columns
+        own = scanned.where(~scanned[0].eqNullSafe(_CONTINUED))
+        rows = own.select(_staged_file(FILE_PATH), *values)
+        if self.format.multi_line:
+            return rows
+        lines = rows.where(is_record()).withColumnRenamed("line", "_line")
+        return with_csv_fields(lines, F.col("_line"), self.format).drop("_line")
+
+
+def _placed_lines(text: DataFrame) -> DataFrame:
+    return text.where(F.col("line") != _CONTINUED).select(
+        _staged_file(FILE_PATH),
+        _piece_number(FILE_PATH).alias("piece"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").cast(TIME).alias("arrived_at"),
+        "line",
+    )
 
 
-def _whole_file(path: Column) -> Column:
-    return F.substring_index(path, _PIECE, 1)
+def _staged_file(path: str) -> Column:
+    return F.substring_index(path, _PIECE, 1).alias("file")
 
 
-def _piece_number(path: Column) -> Column:
+def _piece_number(path: str) -> Column:
     """Null for a plain file."""
     return F.substring_index(F.substring_index(path, _PIECE, -1), "/", 1).try_cast("bigint")

@@ -1,28 +1,32 @@
 """Upserts into plain Parquet, at the cost of the changed rows rather than of the whole table."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.operators.keyed import join_on, latest_per_key
-from spokehouse.operators.months import Months
 from spokehouse.sources.batch_table import BATCH_ID, BatchTable
+from spokehouse.sources.partitioning import Partitioning
 from spokehouse.workspace import cached
 
 _SEED_BATCH = -1
 
+# Folders of a table, each as its batch and its partition.
+_Parts = list[tuple[int, int]]
+
 
 class UpsertTable:
-    """A snapshot of a table, and the batches of rows that were upserted since.
+    """For each partition of a table, a snapshot and the batches of rows that were upserted since.
 
     Of the rows with one key, reading picks the one with the greatest ``version`` columns, and
-    then the newest batch. An old row that arrives late thus never overrides a newer one. After
-    ``compact_after`` batches, the result is stored as the next snapshot.
+    then the newest batch. An old row that arrives late thus never overrides a newer one.
 
-    If one of the keys is a time, name it in ``by_month_of``. Files are then partitioned by its
-    month, and looking some keys up reads only their months.
+    The ``partitioning`` must depend on the keys alone. Looking keys up reads only their partitions,
+    and a partition gets a new snapshot once ``compact_after`` batches have touched it. The files of
+    all other partitions stay as they are.
     """
 
     def __init__(
@@ -33,14 +37,14 @@ class UpsertTable:
         keys: Sequence[str],
         version: Sequence[str] = (),
         compact_after: int = 16,
-        by_month_of: str | None = None,
+        partitioning: Partitioning | None = None,
     ):
         self.keys = list(keys)
         self._version = list(version)
         self._compact_after = compact_after
-        self._by_month_of = by_month_of
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema, by_month_of)
-        self._upserts = BatchTable(spark, f"{path}/upserts", schema, by_month_of)
+        self._partitioning = partitioning or Partitioning.single()
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema, self._partitioning)
+        self._upserts = BatchTable(spark, f"{path}/upserts", schema, self._partitioning)
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Store the starting rows, once, and return them as stored.
@@ -61,8 +65,7 @@ class UpsertTable:
         if batch_id is None:
             batch_id = self._upserts.next_batch_id()
         stored = self._upserts.write(rows, batch_id)
-        if len(self._live_batches()[1]) >= self._compact_after:
-            self.compact()
+        self.compact(self._compact_after)
         return stored
 
     def accumulate(self, additions: DataFrame, batch_id: int, *aggregates: Column) -> None:
@@ -73,41 +76,58 @@ class UpsertTable:
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a batch; with ``only``, just those rows' keys."""
-        snapshot_ids, upsert_ids = self._live_batches(before)
-        can_prune = only is not None and self._by_month_of in self.keys
-        months = Months.of(only, self._by_month_of) if can_prune else None
-        snapshot = self._snapshots.scan(snapshot_ids, months)
-        upserts = self._upserts.scan(upsert_ids, months)
-        if only is not None:
-            snapshot = join_on(snapshot, only, self.keys, "left_semi")
-            upserts = join_on(upserts, only, self.keys, "left_semi")
-        if not upsert_ids:
-            return snapshot.drop(BATCH_ID)
-        rivals = upserts
-        if self._version:
-            versioned = snapshot.where(F.isnotnull(self._version[0]))
-            rivals = rivals.union(join_on(versioned, upserts, self.keys, "left_semi"))
-        winners = latest_per_key(rivals, self.keys, [*self._version, BATCH_ID])
-        return join_on(snapshot, upserts, self.keys, "left_anti").union(winners).drop(BATCH_ID)
+        partitions = None if only is None else self._partitioning.touched_by(only)
+        return self._merged(*self._live_parts(before, partitions), only)
 
-    def compact(self) -> None:
-        """Store the current table as a snapshot, which makes reading it a plain scan again."""
-        _, upsert_ids = self._live_batches()
-        if upsert_ids:
-            self._snapshots.write(self.read(), upsert_ids[-1])
+    def compact(self, touched: int = 1) -> None:
+        """Store new snapshots of the partitions that at least so many batches have ``touched``.
+
+        Reading those is a plain scan again. There is at most one compaction per upsert.
+        """
+        batches = Counter(partition for _, partition in self._live_parts()[1])
+        if due := {partition for partition, count in batches.items() if count >= touched}:
+            merged = self._merged(*self._live_parts(partitions=due))
+            self._snapshots.write(merged, self._upserts.next_batch_id() - 1)
 
     def superseded_folders(self) -> list[str]:
         """The folders that a retention job may delete.
 
-        One older snapshot is spared, with the upserts after it, for a batch that is repeated.
+        All that was live before the latest compaction is spared, for a batch that is repeated.
         """
-        snapshot_ids = self._snapshots.batches()
-        if len(snapshot_ids) < 2:
-            return []
-        folded = self._upserts.batches(before=snapshot_ids[-2] + 1)
-        return [*map(self._snapshots.folder, snapshot_ids[:-2]), *map(self._upserts.folder, folded)]
-
-    def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshot_ids = self._snapshots.batches(before)[-1:]
-        folded = max(snapshot_ids, default=_SEED_BATCH)
-        return snapshot_ids, [n for n in self._upserts.batches(before) if n > folded]
+        latest, superseded = self._snapshots.next_batch_id() - 1, []
+        for table, live in zip((self._snapshots, self._upserts), self._live_parts(before=latest)):
+            for batch_id in table.batches(before=latest):
+                parts = set(table.parts([batch_id]))
+                unused = [(batch_id,)] if parts.isdisjoint(live) else sorted(parts.difference(live))
+                superseded += [table.folder(*part) for part in unused]
+        return superseded
+
+    def _live_parts(
+        self, before: int | None = None, partitions: Collection[int] | None = None
+    ) -> tuple[_Parts, _Parts]:
+        """Each partition's newest snapshot, and the upserts after it."""
+        snapshots = self._snapshots.parts(self._snapshots.batches(before), partitions)
+        newest = {partition: batch_id for batch_id, partition in snapshots}
+        upserts = self._upserts.parts(self._upserts.batches(before), partitions)
+        return (
+            [(batch_id, partition) for partition, batch_id in newest.items()],
+            [(n, partition) for n, partition in upserts if n > newest.get(partition, _SEED_BATCH)],
+        )
+
+    def _merged(self, stored: _Parts, upserted: _Parts, only: DataFrame | None = None) -> DataFrame:
+        """The snapshot's rows pass through a single join, so that Spark can split a hot key."""
+        snapshot, upserts = self._snapshots.scan_parts(stored), self._upserts.scan_parts(upserted)
+        if only is None:
+            unchanged = join_on(snapshot, upserts, self.keys, "left_anti")
+        else:
+            named = only.select(*self.keys).unionByName(upserts, allowMissingColumns=True)
+            news = named.groupBy(*self.keys).agg(F.count(BATCH_ID).alias("_upserts"))
+            unchanged = join_on(snapshot, news.where("_upserts = 0"), self.keys, "left_semi")
+        if not upserted:
+            return unchanged.drop(BATCH_ID)
+        rivals = upserts if only is None else join_on(upserts, only, self.keys, "left_semi")
+        if self._version:
+            versioned = snapshot.where(F.isnotnull(self._version[0]))
+            rivals = rivals.union(join_on(versioned, rivals, self.keys, "left_semi"))
+        winners = latest_per_key(rivals, self.keys, [*self._version, BATCH_ID])
+        return unchanged.union(winners).drop(BATCH_ID)

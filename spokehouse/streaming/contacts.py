@@ -8,6 +8,8 @@ from spokehouse.functions.emails import domain_or_label
 from spokehouse.operators.keyed import latest_per_key
 from spokehouse.operators.lines import ARRIVAL_ORDER, split_fields
 from spokehouse.schemas import CONTACT_COLUMNS, CONTACTS, NUMBER, TIME, columns, combined
+from spokehouse.sources.partitioning import Partitioning
+from spokehouse.sources.stage import Stage, number_lines
 from spokehouse.sources.upsert_table import UpsertTable
 from spokehouse.streaming.job import BatchwiseJob, LiveAggregate
 
@@ -30,8 +32,14 @@ class LatestContacts(BatchwiseJob):
 
     def __init__(self, lines: DataFrame, folder: str):
         super().__init__(lines, folder)
-        path = f"{folder}/contacts"
-        self._table = UpsertTable(self.spark, path, _LATEST_CONTACTS, ["id"], ARRIVAL_ORDER)
+        self._table = UpsertTable(
+            self.spark,
+            f"{folder}/contacts",
+            _LATEST_CONTACTS,
+            keys=["id"],
+            version=ARRIVAL_ORDER,
+            partitioning=Partitioning.by_id_range("id"),
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         records = split_fields(batch, CONTACT_CSV).select(*_LATEST_CONTACTS.names)
@@ -41,3 +49,13 @@ class LatestContacts(BatchwiseJob):
     def read(self) -> DataFrame:
         """One row per id, with the time at which its record arrived as ``updated_at``."""
         return self._table.read().select(*CONTACT_COLUMNS, F.col("arrived_at").alias("updated_at"))
+
+
+class LatestStagedContacts(LatestContacts):
+    """``LatestContacts`` for the CSV files of a stage. A file arrives when it was last modified."""
+
+    def __init__(self, stage: Stage, folder: str):
+        super().__init__(stage.watch_lines(), folder)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(number_lines(batch), batch_id)

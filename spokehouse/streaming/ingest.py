@@ -1,44 +1,108 @@
 """Load the CSV files of a stage into tables, each file exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.folders import File
+from spokehouse.functions.csv_fields import TOO_FEW, TOO_MANY
 from spokehouse.operators.keyed import broadcast_if_few
 from spokehouse.operators.validation import SKIPPED, convert_fields, file_outcome
-from spokehouse.schemas import NUMBER, TEXT, columns
+from spokehouse.schemas import NUMBER, TEXT, columns, combined
 from spokehouse.sources.batch_table import BatchTable
 from spokehouse.sources.catalog import name_folder
-from spokehouse.sources.stage import Stage
-from spokehouse.streaming.job import AppendToFolder, BatchwiseJob, StreamJob
+from spokehouse.sources.file_lists import FileBatches
+from spokehouse.sources.stage import Stage, staged_file_of
+from spokehouse.streaming.job import AppendToFolder, StreamJob
 
-_FILE_OUTCOMES = columns(
-    file=TEXT, status=TEXT, rows_parsed=NUMBER, rows_loaded=NUMBER, bad_lines=NUMBER
-)
+_COUNTS = ("size_bytes", "rows_parsed", "rows_loaded", "bad_lines", "short_rows", "long_rows")
+_FILE_OUTCOMES = columns(file=TEXT, status=TEXT, **dict.fromkeys(_COUNTS, NUMBER))
 
 
-class BulkLoad(BatchwiseJob):
-    """Appends staged files to a typed table, leaving out every file that holds a bad value.
+class BulkLoad:
+    """Appends staged files to a typed table, leaving out every file that holds a bad record.
 
-    The checkpoint remembers each file that was read, so none is loaded twice. A skipped file
-    is loaded by staging a corrected copy under a new name. ``outcomes`` says what became of each.
+    Every listed file is taken once and gets exactly one row in ``outcomes``, even if it is empty.
+    A skipped file is loaded by staging a corrected copy under a new name. With ``max_batch_bytes``,
+    a backlog is loaded in several batches of whole files. With ``with_file``, the table also tells
+    which ``file`` each row came from.
     """
 
-    def __init__(self, stage: Stage, folder: str, table_name: str):
-        super().__init__(convert_fields(stage.watch(), stage.format.schema), folder)
+    def __init__(
+        self,
+        stage: Stage,
+        folder: str,
+        table_name: str,
+        max_batch_bytes: int | None = None,
+        with_file: bool = False,
+    ):
+        self.spark = stage.spark
         self.table_name = table_name
-        self.rows = BatchTable(self.spark, f"{folder}/rows", stage.format.schema)
+        schema = combined(stage.format.schema, columns(file=TEXT) if with_file else columns())
+        self.rows = BatchTable(self.spark, f"{folder}/rows", schema)
         self.outcomes = BatchTable(self.spark, f"{folder}/outcomes", _FILE_OUTCOMES)
         self.rows.publish(table_name)
+        self._stage = stage
+        self._folder = folder
+        self._batches = FileBatches(self.spark, f"{folder}/files")
+        self._max_batch_bytes = max_batch_bytes
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.load(batch, batch_id)
+    def run(self) -> None:
+        """Load what has arrived since the last run. An idle run writes nothing."""
+        if self.outcomes.next_batch_id() > self._batches.next_batch_id():
+            # Batch ids would start again, and the tables would take new batches for repeats.
+            raise FileNotFoundError(f"{self._folder}/files is gone; restore it or start anew")
+        listing = self._stage.listing()
+        for batch_id, files in self._batches.deal(listing, self._max_batch_bytes, staged_file_of):
+            self.load(files, batch_id)
+
+    def start(self, every: str = "1 minute") -> StreamingQuery:
+        """Keep running in the background, at most once a second and at the given interval."""
+        ticks = self.spark.readStream.format("rate").load().writeStream
+        runs = ticks.foreachBatch(lambda *_: self.run()).trigger(processingTime=every)
+        return runs.option("checkpointLocation", f"{self._folder}/clock").start()
+
+    def audit(self) -> DataFrame:
+        """Every staged file with its outcome, and with the rows that the table really has of it.
+
+        A file without records is 'EMPTY', and one that no run has taken yet is 'PENDING'. The load
+        must be one ``with_file``.
+        """
+        landed = self.spark.table(self.table_name).groupBy("file").agg(F.count("*").alias("landed"))
+        outcomes = self.outcomes.read().drop("size_bytes")
+        status = F.when(F.col("rows_parsed") == 0, "EMPTY").otherwise(F.col("status"))
+        files = self._stage.files().join(outcomes, "file", "left").join(landed, "file", "left")
+        return files.select(
+            F.substring_index("file", "/", -1).alias("file_name"),
+            "size_bytes",
+            F.coalesce(status, F.lit("PENDING")).alias("status"),
+            "rows_parsed",
+            "short_rows",
+            "long_rows",
+            F.zeroifnull("landed").alias("rows_loaded"),
+        )
 
-    def load(self, records: DataFrame, batch_id: int) -> DataFrame:
+    def load(self, files: Sequence[File], batch_id: int) -> DataFrame:
         """Check a batch's files in one pass and load the good ones in a second; return their rows.
 
         As long as the bad files are few, the rows get to the table without a shuffle.
         """
-        outcomes = records.groupBy("file").agg(*file_outcome(F.count("*"), F.count("error_column")))
+        records = convert_fields(self._stage.read(files), self._stage.format.schema)
+        error = F.col("error_column")
+        # Each file's own row, which is the one with a size, stands in for files without records.
+        outcomes = (
+            records.select("file", error)
+            .unionByName(self._stage.files(files), allowMissingColumns=True)
+            .groupBy("file")
+            .agg(
+                *file_outcome(F.count_if(F.isnull("size_bytes")), F.count(error)),
+                F.max("size_bytes").alias("size_bytes"),
+                F.count_if(error == TOO_FEW).alias("short_rows"),
+                F.count_if(error == TOO_MANY).alias("long_rows"),
+            )
+        )
         skipped = self.outcomes.write(outcomes, batch_id).where(F.col("status") == SKIPPED)
         good = records.join(broadcast_if_few(skipped.select("file")), "file", "left_anti")
         return self.rows.write(good, batch_id)
@@ -69,9 +133,10 @@ class IngestLedger:
         """Run the job and record its files.
 
         The record is a listing taken before the run and stored after it. It covers files without
-        any record too, and never names a file that is not loaded.
+        any record too, and never names a file that is not loaded: one whose name hides it from
+        Spark's streams stays pending until it is renamed.
         """
-        present = self._stage.files()
+        present = self._stage.files(list(filter(self._stage.is_watched, self._stage.listing())))
         self._job.run()
         new_files = present.join(self._loaded.read(), "file", "left_anti")
         if not new_files.isEmpty():

@@ -1,9 +1,12 @@
 """One restartable entry point, from staged trip files to the published reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.csv_format import TRIP_CSV, CsvFormat
+from spokehouse.folders import File
 from spokehouse.schemas import NUMBER
 from spokehouse.sources.stage import Stage
 from spokehouse.sources.views import publish_monthly_summary
@@ -39,9 +42,10 @@ class TripReports(BulkLoad):
         self.facts.fact.publish(f"{database}.fact_rides")
         self.facts.log.publish(f"{database}.log_fact_rides")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        trips = self.load(batch, batch_id)
+    def load(self, files: Sequence[File], batch_id: int) -> DataFrame:
+        trips = super().load(files, batch_id)
         if not trips.isEmpty():
             load_no = F.lit(batch_id + 1).cast(NUMBER)
             self.facts.append_fact(trips.withColumn("load_no", load_no), batch_id)
             self.facts.append_log(batch_id)
+        return trips

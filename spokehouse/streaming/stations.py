@@ -8,6 +8,7 @@ from spokehouse.functions.times import days, hour_start
 from spokehouse.operators.nesting import STATION_DAY, TRIP_IN_BRIEF, collected_trips, trip_elements
 from spokehouse.schemas import NUMBER, TEXT, TIME, columns
 from spokehouse.sources.batch_table import BatchTable
+from spokehouse.sources.partitioning import Partitioning
 from spokehouse.sources.upsert_table import UpsertTable
 from spokehouse.streaming.job import BatchwiseJob
 
@@ -26,7 +27,8 @@ class LiveStationDocuments(BatchwiseJob):
     def __init__(self, trips: DataFrame, folder: str, shape: Shape = TRIP_IN_BRIEF):
         super().__init__(trip_elements(trips, shape, "load_no"), folder)
         path, schema = f"{folder}/documents", self._nest(self.source).schema
-        self._documents = UpsertTable(self.spark, path, schema, STATION_DAY, by_month_of="day")
+        months = Partitioning.by_month("day")
+        self._documents = UpsertTable(self.spark, path, schema, STATION_DAY, partitioning=months)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._documents.accumulate(

@@ -8,10 +8,10 @@ from spokehouse.functions.objects import json_text
 from spokehouse.functions.times import month_start
 from spokehouse.operators.changes import is_delete
 from spokehouse.operators.facts import TOTALS, as_fact, monthly_totals, summed_totals, taken_back
-from spokehouse.operators.months import Months
 from spokehouse.schemas import NUMBER, TIME, TRIP_COLUMNS, TRIPS, columns, combined
 from spokehouse.sources.batch_table import BatchTable
 from spokehouse.sources.merge_targets import ChangeFeedTarget
+from spokehouse.sources.partitioning import Partitioning
 from spokehouse.streaming.job import AggregatingJob, BatchwiseJob
 from spokehouse.streaming.novelty import is_new_group, with_batch_time
 from spokehouse.workspace import cached
@@ -75,10 +75,11 @@ class DistinctTrips(BatchwiseJob):
 
     def __init__(self, trips: DataFrame, folder: str):
         super().__init__(trips, folder)
-        self._stored = BatchTable(self.spark, f"{folder}/trips", _DISTINCT_TRIPS, "starttime")
+        months = Partitioning.by_month("starttime")
+        self._stored = BatchTable(self.spark, f"{folder}/trips", _DISTINCT_TRIPS, months)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self._stored.read(before=batch_id, months=Months.of(batch, "starttime"))
+        seen = self._stored.read(before=batch_id, near=batch)
         fingerprint = F.unhex(F.sha2(json_text(F.struct(*TRIP_COLUMNS)), 256))
         unseen = (
             batch.groupBy(*TRIP_COLUMNS)
@@ -97,7 +98,8 @@ class FactUnderChanges(BatchwiseJob):
     """Keeps the monthly fact of ``trips`` right under a stream of inserts, updates and deletes.
 
     It stores what each trip contributes. A batch takes back the contributions of the trips that
-    it changes and adds their new ones; the other trips are never aggregated again.
+    it changes and adds their new ones; the other trips are never aggregated again, and ranges of ids
+    without a change are not even read.
     """
 
     def __init__(self, changes: DataFrame, folder: str, trips: DataFrame):

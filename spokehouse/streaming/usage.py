@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.times import month_start
 from spokehouse.operators.usage import CONSUMER_QUOTA, CREDITS, Quota, summed_credits
 from spokehouse.schemas import NUMBER, TEXT, TIME, columns
+from spokehouse.sources.partitioning import Partitioning
 from spokehouse.sources.upsert_table import UpsertTable
 from spokehouse.streaming.job import AggregatingJob
 from spokehouse.streaming.novelty import first_sightings
@@ -25,8 +26,8 @@ class UsageAlerts(AggregatingJob):
     def __init__(self, usage: DataFrame, folder: str, quota: Quota = CONSUMER_QUOTA):
         readings = usage.select("usage_id", "consumer_id", "used_at", "credits")
         super().__init__(first_sightings(readings.where(F.isnotnull("consumer_id"))), folder)
-        path = f"{folder}/standings"
-        self._standings = UpsertTable(self.spark, path, _STANDINGS, _KEYS, by_month_of="month")
+        path, months = f"{folder}/standings", Partitioning.by_month("month")
+        self._standings = UpsertTable(self.spark, path, _STANDINGS, _KEYS, partitioning=months)
         self._quota = quota
 
     def is_published(self, batch_id: int) -> bool:

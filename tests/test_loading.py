@@ -4,15 +4,19 @@ import gzip
 import os
 import random
 import shutil
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse import folders
 from spokehouse.csv_format import CONTACT_CSV, TRIP_CSV
 from spokehouse.operators.lines import duplicate_files, split_fields
+from spokehouse.operators.validation import check_lines, file_report
 from spokehouse.session import overridden
 from spokehouse.sources.stage import Stage, uploaded_file_id
+from spokehouse.streaming.contacts import LatestStagedContacts
 from spokehouse.streaming.ingest import BulkLoad, IngestLedger, LandingIngest, backlog
 from spokehouse.streaming.reports import load_and_report
 from spokehouse.workspace import new_database
@@ -36,14 +40,14 @@ def stage_folder(tmp_path):
     return folder
 
 
-def bulk_load(spark, stage_folder):
-    stage = Stage(spark, str(stage_folder), TRIP_CSV)
+def bulk_load(spark, stage_folder, csv_format=TRIP_CSV, **options):
+    stage = Stage(spark, str(stage_folder), csv_format)
     table = f"{new_database(spark, 'test')}.trips"
-    return BulkLoad(stage, str(stage_folder.parent / "load"), table)
+    return BulkLoad(stage, str(stage_folder.parent / "load"), table, **options)
 
 
-def test_any_text_survives_both_csv_parsers(spark, stage_folder):
-    chance, letters = random.Random(1), "a,\"\\ \t#'é😀"
+def test_any_text_survives_both_routes(spark, stage_folder):
+    chance, letters = random.Random(1), "a,\"\\ \t#'é😀\x00\ufeff\uffff"
     records = [
         [str(n), *("".join(chance.choices(letters, k=chance.randrange(5))) for _ in range(5))]
         for n in range(3000)
@@ -75,7 +79,7 @@ def test_file_in_pieces_has_one_header_and_one_size(spark, stage_folder):
     lines = ["", "", "", " ", "header", *map(str, range(10))]
     stage = Stage(spark, str(stage_folder), CONTACT_CSV)
     stage.upload(lines_of(spark, {-5: lines}), lines_per_piece=3)
-    assert len(list(stage_folder.glob("file_id=-5/piece=*"))) == 4
+    assert len(list(stage_folder.glob("*/file_id=-5/piece=*"))) == 4
     assert sorted(column(stage.read(), "id")) == lines[5:]
     size = sum(len(line) + 1 for line in lines)
     assert stage.files().select(uploaded_file_id(), "size_bytes").collect() == [(-5, size)]
@@ -174,3 +178,102 @@ def test_copies_need_equal_lines_in_equal_order(spark, many_tasks):
     files = {1: long, 2: swapped, 3: long, 4: long + [""], 5: ["a", "b"], 6: ["ab"], 7: ["a", "B"]}
     copies = duplicate_files(lines_of(spark, files)).where("is_copy")
     assert copies.select("file_id", "original_file_id").collect() == [(3, 1)]
+
+
+@pytest.mark.parametrize("header_lines", [0, 1])
+def test_width_cuts_and_odd_characters_read_alike_on_both_routes(spark, stage_folder, header_lines):
+    records = {
+        "wide" + "," * 21_003: ("wide", None),
+        '"wide, too",x' + ',""' * 21_003: ("wide, too", "x"),
+        "a\uffffb,c": ("a\uffffb", "c"),
+        "\ufeffmarked": ("\ufeffmarked", None),
+        '"open,end': ('"open', "end"),
+    }
+    csv_format = replace(CONTACT_CSV, header_lines=header_lines)
+    lines = lines_of(spark, {1: ["\ufefffirst", *records]})
+    stage = Stage(spark, str(stage_folder), csv_format)
+    stage.upload(lines, lines_per_piece=1)
+    expected = bag([("first", None), *records.values()][header_lines:])
+    assert bag(stage.read().select("id", "first_name")) == expected
+    assert bag(split_fields(lines, csv_format).select("id", "first_name")) == expected
+
+
+def test_load_during_an_upload_takes_nothing_of_it(spark, stage_folder, monkeypatch):
+    load, reveal = bulk_load(spark, stage_folder), folders.move
+
+    def load_then_reveal(*arguments):
+        load.run()
+        assert load.outcomes.read().isEmpty()
+        reveal(*arguments)
+
+    monkeypatch.setattr(folders, "move", load_then_reveal)
+    lines = lines_of(spark, {1: ["1", "2", "\ufeff3"], 2: ["4", "5", "6"], 3: ["", " "]})
+    Stage(spark, str(stage_folder), TRIP_CSV).upload(lines, lines_per_piece=2)
+    load.run()
+    counts = ["status", "rows_parsed", "rows_loaded", "bad_lines"]
+    expected = bag([(1, "SKIPPED", 3, 0, 1), (2, "LOADED", 3, 3, 0), (3, "LOADED", 0, 0, 0)])
+    assert bag(load.outcomes.read().select(uploaded_file_id(), *counts)) == expected
+    assert bag(file_report(lines, TRIP_CSV).select("file_id", *counts)) == expected
+
+
+def test_strict_load_accounts_for_every_file_whatever_its_name(spark, stage_folder):
+    good = 'header\n1,"a,b",,,,\n'
+    names = ["_late 100%.csv", ".dot", "a [1]+{é}*?.csv"]
+    files = {**dict.fromkeys(names, good), "empty.csv": "", "ragged.csv": good + "1,2\n,,,,,,\n3\n"}
+    for name, text in {**files, "_SUCCESS": "", "half.csv._COPYING_": good}.items():
+        (stage_folder / name).write_text(text)
+    (stage_folder / "_packed.csv.gz").write_bytes(gzip.compress(good.encode()))
+    strict = replace(CONTACT_CSV, strict_columns=True)
+    load = bulk_load(spark, stage_folder, strict, with_file=True, max_batch_bytes=60)
+    load.run()
+    load.run()
+    (stage_folder / "new.csv").write_text(good)
+    assert len(load.rows.batches()) == 2
+    assert bag(load.audit().drop("size_bytes")) == bag(
+        [(name, "LOADED", 1, 0, 0, 1) for name in [*names, "_packed.csv.gz"]]
+        + [("empty.csv", "EMPTY", 0, 0, 0, 0), ("ragged.csv", "SKIPPED", 4, 2, 1, 0)]
+        + [("new.csv", "PENDING", None, None, None, 0)]
+    )
+    checked = check_lines(lines_of(spark, {1: files["ragged.csv"].split()}), strict)
+    errors = column(checked.orderBy("line_no"), "error_column")
+    assert errors == [None, "(too few fields)", "(too many fields)", "(too few fields)"]
+
+
+def test_started_load_picks_up_files(spark, stage_folder):
+    load = bulk_load(spark, stage_folder)
+    query = load.start(every="1 second")
+    try:
+        Stage(spark, str(stage_folder), TRIP_CSV).upload(lines_of(spark, {1: ["7"]}))
+        deadline = time.monotonic() + 120
+        while not load.rows.batches() and time.monotonic() < deadline:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert column(load.rows.read(), "trip_id") == [7]
+
+
+def test_load_refuses_to_go_on_without_its_record_of_files(spark, stage_folder, tmp_path):
+    (stage_folder / "one.csv").write_text("1\n")
+    load = bulk_load(spark, stage_folder)
+    load.run()
+    (tmp_path / "load" / "files").rename(tmp_path / "mislaid")
+    with pytest.raises(FileNotFoundError, match="restore it"):
+        load.run()
+
+
+def test_file_that_streams_cannot_see_stays_pending(spark, stage_folder, tmp_path):
+    (stage_folder / "_late.csv").write_text("id\n1\n")
+    stage, table = Stage(spark, str(stage_folder), CONTACT_CSV), f"{new_database(spark, 'test')}.t"
+    ledger = IngestLedger(stage, LandingIngest(stage, str(tmp_path / "landing"), table))
+    ledger.run()
+    assert column(ledger.files(), "status") == ["pending"]
+
+
+def test_latest_contacts_follow_real_files(spark, stage_folder, tmp_path):
+    job = LatestStagedContacts(Stage(spark, str(stage_folder), CONTACT_CSV), str(tmp_path / "job"))
+    deliveries = {2 * 10**9: "id\n1,early\n1,late\n,nobody\n", 10**9: "id\n1,old\n2,only\n"}
+    for arrival, text in deliveries.items():
+        (stage_folder / f"{arrival}.csv").write_text(text)
+        os.utime(stage_folder / f"{arrival}.csv", (arrival, arrival))
+        job.run()
+    assert bag(job.read().select("id", "first_name")) == bag([("1", "late"), ("2", "only")])

@@ -36,12 +36,19 @@ def test_masked_columns_are_not_read(plan):
 @pytest.mark.parametrize(
     "job", [documents.flatten_documents, documents.path_extract, governance.mask_documents]
 )
-def test_json_is_parsed_once(plan, job):
-    assert plan(job).count("parseJson") == 1
+def test_ordinary_json_is_parsed_once_and_passes_no_python(plan, job):
+    ordinary, _, refused = plan(job).partition("FileScan")
+    assert ordinary.count("parseJson") == 1
+    assert "Python" not in ordinary
+    assert refused.index("ArrowEvalPython") < refused.rindex("parseJson")
 
 
-def test_csv_line_is_parsed_once(plan):
-    assert plan(loading.load_file_report).count("from_csv") == 1
+def test_csv_line_is_split_once(plan):
+    assert plan(loading.load_file_report).count("regexp_extract_all") == 1
+
+
+def test_nested_documents_are_not_built_again_for_the_result(plan):
+    assert "Exchange" not in plan(documents.nest_documents)
 
 
 def test_domain_function_needs_no_python(plan):

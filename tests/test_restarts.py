@@ -59,7 +59,7 @@ def despite_crashes(monkeypatch):
         for crashes in range(10):
             try:
                 action()
-            except StreamingQueryException as failure:
+            except (StreamingQueryException, RuntimeError) as failure:
                 assert "made-up crash" in str(failure)
             else:
                 assert crashes > 0

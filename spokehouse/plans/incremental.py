@@ -18,13 +18,14 @@ from spokehouse.plans.sql_parts import (
     WHOLE_MEAN_DURATION,
 )
 from spokehouse.schemas import TRIP_COLUMNS, TRIPS
+from spokehouse.sources import catalog
 from spokehouse.sources.datasets import read_table
 from spokehouse.sources.tracked_table import TrackedTable
-from spokehouse.streaming.facts import FactLoad, FactUpsert
+from spokehouse.streaming.facts import FactLoad, FactUpsert, NamedTableFact
 from spokehouse.streaming.replay import LoadReplay
 from spokehouse.streaming.stations import LiveStationDocuments, StationHours
 from spokehouse.streaming.trips import DistinctTrips, LiveMonthlySummary
-from spokehouse.workspace import new_folder
+from spokehouse.workspace import new_database, new_folder
 
 _STORED_FACT = f"{MONTH_TOTALS}, {WHOLE_MEAN_DURATION} AS avg_duration"
 _WITH_LATEST_EARLIER_START = """(
@@ -180,6 +181,44 @@ LOAD_HISTORY_SQL = f"""
     FROM {_WITH_LATEST_EARLIER_START} GROUP BY load_no"""
 
 
+def named_table_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow three ordinary inserts into the trips table with two independent trackers.
+
+    Tracker 'early' starts before the first insert and consumes after each. Tracker 'late' starts
+    after the first and consumes once, at the end. Neither counts the rows that it found at its
+    start. The result is their monthly facts.
+    """
+    table, folder = f"{new_database(spark, 'tracking')}.trips", new_folder(spark, "trackers")
+    catalog.create_table_as(table, read_table(spark, data_dir, "trips"))
+    loads = read_table(spark, data_dir, "trip_loads")
+
+    def insert(condition: str) -> None:
+        catalog.insert_into(table, loads.where(condition).select(*TRIP_COLUMNS))
+
+    def facts(name: str, job: NamedTableFact) -> DataFrame:
+        labels = F.lit(name).alias("tracker"), F.col("run_no").cast("int")
+        return job.fact.read().select(*labels, "month", "number_of_rides", "total_duration")
+
+    early = NamedTableFact(spark, table, f"{folder}/early")
+    insert("load_no <= 3")
+    early.run(1)
+    late = NamedTableFact(spark, table, f"{folder}/late")
+    insert("load_no BETWEEN 4 AND 6")
+    early.run(2)
+    insert("load_no > 6")
+    # A new job on the same folder carries on from the stored position.
+    early = NamedTableFact(spark, table, f"{folder}/early")
+    early.run(3)
+    late.run(3)
+    return facts("early", early).union(facts("late", late))
+
+
+NAMED_TABLE_TRACKING_SQL = f"""
+    SELECT 'early' AS tracker, if(load_no <= 3, 1, if(load_no <= 6, 2, 3)) AS run_no, {MONTH_TOTALS}
+    FROM trip_loads GROUP BY ALL
+    UNION ALL SELECT 'late', 3, {MONTH_TOTALS} FROM trip_loads WHERE load_no > 3 GROUP BY ALL"""
+
+
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each load into a fact table with one row per month, which late trips correct.
 

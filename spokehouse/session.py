@@ -37,6 +37,15 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return builder.config(map=chosen).getOrCreate()
 
 
+def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and some more, which leave ``spark`` unaffected."""
+    child = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - child.conf.getAll.items())
+    for name, value in (changed | dict(settings)).items():
+        child.conf.set(name, value)
+    return child
+
+
 def fixed_partitions(spark: SparkSession) -> int:
     """How many partitions to use where Spark cannot adapt their number to the data.
 

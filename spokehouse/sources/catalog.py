@@ -1,6 +1,7 @@
 """Named Parquet tables and views in Spark's catalog. Names may be short or qualified."""
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,24 @@ def name_folder(
             f"LOCATION {sql_string(location)}"
         )
         return
-    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
-    if json.loads(description).get("location") != location:
+    if describe(spark, name).get("location") != location:
         raise ValueError(f"{name} exists, but is not stored in {path}")
 
 
+def describe(spark: SparkSession, name: str) -> dict:
+    """A table's catalog entry."""
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
+    return json.loads(description)
+
+
+def plain_location(spark: SparkSession, name: str) -> str:
+    """The folder of a table that is nothing but the Parquet files in it."""
+    entry = describe(spark, name)
+    if entry.get("provider") != "parquet" or entry.keys() & {"partition_columns", "num_buckets"}:
+        raise ValueError(f"{name} is not a Parquet table without partitions and buckets")
+    return entry["location"]
+
+
 def create_table(spark: SparkSession, name: str, schema: StructType) -> None:
     """Create an empty table, replacing any table of that name."""
     drop_table(spark, name)
@@ -104,6 +118,19 @@ def get_property(spark: SparkSession, name: str, key: str) -> str:
     return bytes.fromhex(properties.get(key, "")).decode()
 
 
+def set_database_property(spark: SparkSession, database: str, key: str, value: str) -> None:
+    """Like ``set_property``, for a database."""
+    stored = value.encode().hex()
+    spark.sql(f"ALTER DATABASE {database} SET DBPROPERTIES ({sql_string(key)} = '{stored}')")
+
+
+def get_database_property(spark: SparkSession, database: str, key: str) -> str:
+    """What ``set_database_property`` stored, or the empty string."""
+    listed = dict(spark.sql(f"DESCRIBE DATABASE EXTENDED {database}").collect())["Properties"]
+    stored = re.search(rf"\({re.escape(key)},([0-9a-f]*)\)", listed)
+    return bytes.fromhex(stored[1]).decode() if stored else ""
+
+
 def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Name a query, replacing any view of that name. The query runs anew for every read."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

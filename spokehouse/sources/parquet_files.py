@@ -1,16 +1,31 @@
 """Exchange data with other systems as Parquet files, whose field names are upper case."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import quote
+
+import pyarrow.fs
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from spokehouse import folders
+from spokehouse.folders import File
 from spokehouse.functions.columns import exactly
 from spokehouse.literals import literal_rows
-from spokehouse.session import overridden
-from spokehouse.sources.catalog import insert_into
+from spokehouse.session import child_session
+from spokehouse.sources import catalog
+from spokehouse.sources.batch_table import BatchTable
+from spokehouse.sources.file_lists import FileBatches, files_table
+
+_log = logging.getLogger(__name__)
 
 # Files may hold fields that differ only in case, which Spark otherwise takes for one.
-_CASE_SETTING = "spark.sql.caseSensitive"
-_CASE_SENSITIVE = {_CASE_SETTING: "true"}
+_CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
 
 def unload(rows: DataFrame, path: str) -> int:
@@ -20,36 +35,86 @@ def unload(rows: DataFrame, path: str) -> int:
     return rows.sparkSession.read.schema(exported.schema).parquet(path).count()
 
 
-def load_into(spark: SparkSession, table: str, path: str) -> None:
-    """Append a delivery of Parquet files to a table.
+def load_into(
+    spark: SparkSession, table: str, path: str, stamps: Mapping[str, Column] | None = None
+) -> dict[str, list[str]]:
+    """Append the Parquet files below a path that a table has not had yet, whatever their layouts.
 
-    Each column takes the field with exactly its upper-case name, converted to the column's type,
-    or null if there is none. Other fields are not read.
+    Each column takes its value from ``stamps``, or else the field with exactly its upper-case name,
+    converted to the column's type, or null if there is none. Other fields are not read. Returns,
+    and logs, the fields that the new files store with several types.
+
+    The table must be unpartitioned. It remembers its files in its own folder, so truncating it
+    forgets them. New rows are written aside and then moved in, so a stopped load can be run again.
     """
-    names = spark.table(table).columns
-    # A session that ignores case has stored the table's name in lower case.
-    stored_name = table if spark.conf.get(_CASE_SETTING).lower() == "true" else table.lower()
-    with overridden(spark, _CASE_SENSITIVE):
-        delivery = _read_all_layouts(spark, path)
-        fields = (
-            exactly(name.upper()) if name.upper() in delivery.columns else F.lit(None)
-            for name in names
-        )
-        insert_into(stored_name, delivery.select(*fields))
+    schema, location = spark.table(table).schema, catalog.plain_location(spark, table)
+    session = child_session(spark, _CASE_SENSITIVE)
+    converted, seen = BatchTable(session, f"{location}/_loads/rows", schema), []
+    batches = FileBatches(session, f"{location}/_loads/files")
+    for batch_id, files in batches.deal(folders.files_below(spark, folders.require(spark, path))):
+        layouts = _read_layouts(session, files)
+        typed = (_as_table(layout, schema, stamps or {}) for layout in layouts)
+        converted.write(reduce(DataFrame.union, typed), batch_id)
+        for part in folders.files_below(spark, converted.folder(batch_id)):
+            folders.move(spark, part.path, f"{location}/{part.name}")
+        spark.catalog.refreshTable(table)
+        seen += layouts
+    conflicts = {name: types for name, types in _stored_types(seen).items() if len(types) > 1}
+    for name, types in conflicts.items():
+        _log.warning("The files in %s store %s as %s", path, name, " and ".join(types))
+    return conflicts
 
 
 def infer_schema(spark: SparkSession, path: str) -> DataFrame:
-    """One row per column found in any Parquet file below a path. Only footers are read."""
-    with overridden(spark, _CASE_SENSITIVE):
-        schema = _read_all_layouts(spark, path).schema
+    """One row per column found in any Parquet file below a path. Only footers are read.
+
+    Where files disagree, ``type`` names all that occur, as in ``bigint | string``.
+    """
+    files = folders.files_below(spark, folders.require(spark, path))
+    layouts = _read_layouts(child_session(spark, _CASE_SENSITIVE), files) if files else []
     found = [
-        (field.name, field.dataType.simpleString(), field.nullable, position)
-        for position, field in enumerate(schema)
+        (name, " | ".join(types), True, position)
+        for position, (name, types) in enumerate(_stored_types(layouts).items())
     ]
     return literal_rows(
         spark, found, "column_name string, type string, nullable boolean, position int"
     )
 
 
-def _read_all_layouts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
+def _read_layouts(spark: SparkSession, files: Sequence[File]) -> list[DataFrame]:
+    """The files as one scan if their types agree, and else as one scan per layout."""
+
+    def scan(paths: Sequence[str], merged: bool) -> DataFrame:
+        return spark.read.parquet(*map(folders.without_wildcards, paths), mergeSchema=merged)
+
+    try:
+        return [scan([file.path for file in files], merged=True)]
+    except Py4JJavaError as failure:
+        if "CANNOT_MERGE" not in str(failure):
+            raise
+    layout = F.udf(_layout_of, "string", useArrow=True)("path")
+    groups = files_table(spark, files).groupBy(layout).agg(F.collect_list("path"))
+    return [scan(paths, merged=False) for _, paths in sorted(groups.collect())]
+
+
+def _layout_of(path: str) -> str:
+    system, inner_path = pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    schema = pq.read_schema(inner_path, filesystem=system)
+    return str([(field.name, field.type) for field in schema])
+
+
+def _stored_types(layouts: Sequence[DataFrame]) -> dict[str, list[str]]:
+    """The types of each field, with the fields in the order of the widest layout."""
+    types = defaultdict(set)
+    for layout in sorted(layouts, key=lambda rows: -len(rows.columns)):
+        for name, stored_type in layout.dtypes:
+            types[name].add(stored_type)
+    return {name: sorted(found) for name, found in types.items()}
+
+
+def _as_table(layout: DataFrame, schema: StructType, stamps: Mapping[str, Column]) -> DataFrame:
+    def field(name: str) -> Column:
+        return exactly(name) if name in layout.columns else F.lit(None)
+
+    values = (stamps.get(name, field(name.upper())) for name in schema.names)
+    return catalog.conform(layout.select(*values), schema)

@@ -7,12 +7,14 @@ from spokehouse.operators.facts import (
     FACT_COLUMNS,
     TOTALS,
     as_fact,
+    monthly_totals,
     ride_month,
     ride_totals,
     whole_mean_duration,
 )
 from spokehouse.schemas import NUMBER, TIME, columns, combined
 from spokehouse.sources.batch_table import BATCH_ID, BatchTable
+from spokehouse.sources.table_tracker import TableTracker
 from spokehouse.sources.tracked_table import TrackedTable
 from spokehouse.streaming.job import BatchwiseJob, LiveAggregate
 
@@ -122,6 +124,23 @@ class FactLoad(BatchwiseJob):
         return not self.pending().isEmpty()
 
 
+class NamedTableFact:
+    """Appends the monthly totals of the trips that are inserted into a named table from now on."""
+
+    def __init__(self, spark: SparkSession, table: str, folder: str):
+        self.tracker = TableTracker(spark, table, f"{folder}/position")
+        self.fact = BatchTable(spark, f"{folder}/fact", combined(columns(run_no=NUMBER), TOTALS))
+
+    def run(self, run_no: int) -> None:
+        """Consume the pending trips, and label their totals. An idle run writes nothing."""
+
+        def append(trips: DataFrame, batch_id: int) -> None:
+            label = F.lit(run_no).cast(NUMBER)
+            self.fact.write(monthly_totals(trips).withColumn("run_no", label), batch_id)
+
+        self.tracker.consume(append)
+
+
 class FactUpsert(LiveAggregate):
     """Keeps one fact row per month, which late trips correct, with its ``last_load_no``."""
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from spokehouse import folders
 from spokehouse.csv_format import TRIP_CSV
 from spokehouse.plans.corrections import STAGE_UPSERT_SQL, TRIPS_MERGE_CHANGES_SQL
 from spokehouse.schemas import NUMBER, TEXT, columns
@@ -15,6 +16,8 @@ from spokehouse.sources.batch_table import BatchTable
 from spokehouse.sources.datasets import read_table
 from spokehouse.sources.merge_targets import ChangeFeedTarget, StagedFileTarget
 from spokehouse.sources.monthly_export import export_by_month, refresh_export
+from spokehouse.sources.partitioning import Partitioning
+from spokehouse.sources.table_tracker import TableTracker
 from spokehouse.sources.tracked_table import TrackedTable
 from spokehouse.sources.upsert_table import UpsertTable
 from spokehouse.workspace import new_database
@@ -137,7 +140,8 @@ def test_looking_keys_up_reads_only_their_months(spark, tmp_path):
     def counts(*rows):
         return frame(spark, "day timestamp_ntz, trips bigint", rows)
 
-    days = UpsertTable(spark, str(tmp_path), counts().schema, ["day"], by_month_of="day")
+    months = Partitioning.by_month("day")
+    days = UpsertTable(spark, str(tmp_path), counts().schema, ["day"], partitioning=months)
     days.upsert(counts((at("2024-01-05"), 1), (at("2024-02-05"), 2), (None, 3)))
     # Damaged on purpose for the test, so that reading January would fail.
     next(tmp_path.glob("upserts/*/month_key=202401/*.parquet")).write_text("not Parquet")
@@ -173,3 +177,86 @@ def test_staged_files_may_be_merged_in_any_order_and_twice(spark, awkward_data,
         target.merge(lines.where(part), TRIP_CSV)
     trip_values = f"SELECT * EXCLUDE (origin) FROM ({STAGE_UPSERT_SQL})"
     assert_matches_sql(target.read().drop("origin"), trip_values, awkward_data)
+
+
+def test_untouched_partitions_keep_their_files_and_are_not_read(spark, tmp_path):
+    ranges = Partitioning.by_id_range("id", width=10)
+    notes = UpsertTable(spark, str(tmp_path), PAIR, ["id"], compact_after=2, partitioning=ranges)
+    notes.seed(pairs(spark, (1, "seed"), (11, "seed"), (12, "seed"), (21, "seed"), (None, "seed")))
+    untouched = {
+        path: path.read_bytes()
+        for number in (-1, 0)
+        for path in tmp_path.glob(f"snapshots/*/id_range={number}/*.parquet")
+    }
+    for path in untouched:
+        # Damaged on purpose for the test, so that reading it would fail.
+        path.write_text("not Parquet")
+    notes.upsert(pairs(spark, (11, "v0"), (21, "v0")))
+    for version in ("v1", "v2", "v3"):
+        notes.upsert(pairs(spark, (11, version)))
+    wanted = pairs(spark, (11, ""), (12, ""))
+    assert bag(notes.read(only=wanted)) == bag([(11, "v3"), (12, "seed")])
+    compacted = {path.name for path in tmp_path.glob("snapshots/batch_id=[0-9]/id_range=*")}
+    assert (len(untouched), compacted) == (2, {"id_range=1"})
+
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    for number, folder in enumerate(notes.superseded_folders()):
+        Path(folder).rename(tmp_path / f"expired-{number}")
+    assert number == 2
+    assert bag(notes.read()) == bag(
+        [(1, "seed"), (11, "v3"), (12, "seed"), (21, "v0"), (None, "seed")]
+    )
+
+
+def test_conflicting_layouts_are_reported_and_loaded_once(spark, table, tmp_path):
+    layouts = {"ID string": [("1",)], "NOTE string, ID bigint": [("b", 2)], "ID double": [(2.5,)]}
+    for schema, rows in layouts.items():
+        frame(spark, schema, rows).write.mode("append").parquet(str(tmp_path / "in box"))
+    folder, types = str(tmp_path / "in box"), ["bigint", "double", "string"]
+    found = parquet_files.infer_schema(spark, folder).select("column_name", "type")
+    assert found.collect() == [("NOTE", "string"), ("ID", " | ".join(types))]
+    assert parquet_files.load_into(spark, table, folder) == {"ID": types}
+    assert parquet_files.load_into(spark, table, folder) == {}
+    assert bag(spark.table(table)) == bag([(1, None), (2, "b"), (3, None)])
+    catalog.truncate_table(spark, table)
+    parquet_files.load_into(spark, table, folder)
+    assert spark.table(table).count() == 3
+
+
+def test_parquet_load_that_stops_halfway_adds_nothing_twice(spark, table, tmp_path, monkeypatch):
+    parquet_files.unload(spark.range(0, 30, numPartitions=3), str(tmp_path))
+    move = folders.move
+
+    def move_then_crash(*arguments):
+        assert spark.conf.get("spark.sql.caseSensitive") == "false"
+        move(*arguments)
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(folders, "move", move_then_crash)
+        parquet_files.load_into(spark, table, str(tmp_path))
+    parquet_files.load_into(spark, table, str(tmp_path))
+    assert sorted(column(spark.table(table), "id")) == list(range(30))
+
+
+def test_trackers_see_ordinary_inserts_each_at_its_own_pace(spark, table, tmp_path):
+    def tracker(name):
+        return TableTracker(spark, table, str(tmp_path / name))
+
+    def crash(rows, batch_id):
+        raise RuntimeError("made-up crash")
+
+    spark.sql(f"INSERT INTO {table} VALUES (1, 'a')")
+    assert tracker("quick").pending().isEmpty() and tracker("slow").pending().isEmpty()
+    spark.sql(f"INSERT INTO {table} VALUES (1, 'a')")
+    with pytest.raises(RuntimeError):
+        tracker("quick").consume(crash)
+    catalog.insert_into(table, pairs(spark, (2, "b")))
+    assert bag(tracker("quick").pending()) == bag([(1, "a"), (2, "b")])
+    batches = []
+    for _ in range(2):
+        tracker("quick").consume(lambda rows, batch_id: batches.append((batch_id, rows.collect())))
+    assert batches == [(0, [(1, "a")]), (1, [(2, "b")])]
+    assert bag(tracker("slow").pending()) == bag([(1, "a"), (2, "b")])
+    assert spark.table(table).count() == 3

@@ -2,78 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.objects import build_object
-from spokehouse.operators.keyed import join_on
-from spokehouse.workspace import Iteration
-
-_LONGEST_CHAIN = 2**30
+from spokehouse.operators.paths import all_distances, distances_to, shortest_circles
+from spokehouse.schemas import NUMBER
+from spokehouse.workspace import materialize
 
 
 def role_closure(grants: DataFrame) -> DataFrame:
-    """Every role that each role holds, with the fewest grants between them as ``distance``.
-
-    Once all pairs up to distance n are known, a pair up to 2n is a pair at exactly n followed by a
-    known one. The reach thus doubles with each pass, and circles end by themselves.
-    """
-    state = Iteration(grants.sparkSession, "role-closure")
-    pairs, seen = state.step(_shortest(_role_to_role(grants)), longest=F.max("distance"))
-    reach = 1
-    while seen["longest"] == reach:
-        first_legs = pairs.where(F.col("distance") == reach).select(
-            "account_id", "holder_role", F.col("held_role").alias("via")
-        )
-        second_legs = pairs.withColumnRenamed("holder_role", "via")
-        longer = (
-            first_legs.join(second_legs, ["account_id", "via"])
-            .where(F.col("holder_role") != F.col("held_role"))
-            .withColumn("distance", F.col("distance") + reach)
-            .drop("via")
-        )
-        pairs, seen = state.step(_shortest(pairs.unionByName(longer)), longest=F.max("distance"))
-        reach *= 2
-    return pairs
+    """Every role that each role holds, with the fewest grants between them as ``distance``."""
+    return all_distances(_links(grants)).select(
+        _account("source"),
+        _role("source").alias("holder_role"),
+        _role("target").alias("held_role"),
+        F.col("length").cast("int").alias("distance"),
+    )
 
 
 def circular_grants(grants: DataFrame) -> DataFrame:
     """The grants whose role holds its own grantee, with the length of the shortest such circle."""
-    grant = ["account_id", "role_name", "grantee_role"]
-    links = grants.select(*grant).dropna().distinct()
-    # A role on a circle is both held and a holder. That rules out most grants before the closure.
-    turned = links.toDF("account_id", "grantee_role", "role_name")
-    for end in ("role_name", "grantee_role"):
-        role = ["account_id", end]
-        links = join_on(links, turned.select(*role).distinct(), role, "left_semi")
-    ways_back = role_closure(links).toDF(*grant, "distance")
-    back = F.when(F.col("role_name") == F.col("grantee_role"), 0).otherwise(F.col("distance"))
-    lengths = links.join(ways_back, grant, "left").withColumn("circle_length", back + 1)
-    return lengths.select(*grant, "circle_length").dropna()
+    return shortest_circles(_links(grants).distinct()).select(
+        _account("source"),
+        _role("target").alias("role_name"),
+        _role("source").alias("grantee_role"),
+        F.col("circle_length").cast("int"),
+    )
 
 
 def distance_to_roles(grants: DataFrame, targets: Sequence[str]) -> DataFrame:
     """For each other role that holds one of ``targets``, the fewest grants to the nearest one.
 
-    Unlike the closure, the state never outgrows the grants. It is a set of links with a distance,
-    where a null ``held_role`` stands for any target. Each pass hands known distances on to the
-    holders, and lets a link jump over a role that has just one way on, which halves long chains.
+    Unlike the closure, the state stays in proportion to the grants.
     """
-    state = Iteration(grants.sparkSession, "role-distance")
-    arrived = F.when(F.isnull("held_role"), F.col("distance"))
-    progress = {"roles": F.count(arrived), "distances": F.sum(arrived)}
-    direct = (
-        _role_to_role(grants)
-        .where(~F.col("holder_role").isin(*targets))
-        .withColumn("held_role", F.when(~F.col("held_role").isin(*targets), F.col("held_role")))
-    )
-    links, now = state.step(_shortest(direct), **progress)
-    before = {"roles": 0, "distances": None}
-    while now != before:
-        before = now
-        links, now = state.step(_shortest(_advance(links)), **progress)
-    return links.where(F.isnull("held_role")).select(
-        "account_id", F.col("holder_role").alias("role_name"), "distance"
+    of_others = grants.where(~F.col("grantee_role").isin(*targets))
+    grants_target = F.col("role_name").isin(*targets)
+    goals = _links(of_others.where(grants_target)).drop("target").distinct()
+    links = materialize(_links(of_others.where(~grants_target)).distinct(), "role-links")
+    return distances_to(links, goals).select(
+        _account("source"),
+        _role("source").alias("role_name"),
+        F.col("length").cast("int").alias("distance"),
     )
 
 
@@ -97,37 +66,15 @@ def access_audit(users: DataFrame, grants: DataFrame, roles: Sequence[str]) -> D
     )
 
 
-def _role_to_role(grants: DataFrame) -> DataFrame:
-    between_roles = grants.where(F.col("grantee_role") != F.col("role_name"))
-    links = between_roles.select("account_id", "grantee_role", "role_name", F.lit(1))
-    return links.toDF("account_id", "holder_role", "held_role", "distance")
+def _links(grants: DataFrame) -> DataFrame:
+    """A link from each role to each role that it was granted. A node is ``<account>:<role>``."""
+    ends = (F.concat("account_id", F.lit(":"), role) for role in ("grantee_role", "role_name"))
+    return grants.select(*ends, F.lit(1).cast(NUMBER)).toDF("source", "target", "length").dropna()
 
 
-def _shortest(links: DataFrame) -> DataFrame:
-    pairs = links.groupBy("account_id", "holder_role", "held_role")
-    return pairs.agg(F.min("distance").alias("distance"))
+def _account(node: str) -> Column:
+    return F.substring_index(node, ":", 1).cast(NUMBER).alias("account_id")
 
 
-def _advance(links: DataFrame) -> DataFrame:
-    is_open = F.isnotnull("held_role")
-    ways_on = links.groupBy("account_id", "holder_role").agg(
-        (F.count("*") == 1).alias("one_way"),
-        F.min("held_role").alias("next_role"),
-        F.min("distance").alias("to_next"),
-        F.min(F.when(~is_open, F.col("distance"))).alias("to_target"),
-    )
-    followed = join_on(
-        links.where(is_open),
-        ways_on.withColumnRenamed("holder_role", "held_role"),
-        ["account_id", "held_role"],
-    )
-    distance = F.col("distance")
-    jumped = build_object({"held_role": "next_role", "distance": distance + F.col("to_next")})
-    arrived = build_object({"held_role": F.lit(None), "distance": distance + F.col("to_target")})
-    onward = F.when(F.col("one_way"), jumped).otherwise(F.struct("held_role", "distance"))
-    return (
-        followed.select("account_id", "holder_role", F.inline(F.array(onward, arrived)))
-        # A link that jumps around a closed circle doubles in length until it is dropped here.
-        .where((distance < _LONGEST_CHAIN) & ~F.col("holder_role").eqNullSafe(F.col("held_role")))
-        .unionByName(links.where(~is_open))
-    )
+def _role(node: str) -> Column:
+    return F.substr(node, F.instr(node, ":") + 1)

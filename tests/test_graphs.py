@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from spokehouse import workspace
 from spokehouse.operators import identities, ranking, roles
 from spokehouse.plans.network import station_rank
 from spokehouse.plans.signups import contact_identity_groups
@@ -48,6 +49,26 @@ def test_role_chains_match_breadth_first_search(spark):
     assert bag(roles.distance_to_roles(grants, ["ANALYST"])) == bag(
         (1, holder, distance) for _, holder, held, distance in expected if held == "ANALYST"
     )
+    assert bag(roles.circular_grants(grants)) == bag(
+        (1, held, holder, distances_from(held, links)[holder] + 1)
+        for holder, held in set(tangled_grants())
+        if holder in distances_from(held, links)
+    )
+
+
+def test_large_ring_of_grants_keeps_state_in_proportion(spark, monkeypatch):
+    stored, store = [], workspace._store
+
+    def measuring(rows, path):
+        result = store(rows, path)
+        stored.append(result.count())
+        return result
+
+    monkeypatch.setattr(workspace, "_store", measuring)
+    ring = [(1, f"r:{(n + 1) % 10_000}", f"r:{n}", None) for n in range(10_000)]
+    circles = roles.circular_grants(frame(spark, "role_grants", ring))
+    assert bag(circles) == bag((*grant[:3], 10_000) for grant in ring)
+    assert max(stored) == 10_000
 
 
 def plain_identity_groups(contacts):

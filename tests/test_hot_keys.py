@@ -7,14 +7,20 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spokehouse.operators import nesting, quality
+from spokehouse.operators import nesting, paths, quality
 from spokehouse.operators.keyed import broadcast_if_few, join_on
 from spokehouse.operators.sequences import OrderedScan
 from spokehouse.plans.directory import all_jobs, sql_of
 from spokehouse.session import overridden
 from spokehouse.sources.datasets import read_table
+from spokehouse.sources.upsert_table import UpsertTable
 from tests.support import assert_matches_sql, bag, column, frame, plan_of
 
+TINY_SIZES = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+}
+
 
 def largest_task_share(rows):
     by_task = bag(row[:1] for row in rows.select(F.spark_partition_id(), "*").collect())
@@ -59,11 +65,7 @@ def half_in_one_key(spark):
 
 
 def test_join_to_an_aggregate_splits_a_hot_key(spark, many_tasks, half_in_one_key):
-    tiny_sizes = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
-    }
-    with overridden(spark, tiny_sizes):
+    with overridden(spark, TINY_SIZES):
         ids = half_in_one_key.groupBy("trip_id").agg((F.count("*") > 1).alias("shared"))
         flagged = join_on(half_in_one_key, ids, ["trip_id"])
         assert sum(row.shared for row in flagged.collect()) == 20_000
@@ -108,3 +110,32 @@ def test_pages_are_bounded_and_add_up_to_the_whole_document(
 def test_job_is_exact_when_its_keys_cross_tasks(spark, many_tasks, awkward_data, name):
     job = all_jobs()[name]
     assert_matches_sql(job(spark, awkward_data), sql_of(job), awkward_data)
+
+
+def test_looking_up_a_hot_id_splits_its_rows(spark, many_tasks, half_in_one_key, tmp_path):
+    with overridden(spark, TINY_SIZES):
+        table = UpsertTable(spark, str(tmp_path), half_in_one_key.schema, ["trip_id"])
+        table.seed(half_in_one_key)
+        table.upsert(half_in_one_key.where("trip_id = 1"))
+        found = table.read(only=spark.range(4).toDF("trip_id"))
+        assert len(found.collect()) == 20_002
+        assert "skew=true" in plan_of(found)
+        assert largest_task_share(found) < 0.4
+
+
+def test_copies_of_one_busy_days_document_come_from_many_tasks(spark, many_tasks):
+    trips = frame(spark, "trips", [{"start_station_id": "448"}] * 100)
+    documents = nesting.day_document_per_trip(trips, nesting.TRIP_IN_BRIEF, "station")
+    assert documents.count() == 100
+    assert largest_task_share(documents) < 0.4
+
+
+def test_pairs_through_a_hub_come_from_many_tasks(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(paths, "PAIRS_PER_TASK", 100)
+    spokes = [str(n) for n in range(100)]
+    rows = [*((spoke, "hub", 1) for spoke in spokes), *(("hub", f"x{n}", 1) for n in spokes)]
+    legs = frame(spark, "source string, target string, cost bigint", [*rows, ("x0", "end", 1)])
+    pairs = paths._continued(legs, legs)
+    expected = [(spoke, f"x{n}", 2) for spoke in spokes for n in spokes] + [("hub", "end", 2)]
+    assert bag(pairs) == bag(expected)
+    assert largest_task_share(pairs) < 0.25

@@ -5,6 +5,7 @@ transformation, not access control: whoever can read the files can read the valu
 """
 
 import json
+from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,18 +44,24 @@ class TableMasks:
 
     Column and tag names ignore case. A policy set on the column itself takes the place of those
     of its tags. Policies only fit text, so a tag on any other column has no effect.
+
+    ``shared`` holds the policies that tags have in all tables. They apply beside this table's own,
+    but are not part of its rules.
     """
 
-    def __init__(self, schema: StructType):
+    def __init__(self, schema: StructType, shared: Mapping[str, MaskingPolicy] | None = None):
+        self._shared_policies = dict(shared or {})
         self._text_columns = {f.name.lower() for f in schema if isinstance(f.dataType, StringType)}
         self._column_policies: dict[str, MaskingPolicy] = {}
         self._tag_policies: dict[str, MaskingPolicy] = {}
         self._tags: set[tuple[str, str]] = set()
 
     @classmethod
-    def from_json(cls, schema: StructType, text: str) -> "TableMasks":
+    def from_json(
+        cls, schema: StructType, text: str, shared: Mapping[str, MaskingPolicy] | None = None
+    ) -> "TableMasks":
         """The rules that ``to_json`` wrote."""
-        masks, rules = cls(schema), json.loads(text)
+        masks, rules = cls(schema, shared), json.loads(text)
         for column, (roles, mask) in rules["column_policies"].items():
             masks.set_policy(column, MaskingPolicy(tuple(roles), mask))
         for tag, (roles, mask) in rules["tag_policies"].items():
@@ -83,7 +90,7 @@ class TableMasks:
         self._column_policies.pop(column.lower(), None)
 
     def set_tag_policy(self, tag: str, policy: MaskingPolicy) -> None:
-        """Protect every column that has the tag, now or later."""
+        """Protect every column of this table that has the tag, now or later."""
         self._tag_policies[tag.lower()] = policy
 
     def unset_tag_policy(self, tag: str) -> None:
@@ -118,7 +125,8 @@ class TableMasks:
             return [self._column_policies[name]]
         if name not in self._text_columns:
             return []
-        return [policy for tag, policy in self._tag_policies.items() if (name, tag) in self._tags]
+        carried = [*self._shared_policies.items(), *self._tag_policies.items()]
+        return [policy for tag, policy in carried if (name, tag) in self._tags]
 
     def seen_by(self, role: str, rows: DataFrame) -> DataFrame:
         """The table's rows, or a stream of them, as the role sees them under the present rules."""

@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators import riders, roles
 from spokehouse.operators.document_masking import mask_member
-from spokehouse.operators.masking import PERSONAL_DATA, TableMasks, personal_data_masks
+from spokehouse.operators.masking import (
+    PERSONAL_DATA,
+    PERSONAL_DATA_TAG,
+    TableMasks,
+    personal_data_masks,
+)
 from spokehouse.plans.sql_parts import MONTH, PRIVILEGED_ROLES
 from spokehouse.schemas import CONTACT_COLUMNS, CONTACTS, TABLES, TEXT, TRIPS
 from spokehouse.sources.datasets import attach_table, read_table
-from spokehouse.sources.masked_tables import publish_masked_view, read_as, save_masks
+from spokehouse.sources.masked_tables import (
+    audit_columns,
+    masks_of,
+    publish_masked_view,
+    read_as,
+    save_masks,
+    set_tag_policy,
+)
 from spokehouse.streaming.job import AppendToFolder
 from spokehouse.streaming.replay import LoadReplay
 from spokehouse.workspace import new_database, new_folder
@@ -105,6 +117,62 @@ def masked_contacts_view(spark: SparkSession, data_dir: str, role: str = "DEVELO
 MASKED_CONTACTS_VIEW_SQL = _masked_by_tag("contacts")
 
 
+def tag_policy_rollout(spark: SparkSession, data_dir: str, role: str = "DEVELOPER") -> DataFrame:
+    """Protect two tables by one policy on their tag, and audit what a role sees after each step.
+
+    The four steps tag the personal columns, set the policy on the tag, take the tag off the columns
+    of trips, and unset the policy. Each step has a row for every text column of both tables.
+    """
+    database, tags = new_database(spark, "rollout"), read_table(spark, data_dir, "column_tags")
+    tables = {name: attach_table(spark, data_dir, name, database) for name in ("trips", "contacts")}
+
+    def audit(step_no: int) -> list[DataFrame]:
+        step = F.lit(step_no).alias("step_no")
+        return [
+            audit_columns(spark, table, role).select(step, F.lit(name).alias("table_name"), "*")
+            for name, table in tables.items()
+        ]
+
+    for name, table in tables.items():
+        masks = masks_of(spark, table)
+        masks.import_tag(tags, name, PERSONAL_DATA_TAG)
+        save_masks(spark, table, masks)
+    audits = audit(1)
+
+    set_tag_policy(spark, database, PERSONAL_DATA_TAG, PERSONAL_DATA)
+    audits += audit(2)
+
+    masks = masks_of(spark, tables["trips"])
+    for column in TRIPS.names:
+        masks.unset_tag(column, PERSONAL_DATA_TAG)
+    save_masks(spark, tables["trips"], masks)
+    audits += audit(3)
+
+    set_tag_policy(spark, database, PERSONAL_DATA_TAG, None)
+    return reduce(DataFrame.union, audits + audit(4))
+
+
+_TEXT_COLUMN_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS all_rows,
+               count(*) FILTER ({field.name} = '****') AS starred,
+               count(DISTINCT {field.name}) AS stored_values
+        FROM {table}"""
+    for table in ("trips", "contacts")
+    for field in TABLES[table]
+    if field.dataType == TEXT
+)
+TAG_POLICY_ROLLOUT_SQL = f"""
+    WITH tagged AS (
+        SELECT DISTINCT lower(table_name) AS table_name, lower(column_name) AS column_name, 1 AS tag
+        FROM column_tags WHERE lower(tag_name) = 'security_level')
+    SELECT step_no, table_name, column_name,
+           tag IS NOT NULL AND (step_no = 2 OR step_no = 3 AND table_name = 'contacts') AS protected,
+           if(protected, all_rows, starred) AS masked_rows,
+           if(protected, least(all_rows, 1), stored_values) AS distinct_values
+    FROM ({_TEXT_COLUMN_COUNTS}) LEFT JOIN tagged USING (table_name, column_name),
+         (VALUES (1), (2), (3), (4)) steps (step_no)"""
+
+
 def masked_rider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one report under two roles, masking before grouping so that totals reveal nothing.
 

@@ -1,18 +1,43 @@
-"""Catalog tables that carry their masking rules with them."""
+"""Masking rules in the catalog: a table carries its own, and its database those of shared tags."""
+
+import json
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokehouse.functions.columns import quoted, sql_string
-from spokehouse.operators.masking import TableMasks
+from spokehouse.functions.columns import exactly, quoted, sql_string
+from spokehouse.literals import literal_rows
+from spokehouse.operators.masking import MaskingPolicy, TableMasks
+from spokehouse.schemas import TEXT
 from spokehouse.sources import catalog
 
 _PROPERTY = "spokehouse.masks"
 
 
+def tag_policies(spark: SparkSession, database: str) -> dict[str, MaskingPolicy]:
+    """The policy that each tag carries in all tables of a database."""
+    saved = json.loads(catalog.get_database_property(spark, database, _PROPERTY) or "{}")
+    return {tag: MaskingPolicy(tuple(roles), mask) for tag, (roles, mask) in saved.items()}
+
+
+def set_tag_policy(
+    spark: SparkSession, database: str, tag: str, policy: MaskingPolicy | None
+) -> None:
+    """Protect every column of the database that has the tag, now or later; with None, stop.
+
+    This is one change to the database's catalog entry. No table is touched.
+    """
+    policies = tag_policies(spark, database) | {tag.lower(): policy}
+    in_force = {name: astuple(own) for name, own in policies.items() if own}
+    catalog.set_database_property(spark, database, _PROPERTY, json.dumps(in_force))
+
+
 def masks_of(spark: SparkSession, table: str) -> TableMasks:
-    """The rules that were last saved with a table; at first there are none."""
+    """The rules that were last saved with a table, under its database's present tag policies."""
     schema, saved = spark.table(table).schema, catalog.get_property(spark, table, _PROPERTY)
-    return TableMasks.from_json(schema, saved) if saved else TableMasks(schema)
+    shared = tag_policies(spark, spark.catalog.getTable(table).database)
+    return TableMasks.from_json(schema, saved, shared) if saved else TableMasks(schema, shared)
 
 
 def save_masks(spark: SparkSession, table: str, masks: TableMasks) -> None:
@@ -25,6 +50,24 @@ def read_as(spark: SparkSession, table: str, role: str) -> DataFrame:
     return masks_of(spark, table).seen_by(role, spark.table(table))
 
 
+def audit_columns(spark: SparkSession, table: str, role: str) -> DataFrame:
+    """For each text column: whether it is ``protected`` now, and what the role sees of it.
+
+    ``masked_rows`` counts the values that look like the usual mask, and ``distinct_values`` all
+    different values but null.
+    """
+    masks, rows = masks_of(spark, table), spark.table(table)
+    names = [field.name for field in rows.schema if field.dataType == TEXT]
+    values = F.posexplode(F.array(*map(exactly, names))).alias("place", "value")
+    listed = [(n, name.lower(), bool(masks.policies_on(name))) for n, name in enumerate(names)]
+    counts = masks.seen_by(role, rows).select(values).groupBy("place").agg(
+        F.count_if(F.col("value") == MaskingPolicy.mask).alias("masked_rows"),
+        F.count_distinct("value").alias("distinct_values"),
+    )
+    every_column = literal_rows(spark, listed, "place int, column_name string, protected boolean")
+    return every_column.join(counts, "place", "left").fillna(0).drop("place")
+
+
 def publish_masked_view(spark: SparkSession, table: str, role: str, view: str) -> DataFrame:
     """Create or replace a view with the rows of ``read_as``, for readers who use SQL.
 

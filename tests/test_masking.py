@@ -5,7 +5,13 @@ import pytest
 from spokehouse.operators.masking import PERSONAL_DATA, MaskingPolicy, TableMasks
 from spokehouse.schemas import CONTACTS, TRIPS
 from spokehouse.sources import catalog
-from spokehouse.sources.masked_tables import masks_of, publish_masked_view, read_as, save_masks
+from spokehouse.sources.masked_tables import (
+    masks_of,
+    publish_masked_view,
+    read_as,
+    save_masks,
+    set_tag_policy,
+)
 from spokehouse.sources.tracked_table import TrackedTable
 from spokehouse.streaming.job import AppendToFolder
 from spokehouse.workspace import new_database
@@ -104,3 +110,23 @@ def test_exported_files_hold_no_protected_value(spark, tmp_path):
     written = b"".join(path.read_bytes() for path in tmp_path.glob("out/**/*") if path.is_file())
     assert b"plain-id" in written
     assert b"hidden" not in written
+
+
+def test_one_change_of_a_tags_policy_reaches_every_table(spark):
+    database = new_database(spark, "test")
+    tables = {name: f"{database}.{name}" for name in ("trips", "contacts")}
+
+    def seen():
+        return [read_as(spark.newSession(), name, "DEV").first().gender for name in tables.values()]
+
+    set_tag_policy(spark, database, "Secret", PERSONAL_DATA)
+    for name, table in tables.items():
+        catalog.create_table_as(table, frame(spark, name, [{"gender": "F"}]))
+        masks = masks_of(spark, table)
+        masks.set_tag("gender", "secret")
+        save_masks(spark, table, masks)
+    assert seen() == ["****"] * 2
+    set_tag_policy(spark, database, "secret", MaskingPolicy((), mask="?"))
+    assert seen() == ["?"] * 2
+    set_tag_policy(spark, database, "SECRET", None)
+    assert seen() == ["F"] * 2

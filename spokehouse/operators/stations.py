@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.objects import build_object
 from spokehouse.functions.times import day_start, month_start
 from spokehouse.operators.sequences import OrderedScan
+from spokehouse.workspace import materialize
 
 
 def station_directory(trips: DataFrame) -> DataFrame:
@@ -92,3 +93,40 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
         .groupBy(F.col("end_station_id").alias("from_station"), "to_station")
         .agg(F.count("*").alias("relocations"), F.count_distinct("bike_id").alias("bike_count"))
     )
+
+
+def daily_peaks(trips: DataFrame) -> DataFrame:
+    """For each day on which a trip starts, the most trips under way at once, and when that is.
+
+    Starts and ends are netted per instant and summed within each day. What earlier days carry over
+    is added afterwards, by a window that sees one row per calendar day.
+    """
+    ends = F.stack(F.lit(2), "starttime", F.lit(1), "stoptime", F.lit(-1)).alias("time", "change")
+    instants = (
+        trips.where(F.col("stoptime") > F.col("starttime"))
+        .select(ends)
+        .groupBy(day_start("time").alias("day"), "time")
+        .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("starts"))
+    )
+    within_day = OrderedScan(["day"], ["time"], running_sums={"rise": F.col("net")})
+    ending_at_midnight = F.when(F.col("time") == F.col("day"), F.col("starts") - F.col("net"))
+    days = within_day.over(materialize(instants, "instants")).groupBy("day")
+    days = days.agg(
+        F.sum("net").alias("net"),
+        F.sum("starts").alias("starts"),
+        F.zeroifnull(F.sum(ending_at_midnight)).alias("ended"),
+        F.max("rise").alias("rise"),
+        F.min_by("time", F.struct(-F.col("rise"), "time")).alias("risen_at"),
+    )
+    before = F.sum("net").over(Window.orderBy("day")) - F.col("net")
+    carried, highest = F.col("before") - F.col("ended"), F.col("before") + F.col("rise")
+    return (
+        days.withColumn("before", before)
+        .where(F.col("starts") > 0)
+        .select(
+            "day",
+            F.greatest(carried, highest).alias("peak_trips"),
+            F.when(highest > carried, F.col("risen_at")).otherwise(F.col("day")).alias("peak_at"),
+            carried.alias("carried_over"),
+        )
+    )

@@ -111,3 +111,27 @@ def station_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     would spend at the station. Scores add up to 1.
     """
     return ranking.station_rank(read_table(spark, data_dir, "trips"))
+
+
+def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each day's greatest number of trips under way at once, to size the fleet.
+
+    A trip counts from its start up to, but not including, its stop, however many days that takes.
+    ``peak_at`` is when the peak is first reached, and ``carried_over`` counts the trips from
+    earlier days that are still under way at midnight.
+    """
+    return stations.daily_peaks(read_table(spark, data_dir, "trips"))
+
+
+PEAK_CONCURRENT_TRIPS_SQL = f"""
+    WITH timed AS (SELECT starttime, stoptime, {DAY} AS day FROM trips WHERE stoptime > starttime),
+    levels AS (
+        SELECT time, CAST(date_trunc('day', time) AS TIMESTAMP) AS day,
+               CAST(sum(sum(change)) OVER (ORDER BY time) AS BIGINT) AS level,
+               count(*) FILTER (change = 1) AS starts
+        FROM (SELECT starttime AS time, 1 AS change FROM timed
+              UNION ALL SELECT stoptime, -1 FROM timed UNION ALL SELECT day, 0 FROM timed)
+        GROUP BY time)
+    SELECT day, max(level) AS peak_trips, first(time ORDER BY level DESC, time) AS peak_at,
+           first(level - starts ORDER BY time) AS carried_over
+    FROM levels SEMI JOIN timed USING (day) GROUP BY day"""

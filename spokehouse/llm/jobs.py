@@ -123,5 +123,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(measured).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+JOBS = (
+    page_texts,
+    repetition_report,
+    quality_scores,
+    toxicity_scores,
+    near_duplicates,
+    repeated_passage_report,
+    contamination_report,
+    personal_data_report,
+    chat_transcripts,
+    packed_pieces,
+)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

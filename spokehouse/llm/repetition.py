@@ -15,15 +15,23 @@ SYMBOLS = b"#*$%&|<>"
 # Rae et al., "Scaling Language Models" (2021), table A1, as is the limit on repeated lines.
 _NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 
+# The characters in the words of one long line.
+LINE_CHARS = 120
+
 _BASE_WINDOW = 3
 
 
 @dataclass(frozen=True)
 class RepetitionRules:
-    """The limits that a text must keep. A value equal to its limit passes."""
+    """The limits that a text must keep. A value equal to its limit passes.
+
+    A coverage only fails if it also amounts to more than ``tolerated_chars``. Otherwise a short
+    text would be lost for a title or footer line that it has twice.
+    """
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
+    tolerated_chars: int = LINE_CHARS
     max_line_coverage: float = 0.20
     max_ngram_coverage: Mapping[int, float] = field(default_factory=_NGRAM_LIMITS.copy)
 
@@ -49,7 +57,9 @@ class RepetitionRules:
             "line_coverage": self.max_line_coverage,
             **{f"coverage_{n}gram": limit for n, limit in self.max_ngram_coverage.items()},
         }
-        failures |= {name: found[name] > limit for name, limit in limits.items()}
+        tolerated = self.tolerated_chars / np.maximum(found["word_chars"], 1)
+        for name, limit in limits.items():
+            failures[name] = found[name] > np.maximum(limit, tolerated)
         names, failed = np.array(list(failures)), np.column_stack(list(failures.values()))
         return found | {
             "base_failed": base_failed,

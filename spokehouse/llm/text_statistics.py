@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from spokehouse.llm.repetition import SYMBOLS, measure_repetition
+from spokehouse.llm.repetition import LINE_CHARS, SYMBOLS, measure_repetition
 from spokehouse.llm.words import Words, mix
 
 # Shares of a text's characters: the characters, and their usual share in prose.
@@ -38,11 +38,14 @@ STATISTICS = (
 def text_statistics(texts: Sequence[bytes]) -> np.ndarray:
     """One row of ``STATISTICS`` per text: logarithms of sizes, and arcsine roots of shares.
 
-    An echo is a word that equals one of the sixteen before it.
+    An echo is a word that equals one of the sixteen before it. Repetition counts only as far as
+    it exceeds one line that occurs twice, which good texts have too.
     """
     words = Words(texts)
     repetition = measure_repetition(words, [])
     n_words, n_chars = words.counts, repetition["word_chars"]
+    repeated_words = repetition["n_repeat_words"] - 2 * LINE_CHARS / _USUAL_WORD_CHARS
+    repeated_chars = repetition["line_coverage"] * n_chars - LINE_CHARS
 
     def of_words(count: np.ndarray, usual: float) -> np.ndarray:
         return (count + usual * _PRIOR_WORDS) / (n_words + _PRIOR_WORDS)
@@ -59,8 +62,8 @@ def text_statistics(texts: Sequence[bytes]) -> np.ndarray:
         of_words(words.per_text(words.characters() <= _SHORT_WORD_CHARS), 0.35),
         of_words(words.per_text(None, words.line_starts()), 0.02),
         of_words(words.per_text(_echoes(words)), 0.1),
-        of_words(repetition["n_repeat_words"], 0.0),
-        of_characters(repetition["line_coverage"] * n_chars, 0.0),
+        of_words(np.maximum(repeated_words, 0), 0.0),
+        of_characters(np.maximum(repeated_chars, 0), 0.0),
     ]
     sizes = [n_words + 1, of_words(n_chars, _USUAL_WORD_CHARS)]
     return np.column_stack([*np.log(sizes), *np.arcsin(np.sqrt(np.minimum(shares, 1)))])

@@ -83,6 +83,13 @@ def test_unusable_and_repeated_labels(spark):
     assert bag(known_labels(frame(spark, LABELS, rows), "doc_id", "quality")) == bag([(3, 0), (4, 1)])
 
 
+@pytest.mark.parametrize(("copies", "counts"), [(2, False), (6, True)])
+def test_one_line_twice_is_no_repetition_to_the_quality_model(copies, counts):
+    line = " ".join(prose(random.Random(3), 12))
+    statistics = dict(zip(STATISTICS, text_statistics(["\n".join([line] * copies).encode()])[0]))
+    assert (statistics["repeated_lines"] > 0, statistics["repeated_trigrams"] > 0) == (counts, counts)
+
+
 def moments_of(*classes):
     extended = [np.insert(points, 0, 1, axis=1) for points in classes]
     return np.array([points.T @ points for points in extended])

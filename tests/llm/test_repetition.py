@@ -81,3 +81,11 @@ def test_coverage_rejects_what_the_base_rules_let_through(spark):
     assert column(drop_repetitive(docs), "doc_id") == [0]
     lenient = RepetitionRules(max_ngram_coverage={2: 0.5}, max_line_coverage=0.5)
     assert drop_repetitive(docs, lenient).count() == 3
+
+
+@pytest.mark.parametrize(("line_chars", "kept"), [(120, True), (121, False)])
+def test_a_short_text_may_have_one_line_twice(line_chars, kept):
+    footer = "a b c d e f g h i " + "j" * (line_chars - 9)
+    text = "\n".join([footer, " ".join(prose(random.Random(4), 40)), footer]).encode()
+    assert RepetitionRules().judge([text])["kept"].tolist() == [kept]
+    assert RepetitionRules(tolerated_chars=0).judge([text])["kept"].tolist() == [False]

@@ -28,6 +28,7 @@ from spokehouse.llm.rows import (
     unused_name,
 )
 from spokehouse.llm.words import Words, combine, without_punctuation
+from spokehouse.operators.keyed import broadcast_if_few
 from spokehouse.workspace import materialize, releasing_shuffles
 
 # The bit set that keeps hopeless seeds out of the shuffle has from 32 KiB to 64 MiB.
@@ -155,11 +156,14 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that ``flag_contaminated`` finds clean, with their columns as they are."""
+    """The rows that ``flag_contaminated`` finds clean, with their columns as they are.
+
+    No text is shuffled unless more than a million are contaminated.
+    """
     found = unused_name(docs, "_found")
     findings = _overlaps(keyed_texts(docs, id_column, text_column), benchmark, seeds)
-    joined = attach(docs, findings.select(*ROW_KEY), found, id_column, text_column)
-    return joined.where(F.isnull(found)).drop(found)
+    keys = broadcast_if_few(findings.select(*ROW_KEY), limit=1_000_000)
+    return attach(docs, keys, found, id_column, text_column).where(F.isnull(found)).drop(found)
 
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:

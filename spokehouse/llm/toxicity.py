@@ -110,8 +110,9 @@ def fit_toxicity(
     sample = known.orderBy(F.xxhash64("id"), "id").limit(training.max_examples)
     texts = docs.select(exactly(id_column), text_bytes(text_column)).toDF("id", "text")
     with releasing_shuffles(docs.sparkSession):
-        # The sample is bounded, so it can go to the texts, and no text is shuffled.
+        # The sample is bounded, so it can go to the texts. Fitting reads the corpus only this once.
         examples = texts.join(F.broadcast(materialize(sample, "labels")), "id")
+        examples = materialize(examples.drop("id").hint("rebalance"), "examples")
         features = _choose_features(examples, training)
         vectors = materialize(_vectors(examples, features), "vectors")
         classes = dict(vectors.groupBy("label").count().collect())

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from spokehouse import folders
 from spokehouse.session import overridden
 
+# Takes rows and a name for them, and gives the rows back as stored.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -56,6 +59,22 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Like ``materialize``, for steps that are needed only within a ``with`` block.
+
+    They go to a new folder, which is removed at the block's end. The block is also one of
+    ``releasing_shuffles``.
+    """
+    own_folder = new_folder(spark, purpose)
+    try:
+        with releasing_shuffles(spark):
+            yield lambda rows, name: _store(rows, f"{own_folder}/{name}")
+    finally:
+        system, located = folders.locate(spark, own_folder)
+        system.delete(located, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a ``with`` block. What an executor loses is computed again."""

@@ -5,8 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse import workspace
-from spokehouse import folders
+from spokehouse import folders, workspace
 from tests.support import column
 
 
@@ -33,3 +32,12 @@ def test_iteration_keeps_only_its_last_step(spark):
     second, seen = state.step(first.withColumn("id", F.col("id") * 2), total=F.sum("id"))
     assert (sorted(column(second, "id")), seen) == ([0, 2, 4], {"total": 6})
     assert not folders.exists(spark, first_file)
+
+
+def test_scratch_removes_its_own_steps_and_nothing_else(spark):
+    with pytest.raises(ZeroDivisionError), workspace.scratch(spark, "test") as store:
+        step = store(spark.range(3), "numbers")
+        step_file, result = step.inputFiles()[0], workspace.materialize(step, "test")
+        raise ZeroDivisionError
+    assert not folders.exists(spark, step_file)
+    assert sorted(column(result, "id")) == [0, 1, 2]

@@ -1,6 +1,6 @@
 """Ordered windows over groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,20 +18,21 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class OrderedScan:
-    """Running sums, and values of the next row, within each key's rows in ascending order.
+    """Running sums, and values of the adjacent rows, within each key's rows in ascending order.
 
-    The result is that of ``sum`` and ``lead`` over a window on ``keys``, with nulls last. The
-    summed values must not be null.
+    The result is that of ``sum``, ``lead`` and ``lag`` over a window on ``keys``, with nulls last.
+    The summed values must not be null.
 
     A window sends all rows of a key to one task, so it only serves for keys with few rows. The
     rows of larger keys are sorted and cut into slices of about equal size, and the window runs
-    within each slice. A small table of seams then carries sums and next values across the cuts.
+    within each slice. A small table of seams then carries sums and values across the cuts.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     running_sums: Mapping[str, Column] = field(default_factory=dict)
     next_values: Mapping[str, Column] = field(default_factory=dict)
+    previous_values: Mapping[str, Column] = field(default_factory=dict)
 
     def over(self, rows: DataFrame, merge_ties: Transform = lambda rows: rows) -> DataFrame:
         """Add the scan's columns to the rows.
@@ -52,7 +53,8 @@ class OrderedScan:
         window = self._window()
         sums = {name: F.sum(value).over(window) for name, value in self.running_sums.items()}
         nexts = {name: F.lead(value).over(window) for name, value in self.next_values.items()}
-        return rows.withColumns(sums | nexts)
+        previous = {name: F.lag(value).over(window) for name, value in self.previous_values.items()}
+        return rows.withColumns(sums | nexts | previous)
 
     def _in_slices(self, rows: DataFrame) -> DataFrame:
         cut = rows.repartitionByRange(*self.keys, *map(F.asc_nulls_last, self.order))
@@ -64,18 +66,24 @@ class OrderedScan:
             name: F.sum(value).over(window) + F.zeroifnull(f"_before_{name}")
             for name, value in self.running_sums.items()
         }
-        ends_slice = F.lead(F.lit(True)).over(window).isNull()
-        nexts = {
-            name: F.when(ends_slice, F.col(f"_after_{name}")).otherwise(F.lead(value).over(window))
-            for name, value in self.next_values.items()
+
+        def adjacent(shift: Callable[[Column], Column], value: Column, seam: str) -> Column:
+            at_edge = shift(F.lit(True)).over(window).isNull()
+            return F.when(at_edge, F.col(seam)).otherwise(shift(value).over(window))
+
+        values = {
+            name: adjacent(F.lead, value, f"_after_{name}") for name, value in self.next_values.items()
+        } | {
+            name: adjacent(F.lag, value, f"_before_{name}")
+            for name, value in self.previous_values.items()
         }
         # There are at most two seams per slice, whatever the size of the data.
         seams = F.broadcast(self._seams(sliced))
         joined = join_on(sliced, seams, [_SLICE, *self.keys], "left")
-        return joined.withColumns(sums | nexts).select(*rows.columns, *sums, *nexts)
+        return joined.withColumns(sums | values).select(*rows.columns, *sums, *values)
 
     def _seams(self, sliced: DataFrame) -> DataFrame:
-        """For each part of a key that may cross a cut: the sums before it and the values after."""
+        """For each part of a key that may cross a cut: the sums before it and the values around."""
         # A key that crosses a cut is the first key of the slice after it: one key per slice.
         openers = sliced.groupBy(_SLICE).agg(F.min(F.struct(*self.keys)).alias("key"))
         crossing = join_on(sliced, F.broadcast(openers.select("key.*")), self.keys, "left_semi")
@@ -91,7 +99,11 @@ class OrderedScan:
             F.lead(F.min_by(value, place)).over(across).alias(f"_after_{name}")
             for name, value in self.next_values.items()
         )
-        return crossing.groupBy(_SLICE, *self.keys).agg(*before, *after)
+        previous = (
+            F.lag(F.max_by(value, place)).over(across).alias(f"_before_{name}")
+            for name, value in self.previous_values.items()
+        )
+        return crossing.groupBy(_SLICE, *self.keys).agg(*before, *after, *previous)
 
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*within, *self.keys).orderBy(*map(F.asc_nulls_last, self.order))

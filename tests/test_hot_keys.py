@@ -45,10 +45,11 @@ def test_ordered_scan_equals_a_plain_window(spark, many_tasks, seed):
         ["coarse", "fine"],
         running_sums={"total": F.col("amount")},
         next_values={"next_note": F.col("note")},
+        previous_values={"previous_note": F.col("note")},
     ).over(rows)
     window = Window.partitionBy("key").orderBy(F.asc_nulls_last("coarse"), "fine")
-    plain = rows.select("*", F.sum("amount").over(window), F.lead("note").over(window))
-    assert bag(scanned) == bag(plain)
+    plain = (value.over(window) for value in (F.sum("amount"), F.lead("note"), F.lag("note")))
+    assert bag(scanned) == bag(rows.select("*", *plain))
 
 
 def test_ordered_scan_spreads_a_single_key(spark, many_tasks):

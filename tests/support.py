@@ -1,7 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
@@ -52,11 +52,13 @@ def column(rows: DataFrame, expression) -> list:
     return [value for (value,) in rows.select(expression).collect()]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, tables: Collection[str] = TABLES
+) -> None:
     """Check names and rows against what DuckDB computes from the same tables."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in TABLES:
+            if path.stem in tables:
                 connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         expected = connection.sql(sql)
         assert result.columns == list(expected.columns)

@@ -53,6 +53,37 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(_documents(spark, data_dir))
 
 
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]
+    ) AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), pairs AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT pairs.doc_id, other
+    FROM pairs JOIN sizes a ON a.doc_id = pairs.doc_id JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 75 * (a.n_shingles + b.n_shingles - common)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM texts
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every conversation as a transcript in reply order, without quotes."""
     messages = read_corpus_table(spark, data_dir, "conversations")
@@ -115,6 +146,31 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+REPEATED_PASSAGE_REPORT_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+), passages AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS passage
+    FROM placed
+), counted AS (
+    SELECT *, place + 34 <= n_words AND count(*) OVER (PARTITION BY passage) > 1 AS recurs
+    FROM passages
+), judged AS (
+    SELECT doc_id, word, place,
+        bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    FROM counted
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, having learned from all but a held-out fifth."""
     held_out = in_fold("doc_id", folds=5, fold=0)

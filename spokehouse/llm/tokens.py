@@ -2,12 +2,12 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,9 +21,10 @@ TOKEN_TYPE = np.dtype("<u4")
 
 # The more text is encoded at once, the fewer of its words are distinct.
 _VOCABULARY_BYTES = 1 << 25
+_REMEMBERED_BYTES = 1 << 26
 _OUTPUT_TEXTS = 256
 _WORDS_PER_CALL = 128
-_SEPARATOR = "^"
+_ID_LISTS = pa.list_(pa.uint32())
 _STEM_AND_MARKS = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
 
 # A tokenizer may be applied word by word if that makes no difference to this made-up text.
@@ -45,16 +46,16 @@ def token_pieces(
     Every row gives its own pieces, also if its id is null or repeated. Other columns are ignored.
     Only the machine that starts the job needs the file. Nothing is shuffled.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    vocabulary = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     text = F.make_valid_utf8(F.coalesce(exactly(text_column).cast("string"), F.lit("")))
     texts = docs.select(exactly(id_column), text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(Tokenizer.from_str(definition.value))
+            encoder = _encoder_of_worker(vocabulary)
             for chunk in chunks(batch[1], _VOCABULARY_BYTES):
                 ids = batch[0][chunk]
                 for encoded in encoder.encode(batch[1][chunk]):
@@ -66,14 +67,20 @@ def token_pieces(
 
 
 class Encoder:
-    """Encodes texts as the tokenizer does, but each distinct word once where that is the same."""
+    """Encodes texts as the tokenizer does, but each distinct word once where that is the same.
+
+    It remembers the words of earlier texts, and starts afresh when they take more than 64 MiB.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._separator = self._ids([_SEPARATOR])[0]
-        self.by_word = len(self._separator) == 1 and (
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        tokens = (tokenizer.id_to_token(n) or "" for n in range(tokenizer.get_vocab_size()))
+        self._ends_word = np.array([bool(suffix) and token.endswith(suffix) for token in tokens])
+        self._forget()
+        self.by_word = bool(suffix) and (
             next(self._by_word(pa.array([_PROBE]))).to_pylist() == self._ids([_PROBE])
         )
 
@@ -81,8 +88,10 @@ class Encoder:
         """The ids of each text, a few texts at a time."""
         if self.by_word:
             return self._by_word(texts)
-        parts = (self._ids(texts[chunk].to_pylist()) for chunk in chunks(texts))
-        return (pa.array(part, pa.list_(pa.uint32())) for part in parts)
+        return (self._encode_singly(texts[chunk]) for chunk in chunks(texts))
+
+    def _forget(self) -> None:
+        self._parts, self._ids_of_parts = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -98,29 +107,45 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. "Word," is encoded as its parts "word" and ",", which recur."""
+        if self._parts.nbytes + self._ids_of_parts.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         split = pc.extract_regex(words, _STEM_AND_MARKS)
         stems = pc.coalesce(pc.ascii_lower(pc.struct_field(split, "stem")), words)
         marks = pc.struct_field(split, "marks").fill_null("")
-        coded = pa.concat_arrays([stems, marks]).dictionary_encode()
-        both = coded.indices.to_numpy().reshape(2, -1).T.ravel()
-        parts = pa.ListArray.from_arrays(np.arange(0, len(both) + 1, 2), both)
-        return _concatenated(self._encode_parts(coded.dictionary), parts)
+        # Values are numbered as they first appear, so the remembered parts keep their numbers.
+        known = len(self._parts)
+        coded = pa.concat_arrays([self._parts, stems, marks]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids_of_parts, self._encode_parts(coded.dictionary[known:])])
+        self._parts, self._ids_of_parts = coded.dictionary, ids
+        both = coded.indices[known:].to_numpy().reshape(2, -1).T.ravel()
+        return _concatenated(ids, pa.ListArray.from_arrays(np.arange(0, len(both) + 1, 2), both))
 
     def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
-        """The ids of each part. Many go into one call, with a separator after each."""
-        lengths, values = [np.zeros(1, np.int64)], [np.zeros(0, np.uint32)]
-        for first in range(0, len(parts), _WORDS_PER_CALL):
-            group = parts[first : first + _WORDS_PER_CALL].to_pylist()
-            ids = np.array(self._ids([f" {_SEPARATOR} ".join([*group, ""])])[0], np.uint32)
-            ends = np.flatnonzero(ids == self._separator[0])
-            if len(ends) == len(group):
-                lengths.append(np.diff(ends, prepend=-1) - 1)
-                values.append(np.delete(ids, ends))
-            else:
-                singly = self._ids(group)
-                lengths.append(list(map(len, singly)))
-                values.append(np.fromiter(chain.from_iterable(singly), np.uint32))
-        return pa.ListArray.from_arrays(np.concatenate(lengths).cumsum(), np.concatenate(values))
+        """The ids of each part. Those made of letters go to the tokenizer many at a time."""
+        is_letters = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False)
+        letters = parts.filter(is_letters)
+        groups = (letters[n : n + _WORDS_PER_CALL] for n in range(0, len(letters), _WORDS_PER_CALL))
+        encoded = [self._encode_singly(parts.filter(~is_letters)), *map(self._encode_joined, groups)]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_letters, kind="stable")))
+
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as one text, and part their ids after each token that ends a word."""
+        ids = np.array(self._ids([" ".join(words.to_pylist())])[0], np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_singly(words)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+    def _encode_singly(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(self._ids(texts.to_pylist()), _ID_LISTS)
+
+
+def _encoder_of_worker(vocabulary: Broadcast) -> Encoder:
+    """A Python worker keeps its copy of a broadcast between tasks, so they can share one encoder."""
+    own_copy = vocabulary.value
+    if "encoder" not in own_copy:
+        own_copy["encoder"] = Encoder(Tokenizer.from_str(own_copy["definition"]))
+    return own_copy["encoder"]
 
 
 def _concatenated(lists: pa.ListArray, picks: pa.ListArray) -> pa.ListArray:

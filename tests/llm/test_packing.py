@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from spokehouse.llm import tokens
 from spokehouse.llm.bin_slack import fullest_combination, minimum_slack_bins
 from spokehouse.llm.jobs import VOCABULARY, packed_pieces, vocabulary_file
 from spokehouse.llm.packing import assemble_sequences, pack_pieces
@@ -48,6 +49,16 @@ def test_encoder_equals_the_tokenizer(name, by_word):
         assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in own]
 
 
+@pytest.mark.parametrize("memory", [0, 300, 10**6])
+def test_ids_do_not_depend_on_what_the_encoder_remembers(monkeypatch, ids_of, memory):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", memory)
+    chance, encoder = random.Random(4), Encoder(Tokenizer.from_file(vocabulary_file()))
+    for _ in range(30):
+        text = "".join(chance.choices("abÉİ1, ", k=60))
+        (encoded,) = encoder.encode(pa.array([text]))
+        assert encoded.tolist() == [ids_of(text)[:-1]]
+
+
 def test_combination_is_the_fullest_of_all_subsets():
     chance = random.Random(2)
     for _ in range(300):

@@ -32,7 +32,7 @@ from spokehouse.llm.rows import (
 )
 from spokehouse.llm.words import RollingHash, Words, combine, covered, owners_of, spread
 from spokehouse.operators.keyed import join_on
-from spokehouse.workspace import materialize, releasing_shuffles
+from spokehouse.workspace import materialize, scratch
 
 # `first` is the place of a stretch's first window in its text, and `windows` their number.
 _STRETCH = "anchor long, content long, first int, windows int, copies long"
@@ -57,8 +57,10 @@ def remove_repeated_passages(
     if not 1 <= window <= 4096:
         raise ValueError("window must be from 1 to 4096 words")
     texts = keyed_texts(docs, id_column, text_column)
-    with releasing_shuffles(docs.sparkSession):
-        stretches = materialize(_open_stretches(texts, window), "stretches")
+    with scratch(docs.sparkSession, "stretches") as store:
+        with scratch(docs.sparkSession, "stretch-counts") as store_briefly:
+            distinct = store_briefly(_distinct_stretches(texts, window), "distinct")
+            stretches = store(_open_stretches(distinct), "open")
         settled = stretches.where(~F.col("mixed"))
         compared = _single_windows(texts, stretches.where("mixed"), window)
         single = settled.unionByName(compared, allowMissingColumns=True)
@@ -70,11 +72,13 @@ def remove_repeated_passages(
     return with_fields(joined, cut(text_bytes(text_column), F.col(found)["stretches"])).drop(found)
 
 
-def _open_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """One copy of each stretch that occurs once or whose anchor is ``mixed`` in its contents."""
+def _distinct_stretches(texts: DataFrame, window: int) -> DataFrame:
     find = partial(_stretches, window=window)
-    distinct = _count_copies(rows_from_texts(texts, ROW_KEY, ["text"], find, _STRETCH))
-    distinct = materialize(distinct, "distinct-stretches")
+    return _count_copies(rows_from_texts(texts, ROW_KEY, ["text"], find, _STRETCH))
+
+
+def _open_stretches(distinct: DataFrame) -> DataFrame:
+    """The stretches that occur once or whose anchor is ``mixed`` in its contents."""
     contents = distinct.groupBy("anchor").agg((F.count("*") > 1).alias("mixed"))
     return (
         join_on(distinct, contents.where("mixed"), ["anchor"], "left")
@@ -93,9 +97,11 @@ def _single_windows(texts: DataFrame, mixed: DataFrame, window: int) -> DataFram
 
 
 def _count_copies(stretches: DataFrame) -> DataFrame:
-    """For each anchor and content, its number of copies and the position of one of them."""
-    order = F.xxhash64(*ROW_KEY, "first")
-    position = (F.min_by(name, order).alias(name) for name in (*ROW_KEY, "first"))
+    """For each anchor and content, its number of copies and the position of one of them.
+
+    Any copy serves, so it does not matter if a retried task picks another.
+    """
+    position = (F.first(name).alias(name) for name in (*ROW_KEY, "first"))
     counted = stretches.groupBy("anchor", "content", "windows")
     return counted.agg(*position, F.sum("copies").alias("copies")).drop("content")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.quotes import fingerprints, own_text, quoted_passages
 from spokehouse.llm.reply_trees import reading_order
-from spokehouse.operators.keyed import join_on
+from spokehouse.operators.keyed import broadcast_if_few, join_on
 from spokehouse.operators.sequences import OrderedScan
 from spokehouse.workspace import materialize, releasing_shuffles
 
@@ -37,12 +37,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """
     with releasing_shuffles(messages.sparkSession):
         parsed = materialize(_parsed(messages), "messages")
-        links = materialize(_links(parsed), "quote-links")
-        order = reading_order(_with_parent(parsed, links).select(*_MESSAGE, "parent"))
+        linked = _with_parent(parsed, materialize(_links(parsed), "quote-links"))
+        order = reading_order(linked.select(*_MESSAGE, "parent"))
 
-    earlier = parsed.select("conv_id", (F.col("message") + 1).alias("message"), "turn")
-    linked = _with_parent(parsed, links)
-    linked = join_on(linked, earlier.withColumnRenamed("turn", "turn_before"), _MESSAGE, "left")
     is_linked = F.isnotnull("source")
     return join_on(linked, order, _MESSAGE, "left").select(
         "conv_id",
@@ -85,12 +82,18 @@ def _parsed(messages: DataFrame) -> DataFrame:
     """Number each conversation's distinct messages from 0, and take their quotes out."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = messages.select("conv_id", "turn", "role", text.alias("text"))
-    numbering = OrderedScan(["conv_id"], ["turn", "role", "tie"], running_sums={"count": F.lit(1)})
+    numbering = OrderedScan(
+        ["conv_id"],
+        ["turn", "role", "tie"],
+        running_sums={"count": F.lit(1)},
+        previous_values={"turn_before": F.col("turn")},
+    )
     numbered = numbering.over(rows.withColumn("tie", F.xxhash64("text")), lambda own: own.distinct())
     return numbered.select(
         "conv_id",
         (F.col("count") - 1).alias("message"),
         "turn",
+        "turn_before",
         "role",
         own_text(F.col("text")).alias("text"),
         quoted_passages(F.col("text")).alias("quotes"),
@@ -103,8 +106,9 @@ def _links(parsed: DataFrame) -> DataFrame:
     quoted = quoting.select(*_MESSAGE, F.inline("quotes"))
     quoted = quoted.select(*_MESSAGE, "depth", F.inline(fingerprints(F.col("text"))))
 
+    with_quotes = materialize(quoting.select("conv_id").distinct(), "quoting-conversations")
+    candidates = join_on(parsed, broadcast_if_few(with_quotes), ["conv_id"], "left_semi")
     # Each sentence has one original, so one that everybody uses does not pair them all up.
-    candidates = join_on(parsed, quoting.select("conv_id").distinct(), ["conv_id"], "left_semi")
     originals = (
         candidates.select(*_MESSAGE, "turn", F.inline(fingerprints(F.col("text"))))
         .groupBy("conv_id", "hash")

@@ -13,7 +13,7 @@ from spokehouse.llm.jobs import packing_report, read_corpus_table
 from spokehouse.llm.near_duplicates import drop_near_duplicates
 from spokehouse.llm.personal_data import redact_personal_data
 from spokehouse.llm.repetition import drop_repetitive
-from spokehouse.workspace import materialize, releasing_shuffles
+from spokehouse.workspace import Iteration, releasing_shuffles
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet to the shared folder, where it replaces the one before it.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Iteration(spark, "corpus")
     with releasing_shuffles(spark):
-        for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
+        for _, stage in STAGES:
+            docs, _ = results.step(stage(spark, docs, sf_dir))
     return docs

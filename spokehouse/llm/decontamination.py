@@ -29,7 +29,7 @@ from spokehouse.llm.rows import (
 )
 from spokehouse.llm.words import Words, combine, without_punctuation
 from spokehouse.operators.keyed import broadcast_if_few
-from spokehouse.workspace import materialize, releasing_shuffles
+from spokehouse.workspace import materialize, scratch
 
 # The bit set that keeps hopeless seeds out of the shuffle has from 32 KiB to 64 MiB.
 _FILTER_BITS = range(18, 30)
@@ -169,10 +169,10 @@ def drop_contaminated(
 def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """One row for each contaminated text."""
     items = benchmark.select("item_id", text_bytes("text").alias("text"))
-    with releasing_shuffles(texts.sparkSession):
+    with scratch(texts.sparkSession, "decontamination") as store:
         item_seeds = rows_from_texts(items, ["item_id"], ["text"], seeds.find, _SEED)
         item_seeds = item_seeds.select("seed", "item_id", F.col("around").alias("item_around"))
-        item_seeds = materialize(item_seeds.distinct(), "benchmark-seeds")
+        item_seeds = store(item_seeds.distinct(), "benchmark-seeds")
         wanted = texts.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
         find = partial(seeds.find, wanted=wanted)
         hits = (

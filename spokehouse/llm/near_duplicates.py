@@ -38,7 +38,7 @@ from spokehouse.llm.similarity_sketch import (
 from spokehouse.llm.words import owners_of
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.keyed import join_on
-from spokehouse.workspace import materialize, releasing_shuffles
+from spokehouse.workspace import Store, materialize, scratch
 
 
 @dataclass(frozen=True)
@@ -100,12 +100,12 @@ def group_near_duplicates(
     texts = docs.select(exactly(id_column).cast("long"), text_bytes(text_column)).toDF("id", "text")
     sketch = text_function(similarity.sketch, "size long, digest binary, buckets array<long>")
     linkable = F.isnotnull("id") & (F.col("size") > 0)
-    with releasing_shuffles(docs.sparkSession):
+    with scratch(docs.sparkSession, "near-duplicates") as store:
         sketches = materialize(with_fields(texts, sketch("text")).drop("text"), "sketches")
         nodes = sketches.where(linkable).groupBy("digest")
         nodes = nodes.agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
         nodes = materialize(nodes, "nodes")
-        components = _components(nodes, texts, similarity)
+        components = _components(nodes, texts, similarity, store)
 
     roots = _labelled(nodes.select("digest", "id"), components, "component").drop("id")
     component = F.when(linkable, F.col("component")).otherwise(F.col("id"))
@@ -143,26 +143,28 @@ def drop_near_duplicates(
     )
 
 
-def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
     """One link, ``high`` to ``low``, from each linked node to the least node of its component."""
-    members = materialize(_bucket_members(nodes), "bucket-members")
-    texts = materialize(texts.join(members, "id", "left_semi").distinct(), "candidate-texts")
+    members = store(_bucket_members(nodes, store), "bucket-members")
+    texts = store(texts.join(members, "id", "left_semi").distinct(), "candidate-texts")
 
     spokes = members.where(F.col("id") != F.col("hub"))
     to_hubs = spokes.select("id", F.col("hub").alias("other"), "centrality")
-    links = materialize(_confirm(to_hubs, texts, similarity), "hub-links")
+    links = store(_confirm(to_hubs, texts, similarity), "hub-links")
 
-    families = materialize(_families(links), "families")
-    unsettled = materialize(_unsettled(_labelled(spokes, families, "family")), "unsettled")
+    families = store(_families(links), "families")
+    unsettled = store(_unsettled(_labelled(spokes, families, "family")), "unsettled")
     if not unsettled.isEmpty():
-        prefixes = materialize(_prefixes(texts.join(unsettled, "id"), similarity), "prefixes")
+        prefixes = store(_prefixes(texts.join(unsettled, "id"), similarity), "prefixes")
         more = _confirm(_across(prefixes, similarity), texts, similarity)
         links = links.unionByName(more, allowMissingColumns=True)
     ends = F.greatest("id", "other").alias("high"), F.least("id", "other").alias("low")
     return connected_components(links.select(*ends))
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
     """The members of every bucket that has several, each with the bucket's ``hub``.
 
     The hub is the member whose buckets are fullest in total. Among edited copies that is the
@@ -172,7 +174,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     centrality = F.sum(F.col("crowd") - 1).over(Window.partitionBy("id"))
     members = join_on(entries, crowds, ["bucket"]).withColumn("centrality", centrality)
-    members = materialize(members.drop("crowd"), "shared-buckets")
+    members = store(members.drop("crowd"), "shared-buckets")
     hubs = members.groupBy("bucket").agg(
         _most_central("id").alias("hub"), F.max("centrality").alias("centrality")
     )

@@ -23,7 +23,7 @@ from spokehouse.functions.columns import exactly
 from spokehouse.llm.labels import known_labels, log_odds, with_score
 from spokehouse.llm.rows import chunks, text_bytes, text_function
 from spokehouse.llm.words import without_punctuation
-from spokehouse.workspace import materialize, releasing_shuffles
+from spokehouse.workspace import Store, scratch
 
 _HASH_BITS = 22
 # Two odd 32-bit multipliers with well spread bits.
@@ -109,21 +109,12 @@ def fit_toxicity(
     known = known_labels(labels, id_column, label_column)
     sample = known.orderBy(F.xxhash64("id"), "id").limit(training.max_examples)
     texts = docs.select(exactly(id_column), text_bytes(text_column)).toDF("id", "text")
-    with releasing_shuffles(docs.sparkSession):
+    with scratch(docs.sparkSession, "toxicity") as store:
         # The sample is bounded, so it can go to the texts. Fitting reads the corpus only this once.
-        examples = texts.join(F.broadcast(materialize(sample, "labels")), "id")
-        examples = materialize(examples.drop("id").hint("rebalance"), "examples")
-        features = _choose_features(examples, training)
-        vectors = materialize(_vectors(examples, features), "vectors")
-        classes = dict(vectors.groupBy("label").count().collect())
-    if not len(features.buckets):
-        return ToxicityModel(features, np.zeros(0), log_odds(classes.get(1, 0), classes.get(0, 0)))
-    fitted = LogisticRegression(
-        regParam=training.penalty / sum(classes.values()),
-        standardization=False,
-        maxIter=training.max_iterations,
-    ).fit(vectors)
-    return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
+        examples = texts.join(F.broadcast(store(sample, "labels")), "id")
+        examples = store(examples.drop("id").hint("rebalance"), "examples")
+        features = _choose_features(examples, training, store)
+        return _regression(store(_vectors(examples, features), "vectors"), features, training)
 
 
 def ngram_buckets(text: bytes, lengths: Sequence[int]) -> tuple[np.ndarray, int]:
@@ -152,7 +143,7 @@ def _saturated_counts(occurrences: np.ndarray, characters: int) -> tuple[np.ndar
     return distinct, 4 * counts / (counts + 1 + characters / 1000)
 
 
-def _choose_features(examples: DataFrame, training: ToxicityTraining) -> NgramFeatures:
+def _choose_features(examples: DataFrame, training: ToxicityTraining, store: Store) -> NgramFeatures:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2**_HASH_BITS, 3), np.float32)
         for labels, texts in _labelled_chunks(batches):
@@ -166,7 +157,7 @@ def _choose_features(examples: DataFrame, training: ToxicityTraining) -> NgramFe
 
     per_task = examples.mapInArrow(count, "bucket int, clean float, toxic float, texts float")
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic", "texts")]
-    counts = materialize(per_task.groupBy("bucket").agg(*sums), "ngram-counts")
+    counts = store(per_task.groupBy("bucket").agg(*sums), "ngram-counts")
     all_clean, all_toxic, _ = counts.agg(*sums).first()
     chosen = []
     if all_clean and all_toxic:
@@ -204,6 +195,20 @@ def _vectors(examples: DataFrame, features: NgramFeatures) -> DataFrame:
     return examples.mapInArrow(convert, schema)
 
 
+def _regression(
+    vectors: DataFrame, features: NgramFeatures, training: ToxicityTraining
+) -> ToxicityModel:
+    classes = dict(vectors.groupBy("label").count().collect())
+    if not len(features.buckets):
+        return ToxicityModel(features, np.zeros(0), log_odds(classes.get(1, 0), classes.get(0, 0)))
+    fitted = LogisticRegression(
+        regParam=training.penalty / sum(classes.values()),
+        standardization=False,
+        maxIter=training.max_iterations,
+    ).fit(vectors)
+    return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
+
+
 def _labelled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
     for batch in batches:
         for chunk in chunks(batch["text"]):

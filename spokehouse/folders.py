@@ -40,25 +40,19 @@ def files_below(
 ) -> list[File]:
     """All files at or below a path, empty ones too, but for the files and folders to ``skip``.
 
-    The JVM is asked for a whole level of folders at once, and never about a single file.
+    The JVM is asked for a whole level of folders at once, and never about a single entry.
     """
     system, root = locate(spark, path)
-    jvm, found, level = spark._jvm, [], [root]
+    found, level = [], [root.toString()]
     while level:
-        parents = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(level))
-        parents[:] = level
-        statuses, level = system.listStatus(parents), []
-        entries = _STATUS.findall(jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses))
+        names = _java(spark, "commons.lang3.StringUtils").split("\0".join(level), "\0")
+        statuses = system.listStatus(_java(spark, "hadoop.util.StringUtils").stringToPath(names))
+        entries = _STATUS.findall(_java(spark, "commons.lang3.ArrayUtils").toString(statuses))
         if len(entries) != len(statuses):
             raise OSError(f"Cannot read the listing of {path}")
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-        for place, (entry, size, modified) in enumerate(entries):
-            if skip(entry.rpartition("/")[2]):
-                continue
-            if size:
-                found.append(File(entry, int(size), int(modified)))
-            else:
-                level.append(paths[place])
+        wanted = [entry for entry in entries if not skip(entry[0].rpartition("/")[2])]
+        found += [File(entry, int(size), int(modified)) for entry, size, modified in wanted if size]
+        level = [entry for entry, size, _ in wanted if not size]
     return sorted(found)
 
 
@@ -101,12 +95,16 @@ def numbered(spark: SparkSession, path: str, column: str) -> list[int]:
     if not system.exists(located):
         return []
     # One call fetches all the names; asking the JVM for each in turn is slow in a large folder.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(system.listStatus(located))
+    listing = _java(spark, "commons.lang3.ArrayUtils").toString(paths)
     return sorted(map(int, re.findall(rf"/{re.escape(column)}=(-?\d+)[,}}]", listing)))
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in Hadoop's form."""
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = _java(spark, "hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _java(spark: SparkSession, apache_class: str):
+    return getattr(spark._jvm, f"org.apache.{apache_class}")

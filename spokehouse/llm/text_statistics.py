@@ -19,6 +19,8 @@ _CHARACTER_SHARES = {
 _USUAL_WORD_CHARS = 5.5
 _SHORT_WORD_CHARS = 3
 _RECENT_WORDS = 16
+# Shorter phrases recur by chance, and the more so the longer a text is.
+_PHRASE_WORDS = 6
 # Shares are taken as if each text also had this many words of usual prose. Without that, the
 # chance values of very short texts would look extreme.
 _PRIOR_WORDS = 30
@@ -30,7 +32,7 @@ STATISTICS = (
     "short_words",
     "lines",
     "echoes",
-    "repeated_trigrams",
+    "repeated_phrases",
     "repeated_lines",
 )
 
@@ -42,10 +44,8 @@ def text_statistics(texts: Sequence[bytes]) -> np.ndarray:
     it exceeds one line that occurs twice, which good texts have too.
     """
     words = Words(texts)
-    repetition = measure_repetition(words, [])
+    repetition = measure_repetition(words, [_PHRASE_WORDS])
     n_words, n_chars = words.counts, repetition["word_chars"]
-    repeated_words = repetition["n_repeat_words"] - 2 * LINE_CHARS / _USUAL_WORD_CHARS
-    repeated_chars = repetition["line_coverage"] * n_chars - LINE_CHARS
 
     def of_words(count: np.ndarray, usual: float) -> np.ndarray:
         return (count + usual * _PRIOR_WORDS) / (n_words + _PRIOR_WORDS)
@@ -54,6 +54,9 @@ def text_statistics(texts: Sequence[bytes]) -> np.ndarray:
         prior = _PRIOR_WORDS * _USUAL_WORD_CHARS
         return (count + usual * prior) / (n_chars + prior)
 
+    def repeated(coverage: str) -> np.ndarray:
+        return of_characters(np.maximum(repetition[coverage] * n_chars - LINE_CHARS, 0), 0.0)
+
     shares = [
         of_characters(np.array([len(own) - len(own.translate(None, kind)) for own in texts]), usual)
         for kind, usual in _CHARACTER_SHARES.values()
@@ -62,8 +65,8 @@ def text_statistics(texts: Sequence[bytes]) -> np.ndarray:
         of_words(words.per_text(words.characters() <= _SHORT_WORD_CHARS), 0.35),
         of_words(words.per_text(None, words.line_starts()), 0.02),
         of_words(words.per_text(_echoes(words)), 0.1),
-        of_words(np.maximum(repeated_words, 0), 0.0),
-        of_characters(np.maximum(repeated_chars, 0), 0.0),
+        repeated(f"coverage_{_PHRASE_WORDS}gram"),
+        repeated("line_coverage"),
     ]
     sizes = [n_words + 1, of_words(n_chars, _USUAL_WORD_CHARS)]
     return np.column_stack([*np.log(sizes), *np.arcsin(np.sqrt(np.minimum(shares, 1)))])

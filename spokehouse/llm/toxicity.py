@@ -3,6 +3,8 @@
 This follows Wang and Manning, "Baselines and Bigrams" (2012). An n-gram's ratio says how much more
 of the toxic than of the other text it makes up. Scaling features by it lets a regularised logistic
 regression use the telling n-grams cheaply and makes it pay dearly for the rest.
+
+A long text is as toxic as its worst passage, so no amount of harmless text can hide one.
 """
 
 import unicodedata
@@ -59,11 +61,33 @@ class NgramFeatures:
 
     def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ascending numbers of a text's features, and their scaled values."""
-        buckets, characters = ngram_buckets(text, self.lengths)
-        numbers = self._numbers[buckets]
-        present, values = _saturated_counts(numbers[numbers >= 0], characters)
+        numbers, _, characters = self._occurrences(text)
+        present, values = _saturated_counts(numbers, characters)
         return present, values * self.ratios[present]
 
+    def of_passages(self, text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``of``, but with the passage of each value first. Passage 0 is the whole text.
+
+        A text of more than ``length`` characters also has passages of that length, which overlap
+        by half.
+        """
+        numbers, places, characters = self._occurrences(text)
+        found = [_saturated_counts(numbers, characters)]
+        if characters > length:
+            both_passages = 2 * places // length + np.array([[1], [2]])
+            found.append(_saturated_counts(both_passages << _HASH_BITS | numbers, length))
+        keys, values = map(np.concatenate, zip(*found))
+        passages, present = np.divmod(keys, 2**_HASH_BITS)
+        return passages, present, values * self.ratios[present]
+
+    def _occurrences(self, text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+        """The number and place of each occurrence of a feature, and the text's characters."""
+        by_length, characters = ngram_buckets(text, self.lengths)
+        numbers = [self._numbers[buckets] for buckets in by_length]
+        places = [np.flatnonzero(own >= 0) for own in numbers]
+        present = np.concatenate(list(map(np.take, numbers, places)), dtype=np.int64)
+        return present, np.concatenate(places), characters
+
     @cached_property
     def _numbers(self) -> np.ndarray:
         numbers = np.full(2**_HASH_BITS, -1, np.min_scalar_type(-len(self.buckets) - 1))
@@ -79,18 +103,31 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def score(self, docs: DataFrame, threshold: float = 0.3, text_column: str = "text") -> DataFrame:
+    def score(
+        self,
+        docs: DataFrame,
+        threshold: float = 0.3,
+        passage_chars: int = 2000,
+        text_column: str = "text",
+    ) -> DataFrame:
         """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from the threshold on.
 
+        The score is the highest of the text as a whole and of its passages of ``passage_chars``.
         Only the text counts, so equal texts score alike. A null or empty one has no features and
         gets the score of the intercept. Columns with the added names are replaced.
         """
-        margin = text_function(self._margins, "margin double")(text_bytes(text_column))
+
+        def margins(texts: Sequence[bytes]) -> dict:
+            return {"margin": [self.margin(text, passage_chars) for text in texts]}
+
+        margin = text_function(margins, "margin double")(text_bytes(text_column))
         return with_score(docs, margin["margin"], threshold)
 
-    def _margins(self, texts: Sequence[bytes]) -> dict:
-        found = map(self.features.of, texts)
-        return {"margin": [self.intercept + self.weights[own] @ values for own, values in found]}
+    def margin(self, text: bytes, passage_chars: int) -> float:
+        """The log odds behind the ``score`` of one text."""
+        passages, present, values = self.features.of_passages(text, passage_chars)
+        sums = np.bincount(passages, self.weights[present] * values, minlength=1)
+        return self.intercept + sums.max()
 
 
 def fit_toxicity(
@@ -117,8 +154,8 @@ def fit_toxicity(
         return _regression(store(_vectors(examples, features), "vectors"), features, training)
 
 
-def ngram_buckets(text: bytes, lengths: Sequence[int]) -> tuple[np.ndarray, int]:
-    """The hash bucket of each character n-gram of a text, and the text's number of characters.
+def ngram_buckets(text: bytes, lengths: Sequence[int]) -> tuple[list[np.ndarray], int]:
+    """The hash buckets of a text's n-grams in order, for each length; and its own length.
 
     Case and punctuation are ignored, and one space marks each end of a word.
     """
@@ -128,9 +165,9 @@ def ngram_buckets(text: bytes, lengths: Sequence[int]) -> tuple[np.ndarray, int]
     hashes, wanted = codes, []
     for n in range(1, max(lengths) + 1):
         if n in lengths:
-            wanted.append(hashes)
+            wanted.append(hashes * _SCATTER >> (32 - _HASH_BITS))
         hashes = hashes[:-1] * _ROLL + codes[n:]
-    return np.concatenate(wanted) * _SCATTER >> (32 - _HASH_BITS), len(codes)
+    return wanted, len(codes)
 
 
 def _saturated_counts(occurrences: np.ndarray, characters: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,12 +180,15 @@ def _saturated_counts(occurrences: np.ndarray, characters: int) -> tuple[np.ndar
     return distinct, 4 * counts / (counts + 1 + characters / 1000)
 
 
-def _choose_features(examples: DataFrame, training: ToxicityTraining, store: Store) -> NgramFeatures:
+def _choose_features(
+    examples: DataFrame, training: ToxicityTraining, store: Store
+) -> NgramFeatures:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2**_HASH_BITS, 3), np.float32)
         for labels, texts in _labelled_chunks(batches):
             for label, text in zip(labels.to_pylist(), texts):
-                buckets, values = _saturated_counts(*ngram_buckets(text, training.ngram_lengths))
+                by_length, characters = ngram_buckets(text, training.ngram_lengths)
+                buckets, values = _saturated_counts(np.concatenate(by_length), characters)
                 totals[buckets, label] += values
                 if label:
                     totals[buckets, 2] += 1

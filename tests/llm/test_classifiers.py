@@ -66,9 +66,10 @@ def test_toxicity_carries_over_to_new_forms_anywhere_in_a_text(spark):
     model = pickle.loads(pickle.dumps(fit_toxicity(documents(spark, texts), labels, training)))
     assert len(model.weights) == 20
     assert (model.features.ratios > 1).all()
-    toxic = ["you GRUMBLEWORTS!", prose(chance, 100_000) + ["grumblewort"] * 2000]
-    scored = model.score(documents(spark, [*toxic, prose(chance, 100_000), *ODD_TEXTS]))
-    assert column(scored.orderBy("doc_id"), "predicted") == [1, 1, 0] + [0] * len(ODD_TEXTS)
+    clean, insults = prose(chance, 100_000), ["grumblewort"] * 2
+    toxic = ["you GRUMBLEWORTS!", insults + clean, clean + insults + clean, clean + insults]
+    scored = model.score(documents(spark, [*toxic, clean, *ODD_TEXTS]))
+    assert column(scored.orderBy("doc_id"), "predicted") == [1, 1, 1, 1, 0] + [0] * len(ODD_TEXTS)
 
 
 @pytest.mark.parametrize("score", [score_toxicity, score_quality])
@@ -87,7 +88,12 @@ def test_unusable_and_repeated_labels(spark):
 def test_one_line_twice_is_no_repetition_to_the_quality_model(copies, counts):
     line = " ".join(prose(random.Random(3), 12))
     statistics = dict(zip(STATISTICS, text_statistics(["\n".join([line] * copies).encode()])[0]))
-    assert (statistics["repeated_lines"] > 0, statistics["repeated_trigrams"] > 0) == (counts, counts)
+    assert (statistics["repeated_lines"] > 0) == (statistics["repeated_phrases"] > 0) == counts
+
+
+def test_length_alone_does_not_make_a_text_look_repetitive():
+    text = " ".join(prose(random.Random(4), 200_000, vocabulary=80)).encode()
+    assert dict(zip(STATISTICS, text_statistics([text])[0]))["repeated_phrases"] < 0.01
 
 
 def moments_of(*classes):

@@ -14,7 +14,7 @@ _ATTRIBUTION = (
     rf"\n(?:[ \t]*+\n)?(?={_MARK})"
 )
 _QUOTED_LINE = rf"{_MARK}[^\n]*+(?:\n[ \t\n]*\n|\n|\z)"
-_FENCE = r"```[^\n]*+\n(?s:.*?)^```[ \t]*+$"
+_FENCE = r"```[^\n]*+\n(?:(?!```)[^\n]*+\n)*+```[ \t]*+$"
 _SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])|\n\s*\n"
 
 

@@ -20,11 +20,21 @@ FENCED = "Try:\n```\n>>> 1 + 1\n```"
 PARSED = [
     (" a > b\r\n", " a > b\r\n", []),
     ("> > deep\n>> down\n> up\n\nmine", "mine", [(2, "deep\ndown"), (1, "up")]),
-    ("On Monday, Ann wrote:\r\n> one\r\nyes\n\n> two\n\n  no", "yes\n\n  no", [(1, "one"), (1, "two")]),
+    (
+        "On Monday, Ann wrote:\r\n> one\r\nyes\n\n> two\n\n  no",
+        "yes\n\n  no",
+        [(1, "one"), (1, "two")],
+    ),
     ("She wrote:\nno quote\n> last", "She wrote:\nno quote", [(1, "last")]),
     (f"> how?\n{FENCED}", FENCED, [(1, "how?")]),
     (">", "", [(1, "")]),
-    (">" * 5000 + " far\n" + "> line\n" * 20_000, "", [(5000, "far"), (1, "line\n" * 19_999 + "line")]),
+    (
+        ">" * 5000 + " far\n" + "> line\n" * 20_000,
+        "",
+        [(5000, "far"), (1, "line\n" * 19_999 + "line")],
+    ),
+    ("> one" + "\n```open" * 100_000, "```open" + "\n```open" * 99_999, [(1, "one")]),
+    ("```\n" + "> code\n" * 100_000 + "```", "```\n" + "> code\n" * 100_000 + "```", []),
 ]
 
 

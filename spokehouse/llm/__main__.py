@@ -19,7 +19,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     arguments = parser.parse_args(argv)
 
-    spark = local_session(arguments.local) if arguments.local else SparkSession.builder.getOrCreate()
+    cores = arguments.local
+    spark = local_session(cores) if cores else SparkSession.builder.getOrCreate()
     result = jobs[arguments.job](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)

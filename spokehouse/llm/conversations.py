@@ -82,14 +82,14 @@ def _parsed(messages: DataFrame) -> DataFrame:
     """Number each conversation's distinct messages from 0, and take their quotes out."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = messages.select("conv_id", "turn", "role", text.alias("text"))
+    rows = rows.withColumn("tie", F.xxhash64("text"))
     numbering = OrderedScan(
         ["conv_id"],
         ["turn", "role", "tie"],
         running_sums={"count": F.lit(1)},
         previous_values={"turn_before": F.col("turn")},
     )
-    numbered = numbering.over(rows.withColumn("tie", F.xxhash64("text")), lambda own: own.distinct())
-    return numbered.select(
+    return numbering.over(rows, lambda own: own.distinct()).select(
         "conv_id",
         (F.col("count") - 1).alias("message"),
         "turn",

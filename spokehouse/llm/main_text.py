@@ -23,7 +23,8 @@ _UNREAD_TAGS = frozenset(
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
@@ -258,7 +259,8 @@ def _is_paragraph(element: Element) -> bool:
 
 def _bonus(element: Element, points: float) -> float:
     """Extra points for being named as the content, and for holding the headline."""
-    named = element.tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(_name_words(element))
+    words = _name_words(element)
+    named = element.tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
     headed = any(not isinstance(child, str) and child.tag == "h1" for child in element.children)
     return (named + headed) * min(_CONTENT_BONUS + points / 2, 10 * points)
 

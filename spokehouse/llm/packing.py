@@ -60,10 +60,11 @@ def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFram
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("length"), F.sort_array(F.collect_list(members)).alias("members")
     )
+    joined = F.aggregate("members.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return sequences.select(
         "sequence_id",
         "length",
-        F.aggregate("members.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+        joined.alias("token_ids"),
         F.col("members.id").alias("doc_ids"),
         F.col("members.offset").alias("offsets"),
     )

@@ -123,9 +123,9 @@ class Encoder:
     def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
         """The ids of each part. Those made of letters go to the tokenizer many at a time."""
         is_letters = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False)
-        letters = parts.filter(is_letters)
+        letters, others = parts.filter(is_letters), parts.filter(~is_letters)
         groups = (letters[n : n + _WORDS_PER_CALL] for n in range(0, len(letters), _WORDS_PER_CALL))
-        encoded = [self._encode_singly(parts.filter(~is_letters)), *map(self._encode_joined, groups)]
+        encoded = [self._encode_singly(others), *map(self._encode_joined, groups)]
         return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_letters, kind="stable")))
 
     def _encode_joined(self, words: pa.Array) -> pa.ListArray:
@@ -141,7 +141,7 @@ class Encoder:
 
 
 def _encoder_of_worker(vocabulary: Broadcast) -> Encoder:
-    """A Python worker keeps its copy of a broadcast between tasks, so they can share one encoder."""
+    """A Python worker keeps its copy of a broadcast between tasks, so they share one encoder."""
     own_copy = vocabulary.value
     if "encoder" not in own_copy:
         own_copy["encoder"] = Encoder(Tokenizer.from_str(own_copy["definition"]))

@@ -65,7 +65,8 @@ OPERATORS = {
 
 def try_inputs(spark, operator):
     text = " ".join(prose(random.Random(1), 80))
-    rows = [*enumerate(ODD_TEXTS), (None, None), (None, text), (100, text), *[(101, text + " x")] * 2]
+    rows = [*enumerate(ODD_TEXTS), (None, None), (None, text), (100, text)]
+    rows += [(101, text + " x")] * 2
     docs = frame(spark, DOCUMENTS, rows)
     plain = operator(docs)
     crowded = operator(docs.withColumns(dict.fromkeys(CLASHING, F.lit("extra"))))

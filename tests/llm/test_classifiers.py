@@ -81,7 +81,8 @@ def test_without_both_classes_every_text_gets_the_smoothed_share(spark, score, l
 
 def test_unusable_and_repeated_labels(spark):
     rows = [(None, 1, 1), (1, None, 0), (2, 7, 0), (3, 0, 0), (3, 0, 0), (4, 0, 0), (4, 1, 0)]
-    assert bag(known_labels(frame(spark, LABELS, rows), "doc_id", "quality")) == bag([(3, 0), (4, 1)])
+    known = known_labels(frame(spark, LABELS, rows), "doc_id", "quality")
+    assert bag(known) == bag([(3, 0), (4, 1)])
 
 
 @pytest.mark.parametrize(("copies", "counts"), [(2, False), (6, True)])

@@ -92,7 +92,8 @@ def test_random_reply_trees_come_back_in_depth_first_order(spark, many_tasks):
 
 
 def test_nulls_ties_repeats_and_parts(spark):
-    rows = [(1, None, None, "last"), (1, 0, "b", "tied"), (1, 1, "a", None), *[(1, 0, "a", "hi")] * 2]
+    rows = [(1, None, None, "last"), (1, 0, "b", "tied"), (1, 1, "a", None)]
+    rows += [(1, 0, "a", "hi")] * 2
     messages = frame(spark, MESSAGES, rows).withColumns({"message": F.lit(1), "tie": F.lit(1)})
     parts = format_conversations(link_quotations(messages), "%s: %s|", messages_per_part=3)
     assert bag(parts.select("part", "n_messages", "transcript")) == bag(

@@ -84,5 +84,6 @@ def test_masks_that_can_miss_an_overlap_are_refused():
 def test_report_flags_the_planted_items_and_nothing_else(spark, medium_data):
     items = [row["text"] for row in read_rows(medium_data, "benchmark")]
     texts = {row["doc_id"]: row["text"] for row in read_rows(medium_data, "documents")}
-    report = dict(contamination_report(spark, medium_data).select("doc_id", "contaminated").collect())
+    verdicts = contamination_report(spark, medium_data).select("doc_id", "contaminated")
+    report = dict(verdicts.collect())
     assert report == {n: any(item in text for item in items) for n, text in texts.items()}

@@ -48,7 +48,8 @@ def test_furniture_goes_from_around_and_inside_the_article(furniture, container)
 
 def test_scores_alone_choose_between_unnamed_containers():
     teaser = f'<p><a href="/more">{NOISE}</a> More.</p>'
-    page = f"<div><p>Welcome back</p></div><div>{STORY * 3}</div><div>{teaser * 4}</div><div>©</div>"
+    parts = ("<p>Welcome back</p>", STORY * 3, teaser * 4, "©")
+    page = "".join(f"<div>{part}</div>" for part in parts)
     assert blocks(page) == [FIRST, SECOND] * 3
     cells = f"<table><tr><td>{LINKS}<td>{FIRST}<br> <br>{SECOND}<tr><td>Imprint</table>"
     assert blocks(cells) == [FIRST, SECOND]
@@ -62,7 +63,8 @@ def test_siblings_that_continue_the_article_are_kept():
 
 def test_all_blocks_of_an_article_stay_in_page_order():
     page = f"""<article><header><h1>A &amp; B&#33;</h1></header>Loose <i>te</i>xt
-        <section><h2>Part</h2>{STORY * 5}<ul><li>one<li>two <a href="/">linked</a> words</ul></section>
+        <section><h2>Part</h2>{STORY * 5}
+        <ul><li>one<li>two <a href="/">linked</a> words</ul></section>
         <blockquote>Ok.</blockquote><pre>a\n\t b</pre><table><tr><td>1<td>2</table>
         <p><b>open<br>line<p>&lt;p&gt; stays</span></article>"""
     assert blocks(page) == [
@@ -88,11 +90,13 @@ def test_markup_that_is_cut_off_is_not_text(junk):
 
 
 def test_attributes_and_references_may_hold_anything():
-    assert main_text(f"<P TITLE='a > b' x=/y/>&#{'9' * 5000};&nosuch; 1 < 2") == "\ufffd&nosuch; 1 < 2"
+    page = f"<P TITLE='a > b' x=/y/>&#{'9' * 5000};&nosuch; 1 < 2"
+    assert main_text(page) == "\ufffd&nosuch; 1 < 2"
 
 
 def test_pages_without_an_article_give_the_empty_text(spark):
-    texts = {None: "", "": "", "<": "<", "<p": "", f"<nav>x</nav>{LINKS}": "", "just text": "just text"}
+    texts = {None: "", "": "", "<": "<", "<p": "", f"<nav>x</nav>{LINKS}": ""}
+    texts["just text"] = "just text"
     pages = frame(spark, "html string, text int", [(page, 1) for page in texts] * 2)
     assert bag(extract_main_text(pages)) == bag([*texts.items()] * 2)
 

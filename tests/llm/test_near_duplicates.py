@@ -78,7 +78,8 @@ def test_links_that_pass_by_a_buckets_hub_are_found(spark, many_tasks):
     passage = prose(chance, 100)
     endings = [prose(chance, 40) for _ in range(60)]
     texts = [passage + ending + [last] for ending in endings for last in "xy"]
-    buckets = one_bucket.sketch([" ".join(words).encode() for words in texts])["buckets"].to_pylist()
+    sketches = one_bucket.sketch([" ".join(words).encode() for words in texts])
+    buckets = sketches["buckets"].to_pylist()
     crowded = max(buckets, key=buckets.count)
     assert_exact(spark, [t for t, own in zip(texts, buckets) if own == crowded], one_bucket)
 
@@ -87,7 +88,8 @@ def test_crowded_buckets_cost_no_more_comparisons_than_a_few_per_text(spark, mon
     chance = random.Random(3)
     family, template = prose(chance, 130), prose(chance, 100)
     rival = family[:105] + prose(chance, 25)
-    texts = [family, rival] + [edited(chance, own, 1) for own in (family, rival) for _ in range(400)]
+    texts = [family, rival]
+    texts += [edited(chance, own, 1) for own in (family, rival) for _ in range(400)]
     texts += [template + prose(chance, 25) for _ in range(800)] + [template[::-1]] * 800
     compared, confirm = [], near_duplicates._confirm
 
@@ -106,7 +108,8 @@ def test_null_and_repeated_ids(spark):
     assert bag(group_near_duplicates(docs)) == bag(
         [(None, 1, None, True)] * 2 + [(7, 1, 7, True)] * 3 + [(8, 1, 7, False), (9, 0, 9, True)]
     )
-    assert bag(drop_near_duplicates(docs)) == bag([(None, "a b"), (7, "a b"), (7, "c d"), (9, None)])
+    kept = [(None, "a b"), (7, "a b"), (7, "c d"), (9, None)]
+    assert bag(drop_near_duplicates(docs)) == bag(kept)
 
 
 def test_job_groups_the_whole_table(spark, small_data):

@@ -45,7 +45,8 @@ def test_encoder_equals_the_tokenizer(name, by_word):
     encoder = Encoder(tokenizer)
     assert encoder.by_word == by_word
     for own in (texts, [text.replace("^", "") for text in texts], [""]):
-        encoded = [ids for part in encoder.encode(pa.array(["", *own])[1:]) for ids in part.tolist()]
+        parts = encoder.encode(pa.array(["", *own])[1:])
+        encoded = [ids for part in parts for ids in part.tolist()]
         assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in own]
 
 

@@ -118,7 +118,8 @@ def test_long_runs_take_linear_time(unit):
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
     texts = ["é ann@192.0.2.7, bo [dot] li@docks.example\n+1 202 555 0143.", *ODD_TEXTS]
     redacted = redact_personal_data(documents(spark, texts))
-    assert column(redacted.orderBy("doc_id"), "text") == ["é [EMAIL], [EMAIL]\n[PHONE].", *ODD_TEXTS]
+    expected = ["é [EMAIL], [EMAIL]\n[PHONE].", *ODD_TEXTS]
+    assert column(redacted.orderBy("doc_id"), "text") == expected
     assert not any(column(find_personal_data(redacted), "spans"))
 
 

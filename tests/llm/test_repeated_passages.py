@@ -19,7 +19,8 @@ def kept_by_counting(texts, window):
     windows = [list(zip(*(words[offset:] for offset in range(window)))) for words in texts]
     counts = Counter(own for text in windows for own in text)
     for words, own in zip(texts, windows):
-        gone = {n + k for n, content in enumerate(own) if counts[content] > 1 for k in range(window)}
+        starts = [n for n, content in enumerate(own) if counts[content] > 1]
+        gone = {start + k for start in starts for k in range(window)}
         yield len(words), [word for n, word in enumerate(words) if n not in gone]
 
 
@@ -89,7 +90,8 @@ def test_passage_at_the_end_of_a_very_long_text_is_found(spark):
 
 
 def test_rows_count_as_occurrences_whatever_their_ids(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "c d"), (2, "e f"), (None, "c d"), (None, "g h"), (0, "i j")]
+    rows = [(1, "a b"), (1, "a b"), (2, "c d"), (2, "e f")]
+    rows += [(None, "c d"), (None, "g h"), (0, "i j")]
     cleaned = remove_repeated_passages(frame(spark, DOCUMENTS, rows), window=2)
     assert bag(cleaned.select("doc_id", "kept_text")) == bag(
         [(1, ""), (1, ""), (2, ""), (2, "e f"), (None, ""), (None, "g h"), (0, "i j")]

@@ -18,7 +18,8 @@ def measured_by_hand(text):
     again = [line for n, line in enumerate(lines) if line in lines[:n]]
     trigrams = list(zip(words, words[1:], words[2:]))
     counts = Counter(trigrams)
-    repeated = {n + k for n, trigram in enumerate(trigrams) if counts[trigram] > 1 for k in range(3)}
+    starts = [n for n, trigram in enumerate(trigrams) if counts[trigram] > 1]
+    repeated = {start + k for start in starts for k in range(3)}
     found = {
         "n_words": len(words),
         "word_chars": word_chars,
@@ -62,7 +63,8 @@ def test_report_measures_the_whole_table(spark, small_data):
 
 
 @pytest.mark.parametrize(
-    ("repeated", "fresh", "failed"), [(0, 49, True), (0, 50, False), (15, 30, False), (15, 29, True)]
+    ("repeated", "fresh", "failed"),
+    [(0, 49, True), (0, 50, False), (15, 30, False), (15, 29, True)],
 )
 def test_base_limits_are_exact(repeated, fresh, failed):
     words = prose(random.Random(2), repeated + fresh)

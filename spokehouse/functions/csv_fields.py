@@ -37,7 +37,8 @@ def _raw_fields(line: Column, csv_format: CsvFormat) -> Column:
 
 def _value(field: Column, csv_format: CsvFormat) -> Column:
     quote, null = csv_format.quote, csv_format.null_marker
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit(2 * quote), F.lit(quote))
+    enclosed = F.substr(field, F.lit(2), F.length(field) - 2)
+    inside = F.replace(enclosed, F.lit(2 * quote), F.lit(quote))
     return (
         F.when(field.isin(null, f"{quote}{null}{quote}", ""), None)
         .when(field.startswith(quote) & field.endswith(quote) & (field != quote), inside)

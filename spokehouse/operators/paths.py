@@ -168,7 +168,7 @@ def _within_components(links: DataFrame) -> DataFrame:
 
 
 def _least_reached(links: DataFrame) -> DataFrame:
-    """For each node, the ``least`` node ``ahead`` of it and the least behind it, in hashed order."""
+    """In hashed order, the ``least`` node ``ahead`` of each node, and the least behind it."""
     both_ways = F.stack(F.lit(2), F.lit(True), "source", "target", F.lit(False), "target", "source")
     ways = links.select(both_ways.alias("ahead", "node", "next"))
     nodes = ways.select("ahead", F.explode(F.array("node", "next")).alias("node")).distinct()

@@ -72,7 +72,8 @@ class OrderedScan:
             return F.when(at_edge, F.col(seam)).otherwise(shift(value).over(window))
 
         values = {
-            name: adjacent(F.lead, value, f"_after_{name}") for name, value in self.next_values.items()
+            name: adjacent(F.lead, value, f"_after_{name}")
+            for name, value in self.next_values.items()
         } | {
             name: adjacent(F.lag, value, f"_before_{name}")
             for name, value in self.previous_values.items()

@@ -86,7 +86,7 @@ def good_lines(checked: DataFrame, csv_format: CsvFormat) -> DataFrame:
 
 
 def bad_lines(checked: DataFrame, file: str = "file_id") -> DataFrame:
-    """The checked lines with an error as they came, each with its place and first failing column."""
+    """The checked lines with an error as they came, with their place and first failing column."""
     bad = checked.where(F.isnotnull("error_column"))
     return bad.select(file, "line_no", "error_column", F.col("line").alias("raw_line"))
 

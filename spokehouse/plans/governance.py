@@ -166,7 +166,8 @@ TAG_POLICY_ROLLOUT_SQL = f"""
         SELECT DISTINCT lower(table_name) AS table_name, lower(column_name) AS column_name, 1 AS tag
         FROM column_tags WHERE lower(tag_name) = 'security_level')
     SELECT step_no, table_name, column_name,
-           tag IS NOT NULL AND (step_no = 2 OR step_no = 3 AND table_name = 'contacts') AS protected,
+           tag IS NOT NULL
+               AND (step_no = 2 OR step_no = 3 AND table_name = 'contacts') AS protected,
            if(protected, all_rows, starred) AS masked_rows,
            if(protected, least(all_rows, 1), stored_values) AS distinct_values
     FROM ({_TEXT_COLUMN_COUNTS}) LEFT JOIN tagged USING (table_name, column_name),

@@ -29,7 +29,11 @@ class ChangeFeedTarget:
     """
 
     def __init__(
-        self, starting_rows: DataFrame, path: str, key: str, partitioning: Partitioning | None = None
+        self,
+        starting_rows: DataFrame,
+        path: str,
+        key: str,
+        partitioning: Partitioning | None = None,
     ):
         self._columns = starting_rows.columns
         self._key = key
@@ -54,7 +58,11 @@ class StagedFileTarget:
     """
 
     def __init__(
-        self, starting_rows: DataFrame, path: str, key: str, partitioning: Partitioning | None = None
+        self,
+        starting_rows: DataFrame,
+        path: str,
+        key: str,
+        partitioning: Partitioning | None = None,
     ):
         self._columns = starting_rows.columns
         self._key = key

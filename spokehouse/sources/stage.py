@@ -142,7 +142,7 @@ class Stage:
         return not any(map(folders.is_hidden, file.path.removeprefix(self.path).split("/")))
 
     def watch_lines(self) -> DataFrame:
-        """The lines of arriving files as a stream. ``number_lines`` completes each of its batches."""
+        """The lines of arriving files as a stream. ``number_lines`` completes each batch."""
         return _placed_lines(self._stream(self._as_text(self.spark.readStream)))
 
     def _stream(self, reader: DataStreamReader) -> DataFrame:

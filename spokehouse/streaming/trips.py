@@ -98,8 +98,8 @@ class FactUnderChanges(BatchwiseJob):
     """Keeps the monthly fact of ``trips`` right under a stream of inserts, updates and deletes.
 
     It stores what each trip contributes. A batch takes back the contributions of the trips that
-    it changes and adds their new ones; the other trips are never aggregated again, and ranges of ids
-    without a change are not even read.
+    it changes and adds their new ones; the other trips are never aggregated again, and ranges of
+    ids without a change are not even read.
     """
 
     def __init__(self, changes: DataFrame, folder: str, trips: DataFrame):

@@ -1,7 +1,7 @@
 """A forgiving tree of a web page's elements. Nothing here recurses, so any depth can be read."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -74,7 +74,8 @@ def parse(html: str) -> list[Element]:
 class _TreeBuilder:
     def __init__(self):
         self._current = Element("body", {}, None)
-        self._open = Counter()
+        # For each tag, the page-order numbers of its open elements.
+        self._open = defaultdict(list)
         self.elements = [self._current]
 
     def start(self, tag: str, attributes: str, is_empty: bool) -> None:
@@ -88,7 +89,7 @@ class _TreeBuilder:
         element = self._add(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
         if not is_empty:
             self._current = element
-            self._open[tag] += 1
+            self._open[tag].append(len(self.elements))
 
     def end(self, tag: str) -> None:
         if tag in HEADINGS:
@@ -108,15 +109,14 @@ class _TreeBuilder:
 
     def _close(self, tag: str) -> None:
         """End the innermost open element of this name, if any, and all that is open inside it."""
-        remaining = self._open[tag] - 1
-        while 0 <= remaining < self._open[tag]:
-            self._open[self._current.tag] -= 1
+        remaining = len(self._open[tag]) - 1
+        while 0 <= remaining < len(self._open[tag]):
+            self._open[self._current.tag].pop()
             self._current = self._current.parent
 
     def _close_in_scope(self, tags: set[str]) -> None:
         if any(self._open[tag] for tag in tags):
-            element = self._current
-            while element.tag not in tags and element.tag not in _SCOPES:
-                element = element.parent
-            if element.tag in tags:
-                self._close(element.tag)
+            candidates = (tag for tag in tags | _SCOPES if self._open[tag])
+            innermost = max(candidates, key=lambda tag: self._open[tag][-1])
+            if innermost in tags:
+                self._close(innermost)

@@ -1,20 +1,23 @@
 """Turn messages that quote each other into conversations in reply order, without the quotes.
 
-Everything here is built from DataFrame functions; no Python runs in the tasks.
+Everything here is built from DataFrame functions; no Python runs in the tasks. Links and reply order
+are worked out on hashes alone, so the texts themselves are shuffled just once, at the end.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.quotes import fingerprints, own_text, quoted_passages
+from spokehouse.llm.quotes import fingerprints, has_quote_mark, own_text, quoted_passages
 from spokehouse.llm.reply_trees import reading_order
 from spokehouse.operators.keyed import broadcast_if_few, join_on
 from spokehouse.operators.sequences import OrderedScan
-from spokehouse.workspace import materialize, releasing_shuffles
+from spokehouse.workspace import Store, materialize, scratch
 
 # How one message is written in a transcript, given its role and its text.
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
+# A message is known by its content until it has a number in its conversation.
+_CONTENT = ["conv_id", "turn", "role", "text_hash"]
 _MESSAGE = ["conv_id", "message"]
 
 
@@ -35,20 +38,23 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     hash of the text, and null turns come last. A null text is empty, and a null ``conv_id`` names
     a conversation like any other. Other columns are ignored.
     """
-    with releasing_shuffles(messages.sparkSession):
-        parsed = materialize(_parsed(messages), "messages")
-        linked = _with_parent(parsed, materialize(_links(parsed), "quote-links"))
-        order = reading_order(linked.select(*_MESSAGE, "parent"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = messages.select("conv_id", "turn", "role", F.xxhash64(text), text)
+    texts = texts.toDF(*_CONTENT, "text")
+    with scratch(messages.sparkSession, "quotations") as store:
+        placements = materialize(_placements(texts, store), "placements")
 
+    # As further rows of their messages, the placements need no shuffle beside the numbering's.
+    placed = _numbered(texts.unionByName(placements, allowMissingColumns=True))
     is_linked = F.isnotnull("source")
-    return join_on(linked, order, _MESSAGE, "left").select(
+    return placed.select(
         "conv_id",
         F.coalesce("position", "message").alias("position"),
         "turn",
         "role",
-        "text",
+        own_text(F.col("text")).alias("text"),
         F.when(is_linked, F.col("source.turn")).otherwise(F.col("turn_before")).alias("reply_to"),
-        F.size("quotes").alias("n_quotes"),
+        F.zeroifnull("n_quotes").alias("n_quotes"),
         F.coalesce("sources", F.array()).alias("sources"),
     )
 
@@ -78,39 +84,53 @@ def format_conversations(
     return parts.withColumn("transcript", F.array_join(F.transform("messages", written), ""))
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """Number each conversation's distinct messages from 0, and take their quotes out."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = messages.select("conv_id", "turn", "role", text.alias("text"))
-    rows = rows.withColumn("tie", F.xxhash64("text"))
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Merge the rows of each message, and number each conversation's messages from 0.
+
+    The rows of one message must agree wherever they are not null.
+    """
+    values = [F.any_value(name, True).alias(name) for name in rows.drop(*_CONTENT).columns]
     numbering = OrderedScan(
-        ["conv_id"],
-        ["turn", "role", "tie"],
-        running_sums={"count": F.lit(1)},
+        _CONTENT[:1],
+        _CONTENT[1:],
+        running_sums={"message": F.lit(1)},
         previous_values={"turn_before": F.col("turn")},
     )
-    return numbering.over(rows, lambda own: own.distinct()).select(
-        "conv_id",
-        (F.col("count") - 1).alias("message"),
-        "turn",
-        "turn_before",
-        "role",
-        own_text(F.col("text")).alias("text"),
-        quoted_passages(F.col("text")).alias("quotes"),
+    numbered = numbering.over(rows, lambda own: own.groupBy(*_CONTENT).agg(*values))
+    return numbered.withColumn("message", F.col("message") - 1)
+
+
+def _placements(texts: DataFrame, store: Store) -> DataFrame:
+    """The links and positions of all messages of the conversations that have a quote."""
+    quoting = texts.where(has_quote_mark(F.col("text"))).select("conv_id").distinct()
+    quoting = broadcast_if_few(store(quoting, "quoting-conversations"))
+    hashed = store(_numbered(_hashed(join_on(texts, quoting, ["conv_id"], "left_semi"))), "hashed")
+    linked = _with_parent(hashed, store(_links(hashed), "links"))
+    order = reading_order(linked.select(*_MESSAGE, "parent"))
+    placed = join_on(linked, order, _MESSAGE, "left").withColumn("n_quotes", F.size("quotes"))
+    return placed.select(*_CONTENT, "position", "source", "sources", "n_quotes")
+
+
+def _hashed(texts: DataFrame) -> DataFrame:
+    """Replace each text by the fingerprints of its ``own`` sentences and of its ``quotes``."""
+
+    def hashed(quote: Column) -> Column:
+        return F.struct(quote["depth"].alias("depth"), fingerprints(quote["text"]).alias("parts"))
+
+    return texts.select(
+        *_CONTENT,
+        fingerprints(own_text(F.col("text"))).alias("own"),
+        F.transform(quoted_passages(F.col("text")), hashed).alias("quotes"),
     )
 
 
-def _links(parsed: DataFrame) -> DataFrame:
+def _links(hashed: DataFrame) -> DataFrame:
     """For each message with a linked quote: its ``sources``, and the ``source`` that it answers."""
-    quoting = parsed.where(F.size("quotes") > 0)
-    quoted = quoting.select(*_MESSAGE, F.inline("quotes"))
-    quoted = quoted.select(*_MESSAGE, "depth", F.inline(fingerprints(F.col("text"))))
-
-    with_quotes = materialize(quoting.select("conv_id").distinct(), "quoting-conversations")
-    candidates = join_on(parsed, broadcast_if_few(with_quotes), ["conv_id"], "left_semi")
+    quoted = hashed.select(*_MESSAGE, F.inline("quotes"))
+    quoted = quoted.select(*_MESSAGE, "depth", F.inline("parts"))
     # Each sentence has one original, so one that everybody uses does not pair them all up.
     originals = (
-        candidates.select(*_MESSAGE, "turn", F.inline(fingerprints(F.col("text"))))
+        hashed.select(*_MESSAGE, "turn", F.inline("own"))
         .groupBy("conv_id", "hash")
         .agg(F.min("message").alias("original"), F.min_by("turn", "message").alias("turn"))
     )
@@ -127,7 +147,7 @@ def _links(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _with_parent(parsed: DataFrame, links: DataFrame) -> DataFrame:
+def _with_parent(hashed: DataFrame, links: DataFrame) -> DataFrame:
     before = F.when(F.col("message") > 0, F.col("message") - 1)
-    linked = join_on(parsed, links, _MESSAGE, "left")
+    linked = join_on(hashed, links, _MESSAGE, "left")
     return linked.withColumn("parent", F.coalesce("source.original", before))

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from spokehouse.llm import conversations
+from spokehouse import workspace
 from spokehouse.llm.conversations import format_conversations, link_quotations
 from spokehouse.llm.jobs import chat_transcripts
 from spokehouse.llm.quotes import own_text, quoted_passages
@@ -102,18 +102,25 @@ def test_nulls_ties_repeats_and_parts(spark):
 
 
 def test_no_python_runs_in_any_step(spark, monkeypatch):
-    plans, materialize = [], conversations.materialize
+    plans, store = [], workspace._store
 
-    def recording(rows, purpose):
+    def recording(rows, path):
         plans.append(plan_of(rows))
-        return materialize(rows, purpose)
+        return store(rows, path)
 
-    monkeypatch.setattr(conversations, "materialize", recording)
+    monkeypatch.setattr(workspace, "_store", recording)
     messages = frame(spark, MESSAGES, [(1, 0, "a", "Hello."), (1, 1, "b", "> Hello.\nHi.")])
     plans.append(plan_of(format_conversations(link_quotations(messages))))
     assert not any(node in plan for plan in plans for node in ("Python", "Pandas", "InArrow"))
 
 
+def test_texts_are_shuffled_once_even_if_nothing_can_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    messages = frame(session, MESSAGES, [(1, 0, "a", "Hello."), (1, 1, "b", "> Hello.\nHi.")])
+    assert plan_of(format_conversations(link_quotations(messages))).count("Exchange") == 1
+
+
 def test_job_writes_every_conversation_of_the_table(spark, small_data):
     expected = defaultdict(str)
     for row in sorted(read_rows(small_data, "conversations"), key=lambda row: row["turn"]):

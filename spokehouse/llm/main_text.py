@@ -1,6 +1,6 @@
 """Extract the article from web pages by scoring their trees.
 
-1. Elements that declare themselves as page furniture, by tag, role or name, are set aside.
+1. Elements that declare themselves as page furniture, by tag, role, name or heading, are left out.
 2. Each paragraph earns points for its length and commas, and passes them to its ancestors, less at
    each level. An element's score is discounted by the share of its text that lies in links.
 3. The best container is kept, together with those of its siblings that look like more of the same.
@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +35,16 @@ _FURNITURE_WORDS = frozenset(
     signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 _CONTENT_WORDS = frozenset("article articlebody body content entry main post story text".split())
+_WRAPPER_WORDS = frozenset("container layout page site wrap wrapper".split())
+_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
+# Beside a furniture word, these still name furniture, as in "Related posts" or "Share this".
+_FILLER_WORDS = _CONTENT_WORDS | frozenset("articles links news now posts stories this".split())
+# Headings of reader comments in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |all |reader |user |(?:leave|add|post) a )?"
+    r"(?:comments?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)(?: \(?\d+\)?)?:?",
+    re.I,
+)
 # A class such as "has-sidebar" or "tag-social" describes its element, but does not name it.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -41,6 +52,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 # Elements that hold paragraphs. Text directly inside one counts as a paragraph of its own.
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_GROUPS = _CONTAINERS - {"td"} | {"ul", "ol", "table"}
 _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
@@ -169,8 +181,7 @@ class _Page:
         return self.scores.get(sibling, 0) >= max(10, _SIBLING_SHARE * self.scores.get(best, 0))
 
     def _is_link_list(self, element: Element) -> bool:
-        is_group = element.tag in _CONTAINERS - {"td"} or element.tag in ("ul", "ol", "table")
-        return is_group and self._link_density(element) > _MAX_LINK_DENSITY
+        return element.tag in _GROUPS and self._link_density(element) > _MAX_LINK_DENSITY
 
     def _link_density(self, element: Element) -> float:
         return min(self.link_chars[element] / max(self.chars[element], 1), 1)
@@ -207,10 +218,12 @@ def _furniture(elements: list[Element]) -> set[Element]:
     """The elements to leave out, with all that is inside them.
 
     A form or oddly named wrapper around the page's headline and most of its text stays, and so does
-    the part of an article that holds its headline.
+    the part of an article that holds its headline. On a page without a headline, such a wrapper
+    must hold everything that is named as content.
     """
     unread = {element for element in elements if _is_unread(element)}
-    chars, landmarks, in_article = Counter(), Counter(), set()
+    suspects = {element for element in elements if _is_furniture(element)}
+    chars, landmarks, in_article, in_suspect = Counter(), Counter(), set(), set(suspects)
     for element in elements:
         if element not in unread:
             chars[element] = sum(len(text) for text in element.children if isinstance(text, str))
@@ -218,14 +231,41 @@ def _furniture(elements: list[Element]) -> set[Element]:
             landmarks[element] = 1
         if element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
-    _add_up(elements, chars)
-    _add_up(elements, landmarks)
+        if element.parent in in_suspect:
+            in_suspect.add(element)
+    has_headline = not in_suspect.issuperset(landmarks)
+    content = Counter(() if has_headline else filter(_is_content, elements))
+    for amounts in (chars, landmarks, content):
+        _add_up(elements, amounts)
 
     def is_spared(element: Element) -> bool:
         holds_most = 2 * chars[element] > chars[elements[0]] and element.tag in _CONTAINERS
-        return landmarks[element] > 0 and (holds_most or element in in_article)
+        if landmarks[element]:
+            return holds_most or element in in_article
+        return holds_most and 0 < content[element] == content[elements[0]] and _may_wrap(element)
+
+    return {*unread, *_comment_threads(elements, landmarks), *filterfalse(is_spared, suspects)}
+
 
-    return unread | {item for item in elements if _is_furniture(item) and not is_spared(item)}
+def _comment_threads(elements: list[Element], landmarks: Counter) -> Iterator[Element]:
+    """Headings such as "3 comments" with the lists or boxes after them, up to any headline.
+
+    If paragraphs follow instead, the heading opens a section of the article that is about comments.
+    """
+    headings = {
+        element
+        for element in elements
+        if element.tag in HEADINGS
+        and element.tag != "h1"
+        and _COMMENTS_HEADING.fullmatch(_caption(element))
+    }
+    for parent in {heading.parent for heading in headings}:
+        opener = None
+        for child in _child_elements(parent):
+            if opener and child.tag in _GROUPS and not landmarks[child]:
+                yield from (opener, child)
+            elif child.tag not in ("br", "hr"):
+                opener = child if child in headings else None
 
 
 def _is_unread(element: Element) -> bool:
@@ -247,9 +287,29 @@ def _is_furniture(element: Element) -> bool:
     )
 
 
+def _is_content(element: Element) -> bool:
+    return element.tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(_name_words(element))
+
+
+def _may_wrap(element: Element) -> bool:
+    words = _name_words(element)
+    is_wrapper = element.tag in ("article", "form") or not _WRAPPER_WORDS.isdisjoint(words)
+    return is_wrapper and _COMMENT_WORDS.isdisjoint(words)
+
+
+def _has_anchor_id(element: Element) -> bool:
+    """Whether its id only spells the heading of a section, as "social-effects" may."""
+    heading = element if element.tag in HEADINGS else next(_child_elements(element), element)
+    if heading.tag not in HEADINGS or (heading is not element and element.tag != "section"):
+        return False
+    words = _words(element.attributes.get("id", ""))
+    has_topic = bool(set(words) - _FURNITURE_WORDS - _FILLER_WORDS)
+    return has_topic and _COMMENT_WORDS.isdisjoint(words) and words == _words(_caption(heading))
+
+
 def _is_paragraph(element: Element) -> bool:
     """Whether a ``div`` is used as a paragraph: it holds only text, and is not named as content."""
-    inner = (child.tag for child in element.children if not isinstance(child, str))
+    inner = (child.tag for child in _child_elements(element))
     return (
         element.tag == "div"
         and not any(tag in BLOCKS or tag == "br" for tag in inner)
@@ -259,17 +319,32 @@ def _is_paragraph(element: Element) -> bool:
 
 def _bonus(element: Element, points: float) -> float:
     """Extra points for being named as the content, and for holding the headline."""
-    words = _name_words(element)
-    named = element.tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
-    headed = any(not isinstance(child, str) and child.tag == "h1" for child in element.children)
-    return (named + headed) * min(_CONTENT_BONUS + points / 2, 10 * points)
+    headed = any(child.tag == "h1" for child in _child_elements(element))
+    return (_is_content(element) + headed) * min(_CONTENT_BONUS + points / 2, 10 * points)
 
 
 def _name_words(element: Element) -> list[str]:
     if not element.attributes:
         return []
-    names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    return [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))]
+    names = [element.attributes.get(key, "") for key in ("class", "role", "itemprop")]
+    if "id" in element.attributes and not _has_anchor_id(element):
+        names.append(element.attributes["id"])
+    return _words(_MODIFIER.sub("", " ".join(names)))
+
+
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)]
+
+
+def _caption(heading: Element) -> str:
+    """The text in a heading and in its child elements."""
+    inner = ([child] if isinstance(child, str) else child.children for child in heading.children)
+    texts = (node for nodes in inner for node in nodes if isinstance(node, str))
+    return " ".join("".join(texts).split())
+
+
+def _child_elements(element: Element) -> Iterator[Element]:
+    return (child for child in element.children if not isinstance(child, str))
 
 
 def _classes(element: Element) -> str:

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 
@@ -33,6 +34,9 @@ def blocks(page):
         f'<div class="ad">{NOISE}</div>',
         f'<div role="complementary"><p>{NOISE}</p></div>',
         f'<section id="comments"><article><p>{NOISE}</p><p>{NOISE}</p></article></section>',
+        f"<div><h3><b>2</b> Comments</h3><div><p>{NOISE}</div><hr><div><p>{NOISE}</div></div>",
+        f"<h2>Kommentare (1)</h2><article><p>{NOISE}</p><p>{NOISE}</p></article>",
+        f'<section id="related-posts"><h2>Related posts</h2><p>{NOISE}</p></section>',
         f'<div style="display: none"><p>{NOISE}</p></div>',
         f'<script>var text = "</p><p>{NOISE}";</script><style>p {{}}</style><!-- {NOISE} -->',
         f"<div>{LINKS}</div>",
@@ -79,6 +83,39 @@ def test_wrapper_around_the_whole_page_is_not_furniture(wrapper):
     assert blocks(page) == ["Flood", FIRST, SECOND]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<form id="all"><div id="content">',
+        '<div class="layout-sidebar"><div class="sidebar">Weather</div><div class="story">',
+        '<article class="post share-enabled">',
+    ],
+)
+def test_wrapped_article_needs_no_headline(wrapper):
+    assert blocks(f"<header><h1>Site</h1></header>{wrapper}{STORY}") == [FIRST, SECOND]
+
+
+@pytest.mark.parametrize("name", ["sidebar", "comments-wrapper"])
+def test_long_furniture_does_not_pass_for_a_wrapper(name):
+    page = f'<div>{STORY}</div><div class="{name}"><div class="text">{NOISE * 3}</div></div>'
+    assert blocks(page) == [FIRST, SECOND]
+
+
+def test_sections_may_be_about_what_furniture_is_named_after():
+    page = f"""<article><h2 id="social-effects">Social effects</h2>{STORY}<h2>Comments</h2>{STORY}
+        <section id="related-work"><h2>Related work</h2>{STORY}</section></article>"""
+    titles = ["Social effects", "Comments", "Related work"]
+    assert blocks(page) == [block for title in titles for block in (title, FIRST, SECOND)]
+
+
+@pytest.mark.parametrize("tag", ["li", "a"])
+def test_implied_ends_below_many_open_tags_take_linear_time(tag):
+    started = time.process_time()
+    page = f"{STORY}<{tag}><ul>" + "<b>" * 30_000 + f"<{tag}></{tag}>" * 30_000
+    assert blocks(page) == [FIRST, SECOND]
+    assert time.process_time() - started < 5
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert blocks("<div>" * 20_000 + STORY) == [FIRST, SECOND]
     assert blocks("<article>" + f"<p><b>{FIRST}" * 20_000) == [FIRST] * 20_000

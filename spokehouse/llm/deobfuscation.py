@@ -4,7 +4,9 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters and some signs, and below each the ASCII character that it resembles.
 _LOOKALIKES = dict(
@@ -14,18 +16,51 @@ _LOOKALIKES = dict(
         strict=True,
     )
 )
-_DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# The digits from 0 to 9 in English, German, French and Spanish.
+_DIGIT_WORDS = (
+    "zero one two three four five six seven eight nine".split(),
+    "null eins zwei drei vier fünf sechs sieben acht neun".split(),
+    "zéro un deux trois quatre cinq six sept huit neuf".split(),
+    "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
+)
 _NUMBER_WORDS = {
-    **{word: str(digit) for digit, word in enumerate(_DIGIT_WORDS)},
+    **{word: str(digit) for words in _DIGIT_WORDS for digit, word in enumerate(words)},
+    **{
+        f"{repeat} {word}": str(digit) * times
+        for repeat, times in (("double", 2), ("triple", 3))
+        for digit, word in [*enumerate(_DIGIT_WORDS[0]), (0, "oh")]
+    },
     **{"oh": "0", "plus": "+", "dash": "-", "dot": ".", "point": "."},
 }
+# These stand beside figures in ordinary sentences, so they count only among other number words.
+_EVERYDAY_NUMBER_WORDS = frozenset({"one", "oh", "un", "uno"})
+# The German, French and Spanish names of the two signs.
+_SIGN_NAMES = {
+    **dict.fromkeys(("ät", "arobase", "arroba"), "at"),
+    **dict.fromkeys(("punkt", "point", "punto"), "dot"),
+}
+# Words that follow an ordinary "at", and the endings that a domain in bare words may have.
+_DETERMINERS = "a|an|any|each|every|her|his|its|my|one|our|some|that|the|their|this|your"
+_TOP_LEVEL_DOMAINS = "[a-z]{2}|app|biz|com|dev|edu|example|gov|info|int|mil|name|net|org|test|xyz"
 
-# Latin letters with accents are ordinary text, so they are passed over without a closer look.
+# Latin letters with accents are ordinary text, so they get a closer look only in an address.
 _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\xff]")
-_BRACKETED = re.compile(r"[\[({<] ?(at|dot|@|\.) ?[\])}>] ?", re.I | re.A)
+_ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]++@[\w.-]++")
+_ESCAPED = re.compile(r"&(?:#[0-9]{2,7}|#[xX][0-9a-fA-F]{2,6}|commat|period|plus);|%40")
+_SIGN_NAME = re.compile(rf"(?<![^\W_])(?a:{'|'.join(_SIGN_NAMES)})(?![^\W_])", re.I)
+_BRACKETED = re.compile(r"[\[({<] ?(at|dot|point|@|\.) ?[\])}>] {0,3}", re.I | re.A)
+_SPACED_DOMAIN = re.compile(
+    r"(?:@(?<=[a-z0-9] @) |@(?<=[a-z0-9]@))(?=[a-z])"
+    rf"(?:[a-z0-9-]{{1,63}}+(?: \. |\.)){{1,8}}?(?:{_TOP_LEVEL_DOMAINS})\b",
+    re.I | re.A,
+)
+_SPACED_SIGN = re.compile(r" ([@.]) ")
 _SPELLED_DOT = re.compile(r"(?<=[a-z0-9])([ _-])dot\1(?=[a-z0-9])", re.I | re.A)
 _SPELLED_AT = re.compile(
-    r"(?<=[a-z0-9])([ _-])at\1(?=[a-z][a-z0-9.-]{0,252}(?:\1dot\1[a-z]| ?[\[({<] ?(?:dot|\.)))",
+    rf"(?<=[a-z0-9])([ _-])at\1(?!(?:{_DETERMINERS})\1dot)(?=[a-z])"
+    r"(?=[a-z0-9.-]{1,253}+ ?[\[({<] ?(?:dot|\.)"
+    r"|(?:(?:(?!\1dot\1)[a-z0-9.-]){1,253}+\1dot\1){1,8}"
+    rf"(?:{_TOP_LEVEL_DOMAINS})(?![a-z0-9]))",
     re.I | re.A,
 )
 _NUMBER_WORD = rf"(?<![^\W\d])(?a:{'|'.join(_NUMBER_WORDS)})(?![^\W\d])"
@@ -88,8 +123,15 @@ class Deobfuscated:
         return start, end
 
 
+def escaped_characters(text: str) -> Iterator[Edit]:
+    """Turn character references such as ``&#64;``, and ``%40``, into their characters."""
+    if "&" in text or "%40" in text:
+        for match in _ESCAPED.finditer(text):
+            yield Edit(*match.span(), unquote(unescape(match[0])))
+
+
 def plain_characters(text: str) -> Iterator[Edit]:
-    """Turn look-alike, wide and decorated characters into ASCII, and delete invisible ones."""
+    """Turn look-alike, wide and decorated characters into ASCII; delete marks and invisibles."""
     if text.isascii():
         return
     forms = {character: _plain_form(character) for character in set(_UNUSUAL.findall(text))}
@@ -99,13 +141,26 @@ def plain_characters(text: str) -> Iterator[Edit]:
                 yield Edit(*match.span(), forms[match[0]])
 
 
+def english_sign_names(text: str) -> Iterator[Edit]:
+    """Turn foreign names of the signs into "at" and "dot", for the transducers after this one.
+
+    "Point" is an everyday word, so it counts only in a text that also says "arobase".
+    """
+    lower = text.lower()
+    if any(name in lower for name in _SIGN_NAMES if name != "point"):
+        is_french = "arobase" in lower
+        for match in _SIGN_NAME.finditer(text):
+            if (name := match[0].lower()) != "point" or is_french:
+                yield Edit(*match.span(), _SIGN_NAMES[name])
+
+
 def bracketed_signs(text: str) -> Iterator[Edit]:
-    """Turn ``[at]``, ``(dot)``, ``{.}`` and the like, and a space on each side, into the sign."""
+    """Turn ``[at]``, ``(dot)``, ``{.}`` and the like, and the spaces around, into the sign."""
     if not any(bracket in text for bracket in "[({<"):
         return
     free = 0
     for match in _BRACKETED.finditer(text):
-        start = match.start() - text.endswith(" ", free, match.start())
+        start = free + len(text[free : match.start()].rstrip(" "))
         free = match.end()
         yield Edit(start, free, "@" if match[1].lower() in ("at", "@") else ".")
 
@@ -113,7 +168,7 @@ def bracketed_signs(text: str) -> Iterator[Edit]:
 def spelled_at(text: str) -> Iterator[Edit]:
     """Turn a bare "at" into the sign, but only before a domain with a spelled "dot".
 
-    Elsewhere, as in "visit us at example.com", it is an ordinary word.
+    In "visit us at example.com" or "look at the dot product", it is an ordinary word.
     """
     if "dot" in text.lower():
         yield from (Edit(*match.span(), "@") for match in _SPELLED_AT.finditer(text))
@@ -125,13 +180,30 @@ def spelled_dots(text: str) -> Iterator[Edit]:
         yield from (Edit(*match.span(), ".") for match in _SPELLED_DOT.finditer(text))
 
 
+def spaced_signs(text: str) -> Iterator[Edit]:
+    """Close up an address such as "ann @ docks . example"."""
+    for domain in _SPACED_DOMAIN.finditer(text) if "@" in text else ():
+        for match in _SPACED_SIGN.finditer(text, domain.start() - 1, domain.end()):
+            yield Edit(*match.span(), match[1])
+
+
+def unaccented_addresses(text: str) -> Iterator[Edit]:
+    """Take the accents off the letters around an at sign, where they would cut an address short."""
+    for address in _ADDRESS.finditer(text) if "@" in text and not text.isascii() else ():
+        for place, character in enumerate(address[0], address.start()):
+            letter = unicodedata.normalize("NFD", character.casefold())[0]
+            if letter.isascii() and not character.isascii():
+                yield Edit(place, place + 1, letter)
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """Turn English digit words that stand with other digits into figures: "one nine 2" is 192."""
-    words = text.encode().lower().translate(_ONLY_LETTERS).decode().split()
-    if _NUMBER_WORDS.keys().isdisjoint(words):
+    """Turn digit words that stand with other digits into figures: "one nine 2" is 192."""
+    if _NUMBER_CUES.isdisjoint(_ascii_words(text)):
         return
     for number in _NUMBER.finditer(text):
         parts = list(_NUMBER_PART.finditer(text, *number.span()))
+        if all(part[0].isdigit() or part[0].lower() in _EVERYDAY_NUMBER_WORDS for part in parts):
+            continue
         for before, part in zip([None, *parts], parts):
             beside_word = before and not (before[0] + part[0]).isdigit()
             if beside_word and text[before.end() : part.start()] in (" ", "-", ", "):
@@ -140,12 +212,32 @@ def spelled_digits(text: str) -> Iterator[Edit]:
                 yield Edit(*part.span(), _NUMBER_WORDS[part[0].lower()])
 
 
-TRANSDUCERS = (plain_characters, spelled_at, bracketed_signs, spelled_digits, spelled_dots)
+TRANSDUCERS = (
+    escaped_characters,
+    plain_characters,
+    english_sign_names,
+    spelled_at,
+    bracketed_signs,
+    spelled_digits,
+    spelled_dots,
+    spaced_signs,
+    unaccented_addresses,
+)
+
+
+def _ascii_words(text: str) -> list[bytes]:
+    return text.encode().lower().translate(_ONLY_LETTERS).split()
+
+
+# A text with none of these holds no spelled number, which is far quicker to tell than to search it.
+_NUMBER_CUES = frozenset(
+    max(_ascii_words(word), key=len) for word in _NUMBER_WORDS.keys() - _EVERYDAY_NUMBER_WORDS
+)
 
 
 def _plain_form(character: str) -> str:
     category = unicodedata.category(character)
-    if category == "Cf":
+    if category in ("Cf", "Mn", "Me"):
         return ""
     if category == "Nd":
         return str(unicodedata.digit(character))

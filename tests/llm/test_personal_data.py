@@ -68,6 +68,17 @@ def test_plain_spans_equal_the_patterns_on_random_text():
         ("email", "ａｎｎ＠ｄｏｃｋｓ．ｅｘａｍｐｌｅ"),
         ("email", "аnnа@dоcks.example"),
         ("email", "ann​@​docks.example"),
+        ("email", "a\u0336n\u0336n@do\u0336cks.example"),
+        ("email", "ann @ docks.example"),
+        ("email", "ann @ mail . docks . example"),
+        ("email", "ann  [ at ]  docks  [dot]  example"),
+        ("email", "&#97;nn&#x40;docks&period;example"),
+        ("email", "ann%40docks.example"),
+        ("email", "josé@docks.example"),
+        ("email", "ana arroba docks punto example"),
+        ("email", "anne point lee arobase docks point example"),
+        ("email", "jürgen (ät) docks (punkt) example"),
+        ("ip", "un neuf deux point zéro point deux point sept"),
         ("ip", "192[.]0[.]2[.]7"),
         ("ip", "192 dot 0 dot 2 dot 7"),
         ("ip", "one nine two dot zero dot two dot seven"),
@@ -75,6 +86,9 @@ def test_plain_spans_equal_the_patterns_on_random_text():
         ("card", "four one one one 1111 1111 one-one-one-one"),
         ("card", "𝟒111 1111 1111 111𝟏"),
         ("phone", "plus one (two zero two) Five Five Five oh one four three"),
+        ("phone", "plus one two oh two triple five oh one double four"),
+        ("phone", "+1 zwei null zwei fünf fünf fünf 0143"),
+        ("phone", "+1 dos cero dos 555 cero uno cuatro tres"),
         ("phone", "＋1 202–555–0143"),
     ],
 )
@@ -91,6 +105,9 @@ def test_disguise_is_traced_to_its_own_characters(kind, disguise):
         "One or two of the three, at a point.",
         "four one one one 1111 1111 1112",
         "The dot com years, someone at home",
+        "Look at the dot product, then at the dot in the middle, or at red dot sights.",
+        "Buy 3 @ 4.50 and meet @ noon. It is at this point in time.",
+        "Voici un 4111 1111 1111 1110, and one 4111 1111 1111 1110.",
         "Сосна растет на горе.",
     ],
 )
@@ -108,7 +125,16 @@ def test_spans_map_back_through_growing_and_vanishing_edits():
     assert origins == [(1, 3), (2, 3), (2, 3), (5, 6), (6, 7)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "@a.b", "1 ", "+1(", "one ", "a at dot ", "о"])
+def test_accent_does_not_leave_part_of_an_address_behind():
+    text = "Write to müller@docks.example . It is read daily."
+    found = [(text[span.start : span.end], span.disguised) for span in spans_in(text)]
+    assert found == [("müller@docks.example", True), ("ller@docks.example", False)]
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "1", "a@", "@a.b", "1 ", "+1(", "two ", "a at dot ", "о", "é@", "b @ b . ", "-at-b-dot-b"],
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     spans_in(unit * 50_000)

@@ -45,8 +45,10 @@ _TOP_LEVEL_DOMAINS = "[a-z]{2}|app|biz|com|dev|edu|example|gov|info|int|mil|name
 
 # Latin letters with accents are ordinary text, so they get a closer look only in an address.
 _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\xff]")
+# Combining accents, strokes and frames, and variation selectors.
+_DECORATION = re.compile(r"[̀-ͯ⃐-⃿︀-️]")
 _ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]++@[\w.-]++")
-_ESCAPED = re.compile(r"&(?:#[0-9]{2,7}|#[xX][0-9a-fA-F]{2,6}|commat|period|plus);|%40")
+_ESCAPED = re.compile(r"&(?:#[0-9]{2,7}|#[xX][0-9a-fA-F]{2,6}|commat|period|plus);|%40(?!\d)")
 _SIGN_NAME = re.compile(rf"(?<![^\W_])(?a:{'|'.join(_SIGN_NAMES)})(?![^\W_])", re.I)
 _BRACKETED = re.compile(r"[\[({<] ?(at|dot|point|@|\.) ?[\])}>] {0,3}", re.I | re.A)
 _SPACED_DOMAIN = re.compile(
@@ -131,7 +133,7 @@ def escaped_characters(text: str) -> Iterator[Edit]:
 
 
 def plain_characters(text: str) -> Iterator[Edit]:
-    """Turn look-alike, wide and decorated characters into ASCII; delete marks and invisibles."""
+    """Turn look-alike, wide and decorated characters into ASCII, and delete invisible ones."""
     if text.isascii():
         return
     forms = {character: _plain_form(character) for character in set(_UNUSUAL.findall(text))}
@@ -182,14 +184,18 @@ def spelled_dots(text: str) -> Iterator[Edit]:
 
 def spaced_signs(text: str) -> Iterator[Edit]:
     """Close up an address such as "ann @ docks . example"."""
-    for domain in _SPACED_DOMAIN.finditer(text) if "@" in text else ():
+    if "@" not in text:
+        return
+    for domain in _SPACED_DOMAIN.finditer(text):
         for match in _SPACED_SIGN.finditer(text, domain.start() - 1, domain.end()):
             yield Edit(*match.span(), match[1])
 
 
 def unaccented_addresses(text: str) -> Iterator[Edit]:
     """Take the accents off the letters around an at sign, where they would cut an address short."""
-    for address in _ADDRESS.finditer(text) if "@" in text and not text.isascii() else ():
+    if "@" not in text or text.isascii():
+        return
+    for address in _ADDRESS.finditer(text):
         for place, character in enumerate(address[0], address.start()):
             letter = unicodedata.normalize("NFD", character.casefold())[0]
             if letter.isascii() and not character.isascii():
@@ -237,7 +243,7 @@ _NUMBER_CUES = frozenset(
 
 def _plain_form(character: str) -> str:
     category = unicodedata.category(character)
-    if category in ("Cf", "Mn", "Me"):
+    if category == "Cf" or _DECORATION.match(character):
         return ""
     if category == "Nd":
         return str(unicodedata.digit(character))

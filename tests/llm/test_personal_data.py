@@ -7,7 +7,7 @@ import time
 
 import pytest
 
-from spokehouse.llm.deobfuscation import Deobfuscated, Edit
+from spokehouse.llm.deobfuscation import TRANSDUCERS, Deobfuscated, Edit
 from spokehouse.llm.jobs import personal_data_report
 from spokehouse.llm.personal_data import KINDS, find_personal_data, redact_personal_data, spans_in
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -131,9 +131,25 @@ def test_accent_does_not_leave_part_of_an_address_behind():
     assert found == [("müller@docks.example", True), ("ller@docks.example", False)]
 
 
+@pytest.mark.parametrize("transducer", TRANSDUCERS)
+def test_edits_come_in_order_and_never_overlap(transducer):
+    chance, count = random.Random(2), 0
+    pieces = [*" @.-éİſ１\u0336", " @ ", " . ", " at ", " dot ", "[at]", "(.)", "&#64;", "&#00;"]
+    pieces += ["bo", "ly", "%40", " ÄT ", " punto ", "arobase", " point ", "fünf", "double ", "two"]
+    for _ in range(5000):
+        text = "".join(chance.choices(pieces, k=30))
+        bounds = [bound for edit in transducer(text) for bound in edit[:2]]
+        assert [0, *bounds, len(text)] == sorted([0, *bounds, len(text)])
+        count += len(bounds)
+    assert count
+
+
 @pytest.mark.parametrize(
     "unit",
-    ["a", "1", "a@", "@a.b", "1 ", "+1(", "two ", "a at dot ", "о", "é@", "b @ b . ", "-at-b-dot-b"],
+    [
+        *("a", "1", "a@", "@a.b", "1 ", "+1(", "one ", "a at dot ", "о"),
+        *("two ", "é@", "b @ b . ", "-at-b-dot-b", " [at]"),
+    ],
 )
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()

@@ -158,10 +158,11 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with their columns as they are.
 
+    Items are not told apart here, so a passage that many of them share is verified just once.
     No text is shuffled unless more than a million are contaminated.
     """
-    found = unused_name(docs, "_found")
-    findings = _overlaps(keyed_texts(docs, id_column, text_column), benchmark, seeds)
+    found, items = unused_name(docs, "_found"), benchmark.withColumn("item_id", F.lit(0))
+    findings = _overlaps(keyed_texts(docs, id_column, text_column), items, seeds)
     keys = broadcast_if_few(findings.select(*ROW_KEY), limit=1_000_000)
     return attach(docs, keys, found, id_column, text_column).where(F.isnull(found)).drop(found)
 

@@ -75,6 +75,21 @@ def test_rows_are_judged_by_their_text_and_items_count_once(spark):
     assert bag(drop_contaminated(docs, benchmark.limit(0))) == bag(docs)
 
 
+def test_passage_that_many_items_share_is_one_overlap_when_dropping(spark, monkeypatch):
+    chance, stored, materialize = random.Random(3), [], decontamination.materialize
+
+    def recording(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    preamble = prose(chance, 40)
+    items = [" ".join(preamble + prose(chance, 5)) for _ in range(200)]
+    docs = documents(spark, [preamble[:10] + prose(chance, 20), *[preamble[:20]] * 50])
+    assert column(drop_contaminated(docs, benchmark_of(spark, items)), "doc_id") == [0]
+    assert list(map(len, column(stored[0], "overlaps"))) == [1] * 50
+
+
 def test_masks_that_can_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         SpacedSeeds(masks=("######",))

@@ -1,7 +1,7 @@
 """Turn messages that quote each other into conversations in reply order, without the quotes.
 
-Everything here is built from DataFrame functions; no Python runs in the tasks. Links and reply order
-are worked out on hashes alone, so the texts themselves are shuffled just once, at the end.
+Everything here is built from DataFrame functions; no Python runs in the tasks. Links and reply
+order are worked out on hashes alone, and the texts themselves are shuffled only at the end.
 """
 
 from pyspark.sql import Column, DataFrame
